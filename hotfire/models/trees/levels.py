@@ -1,0 +1,164 @@
+"""What the tasks do in one training pass: route rows, count them into histograms, and choose splits.
+
+Everything that moves between tasks is a plain tuple, dict or array:
+
+* a *block* is ``(bins, {learner: (weight, residual, {tree: node of each row})})``;
+* a *plan* is ``(growing, finished)``, both ``{tree: nodes}``, for one learner;
+* a *tally* is ``{name: array}``, and the tallies of all blocks add up. Its complex numbers hold a sum of
+  residuals in the real part and a row count in the imaginary part, so one scatter fills both.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from hotfire.models.trees.ensemble import NODE
+
+BINS = 64
+HELD_OUT, LEAF_TOTALS = "held_out", "leaf_totals"
+
+# While a tree grows, thresholds are bin numbers, a leaf carries the best split found for it, and open
+# leaves are those still waiting for their histogram.
+GROWING_NODE = np.dtype([*NODE.descr, ("open", "?")])
+
+Block = tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]]]
+Plan = tuple[dict[int, np.ndarray], dict[int, np.ndarray]]
+Tally = dict[int | str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How many trees are grown one after the other, how large each may get, and how its leaves shrink."""
+
+    rounds: int = 100
+    max_depth: int | None = None
+    learning_rate: float = 0.1
+    min_leaf_rows: int = 20
+    l2_penalty: float = 0.0
+    max_leaves: int = 31
+
+    def __post_init__(self):
+        if min(self.rounds, self.min_leaf_rows, self.max_leaves - 1) < 1 or self.levels < 1:
+            raise ValueError(f"These settings leave no room for a tree: {self}")
+        if self.learning_rate <= 0 or self.l2_penalty < 0:
+            raise ValueError(f"The learning rate must be positive and the penalty not negative: {self}")
+
+    @property
+    def levels(self) -> int:
+        """The passes over which a tree's leaves are spent: up to twice the depth of a balanced tree."""
+        ample = 2 * math.ceil(math.log2(self.max_leaves))
+        return ample if self.max_depth is None else min(self.max_depth, ample)
+
+
+def first_plan() -> Plan:
+    """A learner's plan before the first pass: one tree that is only a root."""
+    return {0: _leaves(1, is_open=True)}, {}
+
+
+def follow(block: Block, plans: dict[int, Plan]) -> Block:
+    """The block after subtracting the trees just finished and moving its rows through the new splits."""
+    bins, states = block
+    followed = {}
+    for learner in states.keys() & plans.keys():
+        (weight, residual, places), (growing, finished) = states[learner], plans[learner]
+        for tree, nodes in finished.items():
+            residual = residual - nodes["value"].take(places[tree])
+        places = {tree: _descend(nodes, bins, places.get(tree)) for tree, nodes in growing.items()}
+        followed[learner] = weight, residual, places
+    return bins, followed
+
+
+def tally(block: Block, learner: int, plan: Plan) -> Tally:
+    """Histograms of each tree's open leaves, leaf totals of the oldest tree, and the held-out error."""
+    (bins, states), (growing, _) = block, plan
+    weight, residual, places = states[learner]
+    training = weight > 0
+    amounts = weight * (residual + 1j)
+    held_out = residual[~training]
+    counts = {HELD_OUT: np.array(held_out @ held_out + 1j * len(held_out))}
+    for tree, nodes in growing.items():
+        # The open leaves are always a tree's last nodes.
+        if n_open := int(nodes["open"].sum()):
+            first_open = len(nodes) - n_open
+            rows = np.flatnonzero((places[tree] >= first_open) & training)
+            start, amount = (places[tree][rows].astype(np.intp) - first_open) * BINS, amounts[rows]
+            histogram = np.zeros((len(bins), n_open * BINS), complex)
+            for feature, column in enumerate(bins):
+                np.add.at(histogram[feature], start + column.take(rows), amount)
+            counts[tree] = histogram.astype(np.complex64).reshape(len(bins), n_open, BINS)
+        elif tree == min(growing):
+            counts[LEAF_TOTALS] = np.zeros(len(nodes), complex)
+            np.add.at(counts[LEAF_TOTALS], places[tree], amounts)
+    return counts
+
+
+def add_tallies(left: Tally, right: Tally) -> Tally:
+    """The tally of two sets of rows together."""
+    return {name: left[name] + right[name] for name in left}
+
+
+def advance(plan: Plan, counts: Tally, settings: TreeSettings, step: int) -> Plan:
+    """The plan for the next pass, given the tally of all rows in pass number ``step``.
+
+    Tree t is planted in pass t and gains a level per pass, so its upper splits are chosen while earlier
+    trees are still unfinished. Its leaf values are set only when all earlier trees have been subtracted.
+    """
+    growing, finished = {}, {}
+    for tree, nodes in plan[0].items():
+        if tree in counts:
+            growing[tree] = _grow(nodes, counts[tree], settings, levels_left=settings.levels - (step - tree))
+        elif tree == min(plan[0]):
+            finished[tree] = nodes.copy()
+            totals = counts[LEAF_TOTALS]
+            shrunk_mean = totals.real / np.maximum(totals.imag + settings.l2_penalty, 1)
+            finished[tree]["value"] = settings.learning_rate * shrunk_mean
+        else:
+            growing[tree] = nodes
+    if step + 1 < settings.rounds:
+        growing[step + 1] = _leaves(1, is_open=True)
+    return growing, finished
+
+
+def _leaves(count: int, is_open: bool) -> np.ndarray:
+    leaves = np.zeros(count, GROWING_NODE)
+    leaves["open"] = is_open
+    return leaves
+
+
+def _descend(nodes: np.ndarray, bins: np.ndarray, place: np.ndarray | None) -> np.ndarray:
+    if place is None:
+        return np.zeros(bins.shape[1], np.uint8)
+    rows = np.flatnonzero((nodes["left"] > 0).take(place))
+    at = place[rows].astype(np.intp)
+    values = bins.take((nodes["feature"] * np.intp(bins.shape[1])).take(at) + rows)
+    place = place.astype(np.min_scalar_type(len(nodes)))
+    place[rows] = nodes["left"].take(at) + (values > nodes["threshold"].astype(np.uint8).take(at))
+    return place
+
+
+def _grow(nodes: np.ndarray, histogram: np.ndarray, settings: TreeSettings, levels_left: int) -> np.ndarray:
+    """Find the best split of each open leaf, then spend this level's share of the leaves on the best ones."""
+    running = histogram.cumsum(axis=2, dtype=complex)
+    whole = running[:, :, -1:]
+    rest = whole - running
+
+    def score(side: np.ndarray) -> np.ndarray:
+        return side.real**2 / np.maximum(side.imag + settings.l2_penalty, 1)
+
+    allowed = np.minimum(running.imag, rest.imag) >= settings.min_leaf_rows
+    gains = ((score(running) + score(rest) - score(whole)) * allowed).transpose(1, 0, 2)
+    gains = gains.reshape(len(gains), -1)
+    nodes = nodes.copy()
+    judged = nodes[-len(gains) :]
+    judged["feature"], judged["threshold"] = np.divmod(gains.argmax(axis=1), BINS)
+    judged["gain"], judged["open"] = gains.max(axis=1), False
+
+    spare_leaves = settings.max_leaves - (len(nodes) + 1) // 2
+    worthwhile = np.flatnonzero((nodes["left"] == 0) & (nodes["gain"] > 0))
+    best_first = worthwhile[np.argsort(-nodes["gain"][worthwhile], kind="stable")]
+    chosen = best_first[: math.ceil(spare_leaves / levels_left)]
+    nodes["left"][chosen] = len(nodes) + 2 * np.arange(len(chosen))
+    grown = _leaves(len(nodes) + 2 * len(chosen), is_open=levels_left > 1 and len(chosen) < spare_leaves)
+    grown[: len(nodes)] = nodes
+    return grown

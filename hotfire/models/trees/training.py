@@ -1,0 +1,230 @@
+"""The Spark loop that trains many tree learners at once over all rows.
+
+The rows are binned once and kept as compact blocks. In every pass each task tallies its blocks, the tallies
+are summed per learner through a shuffle, and the reducers choose the splits. Only the trees are collected.
+
+This is the one place that uses RDDs: the blocks carry arrays that change with every pass, and planning a
+DataFrame for each of several hundred passes would cost more than the passes do.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame
+
+from hotfire.models.binning import bin_edges, to_bins
+from hotfire.models.features import ROW_KEY, TARGET
+from hotfire.models.trees.ensemble import NODE, TreeEnsemble
+from hotfire.models.trees.levels import (
+    BINS,
+    HELD_OUT,
+    Block,
+    Plan,
+    Tally,
+    TreeSettings,
+    add_tallies,
+    advance,
+    first_plan,
+    follow,
+    tally,
+)
+from hotfire.operators.frames import aggregate
+from hotfire.operators.moments import as_matrix
+from hotfire.operators.staging import shared_folder
+from hotfire.schema import SEED
+from hotfire.session import max_group_rows
+
+LEARNER_GROUPS = 8
+TASKS_PER_CORE = 4
+FAN_IN = 32
+CHECKPOINT_EVERY = 16
+
+# Drawing n of n rows with replacement picks each row a Poisson(1) number of times.
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+
+
+@dataclass(frozen=True)
+class Learner:
+    """One sequence of trees to train.
+
+    It does not learn from the fold ``held_out`` but reports its error there, and with ``patience`` it stops
+    after that many trees without a gain. With ``bootstrap_seed`` it learns from a resample of the rows.
+    """
+
+    settings: TreeSettings
+    held_out: int | None = None
+    patience: int | None = None
+    bootstrap_seed: int | None = None
+
+
+@dataclass
+class Learned:
+    """A learner's starting constant, its trees, and its held-out RMSE after 0, 1, 2, ... of them."""
+
+    start: float
+    trees: list[np.ndarray] = field(default_factory=list)
+    held_out_rmse: list[float] = field(default_factory=list)
+
+    @property
+    def best_size(self) -> int:
+        """The number of trees with the lowest held-out error."""
+        return int(np.argmin(self.held_out_rmse))
+
+
+def ensemble(features: Sequence[str], start: float, trees: Iterable[np.ndarray]) -> TreeEnsemble:
+    """The model that adds ``trees`` to a constant."""
+    constant = np.zeros(1, NODE)
+    constant["value"] = start
+    return TreeEnsemble(tuple(features), (constant, *trees))
+
+
+def train(rows: DataFrame, features: Sequence[str], learners: Sequence[Learner], fold: str = "0") -> list[Learned]:
+    """Train all learners on the staged ``rows``; the SQL expression ``fold`` numbers each row's fold."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    labelled = rows.selectExpr(
+        *features, TARGET, f"{fold} AS fold", f"xxhash64({', '.join(ROW_KEY)}, {SEED}L) AS draw"
+    )
+    folds = aggregate(labelled, ["fold"], {"n": "count(*)", "mean": f"avg({TARGET})"}).collect()
+    results = [Learned(_pooled_mean([f for f in folds if f.fold != learner.held_out])) for learner in learners]
+    edges = bin_edges(rows, features, BINS)
+
+    block_rows = max_group_rows(spark)
+    n_blocks = math.ceil(sum(f.n for f in folds) / block_rows)
+    grid = _Grid(min(len(learners), LEARNER_GROUPS), min(n_blocks, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    blocks = _blocks(_binned(labelled, features, edges), grid, block_rows, learners, [r.start for r in results])
+
+    settings = [learner.settings for learner in learners]
+    plans = {number: first_plan() for number in range(len(learners))}
+    step = 0
+    try:
+        while plans:
+            shared_plans = spark.sparkContext.broadcast(plans)
+            previous, blocks = blocks, _followed(blocks, shared_plans, checkpoint=step % CHECKPOINT_EVERY == 1)
+            outcomes = _next_plans(blocks, grid, shared_plans, settings, step)
+            previous.unpersist()
+            shared_plans.unpersist()
+            plans = {
+                number: plan
+                for number, plan, held_out in outcomes
+                if _record(results[number], learners[number], plan, held_out, edges)
+            }
+            step += 1
+    finally:
+        blocks.unpersist()
+    return results
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Each task works for one group of learners on one slice of the rows."""
+
+    groups: int
+    slices: int
+
+
+def _pooled_mean(folds: Sequence) -> float:
+    return float(np.average([fold.mean for fold in folds], weights=[fold.n for fold in folds]))
+
+
+def _binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> RDD:
+    """The rows as record arrays, one per Arrow batch, with one byte per feature."""
+    layout = np.dtype([("bins", "u1", (len(features),)), (TARGET, "f8"), ("fold", "i4"), ("draw", "i8")])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.empty(len(batch), layout)
+            records["bins"] = to_bins(as_matrix(batch, features), edges).T
+            for name in layout.names[1:]:
+                records[name] = batch.column(name).to_numpy()
+            yield pa.record_batch({"records": [records.tobytes()]})
+
+    return rows.mapInArrow(pack, "records binary").rdd.map(lambda row: np.frombuffer(row.records, layout))
+
+
+def _weights(records: np.ndarray, learner: Learner) -> np.ndarray:
+    """How often each row counts. It depends only on the row and the learner, so retries agree."""
+    weight = np.ones(len(records), np.uint8)
+    if learner.bootstrap_seed is not None:
+        odd_multiplier = np.random.default_rng(learner.bootstrap_seed).integers(2**64, dtype=np.uint64) | 1
+        uniform = records["draw"].astype(np.uint64) * odd_multiplier / 2.0**64
+        weight = np.searchsorted(_POISSON_CDF, uniform).astype(np.uint8)
+    return weight * (records["fold"] != learner.held_out)
+
+
+def _blocks(binned: RDD, grid: _Grid, block_rows: int, learners: Sequence[Learner], starts: Sequence[float]) -> RDD:
+    """Deal the rows out to the tasks of the grid, in blocks of about ``block_rows``."""
+    groups, slices = grid.groups, grid.slices
+
+    def deal(partition: int, batches: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for number, records in enumerate(batches, start=partition):
+            yield from ((number % slices * groups + group, records) for group in range(groups))
+
+    def block(task: int, batches: list[np.ndarray]) -> Block:
+        records = np.concatenate(batches)
+        own = range(task % groups, len(learners), groups)
+        states = {at: (_weights(records, learners[at]), records[TARGET] - starts[at], {}) for at in own}
+        return np.ascontiguousarray(records["bins"].T), states
+
+    def gather(task: int, dealt: Iterator[tuple[int, np.ndarray]]) -> Iterator[Block]:
+        batches = []
+        for _, records in dealt:
+            batches.append(records)
+            if sum(map(len, batches)) >= block_rows:
+                yield block(task, batches)
+                batches = []
+        if batches:
+            yield block(task, batches)
+
+    return binned.mapPartitionsWithIndex(deal).partitionBy(groups * slices, int).mapPartitionsWithIndex(gather)
+
+
+def _followed(blocks: RDD, plans: Broadcast, checkpoint: bool) -> RDD:
+    followed = blocks.map(lambda block: follow(block, plans.value)).persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint:
+        followed.checkpoint()
+    return followed
+
+
+def _next_plans(
+    blocks: RDD, grid: _Grid, plans: Broadcast, settings: Sequence[TreeSettings], step: int
+) -> list[tuple[int, Plan, complex]]:
+    """One pass over the rows: per learner, its next plan and its held-out tally."""
+
+    def tally_slice(task: int, own: Iterator[Block]) -> Iterable[tuple[tuple[int, int], Tally]]:
+        totals = {}
+        for block in own:
+            for learner in block[1]:
+                key, counts = (learner, task // grid.groups), tally(block, learner, plans.value[learner])
+                totals[key] = add_tallies(totals[key], counts) if key in totals else counts
+        return totals.items()
+
+    def choose(keyed: tuple[tuple[int, int], Tally]) -> tuple[int, Plan, complex]:
+        (learner, _), counts = keyed
+        return learner, advance(plans.value[learner], counts, settings[learner], step), complex(counts[HELD_OUT])
+
+    tallies, slices = blocks.mapPartitionsWithIndex(tally_slice), grid.slices
+    while slices > 1:
+        slices = math.ceil(slices / FAN_IN)
+        merged = tallies.map(lambda keyed: ((keyed[0][0], keyed[0][1] // FAN_IN), keyed[1]))
+        tallies = merged.reduceByKey(add_tallies, grid.groups * slices, lambda key: key[1] * grid.groups + key[0])
+    return tallies.map(choose).collect()
+
+
+def _record(result: Learned, learner: Learner, plan: Plan, held_out: complex, edges: np.ndarray) -> bool:
+    """Note what a pass found for a learner, and tell whether it needs another one."""
+    growing, finished = plan
+    if learner.held_out is not None and len(result.held_out_rmse) == len(result.trees):
+        result.held_out_rmse.append(math.sqrt(held_out.real / max(held_out.imag, 1)))
+        if learner.patience is not None and len(result.trees) - result.best_size >= learner.patience:
+            return False
+    for nodes in finished.values():
+        tree = nodes[list(NODE.names)].astype(NODE)
+        splits = tree["left"] > 0
+        tree["threshold"][splits] = edges[tree["feature"][splits], tree["threshold"][splits].astype(int)]
+        result.trees.append(tree)
+    return bool(growing or finished and learner.held_out is not None)
