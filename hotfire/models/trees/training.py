@@ -32,8 +32,8 @@ from hotfire.models.trees.levels import (
     follow,
     tally,
 )
-from hotfire.operators.frames import aggregate
-from hotfire.operators.moments import as_matrix
+from hotfire.operators.frames import concurrently
+from hotfire.operators.moments import all_but, as_matrix, moments_by
 from hotfire.operators.staging import shared_folder
 from hotfire.schema import SEED
 from hotfire.session import max_group_rows
@@ -89,12 +89,13 @@ def train(rows: DataFrame, features: Sequence[str], learners: Sequence[Learner],
     labelled = rows.selectExpr(
         *features, TARGET, f"{fold} AS fold", f"xxhash64({', '.join(ROW_KEY)}, {SEED}L) AS draw"
     )
-    folds = aggregate(labelled, ["fold"], {"n": "count(*)", "mean": f"avg({TARGET})"}).collect()
-    results = [Learned(_pooled_mean([f for f in folds if f.fold != learner.held_out])) for learner in learners]
-    edges = bin_edges(rows, features, BINS)
+    folds, edges = concurrently(
+        spark, [lambda: moments_by(rows, fold, [TARGET]), lambda: bin_edges(rows, features, BINS)]
+    )
+    results = [Learned(all_but(folds, learner.held_out).mean.item()) for learner in learners]
 
     block_rows = max_group_rows(spark)
-    n_blocks = math.ceil(sum(f.n for f in folds) / block_rows)
+    n_blocks = math.ceil(sum(part.n for part in folds.values()) / block_rows)
     grid = _Grid(min(len(learners), LEARNER_GROUPS), min(n_blocks, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     blocks = _blocks(_binned(labelled, features, edges), grid, block_rows, learners, [r.start for r in results])
 
@@ -127,10 +128,6 @@ class _Grid:
     slices: int
 
 
-def _pooled_mean(folds: Sequence) -> float:
-    return float(np.average([fold.mean for fold in folds], weights=[fold.n for fold in folds]))
-
-
 def _binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> RDD:
     """The rows as record arrays, one per Arrow batch, with one byte per feature."""
     layout = np.dtype([("bins", "u1", (len(features),)), (TARGET, "f8"), ("fold", "i4"), ("draw", "i8")])

@@ -28,8 +28,8 @@ class RunLayout(ABC):
     key: str
 
     @abstractmethod
-    def with_nearest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``<column>_before`` and ``<column>_after``: the nearest non-null value on either side."""
+    def with_nearest(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+        """Add ``<column>_before`` and ``<column>_after``: the nearest non-null value on that side."""
 
     @abstractmethod
     def with_lags(self, rows: DataFrame, lags: Lags) -> DataFrame:
@@ -64,12 +64,12 @@ def _over(*keys: str, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY pos {frame})"
 
 
-def _nearest(columns: Sequence[str], over: str) -> dict[str, str]:
+def _nearest(before: Sequence[str], after: Sequence[str], over: str) -> dict[str, str]:
     # Spark evaluates lead(...) IGNORE NULLS in one sweep, unlike first(...) over an unbounded frame.
     return {
         f"{column}_{side}": f"{function}({column}) IGNORE NULLS {over}"
+        for side, function, columns in (("before", "lag", before), ("after", "lead", after))
         for column in columns
-        for side, function in (("before", "lag"), ("after", "lead"))
     }
 
 
@@ -88,8 +88,8 @@ class WholeRuns(RunLayout):
 
     key: str
 
-    def with_nearest(self, rows, columns):
-        return derive(rows, _nearest(columns, _over(self.key)))
+    def with_nearest(self, rows, before=(), after=()):
+        return derive(rows, _nearest(before, after, _over(self.key)))
 
     def with_lags(self, rows, lags):
         return derive(rows, _lags(lags, _over(self.key)))
@@ -137,15 +137,13 @@ class SegmentedRuns(RunLayout):
         fits = segments + 1 <= max(limit, 4)
         return cls(key, runs, bits, WholeRuns(key) if fits else cls.covering(key, runs, segments, limit))
 
-    def with_nearest(self, rows, columns):
-        ends, carried = {}, []
-        for column in columns:
-            where_present = f"if({column} IS NULL, NULL, pos)"
-            ends[f"{column}_first"] = f"min_by({column}, {where_present})"
-            ends[f"{column}_last"] = f"max_by({column}, {where_present})"
-            carried += [f"{column}_last_before AS {column}_before", f"{column}_first_after AS {column}_after"]
-        outside = self.outer.with_nearest(self._per_segment(rows, ends), list(ends))
-        inside = _nearest(columns, _over(self.key, "_segment"))
+    def with_nearest(self, rows, before=(), after=()):
+        lasts = {f"{column}_last": f"max_by({column}, if({column} IS NULL, NULL, pos))" for column in before}
+        firsts = {f"{column}_first": f"min_by({column}, if({column} IS NULL, NULL, pos))" for column in after}
+        outside = self.outer.with_nearest(self._per_segment(rows, lasts | firsts), list(lasts), list(firsts))
+        carried = [f"{column}_last_before AS {column}_before" for column in before]
+        carried += [f"{column}_first_after AS {column}_after" for column in after]
+        inside = _nearest(before, after, _over(self.key, "_segment"))
         nearest = {name: f"coalesce({in_segment}, {name})" for name, in_segment in inside.items()}
         return derive(self._carry(rows, outside, carried), nearest).drop("_segment")
 

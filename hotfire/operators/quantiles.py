@@ -62,7 +62,7 @@ def summarise_groups(
     neighbours = ", ".join(f"floor{place}, ceil{place}" for place in places)
     found = _values_at_ranks(values, keys, large, f"array({neighbours})")
     picked = {name: _quantile(probability, "_size", "by_rank") for name, probability in quantiles.items()}
-    summary = large.join_to(found, keys).selectExpr(*keys, *aggregates, *named(picked))
+    summary = found.join(large.hinted(), list(keys)).selectExpr(*keys, *aggregates, *named(picked))
     if groups.frame.where(f"NOT {is_large}").isEmpty():
         return summary
     others = large.join_to(values, keys, "left_anti")
@@ -77,8 +77,8 @@ def equal_frequency_edges(values: DataFrame, keys: Sequence[str], bins: int) ->
     """
     groups = SideTable.of(aggregate(values, keys, _EXTENT))
     ranks = f"transform(sequence(1, {bins - 1}), edge -> (edge * _size - 1) DIV {bins})"
-    found = _values_at_ranks(values, keys, groups, ranks)
-    return groups.join_to(found, keys).selectExpr(*keys, f"transform({ranks}, r -> by_rank[r]) AS edges")
+    found = _values_at_ranks(values, keys, groups, ranks).join(groups.hinted(), list(keys))
+    return found.selectExpr(*keys, f"transform({ranks}, r -> by_rank[r]) AS edges")
 
 
 def before_ranks(rows: DataFrame, order: Sequence[str], ranks: Sequence[int]) -> list[str]:

@@ -1,13 +1,11 @@
 """What the queries return, stated as plain DuckDB SQL over the same tables. The tests compare the two.
 
-Each file is one SELECT. A line ``-- uses: a, b`` names the other files that it reads as tables.
+Each file is one SELECT, in which ``{other_file}`` stands for that file's result.
 """
 
 import re
 from importlib import resources
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
 def names() -> list[str]:
     """The names of all statements."""
@@ -16,16 +14,6 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A self-contained statement, with everything it uses as common table expressions."""
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = (resources.files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, text)
-
-    include(name)
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    """A self-contained statement, with the statements that it builds on as subqueries."""
+    text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{statement(used[1])})", text)

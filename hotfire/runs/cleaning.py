@@ -33,8 +33,9 @@ def clean_readings(readings: DataFrame, layout: RunLayout) -> DataFrame:
     )
     with_medians = layout.with_quantiles(present, {f"{c}_median": (c, 0.5) for c in FILLED_BY_MEDIAN})
     anchors = {f"{signal}_pos": f"if({signal} IS NULL, NULL, pos)" for signal in SIGNALS}
+    neighbours = [*SIGNALS, *anchors]
     filled = derive(
-        layout.with_nearest(derive(with_medians, anchors), [*SIGNALS, *anchors]),
+        layout.with_nearest(derive(with_medians, anchors), before=neighbours, after=neighbours),
         {
             **{column: f"coalesce({column}, {column}_median, 0D)" for column in FILLED_BY_MEDIAN},
             **{signal: _interpolated(signal) for signal in SIGNALS},

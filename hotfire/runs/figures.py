@@ -50,7 +50,7 @@ def run_figures(readings: DataFrame, layout: RunLayout) -> DataFrame:
     """
     marked = derive(readings, {"on": f"if({VALVE_ON}, pos, NULL)", "off": f"if({VALVE_ON}, NULL, pos)"})
     pulse_start = f"if({VALVE_ON} AND (on_before IS NULL OR on_before < off_before), pos, NULL)"
-    bounded = layout.with_nearest(marked, ["on", "off"])
+    bounded = layout.with_nearest(marked, before=["on", "off"], after=["off"])
     figures = layout.summarise(
         derive(bounded, {"pulse_start": pulse_start, **FIRING_SIGNALS}),
         SIGNAL_FIGURES | PULSE_FIGURES | TIME_FIGURES,

@@ -16,7 +16,7 @@ def pulses(readings: DataFrame, layout: RunLayout) -> DataFrame:
     A pulse ends at the off reading that follows it. If none does, it is not closed and ends at the run's
     last reading.
     """
-    bounded = layout.with_nearest(derive(readings, {"off": f"if({VALVE_ON}, NULL, pos)"}), ["off"])
+    bounded = layout.with_nearest(derive(readings, {"off": f"if({VALVE_ON}, NULL, pos)"}), after=["off"])
     stretches = aggregate(
         bounded.where(VALVE_ON),
         [layout.key, "off_after"],
@@ -40,11 +40,10 @@ def numbered_pulses(readings: DataFrame, layout: RunLayout) -> DataFrame:
 
 def anomaly_episodes(readings: DataFrame, layout: RunLayout) -> DataFrame:
     """One row per stretch of consecutive readings with the same anomaly code above 0."""
-    compared = layout.with_nearest(readings, ["anomaly_code"]).where("anomaly_code > 0")
+    compared = layout.with_nearest(readings, before=["anomaly_code"]).where("anomaly_code > 0")
     marked = derive(compared, {"start": "if(anomaly_code <=> anomaly_code_before, NULL, pos)"})
-    assigned = derive(layout.with_nearest(marked, ["start"]), {"start_pos": "coalesce(start, start_before)"})
     return aggregate(
-        assigned,
+        derive(layout.with_nearest(marked, before=["start"]), {"start_pos": "coalesce(start, start_before)"}),
         [layout.key, "start_pos"],
         {
             "last_pos": "max(pos)",

@@ -61,13 +61,14 @@ class VersionedTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge ``changes``, one row per key, into the table.
 
-        A stream passes its batch number as ``version``; a batch that is replayed is then ignored.
+        A stream passes its batch number as ``version``; a batch that is replayed is then not saved twice.
         """
         writes = self._live_writes()
         version = self._next_version(writes) if version is None else version
         if version < self._next_version(writes):
-            return
-        if len(writes) <= self.max_changes:
+            # The stream's state advances only if the batch is computed again.
+            changes.write.format("noop").mode("append").save()
+        elif len(writes) <= self.max_changes:
             self.folder.write(f"version={version}/kind=changes", changes)
         else:
             merged = self.combine(self._rows(writes).unionByName(derive(changes, {"version": str(version)})))
