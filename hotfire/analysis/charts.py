@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hotfire.analysis.distributions import box_plot, histogram, normal_probability_plot
+from hotfire.analysis.distributions import box_plot, fliers, histogram, normal_probability_plot
 from hotfire.analysis.statistics import correlation_matrix, describe
 from hotfire.functions.statistics import line_fit
 from hotfire.functions.values import interpolate, unit_label
@@ -47,6 +47,12 @@ def box_by_pressure(dataset: DataFrame) -> DataFrame:
     return box_plot(long_form(dataset, ["test_pressure"], PERFORMANCE, "metric"), ["metric", "test_pressure"])
 
 
+def outlying_runs(dataset: DataFrame) -> DataFrame:
+    """The runs whose mean thrust or flow is a flier among the runs at the same inlet pressure."""
+    values = long_form(dataset, ["uid", "sn", "test_pressure"], PERFORMANCE, "metric")
+    return fliers(values, ["metric", "test_pressure"])
+
+
 def box_by_mode(dataset: DataFrame) -> DataFrame:
     """Box plots of mean thrust and mean flow for each test mode."""
     return box_plot(long_form(dataset, ["test_mode"], PERFORMANCE, "metric"), ["metric", "test_mode"])

@@ -60,6 +60,14 @@ def box_plot(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fliers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows behind a box plot's fliers, with their group's fences. Unlike a list, they may be any number."""
+    boxes = SideTable.of(summarise_groups(values, keys, {}, QUARTILES))
+    lower, upper = outlier_fences("q1", "q3")
+    fenced = derive(boxes.join_to(values, keys), {"lower_fence": lower, "upper_fence": upper})
+    return fenced.where("value NOT BETWEEN lower_fence AND upper_fence").drop(*QUARTILES)
+
+
 def normal_probability_plot(values: DataFrame, keys: Sequence[str], tie_breaker: str) -> DataFrame:
     """Each group's sorted values against normal quantiles, with the least-squares line through them.
 

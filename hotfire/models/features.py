@@ -1,20 +1,17 @@
 """The model table: for every reading, the command, recent history and the unit's age, with thrust as target."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hotfire.functions.values import all_present, finite, named
-from hotfire.operators.frames import aggregate, derive, union_all
+from hotfire.operators.frames import derive, union_all
 from hotfire.operators.layouts import Lags, RunLayout
 from hotfire.operators.recordings import Recordings
-from hotfire.operators.staging import stage
 from hotfire.schema import LAST_TRAIN_UNIT, SPLITS
 
-log = logging.getLogger(__name__)
-
 TARGET = "thrust"
 ROW_KEY = ("uid", "pos")
 LINEAGE = (*ROW_KEY, "sn", "split")
@@ -99,34 +96,28 @@ def with_rolling_features(lagged: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def feature_rows(
-    recordings: Recordings, runs: DataFrame, spec: FeatureSpec = STANDARD, keep: Sequence[str] = ()
+    recordings: Recordings,
+    runs: DataFrame,
+    spec: FeatureSpec = STANDARD,
+    keep: Sequence[str] = (),
+    counts: Observation | None = None,
 ) -> DataFrame:
     """One row per reading of ``runs`` that has enough history and no missing value in it.
 
     History counts rows, whatever gaps ``pos`` has, and a row that is left out still serves as history.
-    ``keep`` names further columns of the readings to carry along.
+    ``keep`` names further columns of the readings to carry along. Once the rows have been computed,
+    ``counts`` tells how many were ``left_out`` for missing values, at no extra pass.
     """
-    complete = _all_rows(recordings, runs, spec, keep).where("complete")
-    return complete.select(*LINEAGE, *spec.names, TARGET, *keep)
-
-
-def counted_feature_rows(recordings: Recordings, runs: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """The same rows, staged, after logging how many readings were left out for missing values."""
-    columns = (*LINEAGE, *spec.names, TARGET)
-    rows = stage(_all_rows(recordings, runs, spec, ()).where("warmed_up").select(*columns, "complete"))
-    kept, left_out = aggregate(rows, [], {"kept": "count_if(complete)", "out": "count_if(NOT complete)"}).first()
-    log.info("Built %d feature rows; left out %d readings for missing values.", kept, left_out)
-    return rows.where("complete").select(*columns)
-
 
-def _all_rows(recordings: Recordings, runs: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
     def with_history(readings: DataFrame, layout: RunLayout) -> DataFrame:
         rows = measured_history(readings, [layout.key, "pos", *keep])
         if spec.candidates:
-            rows = layout.with_total_before(layout.with_aggregates(rows, {"n_rows": "count(*)"}), "1", "earlier")
-            rows = derive(rows, {"time_progress": "earlier / n_rows"})
+            sized = layout.with_aggregates(rows, {"n_rows": "count(*)"})
+            rows = derive(layout.with_total_before(sized, "1", "done"), {"time_progress": "done / n_rows"})
         lagged = layout.with_lags(rows, {**spec.lags, "oldest_pos": ("pos", spec.lag)})
         return layout.join(lagged, run_covariates(runs, layout.key))
 
-    lagged = recordings.only(runs).compute(with_history)
-    return derive(with_rolling_features(lagged, spec), {"warmed_up": "oldest_pos IS NOT NULL"})
+    rows = with_rolling_features(recordings.only(runs).compute(with_history), spec)
+    if counts is not None:
+        rows = rows.observe(counts, F.expr("count_if(oldest_pos IS NOT NULL AND NOT complete) AS left_out"))
+    return rows.where("complete").select(*LINEAGE, *spec.names, TARGET, *keep)

@@ -1,9 +1,10 @@
 """Ways to choose or compress features, all worked out from moments that Spark has already aggregated."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from hotfire.models.evaluation import ranks
 from hotfire.models.features import TARGET
 from hotfire.models.linear import fit_linear
 from hotfire.operators.frames import local_frame
-from hotfire.operators.moments import Moments
+from hotfire.operators.moments import Moments, all_but
 
 MIN_FEATURES = 3
 
@@ -130,6 +131,16 @@ def backward_elimination(train: Moments, held_out: Moments, features: Sequence[s
     return list(eliminate(features, lambda subset: fit_linear(train, subset).rmse(held_out)))
 
 
+def validated_elimination(folds: Mapping[int, Moments], features: Sequence[str]) -> list[Subset]:
+    """The whole elimination path, by the ridge model's mean RMSE on the folds, each held out in turn."""
+    pairs = [(all_but(folds, fold), held_out) for fold, held_out in folds.items()]
+
+    def cv_rmse(subset: tuple[str, ...]) -> float:
+        return fmean(fit_linear(train, subset).rmse(held_out) for train, held_out in pairs)
+
+    return list(eliminate(features, cv_rmse))
+
+
 def best_on_path(path: Sequence[Subset]) -> Subset:
     """The subset with the lowest loss; of tied ones, the smallest."""
     return lowest_loss(path[::-1])

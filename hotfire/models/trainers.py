@@ -6,6 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from hotfire.errors import EmptySplitError
 from hotfire.models.features import ROW_KEY, STANDARD, TARGET, FeatureSpec
 from hotfire.models.linear import DEFAULT_ALPHA, LinearModel, fit_linear
 from hotfire.models.trees.ensemble import TreeEnsemble
@@ -24,7 +25,7 @@ Model = LinearModel | TreeEnsemble
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Feature rows of one split. Stage or save the rows first if more than their moments will be used."""
+    """The feature rows of one split."""
 
     rows: DataFrame
     spec: FeatureSpec = STANDARD
@@ -44,9 +45,16 @@ class FeatureSet:
         """The number of rows, counted on first use."""
         return self.rows.count()
 
+    def staged(self) -> "FeatureSet":
+        """The same rows, ready for many passes such as the tree learners make.
+
+        Features are several times as large as their readings, so for two passes rebuilding is cheaper.
+        """
+        return FeatureSet(stage(self.rows), self.spec)
+
     def sample(self, size: int | None) -> "FeatureSet":
         """A repeatable sample of ``size`` rows, or all of them if ``size`` is ``None``."""
-        return self if size is None else FeatureSet(stage(sample_rows(self.rows, ROW_KEY, size)), self.spec)
+        return self if size is None else FeatureSet(sample_rows(self.rows, ROW_KEY, size), self.spec).staged()
 
 
 @dataclass(frozen=True)
@@ -54,9 +62,12 @@ class Ridge:
     """Linear regression on scaled features, with a penalty on the squared coefficients."""
 
     kind: ClassVar[str] = "ridge"
+    iterative: ClassVar[bool] = False
     alpha: float = DEFAULT_ALPHA
 
     def fit(self, data: FeatureSet) -> LinearModel:
+        if data.moments is None:
+            raise EmptySplitError("There are no rows to learn from.")
         return fit_linear(data.moments, data.features, self.alpha)
 
 
@@ -65,9 +76,10 @@ class LeastSquares:
     """Linear regression without a penalty."""
 
     kind: ClassVar[str] = "linear"
+    iterative: ClassVar[bool] = False
 
     def fit(self, data: FeatureSet) -> LinearModel:
-        return fit_linear(data.moments, data.features, alpha=0)
+        return Ridge(alpha=0).fit(data)
 
 
 @dataclass(frozen=True)
@@ -79,6 +91,7 @@ class Forest:
     """
 
     kind: ClassVar[str] = "forest"
+    iterative: ClassVar[bool] = True
     trees: int = 100
     max_depth: int | None = 20
     max_leaves: int = 1024
@@ -94,7 +107,8 @@ class Forest:
             max_leaves=self.max_leaves,
         )
         learners = [Learner(one_tree, bootstrap_seed=self.seed * self.trees + n) for n in range(self.trees)]
-        rows = sample_share(data.rows, ROW_KEY, self.sample_share, self.seed)
+        share = self.sample_share
+        rows = data.rows if share == 1 else stage(sample_share(data.rows, ROW_KEY, share, self.seed))
         learned = train(rows, data.features, learners)
         return ensemble(data.features, learned[0].start, (tree for one in learned for tree in one.trees))
 
@@ -104,6 +118,7 @@ class Boosting:
     """Gradient-boosted trees for squared error, stopped early if held-out train rows show no more gain."""
 
     kind: ClassVar[str] = "boosting"
+    iterative: ClassVar[bool] = True
     settings: TreeSettings = TreeSettings()
     early_stopping: bool = True
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
+from hotfire.errors import EmptySplitError
 from hotfire.models.binning import bin_edges, to_bins
 from hotfire.models.features import ROW_KEY, TARGET
 from hotfire.models.trees.ensemble import NODE, TreeEnsemble
@@ -92,6 +93,8 @@ def train(rows: DataFrame, features: Sequence[str], learners: Sequence[Learner],
     folds, edges = concurrently(
         spark, [lambda: moments_by(rows, fold, [TARGET]), lambda: bin_edges(rows, features, BINS)]
     )
+    if not folds:
+        raise EmptySplitError("There are no rows to learn from.")
     results = [Learned(all_but(folds, learner.held_out).mean.item()) for learner in learners]
 
     block_rows = max_group_rows(spark)

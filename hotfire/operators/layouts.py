@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hotfire.functions.values import double
 from hotfire.operators.frames import aggregate, derive, long_form
-from hotfire.operators.quantiles import summarise_groups, summarise_small_groups
+from hotfire.operators.quantiles import summarise_groups
 from hotfire.operators.staging import SideTable, stage
 
 Quantiles = Mapping[str, tuple[str, float]]
@@ -47,10 +47,6 @@ class RunLayout(ABC):
     def with_quantiles(self, rows: DataFrame, quantiles: Quantiles) -> DataFrame:
         """Add exact ``{name: (column, probability)}`` quantiles of the whole run to each of its rows."""
 
-    @abstractmethod
-    def summarise(self, rows: DataFrame, aggregates: Mapping[str, str], quantiles: Quantiles) -> DataFrame:
-        """One row per run, with aggregates and exact quantiles."""
-
     @abstractmethod
     def join(self, rows: DataFrame, per_run: DataFrame, how: str = "inner") -> DataFrame:
         """Join a run-level table onto the rows by the run's key."""
@@ -106,9 +102,6 @@ class WholeRuns(RunLayout):
         calls = {name: f"percentile({column}, {double(p)})" for name, (column, p) in quantiles.items()}
         return self.with_aggregates(rows, calls)
 
-    def summarise(self, rows, aggregates, quantiles):
-        return summarise_small_groups(rows, [self.key], aggregates, quantiles)
-
     def join(self, rows, per_run, how="inner"):
         return rows.join(per_run, self.key, how)
 
@@ -175,10 +168,12 @@ class SegmentedRuns(RunLayout):
         return SideTable.of(aggregate(rows, [self.key], aggregates)).join_to(rows, [self.key])
 
     def with_quantiles(self, rows, quantiles):
-        return SideTable.of(self._quantiles(rows, quantiles)).join_to(rows, [self.key], "left")
-
-    def summarise(self, rows, aggregates, quantiles):
-        return aggregate(rows, [self.key], aggregates).join(self._quantiles(rows, quantiles), self.key, "left")
+        columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
+        values = long_form(rows, [self.key], columns, "_of")
+        probabilities = {name: probability for name, (_, probability) in quantiles.items()}
+        per_column = summarise_groups(values, [self.key, "_of"], {}, probabilities)
+        own = {name: f"max(if(_of = '{column}', {name}, NULL))" for name, (column, _) in quantiles.items()}
+        return SideTable.of(aggregate(per_column, [self.key], own)).join_to(rows, [self.key], "left")
 
     def join(self, rows, per_run, how="inner"):
         relevant = per_run.join(self.runs.hinted(), self.key, "left_semi")
@@ -197,11 +192,3 @@ class SegmentedRuns(RunLayout):
     def _carry(self, rows: DataFrame, summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
         carried = SideTable.of(summaries.selectExpr(self.key, "pos AS _segment", *columns))
         return self._segmented(rows).join(carried.hinted(), [self.key, "_segment"])
-
-    def _quantiles(self, rows: DataFrame, quantiles: Quantiles) -> DataFrame:
-        columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
-        values = long_form(rows, [self.key], columns, "_column")
-        probabilities = {name: probability for name, (_, probability) in quantiles.items()}
-        per_column = summarise_groups(values, [self.key, "_column"], {}, probabilities)
-        own = {name: f"max(if(_column = '{column}', {name}, NULL))" for name, (column, _) in quantiles.items()}
-        return aggregate(per_column, [self.key], own)

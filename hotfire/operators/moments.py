@@ -5,7 +5,7 @@ principal component can be fitted and judged from them without reading the rows
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -153,7 +153,7 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by(rows, "0", columns).get(0)
 
 
-def all_but(parts: dict[Any, Moments], held_out: Any) -> Moments:
+def all_but(parts: Mapping[Any, Moments], held_out: Any) -> Moments:
     """The pooled moments of every part except one."""
     first, *others = (part for label, part in parts.items() if label != held_out)
     return sum(others, first)

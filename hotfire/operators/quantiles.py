@@ -8,13 +8,13 @@ shuffle, so a large group is scanned three times and never moved.
 Inputs have a non-null numeric column ``value``; group keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from hotfire.functions.values import double, interpolate, named
-from hotfire.operators.frames import aggregate, derive, local_frame, union_all
+from hotfire.operators.frames import aggregate, derive, local_frame
 from hotfire.operators.staging import SideTable, stage
 from hotfire.session import max_group_rows
 
@@ -22,28 +22,6 @@ BUCKETS = 4096
 _EXTENT = {"_size": "count(*)", "_lo": "min(value)", "_hi": "max(value)"}
 
 
-def _quantile(probability: float, size: str, by_rank: str) -> str:
-    """Linear interpolation at place ``probability * (size - 1)`` in an array or map indexed by rank."""
-    place = f"({double(probability)} * ({size} - 1))"
-    value = interpolate(f"{by_rank}[floor{place}]", f"{by_rank}[ceil{place}]", f"{place} - floor{place}")
-    return f"CASE WHEN {size} > 0 THEN {value} END"
-
-
-def summarise_small_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, str],
-    quantiles: Mapping[str, tuple[str, float]],
-) -> DataFrame:
-    """Aggregates and ``{name: (column, probability)}`` quantiles of groups known to be within the limit."""
-    ordered = {f"_sorted_{column}": f"sort_array(collect_list({column}))" for column, _ in quantiles.values()}
-    picked = {
-        name: _quantile(probability, f"size(_sorted_{column})", f"_sorted_{column}")
-        for name, (column, probability) in quantiles.items()
-    }
-    return aggregate(rows, keys, {**aggregates, **ordered}).selectExpr(*keys, *aggregates, *named(picked))
-
-
 def summarise_groups(
     values: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -54,9 +32,8 @@ def summarise_groups(
     is_large = f"_size > {max_group_rows(values.sparkSession)}"
     groups = SideTable.of(aggregate(values, keys, {**aggregates, **_EXTENT}))
     large = groups.narrowed(lambda frame: frame.where(is_large))
-    of_value = {name: ("value", probability) for name, probability in quantiles.items()}
     if large.frame.isEmpty():
-        return summarise_small_groups(values, keys, aggregates, of_value)
+        return _summarise_by_sorting(values, keys, aggregates, quantiles)
 
     places = [f"({double(probability)} * (_size - 1))" for probability in quantiles.values()]
     neighbours = ", ".join(f"floor{place}, ceil{place}" for place in places)
@@ -66,7 +43,7 @@ def summarise_groups(
     if groups.frame.where(f"NOT {is_large}").isEmpty():
         return summary
     others = large.join_to(values, keys, "left_anti")
-    return summary.unionByName(summarise_small_groups(others, keys, aggregates, of_value))
+    return summary.unionByName(_summarise_by_sorting(others, keys, aggregates, quantiles))
 
 
 def equal_frequency_edges(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -81,30 +58,49 @@ def equal_frequency_edges(values: DataFrame, keys: Sequence[str], bins: int) ->
     return found.selectExpr(*keys, f"transform({ranks}, r -> by_rank[r]) AS edges")
 
 
-def before_ranks(rows: DataFrame, order: Sequence[str], ranks: Sequence[int]) -> list[str]:
-    """For each rank r, a SQL condition that holds for exactly the first r rows in the given order.
+def before_ranks(rows: DataFrame, order: Sequence[str], ranks: Callable[[int], Sequence[int]]) -> list[str]:
+    """For each r in ``ranks(number of rows)``, a SQL condition that holds for exactly the first r rows.
 
-    ``order`` lists integer columns that together identify a row. This cuts a table at exact row counts
-    without sorting it.
+    ``order`` lists integer columns that together identify a row. Only those columns are staged, so this
+    cuts a table at exact row counts without sorting or copying it.
     """
-    spark, leading = rows.sparkSession, order[0]
-    values = rows.selectExpr(f"bigint({leading}) AS value", f"struct({', '.join(order)}) AS _item")
+    return _before_ranks(stage(rows.select(*order)), ranks)
+
+
+def _before_ranks(keys: DataFrame, ranks_of: Callable[[int], Sequence[int]]) -> list[str]:
+    order, leading = keys.columns, keys.columns[0]
+    values = keys.selectExpr(f"bigint({leading}) AS value", "struct(*) AS _item")
     size, lo, hi = aggregate(values, [], _EXTENT).first()
-    inner = sorted({rank for rank in ranks if 0 < rank < size})
+    ranks = ranks_of(size)
     conditions = {rank: "false" if rank <= 0 else "true" for rank in ranks}
-    if inner:
+    if inner := sorted({rank for rank in ranks if 0 < rank < size}):
         layout = "_cell bigint, _ranks array<bigint>, _below bigint, _size bigint, _lo bigint, _hi bigint"
-        whole = SideTable(local_frame(spark, [(0, inner, 0, size, lo, hi)], layout), small=True)
-        members = derive(values, {"_cell": "0L", "_lo": f"{lo}L", "_hi": f"{hi}L"})
-        picked, tied = _select(members, [], whole)
+        whole = SideTable.of(local_frame(keys.sparkSession, [(0, inner, 0, size, lo, hi)], layout))
+        picked, tied = _select(derive(values, {"_cell": "0L", "_lo": f"{lo}L", "_hi": f"{hi}L"}), [], whole)
         for rank, item in picked.collect():
             conditions[rank] = _lexically_before(order, item)
         for rank, below, value in tied.collect():
-            [among_ties] = before_ranks(rows.where(f"{leading} = {value}L"), order[1:], [rank - below])
+            ties = keys.where(f"{leading} = {value}L").drop(leading)
+            [among_ties] = _before_ranks(ties, lambda _, rest=rank - below: [rest])
             conditions[rank] = f"({leading} < {value}L OR {leading} = {value}L AND {among_ties})"
     return [conditions[rank] for rank in ranks]
 
 
+def _quantile(probability: float, size: str, by_rank: str) -> str:
+    """Linear interpolation at place ``probability * (size - 1)`` in an array or map indexed by rank."""
+    place = f"({double(probability)} * ({size} - 1))"
+    return interpolate(f"{by_rank}[floor{place}]", f"{by_rank}[ceil{place}]", f"{place} - floor{place}")
+
+
+def _summarise_by_sorting(
+    values: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The summary of groups that are known to be within the row limit."""
+    picked = {name: _quantile(probability, "size(_sorted)", "_sorted") for name, probability in quantiles.items()}
+    grouped = aggregate(values, keys, {**aggregates, "_sorted": "sort_array(collect_list(value))"})
+    return grouped.selectExpr(*keys, *aggregates, *named(picked))
+
+
 def _lexically_before(order: Sequence[str], bound: Sequence[int]) -> str:
     if not order:
         return "false"

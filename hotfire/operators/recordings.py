@@ -4,12 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hotfire.operators.frames import aggregate, union_all
 from hotfire.operators.layouts import RunLayout, SegmentedRuns, WholeRuns
 from hotfire.operators.staging import SideTable, stage
 from hotfire.session import max_group_rows
 
+MAX_LISTED_RUNS = 100
+
 Step = Callable[[DataFrame, RunLayout], DataFrame]
 
 
@@ -28,11 +31,16 @@ class Recordings:
         if measured.frame.isEmpty():
             return cls(((readings, WholeRuns(key)),))
 
-        [span] = measured.frame.selectExpr("max(span)").first()
         long_runs = measured.narrowed(lambda frame: frame.select(key))
-        ordinary = long_runs.join_to(readings, [key], "left_anti"), WholeRuns(key)
-        long = long_runs.join_to(readings, [key], "left_semi"), SegmentedRuns.covering(key, long_runs, span, limit)
-        return cls((ordinary, long))
+        few = measured.frame.take(MAX_LISTED_RUNS + 1)
+        if len(few) <= MAX_LISTED_RUNS and measured.small:
+            # As a literal filter, the choice reaches the scan, which then skips the other part's data.
+            is_long, span = F.col(key).isin([run[key] for run in few]), max(run.span for run in few)
+            ordinary, long = readings.where(~is_long), readings.where(is_long)
+        else:
+            [span] = measured.frame.selectExpr("max(span)").first()
+            ordinary, long = (long_runs.join_to(readings, [key], how) for how in ("left_anti", "left_semi"))
+        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, long_runs, span, limit))))
 
     @property
     def rows(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Random samples of an exact size that depend only on the rows' keys, not on how they are stored."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,18 +16,23 @@ MAX_TOP_K = 1000
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer: those whose unique integer ``keys`` hash lowest."""
-    order = ["_draw", *keys]
-    drawn = derive(rows, {"_draw": f"xxhash64({seed}L, {', '.join(keys)})"})
     if size <= MAX_TOP_K:
-        return drawn.orderBy(*order).limit(size).drop("_draw")
-    [in_sample] = before_ranks(drawn, order, [size])
-    return drawn.where(in_sample).drop("_draw")
+        return _with_draw(rows, keys, seed).orderBy("_draw", *keys).limit(size).drop("_draw")
+    return _lowest_draws(rows, keys, lambda _: size, seed)
 
 
 def sample_share(rows: DataFrame, keys: Sequence[str], share: float, seed: int = SEED) -> DataFrame:
     """Exactly ``floor(share * n)`` of the n rows."""
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}.")
-    if share == 1:
-        return rows
-    return sample_rows(rows, keys, math.floor(Fraction(str(share)) * rows.count()), seed)
+    return _lowest_draws(rows, keys, lambda n: math.floor(Fraction(str(share)) * n), seed)
+
+
+def _with_draw(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    return derive(rows, {"_draw": f"xxhash64({seed}L, {', '.join(keys)})"})
+
+
+def _lowest_draws(rows: DataFrame, keys: Sequence[str], size: Callable[[int], int], seed: int) -> DataFrame:
+    drawn = _with_draw(rows, keys, seed)
+    [in_sample] = before_ranks(drawn, ["_draw", *keys], lambda n: [size(n)])
+    return drawn.where(in_sample).drop("_draw")

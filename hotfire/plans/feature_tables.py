@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hotfire.errors import EmptySplitError
 from hotfire.models.features import STANDARD, TARGET, FeatureSpec, feature_rows, model_runs
@@ -35,13 +35,9 @@ class RunSource(ABC):
     def recordings(self) -> Recordings:
         """The readings of all runs."""
 
-    def features(self, split: str, spec: FeatureSpec = STANDARD) -> DataFrame:
+    def features(self, split: str, spec: FeatureSpec = STANDARD) -> FeatureSet:
         """The feature rows of one split. Readings of the other split are dropped before the windows."""
-        return feature_rows(self.recordings, self.runs().where(f"split = '{split}'"), spec)
-
-    def staged(self, split: str, spec: FeatureSpec = STANDARD) -> FeatureSet:
-        """The same rows, staged for work that reads them more than once."""
-        return FeatureSet(stage(self.features(split, spec)), spec)
+        return FeatureSet(feature_rows(self.recordings, self.runs().where(f"split = '{split}'"), spec), spec)
 
 
 @dataclass
@@ -133,8 +129,11 @@ def prepare_features(source: RunSource, out: OutputFolder, options: FeatureOptio
         recordings, runs = source.recordings, source.runs(options.max_runs)
 
         def build(split: str) -> tuple[str, DataFrame]:
-            built = feature_rows(recordings, runs.where(f"split = '{split}'"), options.spec)
-            return split, cache.write(split, built) if options.save_cache else stage(built)
+            counts = Observation()
+            built = feature_rows(recordings, runs.where(f"split = '{split}'"), options.spec, counts=counts)
+            kept = cache.write(split, built) if options.save_cache else stage(built)
+            log.info("Left out %d %s readings for missing values.", counts.get["left_out"], split)
+            return split, kept
 
         rows.update(concurrently(out.spark, [partial(build, split) for split in missing]))
     return Splits(*(FeatureSet(rows[split], options.spec) for split in SPLITS))

@@ -1,11 +1,8 @@
 """Queries that clean the archive and reduce its recordings to pulses, figures and the run dataset."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hotfire.analysis import statistics
-from hotfire.functions.values import physically_possible
 from hotfire.operators.frames import derive
 from hotfire.operators.recordings import Recordings
 from hotfire.operators.staging import stage
@@ -17,8 +14,6 @@ from hotfire.schema import SIGNALS
 from hotfire.sources.outputs import OutputFolder
 from hotfire.sources.tables import Archive, read_table
 
-log = logging.getLogger(__name__)
-
 
 def _recordings(spark: SparkSession, data_dir: str) -> Recordings:
     return Recordings.of(read_table(spark, data_dir, "run_samples"))
@@ -40,11 +35,12 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recordings(spark, data_dir).compute(clean_readings).select(*CLEAN_COLUMNS)
 
 
-def physical_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned readings that are physically possible; the number of the others is logged."""
-    readings = stage(clean_samples(spark, data_dir))
-    log.info("Removed %d impossible readings.", readings.where(f"NOT {physically_possible()}").count())
-    return drop_impossible(readings)
+def physical_range_filter(spark: SparkSession, data_dir: str, counts: Observation | None = None) -> DataFrame:
+    """The cleaned readings that are physically possible.
+
+    The readings ``removed`` are an observed metric of the result; see ``counts``.
+    """
+    return drop_impossible(clean_samples(spark, data_dir), counts or Observation())
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from hotfire.operators.staging import stage
 from hotfire.plans import exploration, processing
 from hotfire.runs import features
 from hotfire.runs.metadata import clean_metadata
+from hotfire.schema import PERFORMANCE
 from hotfire.sources.outputs import OutputFolder
 from hotfire.sources.tables import Archive
 
@@ -146,6 +147,12 @@ def box_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chart(spark, data_dir, "box_by_pressure")
 
 
+def outlying_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose performance lies beyond the box-plot fences of their inlet pressure."""
+    needed = _dataset(spark, data_dir).select("uid", "sn", "test_pressure", *PERFORMANCE)
+    return charts.outlying_runs(stage(needed))
+
+
 def box_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of performance for each test mode."""
     return _chart(spark, data_dir, "box_by_mode")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hotfire.models import evaluation
 from hotfire.models.features import STANDARD
 from hotfire.models.linear import LinearModel, models_from_terms
-from hotfire.models.trainers import FeatureSet
 from hotfire.operators.staging import stage
 from hotfire.plans import modelling
 from hotfire.plans.feature_tables import ArchivedRuns
@@ -18,7 +17,7 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ArchivedRuns(spark, data_dir).features("test")
+    return ArchivedRuns(spark, data_dir).features("test").rows
 
 
 def _evaluate(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, DataFrame]:
@@ -54,7 +53,7 @@ def errors_by_valve_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured and predicted thrust over time for three random test runs."""
     source = ArchivedRuns(spark, data_dir)
-    return modelling.example_traces(source, FeatureSet(source.features("test")), _models(spark, data_dir))
+    return modelling.example_traces(source, source.features("test"), _models(spark, data_dir))
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

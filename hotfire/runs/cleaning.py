@@ -1,6 +1,7 @@
 """Cleaning of recordings, and the counts of what it found."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hotfire.functions.values import finite, interpolate, physically_possible
 from hotfire.operators.frames import aggregate, derive
@@ -52,8 +53,13 @@ def cleaned(recordings: Recordings) -> Recordings:
     return recordings.transform(clean_readings).kept()
 
 
-def drop_impossible(readings: DataFrame) -> DataFrame:
-    """The optional last step of cleaning: keep only readings that the sensors can physically produce."""
+def drop_impossible(readings: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """The optional last step of cleaning: keep only readings that the sensors can physically produce.
+
+    Once the rows have been computed, ``counts`` tells how many were ``removed``, at no extra pass.
+    """
+    if counts is not None:
+        readings = readings.observe(counts, F.expr(f"count_if(NOT {physically_possible()}) AS removed"))
     return readings.where(physically_possible())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hotfire.functions.statistics import sample_std
-from hotfire.operators.frames import derive
+from hotfire.operators.frames import aggregate, derive
 from hotfire.operators.layouts import RunLayout
 from hotfire.runs.pulses import VALVE_ON
 from hotfire.schema import RUN_FIGURES, SAMPLING_RATE_HZ, SIGNALS
@@ -48,13 +48,15 @@ def run_figures(readings: DataFrame, layout: RunLayout) -> DataFrame:
     Every pulse is measured on its first reading, so one aggregation gives all figures. ``pulses_count``
     counts switchings from off to on, so it leaves out a pulse that opens the run.
     """
-    marked = derive(readings, {"on": f"if({VALVE_ON}, pos, NULL)", "off": f"if({VALVE_ON}, NULL, pos)"})
-    pulse_start = f"if({VALVE_ON} AND (on_before IS NULL OR on_before < off_before), pos, NULL)"
+    edges = {"on": f"if({VALVE_ON}, pos, NULL)", "off": f"if({VALVE_ON}, NULL, pos)"}
+    medians = {f"{signal}_median": (signal, 0.5) for signal in SIGNALS}
+    marked = layout.with_quantiles(derive(readings, edges | FIRING_SIGNALS), medians)
     bounded = layout.with_nearest(marked, before=["on", "off"], after=["off"])
-    figures = layout.summarise(
-        derive(bounded, {"pulse_start": pulse_start, **FIRING_SIGNALS}),
-        SIGNAL_FIGURES | PULSE_FIGURES | TIME_FIGURES,
-        {f"{signal}_median": (signal, 0.5) for signal in SIGNALS},
+    pulse_start = f"if({VALVE_ON} AND (on_before IS NULL OR on_before < off_before), pos, NULL)"
+    figures = aggregate(
+        derive(bounded, {"pulse_start": pulse_start}),
+        [layout.key],
+        SIGNAL_FIGURES | PULSE_FIGURES | TIME_FIGURES | {median: f"min({median})" for median in medians},
     )
     return figures.select(layout.key, *RUN_FIGURES)
 

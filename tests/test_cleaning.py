@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 
 from hotfire.models.features import FeatureSpec, feature_rows, model_runs
 from hotfire.operators.recordings import Recordings
@@ -10,6 +11,7 @@ from hotfire.queries import archive, scoring, training
 from hotfire.runs.cleaning import cleaned
 from hotfire.runs.figures import run_figures
 from tests.awkward import NAN, as_table, run
+from tests.support import by_sql
 
 
 def recordings(spark, runs: dict[int, dict[str, list]]) -> Recordings:
@@ -58,15 +60,17 @@ def test_lag_and_rolling_window_are_parameters(spark):
     assert (second.rolling_mean, second.rolling_std, second.ton, second.ton_lag5) == (6.5, 0.5, 1, 0)
 
 
-def test_left_out_and_removed_readings_are_counted(spark, awkward, caplog):
-    caplog.set_level("INFO", "hotfire")
-    removed = archive.clean_samples(spark, awkward).count() - archive.physical_range_filter(spark, awkward).count()
-    assert f"Removed {removed} impossible readings" in caplog.text
+def test_impossible_readings_are_counted(spark, awkward):
+    counts = Observation()
+    kept = archive.physical_range_filter(spark, awkward, counts).count()
+    assert counts.get == {"removed": by_sql("clean_samples", awkward).num_rows - kept}
 
-    lengths = spark.read.parquet(f"{awkward}/run_samples.parquet").where("uid != 999").groupBy("uid").count()
-    with_history = sum(max(0, length - 10) for _, length in lengths.collect())
-    left_out = with_history - training.lag_features(spark, awkward).count()
-    assert f"left out {left_out} readings" in caplog.text
+
+def test_readings_left_out_for_missing_values_are_counted(spark, awkward):
+    counts = Observation()
+    kept = training.lag_features(spark, awkward, counts=counts).count()
+    lengths = by_sql("present_samples", awkward).to_pandas().query("uid != 999").groupby("uid").size()
+    assert counts.get == {"left_out": (lengths - 10).clip(lower=0).sum() - kept}
 
 
 @pytest.mark.parametrize(

@@ -58,6 +58,16 @@ def test_backward_elimination_always_removes_what_is_missed_least(spark, awkward
     assert [step.rmse for step in path if step.best] == [min(step.rmse for step in path)]
 
 
+def test_validated_elimination_is_steered_by_the_train_folds_alone(spark, awkward, train):
+    def cv_rmse(features: list[str]) -> float:
+        folds = np.array_split(train.index, 3)
+        return np.mean([ridge(train.drop(fold), features).errors(train.loc[fold])[0] for fold in folds])
+
+    path = sorted(queries.validated_elimination(spark, awkward).collect())
+    assert [step.cv_rmse for step in path] == close([cv_rmse(step.features) for step in path])
+    assert path[1].features == min(without_each(FEATURES), key=cv_rmse)
+
+
 def test_bic_elimination_stops_when_no_removal_helps(spark, awkward):
     train, _ = feature_splits(awkward, "candidate_features")
     path = sorted(queries.bic_elimination(spark, awkward).collect())
@@ -120,7 +130,7 @@ def test_neighbour_searches_are_exact_with_ties_and_far_queries():
 
 
 def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
-    rows = separated(ArchivedRuns(spark, awkward).staged("train")).toPandas()
+    rows = separated(ArchivedRuns(spark, awkward).features("train")).toPandas()
     harmonic = np.concatenate([[0], np.cumsum(1 / np.arange(1, len(rows)))])
     along_target = np.abs(np.subtract.outer(*[rows.thrust.to_numpy()] * 2))
 

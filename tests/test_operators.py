@@ -68,7 +68,7 @@ def test_cuts_are_exact_inside_a_hot_key_and_near_the_integer_limits(spark):
     keys = sorted(keys + [(2**60, pos * 7) for pos in range(-100, 300)])
     rows = local_frame(spark, keys, "uid bigint, pos bigint")
     ranks = [0, 1, 60, 250, len(keys) - 4, len(keys)]
-    for rank, condition in zip(ranks, before_ranks(rows, ["uid", "pos"], ranks), strict=True):
+    for rank, condition in zip(ranks, before_ranks(rows, ["uid", "pos"], lambda _: ranks), strict=True):
         assert sorted(map(tuple, rows.where(condition).collect())) == keys[:rank]
 
 
