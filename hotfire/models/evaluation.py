@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hotfire.analysis.statistics import estimated_percentiles
 from hotfire.functions.statistics import error_metrics, population_skewness, population_std
-from hotfire.functions.values import named, unit_label
+from hotfire.functions.values import double, named, unit_label
 from hotfire.models.features import ROW_KEY, TARGET
+from hotfire.models.linear import NO_MODEL, LinearModel, linear_formula
 from hotfire.models.trainers import Model
 from hotfire.operators.frames import aggregate, derive, local_frame
 from hotfire.operators.quantiles import summarise_groups
@@ -27,15 +28,28 @@ VALVE_PHASE = """
          ELSE 'idle' END"""
 
 
-def score(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str] = (*ROW_KEY, "sn")) -> DataFrame:
-    """One row per model and feature row: ``model_name``, ``keep``, thrust, prediction and residual."""
-    predictions = {f"_prediction{place}": model.prediction() for place, model in enumerate(models.values())}
-    one_per_model = f"posexplode(array({', '.join(predictions)})::array<double>) AS (_at, prediction)"
+def score(
+    rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str] = (*ROW_KEY, "sn"), target: str = TARGET
+) -> DataFrame:
+    """One row per model and feature row: ``model_name``, ``keep``, the target, ``prediction`` and ``residual``."""
+    numbered = dict(enumerate(models.values()))
+    linear = {at: model for at, model in numbered.items() if isinstance(model, LinearModel)}
+    trees = {at: model for at, model in numbered.items() if at not in linear}
+    features = list(dict.fromkeys(name for model in linear.values() for name in model.features))
+
+    def parameters(at: int) -> str:
+        values = linear.get(at, NO_MODEL).parameters(features)
+        return f"struct({', '.join(named({name: double(value) for name, value in values.items()}))})"
+
+    # The array gets one entry too many, which gives it a type even without any model.
+    per_model = f"slice(array({', '.join(map(parameters, range(len(models) + 1)))}), 1, {len(models)})"
+    choices = [*(f"if(_at = {at}, _trees{at}, NULL)" for at in trees), linear_formula(features)]
     return (
-        rows.withColumns(predictions)
-        .selectExpr(*keep, TARGET, one_per_model)
-        .withColumn("model_name", F.get(F.lit(list(models)).cast("array<string>"), "_at"))
-        .selectExpr("model_name", *keep, TARGET, "prediction", f"{TARGET} - prediction AS residual")
+        rows.withColumns({f"_trees{at}": model.prediction() for at, model in trees.items()})
+        .selectExpr("*", f"posexplode({per_model}) AS (_at, _parameters)")
+        .select("*", "_parameters.*", F.get(F.lit([*models, ""]), "_at").alias("model_name"))
+        .selectExpr("model_name", *keep, target, f"coalesce({', '.join(choices)}) AS prediction")
+        .selectExpr("*", f"{target} - prediction AS residual")
     )
 
 

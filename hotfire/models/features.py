@@ -66,7 +66,7 @@ CANDIDATES = FeatureSpec(candidates=True)
 
 def model_runs(metadata: DataFrame, max_runs: int | None = None) -> DataFrame:
     """The distinct, uncleaned runs with their ``split``; with ``max_runs``, each split's lowest uids only."""
-    runs = derive(metadata.distinct(), {"split": MODEL_SPLIT})
+    runs = derive(metadata.dropDuplicates(["uid"]), {"split": MODEL_SPLIT})
     if max_runs is None:
         return runs
     return union_all(runs.where(f"split = '{split}'").orderBy("uid").limit(max_runs) for split in SPLITS)

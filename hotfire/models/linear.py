@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hotfire.functions.values import double
 from hotfire.models.features import TARGET
-from hotfire.operators.frames import collect_at_most, local_frame
+from hotfire.operators.frames import collect_at_most, derive, local_frame
 from hotfire.operators.moments import Moments
 
 INTERCEPT = "intercept"
@@ -54,11 +53,15 @@ class LinearModel:
         slopes = zip(self.features, self.means, self.scales, self.coefficients, strict=True)
         return local_frame(spark, [*slopes, (INTERCEPT, 0.0, 1.0, self.intercept)], TERMS)
 
-    def prediction(self) -> Column:
-        """The model as plain arithmetic on the feature columns."""
-        slopes = zip(self.features, self.means, self.scales, self.coefficients, strict=True)
-        terms = (f"{double(weight / scale)} * ({name} - {double(mean)})" for name, mean, scale, weight in slopes)
-        return F.expr(" + ".join([double(self.intercept), *terms]))
+    def parameters(self, features: Sequence[str]) -> dict[str, float]:
+        """The values that ``linear_formula(features)`` needs; a feature that the model lacks weighs 0."""
+        slopes = dict(zip(self.features, self.coefficients / self.scales, strict=True))
+        means = dict(zip(self.features, self.means, strict=True))
+        return {
+            "_intercept": self.intercept,
+            **{f"_slope_{name}": slopes.get(name, 0.0) for name in features},
+            **{f"_mean_{name}": means.get(name, 0.0) for name in features},
+        }
 
     def importance(self) -> np.ndarray:
         """The absolute coefficients, which are comparable because the features are scaled."""
@@ -76,6 +79,17 @@ class LinearModel:
         return (self.squared_error(rows) / rows.n) ** 0.5
 
 
+NO_MODEL = LinearModel.from_terms([])
+
+
+def linear_formula(features: Sequence[str]) -> str:
+    """SQL for a prediction from the feature columns and the columns of ``LinearModel.parameters``.
+
+    With the parameters as data, the generated code stays small however many models are scored.
+    """
+    return " + ".join(["_intercept", *(f"_slope_{name} * ({name} - _mean_{name})" for name in features)])
+
+
 def fit_linear(
     train: Moments,
     features: Sequence[str],
@@ -109,12 +123,8 @@ def fit_linear(
 
 def standardize(rows: DataFrame, scaler: Moments) -> DataFrame:
     """Replace each of the scaler's columns by its distance from the mean, in deviations."""
-    return rows.withColumns(
-        {
-            name: F.expr(f"({name} - {double(mean)}) / {double(scale)}")
-            for name, mean, scale in zip(scaler.columns, scaler.mean, scaler.scale, strict=True)
-        }
-    )
+    scaling = zip(scaler.columns, scaler.mean, scaler.scale, strict=True)
+    return derive(rows, {name: f"({name} - {double(mean)}) / {double(scale)}" for name, mean, scale in scaling})
 
 
 def scaler_table(spark: SparkSession, scaler: Moments) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hotfire.functions.values import all_present
+from hotfire.models.evaluation import score
 from hotfire.models.linear import fit_linear
 from hotfire.operators.moments import moments_of
 from hotfire.operators.staging import stage
@@ -27,7 +28,5 @@ def predict_mean_thrust(runs: DataFrame) -> DataFrame:
     usable = stage(runs.select("uid", "sn", "split", "test_id", *columns)).where(all_present(RUN_INPUTS))
     train = moments_of(usable.where(f"split = 'train' AND {RUN_TARGET} IS NOT NULL"), columns)
     later = usable.where(f"split = 'test' AND NOT {ACCEPTANCE_RUN}")
-    if train is None:
-        return later.selectExpr("uid", "sn", RUN_TARGET, "double(NULL) AS prediction").limit(0)
-    model = fit_linear(train, RUN_INPUTS, target=RUN_TARGET)
-    return later.select("uid", "sn", RUN_TARGET, model.prediction().alias("prediction"))
+    models = {"ridge": fit_linear(train, RUN_INPUTS, target=RUN_TARGET)} if train else {}
+    return score(later, models, ["uid", "sn"], RUN_TARGET).drop("model_name", "residual")

@@ -73,23 +73,15 @@ def tally(block: Block, learner: int, plan: Plan) -> Tally:
     """Histograms of each tree's open leaves, leaf totals of the oldest tree, and the held-out error."""
     (bins, states), (growing, _) = block, plan
     weight, residual, places = states[learner]
-    training = weight > 0
-    amounts = weight * (residual + 1j)
-    held_out = residual[~training]
+    rows = _TrainingRows(bins, weight > 0, weight * (residual + 1j))
+    held_out = residual[~rows.used]
     counts = {HELD_OUT: np.array(held_out @ held_out + 1j * len(held_out))}
     for tree, nodes in growing.items():
-        # The open leaves are always a tree's last nodes.
-        if n_open := int(nodes["open"].sum()):
-            first_open = len(nodes) - n_open
-            rows = np.flatnonzero((places[tree] >= first_open) & training)
-            start, amount = (places[tree][rows].astype(np.intp) - first_open) * BINS, amounts[rows]
-            histogram = np.zeros((len(bins), n_open * BINS), complex)
-            for feature, column in enumerate(bins):
-                np.add.at(histogram[feature], start + column.take(rows), amount)
-            counts[tree] = histogram.astype(np.complex64).reshape(len(bins), n_open, BINS)
+        if nodes["open"].any():
+            counts[tree] = rows.open_leaf_histograms(nodes, places[tree]).astype(np.complex64)
         elif tree == min(growing):
             counts[LEAF_TOTALS] = np.zeros(len(nodes), complex)
-            np.add.at(counts[LEAF_TOTALS], places[tree], amounts)
+            np.add.at(counts[LEAF_TOTALS], places[tree], rows.amounts)
     return counts
 
 
@@ -120,6 +112,41 @@ def advance(plan: Plan, counts: Tally, settings: TreeSettings, step: int) -> Pla
     return growing, finished
 
 
+@dataclass
+class _TrainingRows:
+    """A block's rows as one learner sees them in one pass."""
+
+    bins: np.ndarray
+    used: np.ndarray
+    amounts: np.ndarray
+    overall: np.ndarray | None = None
+
+    def open_leaf_histograms(self, nodes: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The sums by open leaf, feature and bin.
+
+        Each open leaf has a slot, and all other leaves share slot 0. The fullest slot is not counted: it
+        is what the others leave of the histogram of all rows, which the learner's trees have in common.
+        """
+        slot_of_node = nodes["open"].cumsum() * nodes["open"]
+        slot, slots = slot_of_node.take(place), slot_of_node.max() + 1
+        fullest = np.bincount(slot).argmax()
+        histograms = self._histograms(self.used & (slot != fullest), slot, slots)
+        if fullest > 0:
+            if self.overall is None:
+                [self.overall] = self._histograms(self.used, np.zeros_like(slot), 1)
+            remainder = self.overall - histograms.sum(axis=0)
+            histograms[fullest] = remainder * (remainder.imag > 0)
+        return histograms[1:]
+
+    def _histograms(self, counted: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+        rows = np.flatnonzero(counted)
+        histograms = np.zeros((slots, len(self.bins), BINS), complex)
+        cells, first_cell, amounts = histograms.ravel(), slot[rows] * histograms[0].size, self.amounts[rows]
+        for feature, own_bins in enumerate(self.bins.take(rows, axis=1)):
+            np.add.at(cells[feature * BINS :], first_cell + own_bins, amounts)
+        return histograms
+
+
 def _leaves(count: int, is_open: bool) -> np.ndarray:
     leaves = np.zeros(count, GROWING_NODE)
     leaves["open"] = is_open
@@ -129,30 +156,29 @@ def _leaves(count: int, is_open: bool) -> np.ndarray:
 def _descend(nodes: np.ndarray, bins: np.ndarray, place: np.ndarray | None) -> np.ndarray:
     if place is None:
         return np.zeros(bins.shape[1], np.uint8)
-    rows = np.flatnonzero((nodes["left"] > 0).take(place))
-    at = place[rows].astype(np.intp)
-    values = bins.take((nodes["feature"] * np.intp(bins.shape[1])).take(at) + rows)
     place = place.astype(np.min_scalar_type(len(nodes)))
-    place[rows] = nodes["left"].take(at) + (values > nodes["threshold"].astype(np.uint8).take(at))
+    for node in np.flatnonzero(nodes["left"] > place.max()).tolist():
+        feature, threshold, left, *_ = nodes[node].item()
+        steps = (bins[feature] > int(threshold)).astype(place.dtype) + (left - node)
+        place += (place == node) * steps
     return place
 
 
-def _grow(nodes: np.ndarray, histogram: np.ndarray, settings: TreeSettings, levels_left: int) -> np.ndarray:
-    """Find the best split of each open leaf, then spend this level's share of the leaves on the best ones."""
-    running = histogram.cumsum(axis=2, dtype=complex)
-    whole = running[:, :, -1:]
-    rest = whole - running
+def _grow(nodes: np.ndarray, histograms: np.ndarray, settings: TreeSettings, levels_left: int) -> np.ndarray:
+    """Find each open leaf's best split, then spend this level's share of the leaves on the best ones."""
+    sums, rows = (part.cumsum(axis=2, dtype=float) for part in (histograms.real, histograms.imag))
+    all_sums, all_rows = sums[:, :, -1:], rows[:, :, -1:]
 
-    def score(side: np.ndarray) -> np.ndarray:
-        return side.real**2 / np.maximum(side.imag + settings.l2_penalty, 1)
+    def score(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return total * total / np.maximum(count + settings.l2_penalty, 1)
 
-    allowed = np.minimum(running.imag, rest.imag) >= settings.min_leaf_rows
-    gains = ((score(running) + score(rest) - score(whole)) * allowed).transpose(1, 0, 2)
-    gains = gains.reshape(len(gains), -1)
+    allowed = np.minimum(rows, all_rows - rows) >= settings.min_leaf_rows
+    gains = score(sums, rows) + score(all_sums - sums, all_rows - rows) - score(all_sums, all_rows)
+    gains = (gains * allowed).reshape(len(gains), -1)
     nodes = nodes.copy()
-    judged = nodes[-len(gains) :]
-    judged["feature"], judged["threshold"] = np.divmod(gains.argmax(axis=1), BINS)
-    judged["gain"], judged["open"] = gains.max(axis=1), False
+    newest = nodes[-len(gains) :]
+    newest["feature"], newest["threshold"] = np.divmod(gains.argmax(axis=1), BINS)
+    newest["gain"], newest["open"] = gains.max(axis=1), False
 
     spare_leaves = settings.max_leaves - (len(nodes) + 1) // 2
     worthwhile = np.flatnonzero((nodes["left"] == 0) & (nodes["gain"] > 0))

@@ -1,7 +1,8 @@
 """The Spark loop that trains many tree learners at once over all rows.
 
 The rows are binned once and kept as compact blocks. In every pass each task tallies its blocks, the tallies
-are summed per learner through a shuffle, and the reducers choose the splits. Only the trees are collected.
+are summed per learner, and the splits are chosen from the sums. What is broadcast and collected is bounded
+by the limits on learners and leaves, not by the rows.
 
 This is the one place that uses RDDs: the blocks carry arrays that change with every pass, and planning a
 DataFrame for each of several hundred passes would cost more than the passes do.
@@ -9,12 +10,12 @@ DataFrame for each of several hundred passes would cost more than the passes do.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.errors import EmptySplitError
 from hotfire.models.binning import bin_edges, to_bins
@@ -40,10 +41,13 @@ from hotfire.schema import SEED
 from hotfire.session import max_group_rows
 
 LEARNER_GROUPS = 8
-TASKS_PER_CORE = 4
+SLICES_PER_CORE = 4
+MIN_SLICE_ROWS = 30_000
 FAN_IN = 32
 CHECKPOINT_EVERY = 16
 
+KeyedTally = tuple[tuple[int, int], Tally]
+
 # Drawing n of n rows with replacement picks each row a Poisson(1) number of times.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
@@ -83,41 +87,34 @@ def ensemble(features: Sequence[str], start: float, trees: Iterable[np.ndarray])
     return TreeEnsemble(tuple(features), (constant, *trees))
 
 
-def train(rows: DataFrame, features: Sequence[str], learners: Sequence[Learner], fold: str = "0") -> list[Learned]:
+def train(
+    rows: DataFrame, features: Sequence[str], learners: Sequence[Learner], fold: str = "0"
+) -> list[Learned]:
     """Train all learners on the staged ``rows``; the SQL expression ``fold`` numbers each row's fold."""
     spark = rows.sparkSession
     shared_folder(spark)
-    labelled = rows.selectExpr(
-        *features, TARGET, f"{fold} AS fold", f"xxhash64({', '.join(ROW_KEY)}, {SEED}L) AS draw"
-    )
     folds, edges = concurrently(
         spark, [lambda: moments_by(rows, fold, [TARGET]), lambda: bin_edges(rows, features, BINS)]
     )
     if not folds:
         raise EmptySplitError("There are no rows to learn from.")
-    results = [Learned(all_but(folds, learner.held_out).mean.item()) for learner in learners]
-
-    block_rows = max_group_rows(spark)
-    n_blocks = math.ceil(sum(part.n for part in folds.values()) / block_rows)
-    grid = _Grid(min(len(learners), LEARNER_GROUPS), min(n_blocks, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-    blocks = _blocks(_binned(labelled, features, edges), grid, block_rows, learners, [r.start for r in results])
+    starts = [all_but(folds, learner.held_out).mean.item() for learner in learners]
+    grid = _Grid.fitting(spark, len(learners), sum(part.n for part in folds.values()))
+    blocks = _blocks(_binned(rows, features, edges, fold), grid, learners, starts)
 
-    settings = [learner.settings for learner in learners]
-    plans = {number: first_plan() for number in range(len(learners))}
-    step = 0
+    results, settings = [Learned(start) for start in starts], [learner.settings for learner in learners]
+    plans, step = {number: first_plan() for number in range(len(learners))}, 0
     try:
         while plans:
             shared_plans = spark.sparkContext.broadcast(plans)
-            previous, blocks = blocks, _followed(blocks, shared_plans, checkpoint=step % CHECKPOINT_EVERY == 1)
+            previous, blocks = blocks, _followed(blocks, shared_plans, step)
             outcomes = _next_plans(blocks, grid, shared_plans, settings, step)
             previous.unpersist()
             shared_plans.unpersist()
-            plans = {
-                number: plan
-                for number, plan, held_out in outcomes
-                if _record(results[number], learners[number], plan, held_out, edges)
-            }
-            step += 1
+            plans, step = {}, step + 1
+            for number, plan, held_out in outcomes:
+                if _record(results[number], learners[number], plan, held_out, edges):
+                    plans[number] = plan
     finally:
         blocks.unpersist()
     return results
@@ -125,13 +122,23 @@ def train(rows: DataFrame, features: Sequence[str], learners: Sequence[Learner],
 
 @dataclass(frozen=True)
 class _Grid:
-    """Each task works for one group of learners on one slice of the rows."""
+    """Each task works for one group of learners on one slice of the rows, a block at a time."""
 
     groups: int
     slices: int
+    block_rows: int
 
+    @classmethod
+    def fitting(cls, spark: SparkSession, learners: int, rows: int) -> "_Grid":
+        """A grid that keeps the cores busy without making tasks too small to be worth starting."""
+        cores, block_rows = spark.sparkContext.defaultParallelism, max_group_rows(spark)
+        groups = min(learners, LEARNER_GROUPS)
+        to_fill_cores = min(cores // groups, rows // MIN_SLICE_ROWS)
+        by_size = min(math.ceil(rows / block_rows), SLICES_PER_CORE * cores)
+        return cls(groups, max(to_fill_cores, by_size), block_rows)
 
-def _binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> RDD:
+
+def _binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray, fold: str) -> RDD:
     """The rows as record arrays, one per Arrow batch, with one byte per feature."""
     layout = np.dtype([("bins", "u1", (len(features),)), (TARGET, "f8"), ("fold", "i4"), ("draw", "i8")])
 
@@ -143,7 +150,9 @@ def _binned(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> RDD:
                 records[name] = batch.column(name).to_numpy()
             yield pa.record_batch({"records": [records.tobytes()]})
 
-    return rows.mapInArrow(pack, "records binary").rdd.map(lambda row: np.frombuffer(row.records, layout))
+    draw = f"xxhash64({', '.join(ROW_KEY)}, {SEED}L)"
+    labelled = rows.selectExpr(*features, TARGET, f"{fold} AS fold", f"{draw} AS draw")
+    return labelled.mapInArrow(pack, "records binary").rdd.map(lambda row: np.frombuffer(row.records, layout))
 
 
 def _weights(records: np.ndarray, learner: Learner) -> np.ndarray:
@@ -156,9 +165,9 @@ def _weights(records: np.ndarray, learner: Learner) -> np.ndarray:
     return weight * (records["fold"] != learner.held_out)
 
 
-def _blocks(binned: RDD, grid: _Grid, block_rows: int, learners: Sequence[Learner], starts: Sequence[float]) -> RDD:
-    """Deal the rows out to the tasks of the grid, in blocks of about ``block_rows``."""
-    groups, slices = grid.groups, grid.slices
+def _blocks(binned: RDD, grid: _Grid, learners: Sequence[Learner], starts: Sequence[float]) -> RDD:
+    """Deal the rows out evenly to the tasks of the grid, whatever runs they belong to."""
+    groups, slices, block_rows = astuple(grid)
 
     def deal(partition: int, batches: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         for number, records in enumerate(batches, start=partition):
@@ -180,12 +189,14 @@ def _blocks(binned: RDD, grid: _Grid, block_rows: int, learners: Sequence[Learne
         if batches:
             yield block(task, batches)
 
-    return binned.mapPartitionsWithIndex(deal).partitionBy(groups * slices, int).mapPartitionsWithIndex(gather)
+    by_task = binned.mapPartitionsWithIndex(deal).partitionBy(groups * slices, int)
+    return by_task.mapPartitionsWithIndex(gather)
 
 
-def _followed(blocks: RDD, plans: Broadcast, checkpoint: bool) -> RDD:
+def _followed(blocks: RDD, plans: Broadcast, step: int) -> RDD:
+    """The blocks brought up to date. A lost executor costs at most the passes since the last checkpoint."""
     followed = blocks.map(lambda block: follow(block, plans.value)).persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint:
+    if (step + 1) % CHECKPOINT_EVERY == 0:
         followed.checkpoint()
     return followed
 
@@ -193,28 +204,47 @@ def _followed(blocks: RDD, plans: Broadcast, checkpoint: bool) -> RDD:
 def _next_plans(
     blocks: RDD, grid: _Grid, plans: Broadcast, settings: Sequence[TreeSettings], step: int
 ) -> list[tuple[int, Plan, complex]]:
-    """One pass over the rows: per learner, its next plan and its held-out tally."""
+    """One pass over the rows: per learner, its next plan and its held-out tally.
 
-    def tally_slice(task: int, own: Iterator[Block]) -> Iterable[tuple[tuple[int, int], Tally]]:
-        totals = {}
-        for block in own:
-            for learner in block[1]:
-                key, counts = (learner, task // grid.groups), tally(block, learner, plans.value[learner])
-                totals[key] = add_tallies(totals[key], counts) if key in totals else counts
-        return totals.items()
+    Tallies are keyed by learner and slice, and summed in stages so that nothing receives more than
+    ``FAN_IN`` of them per learner.
+    """
+    groups, slices = grid.groups, grid.slices
+
+    def tally_slice(task: int, own: Iterator[Block]) -> Iterable[KeyedTally]:
+        return _summed(
+            ((learner, task // groups), tally(block, learner, plans.value[learner]))
+            for block in own
+            for learner in block[1]
+        )
+
+    def to_coarser_slice(keyed: KeyedTally) -> KeyedTally:
+        (learner, part), counts = keyed
+        return (learner, part // FAN_IN), counts
 
-    def choose(keyed: tuple[tuple[int, int], Tally]) -> tuple[int, Plan, complex]:
+    def choose(keyed: KeyedTally) -> tuple[int, Plan, complex]:
         (learner, _), counts = keyed
-        return learner, advance(plans.value[learner], counts, settings[learner], step), complex(counts[HELD_OUT])
+        plan = advance(plans.value[learner], counts, settings[learner], step)
+        return learner, plan, complex(counts[HELD_OUT])
 
-    tallies, slices = blocks.mapPartitionsWithIndex(tally_slice), grid.slices
+    tallies = blocks.mapPartitionsWithIndex(tally_slice)
     while slices > 1:
+        tallies = tallies.map(to_coarser_slice)
+        if slices * len(plans.value) <= FAN_IN:
+            return [choose(keyed) for keyed in _summed(tallies.collect())]
         slices = math.ceil(slices / FAN_IN)
-        merged = tallies.map(lambda keyed: ((keyed[0][0], keyed[0][1] // FAN_IN), keyed[1]))
-        tallies = merged.reduceByKey(add_tallies, grid.groups * slices, lambda key: key[1] * grid.groups + key[0])
+        by_task = tallies.partitionBy(groups * slices, lambda key: key[1] * groups + key[0] % groups)
+        tallies = by_task.mapPartitions(_summed)
     return tallies.map(choose).collect()
 
 
+def _summed(tallies: Iterable[KeyedTally]) -> Iterable[KeyedTally]:
+    totals = {}
+    for key, counts in tallies:
+        totals[key] = add_tallies(totals[key], counts) if key in totals else counts
+    return totals.items()
+
+
 def _record(result: Learned, learner: Learner, plan: Plan, held_out: complex, edges: np.ndarray) -> bool:
     """Note what a pass found for a learner, and tell whether it needs another one."""
     growing, finished = plan
@@ -227,4 +257,4 @@ def _record(result: Learned, learner: Learner, plan: Plan, held_out: complex, ed
         splits = tree["left"] > 0
         tree["threshold"][splits] = edges[tree["feature"][splits], tree["threshold"][splits].astype(int)]
         result.trees.append(tree)
-    return bool(growing or finished and learner.held_out is not None)
+    return bool(growing or (finished and learner.held_out is not None))

@@ -162,13 +162,18 @@ def _narrow(members: DataFrame, keys: Sequence[str], cells: SideTable) -> tuple[
     bucket = f"CASE value WHEN _lo THEN {-(2**63)}L WHEN _hi THEN {2**63 - 1}L ELSE {inner} END"
     bucketed = members.selectExpr("_cell AS _parent", f"{bucket} AS _bucket", "value", "_item")
 
+    histogram = derive(
+        aggregate(bucketed, ["_parent", "_bucket"], _EXTENT),
+        {"_ahead": "sum(_size) OVER (PARTITION BY _parent ORDER BY _bucket) - _size"},
+    )
     parents = cells.narrowed(lambda frame: frame.selectExpr(*keys, "_cell AS _parent", "_below", "_ranks"))
-    histogram = aggregate(bucketed, ["_parent", "_bucket"], _EXTENT).join(parents.hinted(), "_parent")
-    children = SideTable.of(
-        derive(histogram, {"_below": "_below - _size + sum(_size) OVER (PARTITION BY _parent ORDER BY _bucket)"})
-        .transform(derive, {"_ranks": "filter(_ranks, r -> r >= _below AND r < _below + _size)"})
-        .where("size(_ranks) > 0")
-        .transform(derive, {"_cell": "monotonically_increasing_id()"})
+    child = ["_parent", "_bucket", *keys, *_EXTENT]
+    hits = (
+        histogram.join(parents.hinted(), "_parent")
+        .selectExpr(*child, "_below + _ahead AS _below", "explode(_ranks) AS _rank")
+        .where("_rank >= _below AND _rank < _below + _size")
     )
+    chosen = aggregate(hits, [*child, "_below"], {"_ranks": "collect_list(_rank)"})
+    children = SideTable.of(derive(chosen, {"_cell": "monotonically_increasing_id()"}))
     extents = children.narrowed(lambda frame: frame.select("_parent", "_bucket", "_cell", "_lo", "_hi"))
     return extents.join_to(bucketed, ["_parent", "_bucket"]).drop("_parent", "_bucket"), children

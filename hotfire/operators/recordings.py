@@ -25,8 +25,13 @@ class Recordings:
     @classmethod
     def of(cls, readings: DataFrame, key: str = "uid") -> "Recordings":
         """Measure the runs, which reads only ``key`` and ``pos``, and choose their layouts."""
-        limit = max_group_rows(readings.sparkSession)
         lengths = aggregate(readings, [key], {"n": "count(*)", "span": "double(max(pos)) - min(pos) + 1"})
+        return cls.with_lengths(readings, key, lengths)
+
+    @classmethod
+    def with_lengths(cls, readings: DataFrame, key: str, lengths: DataFrame) -> "Recordings":
+        """Choose the layouts from each run's known row count ``n`` and ``span`` of positions."""
+        limit = max_group_rows(readings.sparkSession)
         measured = SideTable.of(lengths.where(f"n > {limit}"))
         if measured.frame.isEmpty():
             return cls(((readings, WholeRuns(key)),))
@@ -57,7 +62,7 @@ class Recordings:
 
     def only(self, runs: DataFrame) -> "Recordings":
         """The recordings whose key occurs in ``runs``."""
-        return self.transform(lambda rows, layout: layout.join(rows, runs.select(layout.key), "left_semi"))
+        return self.transform(lambda rows, layout: layout.join(rows, runs.select(layout.key).distinct(), "left_semi"))
 
     def joined(self, runs: DataFrame) -> "Recordings":
         """The recordings of ``runs``, which has one row per key, with its columns on every reading."""

@@ -12,11 +12,11 @@ UNKNOWN_MODE = "unknown"
 SPLIT = f"if(sn BETWEEN {FIRST_TRAIN_UNIT} AND {LAST_TRAIN_UNIT}, 'train', 'test')"
 
 
-def fill_metadata(metadata: DataFrame) -> DataFrame:
+def fill_metadata(metadata: DataFrame, missing_flag: bool = False) -> DataFrame:
     """Fill every missing value and add the ``split``, keeping all rows.
 
-    Pressure and age take the exact median of their column, flags become false, the anomaly code 0 and the
-    test mode ``unknown``.
+    Pressure and age take the exact median of their column, the anomaly code becomes 0 and the test mode
+    ``unknown``. A flag that was not recorded counts as ``missing_flag``.
     """
     present = derive(metadata, {column: finite(column) for column in (*MEDIAN_FILLED, "anomaly_code")})
     values = long_form(present, [], MEDIAN_FILLED, "variable")
@@ -25,7 +25,7 @@ def fill_metadata(metadata: DataFrame) -> DataFrame:
         present,
         {
             **{column: f"coalesce({column}, {double(medians.get(column, 0))})" for column in MEDIAN_FILLED},
-            **{flag: f"coalesce({flag}, false)" for flag in FLAGS},
+            **{flag: f"coalesce({flag}, {missing_flag})" for flag in FLAGS},
             "anomaly_code": "coalesce(anomaly_code, 0D)",
             "test_mode": f"coalesce(test_mode, '{UNKNOWN_MODE}')",
             "split": SPLIT,
@@ -33,9 +33,9 @@ def fill_metadata(metadata: DataFrame) -> DataFrame:
     )
 
 
-def clean_metadata(metadata: DataFrame) -> DataFrame:
+def clean_metadata(metadata: DataFrame, missing_flag: bool = False) -> DataFrame:
     """Filled metadata with one row per run. Repeated rows still count in the medians."""
-    return fill_metadata(metadata).distinct()
+    return fill_metadata(metadata, missing_flag).distinct()
 
 
 def unmatched_runs(metadata: DataFrame, samples: DataFrame) -> DataFrame:

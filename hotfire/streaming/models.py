@@ -21,8 +21,10 @@ from hotfire.models.features import (
 )
 from hotfire.models.linear import DEFAULT_ALPHA, TERMS, fit_linear
 from hotfire.models.trainers import Model
-from hotfire.operators.frames import derive
+from hotfire.operators.frames import derive, local_frame
 from hotfire.operators.moments import CELLS, Moments, moments_of
+from hotfire.operators.staging import SideTable, stage
+from hotfire.sources.outputs import matching_paths
 from hotfire.sources.versioned_table import VersionedTable, newest_per
 from hotfire.streaming.job import StreamJob
 from hotfire.streaming.segments import SEGMENT_SIZE, Chunks, pack, segment_of, unpack, update_segments
@@ -79,26 +81,37 @@ def with_live_history(feed: DataFrame, spec: FeatureSpec) -> DataFrame:
     return derive(lagged, {"measured_at": "timestamp_micros(measured_us)"})
 
 
-def live_features(feed: DataFrame, runs: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """The feature rows of the listed ``runs`` as a stream, by the same rules as for the archive."""
-    rows = with_live_history(feed, spec).join(run_covariates(runs), "uid")
-    return with_rolling_features(rows, spec).where("complete")
+def batch_features(lagged: DataFrame, runs: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The feature rows in one batch of ``with_live_history``, by the same rules as for the archive.
+
+    Only the runs that occur in the batch are looked up, so the join stays small and is not skewed.
+    """
+    lagged = stage(lagged)
+    live = SideTable.of(lagged.select("uid").distinct())
+    covariates = SideTable.of(run_covariates(runs).join(live.hinted(), "uid", "left_semi"))
+    return with_rolling_features(covariates.join_to(lagged, ["uid"]), spec).where("complete")
 
 
 @dataclass(frozen=True)
 class LiveScoring(StreamJob):
-    """Predict thrust for live readings with every model, writing each prediction exactly once."""
+    """Predict thrust for live readings with every model. A replayed batch replaces its own predictions."""
 
     runs: DataFrame
     models: Mapping[str, Model]
     spec: FeatureSpec = STANDARD
 
     def writer(self, feed):
-        scored = score(live_features(feed, self.runs, self.spec), self.models, [*ROW_KEY, "measured_at"])
-        return scored.writeStream.format("parquet").option("path", self.out.path("predictions"))
+        return with_live_history(feed, self.spec).writeStream.foreachBatch(self._score_batch)
 
     def result(self):
-        return self.out.spark.read.schema(PREDICTIONS).parquet(self.out.path("predictions"))
+        spark, folder = self.out.spark, self.out.path("predictions")
+        if not matching_paths(spark, folder):
+            return local_frame(spark, [], PREDICTIONS)
+        return spark.read.schema(PREDICTIONS).parquet(folder).drop("batch")
+
+    def _score_batch(self, batch: DataFrame, number: int) -> None:
+        scored = score(batch_features(batch, self.runs, self.spec), self.models, [*ROW_KEY, "measured_at"])
+        self.out.write(f"predictions/batch={number}", scored)
 
 
 @dataclass(frozen=True)
@@ -121,8 +134,7 @@ class RidgeRefresh(StreamJob):
         return VersionedTable(self.out / "model", newest_per(["feature"]), f"{TERMS}, n_train bigint")
 
     def writer(self, feed):
-        rows = live_features(feed, self.runs.where("split = 'train'"), self.spec)
-        return rows.select(*self.spec.names, TARGET).writeStream.foreachBatch(self._learn_batch)
+        return with_live_history(feed, self.spec).writeStream.foreachBatch(self._learn_batch)
 
     def result(self):
         return self.model_table.read()
@@ -132,8 +144,8 @@ class RidgeRefresh(StreamJob):
         return Moments.of_cells([*self.spec.names, TARGET], cells) if cells else None
 
     def _learn_batch(self, batch: DataFrame, number: int) -> None:
-        spark = self.out.spark
-        if added := moments_of(batch, batch.columns):
+        spark, rows = self.out.spark, batch_features(batch, self.runs.where("split = 'train'"), self.spec)
+        if added := moments_of(rows, [*self.spec.names, TARGET]):
             before = self._saved_moments()
             self.moments_table.upsert((before + added if before else added).to_frame(spark), number)
             # Read back, because a replayed batch is already part of the saved moments.

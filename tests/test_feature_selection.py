@@ -141,6 +141,7 @@ def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
         return max(0, harmonic[2] + harmonic[-1] - marginal)
 
     found = queries.neighbour_mutual_information(spark, awkward).orderBy("rank_no").collect()
-    assert [row.mutual_information for row in found] == pytest.approx([estimate(row.feature) for row in found], abs=1e-4)
+    for row in found:
+        assert row.mutual_information == pytest.approx(estimate(row.feature), abs=1e-4)
     assert [row.kept for row in found] == [True] * 10 + [False] * 8
     assert all(better.mutual_information >= worse.mutual_information for better, worse in pairwise(found))

@@ -116,8 +116,8 @@ def test_the_cache_is_reused_repaired_per_split_and_kept_apart_by_run_limit(spar
 
 
 def test_loaded_models_compare_as_they_did_when_they_were_trained(spark, awkward, train, held_out, out):
-    small = ["--archive", "--models", "all", "--rounds", "3", "--max-depth", "2", "--forest-trees", "2", "--forest-depth", "3"]
-    assert cli.main(["model", awkward, out.location, *small, "--save-cache"], spark) == 0
+    small = ["--rounds", "3", "--max-depth", "2", "--forest-trees", "2", "--forest-depth", "3"]
+    assert cli.main(["model", awkward, out.location, "--archive", "--models", "all", *small, "--save-cache"], spark) == 0
     trained = out.read("results/model_comparison").toArrow()
     linear = out.read("results/model_comparison").where("model = 'ridge'").first()
     expected = [len(train), len(held_out), *ridge(train).errors(train), *ridge(train).errors(held_out)]

@@ -5,7 +5,6 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from hotfire.analysis import charts
 from hotfire.queries import archive, exploration, scoring, training
