@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hotfire.errors import HotfireError
 from hotfire.models.features import STANDARD, FeatureSpec, model_runs
 from hotfire.models.linear import models_from_terms
-from hotfire.models.store import MODEL_CLASSES
+from hotfire.models.store import MODEL_CLASSES, TrainedModel
 from hotfire.models.trainers import Boosting, Forest, LeastSquares, Ridge, Trainer
 from hotfire.models.trees.levels import TreeSettings
 from hotfire.plans import experiments, exploration, modelling, processing
@@ -113,6 +113,9 @@ def _stream_job(args: argparse.Namespace, out: OutputFolder) -> StreamJob:
     runs = model_runs(read_table(out.spark, args.input, "run_metadata"))
     if args.job == "ridge":
         return RidgeRefresh(out, runs)
+    if args.model:
+        trained = TrainedModel.load(out.spark, args.model)
+        return LiveScoring(out, runs, {trained.facts.kind: trained.model}, trained.spec)
     terms = read_table(out.spark, args.input, "saved_models")
     return LiveScoring(out, runs, models_from_terms(terms, STANDARD.names))
 
@@ -145,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "process the live feed or landing files")
     stream.add_argument("--job", required=True, choices=[*PLAIN_STREAMS, "scoring", "ridge"])
+    stream.add_argument("--model", metavar="PATH", help="score with this trained model, not the table of models")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '10 seconds'")
     stream.add_argument("--files-per-batch", type=int, help="split a backlog into batches of this size")
     return parser

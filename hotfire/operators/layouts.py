@@ -17,6 +17,11 @@ from hotfire.functions.values import double
 from hotfire.operators.frames import aggregate, derive, long_form
 from hotfire.operators.quantiles import summarise_groups
 from hotfire.operators.staging import SideTable, stage
+from hotfire.session import max_group_rows
+
+# Segments are smaller than the row limit, so that even a run just above it spreads over several tasks.
+SEGMENTS_PER_LIMIT = 4
+MIN_ROW_LIMIT = 2 * SEGMENTS_PER_LIMIT
 
 Quantiles = Mapping[str, tuple[str, float]]
 Lags = Mapping[str, tuple[str, int]]
@@ -123,12 +128,16 @@ class SegmentedRuns(RunLayout):
     outer: RunLayout
 
     @classmethod
-    def covering(cls, key: str, runs: SideTable, span: float, limit: int) -> "SegmentedRuns":
-        """The layout for ``runs`` of up to ``span`` positions, with at most ``limit`` rows per window."""
-        bits = max(1, limit.bit_length() - 3)
-        segments = span / 2**bits + 1
-        fits = segments + 1 <= max(limit, 4)
-        return cls(key, runs, bits, WholeRuns(key) if fits else cls.covering(key, runs, segments, limit))
+    def covering(cls, rows: DataFrame, key: str, runs: SideTable) -> "SegmentedRuns":
+        """The layout for the ``rows`` of ``runs``, with as many levels as keep every window within the limit."""
+        limit = max(max_group_rows(rows.sparkSession), MIN_ROW_LIMIT)
+        bits = (limit // SEGMENTS_PER_LIMIT).bit_length() - 1
+        spans = aggregate(rows, [key], {"span": "double(max(pos)) - min(pos)"})
+        [segments] = spans.selectExpr(f"max(span) / {2**bits}").first()
+        layout = cls(key, runs, bits, WholeRuns(key))
+        while segments >= limit - 1:
+            layout, segments = cls(key, runs, bits, layout), segments / 2**bits
+        return layout
 
     def with_nearest(self, rows, before=(), after=()):
         lasts = {f"{column}_last": f"max_by({column}, if({column} IS NULL, NULL, pos))" for column in before}
@@ -151,7 +160,7 @@ class SegmentedRuns(RunLayout):
 
         earlier = {f"_tail{back}": ("_tail", back) for back in range(1, depth + 1)}
         latest_first = f"flatten(array_compact(array({', '.join(earlier)})))"
-        borrowed = self.outer.with_lags(stage(tails), earlier).selectExpr(
+        borrowed = self.outer.with_lags(tails, earlier).selectExpr(
             self.key, "pos AS _segment", f"inline(slice({latest_first}, 1, {depth}))"
         )
         extended = self._segmented(rows).unionByName(borrowed, allowMissingColumns=True)
@@ -187,7 +196,7 @@ class SegmentedRuns(RunLayout):
 
     def _per_segment(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         summaries = aggregate(self._segmented(rows), [self.key, "_segment"], aggregates)
-        return self.outer.keep(summaries.withColumnRenamed("_segment", "pos"))
+        return stage(summaries.withColumnRenamed("_segment", "pos"))
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
         carried = SideTable.of(summaries.selectExpr(self.key, "pos AS _segment", *columns))

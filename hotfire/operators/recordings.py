@@ -11,6 +11,7 @@ from hotfire.operators.layouts import RunLayout, SegmentedRuns, WholeRuns
 from hotfire.operators.staging import SideTable, stage
 from hotfire.session import max_group_rows
 
+# Up to this many long runs are told apart by a literal filter, which lets the scan skip the other part.
 MAX_LISTED_RUNS = 100
 
 Step = Callable[[DataFrame, RunLayout], DataFrame]
@@ -23,29 +24,22 @@ class Recordings:
     parts: tuple[tuple[DataFrame, RunLayout], ...]
 
     @classmethod
-    def of(cls, readings: DataFrame, key: str = "uid") -> "Recordings":
-        """Measure the runs, which reads only ``key`` and ``pos``, and choose their layouts."""
-        lengths = aggregate(readings, [key], {"n": "count(*)", "span": "double(max(pos)) - min(pos) + 1"})
-        return cls.with_lengths(readings, key, lengths)
-
-    @classmethod
-    def with_lengths(cls, readings: DataFrame, key: str, lengths: DataFrame) -> "Recordings":
-        """Choose the layouts from each run's known row count ``n`` and ``span`` of positions."""
+    def of(cls, readings: DataFrame, key: str = "uid", lengths: DataFrame | None = None) -> "Recordings":
+        """Choose each run's layout by its row count ``n`` in ``lengths``, or by counting the key column."""
         limit = max_group_rows(readings.sparkSession)
-        measured = SideTable.of(lengths.where(f"n > {limit}"))
-        if measured.frame.isEmpty():
+        if lengths is None:
+            lengths = aggregate(readings, [key], {"n": "count(*)"})
+        long_runs = SideTable.of(lengths.where(f"n > {limit}").select(key))
+        listed = [value for (value,) in long_runs.frame.take(MAX_LISTED_RUNS + 1)]
+        if not listed:
             return cls(((readings, WholeRuns(key)),))
 
-        long_runs = measured.narrowed(lambda frame: frame.select(key))
-        few = measured.frame.take(MAX_LISTED_RUNS + 1)
-        if len(few) <= MAX_LISTED_RUNS and measured.small:
-            # As a literal filter, the choice reaches the scan, which then skips the other part's data.
-            is_long, span = F.col(key).isin([run[key] for run in few]), max(run.span for run in few)
+        if long_runs.small and len(listed) <= MAX_LISTED_RUNS:
+            is_long = F.col(key).isin(listed)
             ordinary, long = readings.where(~is_long), readings.where(is_long)
         else:
-            [span] = measured.frame.selectExpr("max(span)").first()
             ordinary, long = (long_runs.join_to(readings, [key], how) for how in ("left_anti", "left_semi"))
-        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, long_runs, span, limit))))
+        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(long, key, long_runs))))
 
     @property
     def rows(self) -> DataFrame:
@@ -69,7 +63,7 @@ class Recordings:
         return self.transform(lambda rows, layout: layout.join(rows, runs))
 
     def kept(self) -> "Recordings":
-        """Prepare costly rows for one further step: only long runs, which it reads twice, are staged."""
+        """Prepare costly rows for one further step: only long runs, which it reads repeatedly, are staged."""
         return self.transform(lambda rows, layout: layout.keep(rows))
 
     def staged(self) -> "Recordings":

@@ -1,7 +1,9 @@
 """The data jobs: from the archive or a delivery to the saved run dataset, which has one row per run."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -26,16 +28,17 @@ log = logging.getLogger(__name__)
 DATASET_COLUMNS = (*CLEAN_METADATA_COLUMNS, *RUN_FIGURES)
 
 
-def build_run_dataset(archive: Archive) -> DataFrame:
-    """Cleaned metadata beside the 18 figures, for every listed run that has readings."""
-    metadata, figures = concurrently(
-        archive.metadata.sparkSession,
-        [
-            lambda: clean_metadata(archive.metadata),
-            lambda: cleaned(Recordings.of(archive.samples)).compute(run_figures),
-        ],
-    )
-    return metadata.join(figures, "uid")
+def build_run_dataset(archive: Archive, figures: Sequence[str] = RUN_FIGURES) -> DataFrame:
+    """Cleaned metadata beside the ``figures`` of every listed run that has readings."""
+
+    def measure_runs() -> DataFrame:
+        if not figures:
+            return archive.samples.select("uid").distinct()
+        return cleaned(Recordings.of(archive.samples)).compute(partial(run_figures, wanted=figures))
+
+    spark = archive.metadata.sparkSession
+    metadata, measured = concurrently(spark, [lambda: clean_metadata(archive.metadata), measure_runs])
+    return metadata.join(measured, "uid")
 
 
 def archive_cleaning_report(archive: Archive) -> DataFrame:

@@ -4,6 +4,8 @@ Each builds the dataset for itself. To get many of them, run ``statistics_report
 one ``output_dir``, where the dataset is saved once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.analysis import charts, statistics
@@ -12,26 +14,23 @@ from hotfire.operators.frames import derive
 from hotfire.operators.staging import stage
 from hotfire.plans import exploration, processing
 from hotfire.runs import features
-from hotfire.runs.metadata import clean_metadata
-from hotfire.schema import PERFORMANCE
+from hotfire.schema import PERFORMANCE, RUN_FIGURES
 from hotfire.sources.outputs import OutputFolder
 from hotfire.sources.tables import Archive
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processing.build_run_dataset(Archive.read(spark, data_dir))
+def _dataset(spark: SparkSession, data_dir: str, figures: Sequence[str] = RUN_FIGURES) -> DataFrame:
+    return processing.build_run_dataset(Archive.read(spark, data_dir), figures)
 
 
-def _recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metadata half of the run dataset, for which no reading has to be cleaned."""
-    archive = Archive.read(spark, data_dir)
-    return clean_metadata(archive.metadata).join(archive.samples.select("uid").distinct(), "uid")
+def _staged(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Just the ``columns`` of the dataset, for work that reads them several times."""
+    return stage(_dataset(spark, data_dir, [name for name in columns if name in RUN_FIGURES]).select(*columns))
 
 
 def _chart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A chart that reads the dataset several times: only the columns it needs are computed and staged."""
     chart = charts.CHARTS[name]
-    return chart.build(stage(_dataset(spark, data_dir).select(*chart.needs)))
+    return chart.build(_staged(spark, data_dir, chart.needs))
 
 
 def _with_saved_dataset(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputFolder:
@@ -53,13 +52,12 @@ def chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def mode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test mode as indicator flags over the modes found in the data."""
-    modes = stage(_recorded_runs(spark, data_dir).select("uid", "test_mode"))
-    return features.with_mode_flags(modes).drop("test_mode")
+    return features.with_mode_flags(_staged(spark, data_dir, ["uid", "test_mode"])).drop("test_mode")
 
 
 def acceptance_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, spread and trend of each test unit's performance in its acceptance tests."""
-    return features.acceptance_baselines(_dataset(spark, data_dir))
+    return features.acceptance_baselines(_dataset(spark, data_dir, PERFORMANCE))
 
 
 def run_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,27 +97,27 @@ def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ageing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight lines of performance against each measure of age, over the whole fleet."""
-    return charts.ageing_trends(_dataset(spark, data_dir))
+    return charts.ageing_trends(_dataset(spark, data_dir, PERFORMANCE))
 
 
 def unit_degradation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each unit's thrust and flow change with the propellant it has used."""
-    return charts.unit_degradation_rates(_dataset(spark, data_dir))
+    return charts.unit_degradation_rates(_dataset(spark, data_dir, PERFORMANCE))
 
 
 def anomalies_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of normal and anomalous runs in each split."""
-    return charts.anomalies_by_split(_recorded_runs(spark, data_dir))
+    return charts.anomalies_by_split(_dataset(spark, data_dir, figures=()))
 
 
 def anomalies_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of anomalous runs of every unit."""
-    return charts.anomalies_by_unit(_recorded_runs(spark, data_dir))
+    return charts.anomalies_by_unit(_dataset(spark, data_dir, figures=()))
 
 
 def top_anomaly_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent kinds of anomaly."""
-    return charts.top_anomaly_codes(_recorded_runs(spark, data_dir))
+    return charts.top_anomaly_codes(_dataset(spark, data_dir, figures=()))
 
 
 def performance_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +147,7 @@ def box_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlying_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose performance lies beyond the box-plot fences of their inlet pressure."""
-    needed = _dataset(spark, data_dir).select("uid", "sn", "test_pressure", *PERFORMANCE)
-    return charts.outlying_runs(stage(needed))
+    return charts.outlying_runs(_staged(spark, data_dir, ["uid", "sn", "test_pressure", *PERFORMANCE]))
 
 
 def box_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +167,9 @@ def degradation_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the scatter charts of performance against pressure and age."""
-    return charts.performance_points(_dataset(spark, data_dir))
+    return charts.performance_points(_dataset(spark, data_dir, PERFORMANCE))
 
 
 def pair_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 500 runs with four key variables."""
-    return charts.pair_sample(_dataset(spark, data_dir))
+    return charts.pair_sample(_dataset(spark, data_dir, PERFORMANCE))

@@ -1,5 +1,7 @@
 """The 18 figures that describe a cleaned recording."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hotfire.functions.statistics import sample_std
@@ -21,6 +23,8 @@ SIGNAL_FIGURES = {
     )
 }
 
+MEDIANS = {f"{signal}_median": (signal, 0.5) for signal in SIGNALS}
+
 TIME_FIGURES = {
     "on_time_test": f"count_if({VALVE_ON}) / {SAMPLING_RATE_HZ}",
     "duty_cycle": f"count_if({VALVE_ON}) / count(*)",
@@ -30,6 +34,7 @@ TIME_FIGURES = {
 
 # A closed pulse lasts until the next off reading. One that is still on when the run ends lasts until the
 # last reading, and counts only if that is later than its start.
+_PULSE_START = f"if({VALVE_ON} AND (on_before IS NULL OR on_before < off_before), pos, NULL)"
 _CLOSED = "off_after - pulse_start"
 _UNCLOSED = "nullif(max(pos) - max(if(off_after IS NULL, pulse_start, NULL)), 0)"
 _TOTAL_LENGTH = f"coalesce(sum({_CLOSED}), 0) + coalesce({_UNCLOSED}, 0)"
@@ -42,23 +47,21 @@ PULSE_FIGURES = {
 }
 
 
-def run_figures(readings: DataFrame, layout: RunLayout) -> DataFrame:
+def run_figures(readings: DataFrame, layout: RunLayout, wanted: Sequence[str] = RUN_FIGURES) -> DataFrame:
     """One row per run: thrust and flow while the valve is on, its pulses, and its times.
 
     Every pulse is measured on its first reading, so one aggregation gives all figures. ``pulses_count``
-    counts switchings from off to on, so it leaves out a pulse that opens the run.
+    counts switchings from off to on, so it leaves out a pulse that opens the run. Medians and pulses cost
+    long runs further passes, which are made only if they are ``wanted``.
     """
     edges = {"on": f"if({VALVE_ON}, pos, NULL)", "off": f"if({VALVE_ON}, NULL, pos)"}
-    medians = {f"{signal}_median": (signal, 0.5) for signal in SIGNALS}
-    marked = layout.with_quantiles(derive(readings, edges | FIRING_SIGNALS), medians)
-    bounded = layout.with_nearest(marked, before=["on", "off"], after=["off"])
-    pulse_start = f"if({VALVE_ON} AND (on_before IS NULL OR on_before < off_before), pos, NULL)"
-    figures = aggregate(
-        derive(bounded, {"pulse_start": pulse_start}),
-        [layout.key],
-        SIGNAL_FIGURES | PULSE_FIGURES | TIME_FIGURES | {median: f"min({median})" for median in medians},
-    )
-    return figures.select(layout.key, *RUN_FIGURES)
+    rows = derive(readings, edges | FIRING_SIGNALS)
+    if MEDIANS.keys() & wanted:
+        rows = layout.with_quantiles(rows, MEDIANS)
+    if PULSE_FIGURES.keys() & wanted:
+        rows = derive(layout.with_nearest(rows, before=["on", "off"], after=["off"]), {"pulse_start": _PULSE_START})
+    figures = SIGNAL_FIGURES | PULSE_FIGURES | TIME_FIGURES | {median: f"min({median})" for median in MEDIANS}
+    return aggregate(rows, [layout.key], {name: figures[name] for name in wanted})
 
 
 def with_file_figures(files: DataFrame, figures: DataFrame) -> DataFrame:

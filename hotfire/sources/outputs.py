@@ -1,5 +1,6 @@
 """Where jobs save their results."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,11 +16,20 @@ from hotfire.operators.staging import fresh_folder
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _statuses(spark: SparkSession, pattern: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A short name that changes when one of the matching files or folders is replaced. No data is read."""
+    stamps = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in _statuses(spark, pattern)]
+    return hashlib.sha256(repr(sorted(stamps)).encode()).hexdigest()[:16]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -34,16 +44,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, mark it as complete, and return the saved rows."""
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class OutputFolder:
-    """A folder of named Parquet tables. With ``csv_copies``, reports are also written as CSV."""
+    """A folder of named Parquet tables. With ``csv_copies``, reports are also written as CSV.
+
+    A job replaces only the tables that it names; the folder itself and all else in it stay as they are.
+    """
 
     spark: SparkSession
     location: str
@@ -70,8 +76,10 @@ class OutputFolder:
         return read_parquet(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table that other jobs read, and return the saved rows."""
-        return write_parquet(rows, self.path(name))
+        """Replace a table that other jobs read, mark it as complete, and return the saved rows."""
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that people read, and return the saved rows."""

@@ -115,9 +115,18 @@ def test_the_cache_is_reused_repaired_per_split_and_kept_apart_by_run_limit(spar
     assert not files_in(cache.path("test")) & test_files
 
 
+def test_the_default_cache_is_reused_until_the_tables_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path, run_metadata=[run(1, 1)], run_samples=firing(1, 15))
+    first, second = (QUERIES["cache_features"](spark, data_dir) for _ in range(2))
+    assert set(first.inputFiles()) == set(second.inputFiles())
+    write_tables(tmp_path, run_metadata=[run(1, 1)], run_samples=firing(1, 18))
+    assert QUERIES["cache_features"](spark, data_dir).first().n_rows == 8
+
+
 def test_loaded_models_compare_as_they_did_when_they_were_trained(spark, awkward, train, held_out, out):
     small = ["--rounds", "3", "--max-depth", "2", "--forest-trees", "2", "--forest-depth", "3"]
-    assert cli.main(["model", awkward, out.location, "--archive", "--models", "all", *small, "--save-cache"], spark) == 0
+    everything = ["--archive", "--save-cache", "--models", "all"]
+    assert cli.main(["model", awkward, out.location, *everything, *small], spark) == 0
     trained = out.read("results/model_comparison").toArrow()
     linear = out.read("results/model_comparison").where("model = 'ridge'").first()
     expected = [len(train), len(held_out), *ridge(train).errors(train), *ridge(train).errors(held_out)]
