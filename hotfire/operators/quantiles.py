@@ -5,7 +5,10 @@ in a task. For a larger group, a histogram shows which small range of values (a
 rank; that is repeated inside the cell until it is small enough to sort. Histograms are combined before the
 shuffle, so a large group is scanned three times and never moved.
 
-Inputs have a non-null numeric column ``value``; group keys must not be null.
+Inputs have a non-null numeric column ``value``; group keys must not be null. Internally a table of *cells*
+gives each ``_cell`` its range ``_lo`` to ``_hi``, its ``_size``, the number of the group's rows ``_below``
+it and the ``_ranks`` (from 0) that it holds. The *members* are the rows inside the cells, each with the
+``_item`` to report if it turns out to have a wanted rank.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -141,15 +144,10 @@ def _select(members: DataFrame, keys: Sequence[str], cells: SideTable) -> tuple[
         if can_narrow(cells):
             members = stage(members)
 
-    wanted = (*keys, "explode(_ranks) AS _rank", "_below")
     sortable = cells.narrowed(lambda frame: frame.where(f"NOT {is_large}"))
-    to_sort = sortable.join_to(members, ["_cell"], "left_semi")
-    picked = (
-        aggregate(to_sort, ["_cell"], {"_sorted": "sort_array(collect_list(_item))"})
-        .join(sortable.hinted(), "_cell")
-        .selectExpr(*keys, "inline(transform(_ranks, r -> struct(r AS _rank, _sorted[r - _below] AS _item)))")
-    )
-    return picked, cells.frame.where(is_large).selectExpr(*wanted, "_lo AS value")
+    items = aggregate(sortable.join_to(members, ["_cell"], "left_semi"), ["_cell", "_item"], {"_size": "count(*)"})
+    picked = _holders_of_ranks(items, "_item", keys, sortable).select(*keys, "_rank", "_item")
+    return picked, cells.frame.where(is_large).selectExpr(*keys, "explode(_ranks) AS _rank", "_below", "_lo AS value")
 
 
 def _narrow(members: DataFrame, keys: Sequence[str], cells: SideTable) -> tuple[DataFrame, SideTable]:
@@ -160,20 +158,22 @@ def _narrow(members: DataFrame, keys: Sequence[str], cells: SideTable) -> tuple[
         inner = f"coalesce(floor(try_divide(value / 2 - _lo / 2, _hi / 2 - _lo / 2) * {BUCKETS}), 0)"
     # The extremes get buckets of their own, so every step makes progress however the values are spread.
     bucket = f"CASE value WHEN _lo THEN {-(2**63)}L WHEN _hi THEN {2**63 - 1}L ELSE {inner} END"
-    bucketed = members.selectExpr("_cell AS _parent", f"{bucket} AS _bucket", "value", "_item")
+    bucketed, place = members.selectExpr("_cell", f"{bucket} AS _bucket", "value", "_item"), ["_cell", "_bucket"]
 
-    histogram = derive(
-        aggregate(bucketed, ["_parent", "_bucket"], _EXTENT),
-        {"_ahead": "sum(_size) OVER (PARTITION BY _parent ORDER BY _bucket) - _size"},
-    )
-    parents = cells.narrowed(lambda frame: frame.selectExpr(*keys, "_cell AS _parent", "_below", "_ranks"))
-    child = ["_parent", "_bucket", *keys, *_EXTENT]
-    hits = (
-        histogram.join(parents.hinted(), "_parent")
-        .selectExpr(*child, "_below + _ahead AS _below", "explode(_ranks) AS _rank")
-        .where("_rank >= _below AND _rank < _below + _size")
-    )
-    chosen = aggregate(hits, [*child, "_below"], {"_ranks": "collect_list(_rank)"})
-    children = SideTable.of(derive(chosen, {"_cell": "monotonically_increasing_id()"}))
-    extents = children.narrowed(lambda frame: frame.select("_parent", "_bucket", "_cell", "_lo", "_hi"))
-    return extents.join_to(bucketed, ["_parent", "_bucket"]).drop("_parent", "_bucket"), children
+    holders = _holders_of_ranks(aggregate(bucketed, place, _EXTENT), "_bucket", keys, cells)
+    chosen = aggregate(holders, [*place, *keys, *_EXTENT, "_below"], {"_ranks": "collect_list(_rank)"})
+    children = SideTable.of(derive(chosen, {"_child": "monotonically_increasing_id()"}))
+    extents = children.narrowed(lambda frame: frame.select(*place, "_child", "_lo", "_hi"))
+
+    def as_cells(frame: DataFrame) -> DataFrame:
+        return frame.drop(*place).withColumnRenamed("_child", "_cell")
+
+    return as_cells(extents.join_to(bucketed, place)), children.narrowed(as_cells)
+
+
+def _holders_of_ranks(parts: DataFrame, order: str, keys: Sequence[str], cells: SideTable) -> DataFrame:
+    """For each wanted ``_rank``, the part of its cell that holds it, with the rows ``_below`` that part."""
+    ahead = derive(parts, {"_ahead": f"sum(_size) OVER (PARTITION BY _cell ORDER BY {order}) - _size"})
+    wanted = cells.narrowed(lambda frame: frame.select(*keys, "_cell", "_below", "_ranks"))
+    located = derive(ahead.join(wanted.hinted(), "_cell"), {"_below": "_below + _ahead", "_rank": "explode(_ranks)"})
+    return located.where("_rank >= _below AND _rank < _below + _size")

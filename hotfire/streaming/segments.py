@@ -45,15 +45,15 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
 
     The columns pass through pandas, so times should be given as microseconds.
     """
-    columns = readings.columns
 
     def keep_new(_, chunks: Chunks, state: GroupState) -> Chunks:
         seen = unpack(state.get[0] if state.exists else b"")
         for chunk in chunks:
             slots, first = np.unique(chunk["pos"].to_numpy() % SEGMENT_SIZE, return_index=True)
-            yield chunk.take(first[~seen[slots]])[columns]
+            new = first[~seen[slots]]
             seen[slots] = True
+            yield chunk if len(new) == len(chunk) else chunk.take(new)
         state.update((pack(seen),))
 
     segmented = derive(readings, {"segment": segment_of("pos")})
-    return update_segments(segmented, keep_new, readings.schema.toNullable().toDDL(), "seen binary")
+    return update_segments(segmented, keep_new, segmented.schema.toNullable().toDDL(), "seen binary").drop("segment")
