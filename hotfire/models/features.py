@@ -83,15 +83,22 @@ def measured_history(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
     return readings.selectExpr(*keep, *named({column: finite(f"double({column})") for column in HISTORY}))
 
 
-def with_rolling_features(lagged: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the rolling features, and ``complete``: whether the target and every value used are present."""
-    recent = [f"thrust_lag{back}" for back in range(spec.rolling_window, 0, -1)]
-    squares = " + ".join(f"({value} - rolling_mean) * ({value} - rolling_mean)" for value in recent)
-    constant = " AND ".join(f"{value} = thrust_lag1" for value in recent)
-    used = [TARGET, "ton", *spec.lags, *(name for name in RUN_FEATURES if name in spec.names)]
+def with_rolling_features(lagged: DataFrame, spec: FeatureSpec, earlier: str | None = None) -> DataFrame:
+    """Add the rolling features, and ``complete``: whether the target and every value used are present.
+
+    If a column counts the run's ``earlier`` rows, the window is cut short where there are too few of them.
+    """
+    size = f"least({earlier}, {spec.rolling_window})" if earlier else str(spec.rolling_window)
+
+    def total(term: str) -> str:
+        backs = range(spec.rolling_window, 0, -1)
+        return " + ".join(f"if({back} <= {size}, {term.format(x=f'thrust_lag{back}')}, 0D)" for back in backs)
+
+    spread, squares = total("abs({x} - thrust_lag1)"), total("({x} - rolling_mean) * ({x} - rolling_mean)")
+    used = [TARGET, *(name for name in spec.names if name != "rolling_std")]
     return derive(
-        derive(lagged, {"rolling_mean": f"({' + '.join(recent)}) / {len(recent)}"}),
-        {"rolling_std": f"if({constant}, 0D, sqrt(({squares}) / {len(recent)}))", "complete": all_present(used)},
+        derive(lagged, {"rolling_mean": f"({total('{x}')}) / nullif({size}, 0)"}),
+        {"rolling_std": f"if({spread} = 0, 0D, sqrt(({squares}) / {size}))", "complete": all_present(used)},
     )
 
 
@@ -108,16 +115,21 @@ def feature_rows(
     ``keep`` names further columns of the readings to carry along. Once the rows have been computed,
     ``counts`` tells how many were ``left_out`` for missing values, at no extra pass.
     """
+    needs_row_count = spec.candidates or spec.lag < spec.rolling_window
 
     def with_history(readings: DataFrame, layout: RunLayout) -> DataFrame:
         rows = measured_history(readings, [layout.key, "pos", *keep])
         if spec.candidates:
-            sized = layout.with_aggregates(rows, {"n_rows": "count(*)"})
-            rows = derive(layout.with_total_before(sized, "1", "done"), {"time_progress": "done / n_rows"})
+            rows = layout.with_aggregates(rows, {"n_rows": "count(*)"})
+        if needs_row_count:
+            rows = layout.with_total_before(rows, "1", "earlier")
         lagged = layout.with_lags(rows, {**spec.lags, "oldest_pos": ("pos", spec.lag)})
         return layout.join(lagged, run_covariates(runs, layout.key))
 
-    rows = with_rolling_features(recordings.only(runs).compute(with_history), spec)
+    rows = recordings.only(runs).compute(with_history)
+    if spec.candidates:
+        rows = derive(rows, {"time_progress": "earlier / n_rows"})
+    rows = with_rolling_features(rows, spec, "earlier" if needs_row_count else None)
     if counts is not None:
         rows = rows.observe(counts, F.expr("count_if(oldest_pos IS NOT NULL AND NOT complete) AS left_out"))
     return rows.where("complete").select(*LINEAGE, *spec.names, TARGET, *keep)

@@ -1,6 +1,6 @@
 """Session set-up and the two size limits that every operator respects."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hotfire.maxGroupRows"
@@ -20,8 +20,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(name: str = "hotfire", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` take precedence over them."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start a session with ``settings``, and with the recommended ones wherever the cluster sets nothing."""
+    given = SparkConf().setAll(list((settings or {}).items()))
+    # The cluster's own settings can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAll(given.getAll())
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 

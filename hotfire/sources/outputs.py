@@ -82,8 +82,8 @@ class OutputFolder:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table that people read, and return the saved rows."""
-        saved = self.write(name, rows)
+        """Replace a table that people read, and return the saved rows. Literal rows stay in one file."""
+        saved = self.write(name, rows.coalesce(1) if rows.isLocal() else rows)
         self.copy_as_csv(name, saved)
         return saved
 

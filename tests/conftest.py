@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            # With hundreds of tiny queries, the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Results must not depend on the session's time zone; this one shifts during the made-up runs.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -1,6 +1,7 @@
 """Cleaning, pulses and features on cases small enough to work out by hand, and the shape of their plans."""
 
 import re
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import Observation
@@ -10,6 +11,7 @@ from hotfire.operators.recordings import Recordings
 from hotfire.queries import archive, scoring, training
 from hotfire.runs.cleaning import cleaned
 from hotfire.runs.figures import run_figures
+from hotfire.runs.metadata import clean_metadata
 from tests.awkward import NAN, as_table, run
 from tests.support import by_sql
 
@@ -60,6 +62,22 @@ def test_lag_and_rolling_window_are_parameters(spark):
     assert (second.rolling_mean, second.rolling_std, second.ton, second.ton_lag5) == (6.5, 0.5, 1, 0)
 
 
+def test_a_rolling_window_longer_than_the_lag_starts_short(spark):
+    thrust = [float(n * n) for n in range(12)]
+    readings = recordings(spark, {1: {"thrust": thrust, "ton": [1] * 12, "mfr": thrust}})
+    runs = model_runs(spark.createDataFrame(as_table("run_metadata", [run(1, 1)])))
+    rows = sorted(feature_rows(readings, runs, FeatureSpec(lag=6, rolling_window=10)).collect())
+    assert [row.pos for row in rows] == list(range(6, 12))
+    for row in rows:
+        window = thrust[max(0, row.pos - 10) : row.pos]
+        assert (row.rolling_mean, row.rolling_std) == pytest.approx((fmean(window), pstdev(window)))
+
+
+def test_a_missing_flag_can_count_as_set(spark):
+    metadata = spark.createDataFrame(as_table("run_metadata", [run(1, 1, vl2=False, vl3=None)]))
+    assert clean_metadata(metadata, missing_flag=True).select("vl2", "vl3").collect() == [(False, True)]
+
+
 def test_impossible_readings_are_counted(spark, awkward):
     counts = Observation()
     kept = archive.physical_range_filter(spark, awkward, counts).count()
