@@ -42,9 +42,11 @@ from hotfire.session import max_group_rows
 
 LEARNER_GROUPS = 8
 SLICES_PER_CORE = 4
+BLOCKS_PER_SLICE = 4
 MIN_SLICE_ROWS = 30_000
 FAN_IN = 32
-CHECKPOINT_EVERY = 16
+CACHE_EVERY = 4
+CHECKPOINT_EVERY = 8 * CACHE_EVERY
 
 KeyedTally = tuple[tuple[int, int], Tally]
 
@@ -103,20 +105,21 @@ def train(
     blocks = _blocks(_binned(rows, features, edges, fold), grid, learners, starts)
 
     results, settings = [Learned(start) for start in starts], [learner.settings for learner in learners]
-    plans, step = {number: first_plan() for number in range(len(learners))}, 0
+    plans, step, cached = {number: first_plan() for number in range(len(learners))}, 0, blocks
     try:
         while plans:
             shared_plans = spark.sparkContext.broadcast(plans)
-            previous, blocks = blocks, _followed(blocks, shared_plans, step)
+            blocks = _followed(blocks, shared_plans, step)
             outcomes = _next_plans(blocks, grid, shared_plans, settings, step)
-            previous.unpersist()
-            shared_plans.unpersist()
+            if blocks.is_cached:
+                cached.unpersist()
+                cached = blocks
             plans, step = {}, step + 1
             for number, plan, held_out in outcomes:
                 if _record(results[number], learners[number], plan, held_out, edges):
                     plans[number] = plan
     finally:
-        blocks.unpersist()
+        cached.unpersist()
     return results
 
 
@@ -134,7 +137,7 @@ class _Grid:
         cores, block_rows = spark.sparkContext.defaultParallelism, max_group_rows(spark)
         groups = min(learners, LEARNER_GROUPS)
         to_fill_cores = min(cores // groups, rows // MIN_SLICE_ROWS)
-        by_size = min(math.ceil(rows / block_rows), SLICES_PER_CORE * cores)
+        by_size = min(math.ceil(rows / (BLOCKS_PER_SLICE * block_rows)), SLICES_PER_CORE * cores)
         return cls(groups, max(to_fill_cores, by_size), block_rows)
 
 
@@ -194,10 +197,15 @@ def _blocks(binned: RDD, grid: _Grid, learners: Sequence[Learner], starts: Seque
 
 
 def _followed(blocks: RDD, plans: Broadcast, step: int) -> RDD:
-    """The blocks brought up to date. A lost executor costs at most the passes since the last checkpoint."""
-    followed = blocks.map(lambda block: follow(block, plans.value)).persist(StorageLevel.MEMORY_AND_DISK)
-    if (step + 1) % CHECKPOINT_EVERY == 0:
-        followed.checkpoint()
+    """The blocks brought up to date. A lost executor costs at most the passes since the last checkpoint.
+
+    Following a few plans again is cheaper than storing the blocks anew, so most passes do not cache them.
+    """
+    followed = blocks.map(lambda block: follow(block, plans.value))
+    if step % CACHE_EVERY == 0:
+        followed.persist(StorageLevel.MEMORY_AND_DISK)
+        if step > 0 and step % CHECKPOINT_EVERY == 0:
+            followed.checkpoint()
     return followed
 
 

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 
 from hotfire.models import selection
-from hotfire.models.neighbours import count_closer, nearest_distances, separated
+from hotfire.models.neighbours import count_closer, nearest_distances, neighbour_information, separated
+from hotfire.models.trainers import FeatureSet
 from hotfire.operators.moments import Moments
 from hotfire.plans.feature_tables import ArchivedRuns
 from hotfire.queries import selection as queries
@@ -129,8 +130,8 @@ def test_neighbour_searches_are_exact_with_ties_and_far_queries():
     assert np.array_equal(count_closer(points[1], queries[1], distances[:, 9]), inside.sum(axis=1))
 
 
-def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
-    rows = separated(ArchivedRuns(spark, awkward).features("train")).toPandas()
+def information_from_all_pairs(data: FeatureSet) -> list[float]:
+    rows = separated(data).toPandas()
     harmonic = np.concatenate([[0], np.cumsum(1 / np.arange(1, len(rows)))])
     along_target = np.abs(np.subtract.outer(*[rows.thrust.to_numpy()] * 2))
 
@@ -140,8 +141,19 @@ def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
         marginal = sum(harmonic[(gaps < radius).sum(axis=1) - 1].mean() for gaps in (along_feature, along_target))
         return max(0, harmonic[2] + harmonic[-1] - marginal)
 
+    return [estimate(feature) for feature in data.features]
+
+
+def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
+    expected = information_from_all_pairs(ArchivedRuns(spark, awkward).features("train"))
     found = queries.neighbour_mutual_information(spark, awkward).orderBy("rank_no").collect()
     for row in found:
-        assert row.mutual_information == pytest.approx(estimate(row.feature), abs=1e-4)
+        assert row.mutual_information == pytest.approx(expected[FEATURES.index(row.feature)], abs=1e-4)
     assert [row.kept for row in found] == [True] * 10 + [False] * 8
     assert all(better.mutual_information >= worse.mutual_information for better, worse in pairwise(found))
+
+
+def test_neighbour_information_copes_with_a_stuck_sensor(spark, train):
+    stuck = train.head(900).assign(thrust=lambda rows: rows.thrust.where(rows.pos % 3 > 0, 0.25))
+    data = FeatureSet(spark.createDataFrame(stuck))
+    assert neighbour_information(data) == pytest.approx(information_from_all_pairs(data), abs=1e-6)
