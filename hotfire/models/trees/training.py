@@ -40,11 +40,16 @@ from hotfire.operators.staging import shared_folder
 from hotfire.schema import SEED
 from hotfire.session import max_group_rows
 
+# Each group of learners has its own copy of the binned rows.
 LEARNER_GROUPS = 8
+
+# Every slice of the rows sends a tally per learner and pass, so slices should be few and not too small.
 SLICES_PER_CORE = 4
 BLOCKS_PER_SLICE = 4
 MIN_SLICE_ROWS = 30_000
 FAN_IN = 32
+
+# In passes.
 CACHE_EVERY = 4
 CHECKPOINT_EVERY = 8 * CACHE_EVERY
 

@@ -1,7 +1,7 @@
 """Means and co-moments of many columns in one pass.
 
 They are all that a linear model needs to know about its rows. Any ridge penalty, feature subset, fold or
-principal component can be fitted and judged from them without reading the rows again.
+principal component can be fitted and measured from them without reading the rows again.
 """
 
 from collections import defaultdict
