@@ -37,6 +37,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, as Parquet: for wide or large results, of which later steps read only some columns or rows."""
+    path = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class SideTable:
     """A computed table whose size has been measured, so joins know whether they may broadcast it."""
