@@ -44,9 +44,10 @@ def score(
     # The array gets one entry too many, which gives it a type even without any model.
     per_model = f"slice(array({', '.join(map(parameters, range(len(models) + 1)))}), 1, {len(models)})"
     choices = [*(f"if(_at = {at}, _trees{at}, NULL)" for at in trees), linear_formula(features)]
+    for at, model in trees.items():
+        rows = model.with_prediction(rows, f"_trees{at}")
     return (
-        rows.withColumns({f"_trees{at}": model.prediction() for at, model in trees.items()})
-        .selectExpr("*", f"posexplode({per_model}) AS (_at, _parameters)")
+        rows.selectExpr("*", f"posexplode({per_model}) AS (_at, _parameters)")
         .select("*", "_parameters.*", F.get(F.lit([*models, ""]), "_at").alias("model_name"))
         .selectExpr("model_name", *keep, target, f"coalesce({', '.join(choices)}) AS prediction")
         .selectExpr("*", f"{target} - prediction AS residual")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from hotfire.errors import EmptySplitError
 from hotfire.models.features import ROW_KEY, STANDARD, TARGET, FeatureSpec
 from hotfire.models.linear import DEFAULT_ALPHA, LinearModel, fit_linear
+from hotfire.models.trees.binned import DEFAULT_BINS, BinnedRows
+from hotfire.models.trees.boosting import Learner, TreeSettings, boost
 from hotfire.models.trees.ensemble import TreeEnsemble
-from hotfire.models.trees.levels import TreeSettings
-from hotfire.models.trees.training import Learner, ensemble, train
+from hotfire.models.trees.forest import grow_forest
 from hotfire.operators.moments import Moments, moments_of
 from hotfire.operators.sampling import sample_rows, sample_share
-from hotfire.operators.staging import stage
+from hotfire.operators.staging import stage_table
 from hotfire.schema import SEED
 
-# Early stopping holds out one row in ten, needs enough rows to spare them, and waits ten trees for a gain.
-HOLD_OUT_ONE_IN, MIN_ROWS_TO_HOLD_OUT, PATIENCE = 10, 10_000, 10
+# Early stopping holds out one row in ten, and waits ten trees for a gain.
+HOLD_OUT_ONE_IN, PATIENCE = 10, 10
 
 Model = LinearModel | TreeEnsemble
 
@@ -50,7 +51,7 @@ class FeatureSet:
 
         Features are several times as large as their readings, so for two passes rebuilding is cheaper.
         """
-        return FeatureSet(stage(self.rows), self.spec)
+        return FeatureSet(stage_table(self.rows), self.spec)
 
     def sample(self, size: int | None) -> "FeatureSet":
         """A repeatable sample of ``size`` rows, or all of them if ``size`` is ``None``."""
@@ -86,31 +87,25 @@ class LeastSquares:
 class Forest:
     """The mean of trees grown on resamples of the rows, with every feature eligible at every split.
 
-    ``max_leaves`` bounds the model's size however many rows there are. With ``sample_share`` below 1 the
-    forest learns from that share of the rows only.
+    With ``sample_share`` below 1 the forest learns from that share of the rows only.
     """
 
     kind: ClassVar[str] = "forest"
     iterative: ClassVar[bool] = True
     trees: int = 100
-    max_depth: int | None = 20
-    max_leaves: int = 1024
+    max_depth: int = 20
+    bins: int = DEFAULT_BINS
     sample_share: float = 1.0
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.trees, self.max_depth) < 1:
+            raise ValueError(f"These settings leave no room for a tree: {self}")
+
     def fit(self, data: FeatureSet) -> TreeEnsemble:
-        one_tree = TreeSettings(
-            rounds=1,
-            max_depth=self.max_depth,
-            learning_rate=1 / self.trees,
-            min_leaf_rows=1,
-            max_leaves=self.max_leaves,
-        )
-        learners = [Learner(one_tree, bootstrap_seed=self.seed * self.trees + n) for n in range(self.trees)]
         share = self.sample_share
-        rows = data.rows if share == 1 else stage(sample_share(data.rows, ROW_KEY, share, self.seed))
-        learned = train(rows, data.features, learners)
-        return ensemble(data.features, learned[0].start, (tree for one in learned for tree in one.trees))
+        rows = data.rows if share == 1 else stage_table(sample_share(data.rows, ROW_KEY, share, self.seed))
+        return grow_forest(BinnedRows.of(rows, data.features, self.bins), self.trees, self.max_depth, self.seed)
 
 
 @dataclass(frozen=True)
@@ -121,15 +116,15 @@ class Boosting:
     iterative: ClassVar[bool] = True
     settings: TreeSettings = TreeSettings()
     early_stopping: bool = True
+    bins: int = DEFAULT_BINS
 
     def fit(self, data: FeatureSet) -> TreeEnsemble:
-        if self.early_stopping and data.n > MIN_ROWS_TO_HOLD_OUT:
-            fold = f"int(pmod(xxhash64({', '.join(ROW_KEY)}, {SEED}), {HOLD_OUT_ONE_IN}))"
-            learner = Learner(self.settings, held_out=0, patience=PATIENCE)
-            [learned] = train(data.rows, data.features, [learner], fold)
-            return ensemble(data.features, learned.start, learned.trees[: learned.best_size])
-        [learned] = train(data.rows, data.features, [Learner(self.settings)])
-        return ensemble(data.features, learned.start, learned.trees)
+        fold = f"int(pmod(xxhash64({', '.join(ROW_KEY)}, {SEED}), {HOLD_OUT_ONE_IN}))"
+        binned = BinnedRows.of(data.rows, data.features, self.bins, fold)
+        # Holding out must leave something to learn from.
+        stopping = self.early_stopping and not data.rows.where(f"{fold} != 0").isEmpty()
+        [learned] = boost(binned, [Learner(self.settings, 0, PATIENCE) if stopping else Learner(self.settings)])
+        return learned.ensemble(binned)
 
 
 Trainer = Ridge | LeastSquares | Forest | Boosting

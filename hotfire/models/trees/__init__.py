@@ -1,5 +1,5 @@
-"""Random forests and gradient-boosted trees, grown from distributed histograms.
+"""Random forests and gradient-boosted trees over binned rows.
 
-MLlib's boosting has no leaf penalty and no limit on leaves, and it runs a job for every level of every tree
-of every candidate. Here one job advances all trees of all candidates by a level.
+MLlib's boosting has no leaf penalty and cannot spend a budget of leaves by gain, and its forest keeps every node of
+every tree in one process. So the split rules are here, and Spark sums the histograms and groups the rows.
 """

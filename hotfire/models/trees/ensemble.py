@@ -1,73 +1,128 @@
-"""A trained set of regression trees whose leaf values add up to the prediction."""
+"""A trained set of regression trees, kept in a table because a deep forest outgrows any one process."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# A tree is an array of nodes with the root first. Rows above the threshold go to node left + 1, the others
-# to node left. A leaf has left = 0.
-NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("gain", "f8"), ("value", "f8")])
+from hotfire.operators.staging import stage_table
 
+# A tree is an array of nodes with the root first. Rows whose feature is above ``value`` go to node left + 1, the
+# others to node left. A leaf has left = 0, and its ``value`` is its share of the prediction.
+NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("value", "<f8")])
 
-def predict(trees: Sequence[np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """The sum of the trees' leaf values for each row of a row-major feature matrix."""
-    cells = matrix.ravel()
-    total = np.zeros(len(matrix))
-    for tree in trees:
-        feature, threshold, left = (np.ascontiguousarray(tree[field]) for field in ("feature", "threshold", "left"))
-        node = np.zeros(len(matrix), np.intp)
-        moving = np.flatnonzero(left[node])
-        while len(moving):
-            at = node[moving]
-            node[moving] = at = left[at] + (cells[moving * matrix.shape[1] + feature[at]] > threshold[at])
-            moving = moving[left[at] > 0]
-        total += tree["value"][node]
-    return total
+# One row per part of a tree: its top, whose ``graft`` is -1, and the subtrees that replace the top's leaf ``graft``.
+# ``gains`` is the squared error that the part's splits remove, by feature. No prediction lies outside of the least
+# ``floor`` and the greatest ``ceiling``.
+PARTS = "tree long, graft long, n_nodes long, nodes binary, gains array<double>, floor double, ceiling double"
+TOP = -1
+NODES_AT_ONCE = 1 << 22
+
+
+def part_row(
+    tree: int, graft: int, nodes: np.ndarray, gains: np.ndarray, floor: float = -np.inf, ceiling: float = np.inf
+) -> dict:
+    """A row of ``PARTS``."""
+    described = {"tree": tree, "graft": graft, "n_nodes": len(nodes), "nodes": nodes.tobytes()}
+    return described | {"gains": gains.tolist(), "floor": float(floor), "ceiling": float(ceiling)}
+
+
+def with_thresholds(tree: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A tree that splits on bin numbers, as one that splits on the features' own values."""
+    tree, splits = tree.copy(), tree["left"] > 0
+    tree["value"][splits] = edges[tree["feature"][splits], tree["value"][splits].astype(int)]
+    return tree
+
+
+def leaves_of(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The leaf that each row of a feature matrix reaches. All rows go down one level at a time."""
+    cells, leaves = np.ascontiguousarray(matrix).ravel(), np.zeros(len(matrix), np.intp)
+    moving, at = np.arange(len(matrix)), leaves.copy()
+    while len(moving):
+        nodes = tree.take(at)
+        if not (inner := nodes["left"] > 0).all():
+            leaves[moving] = at
+            moving, nodes = moving[inner], nodes.compress(inner)
+        at = nodes["left"] + (cells.take(moving * matrix.shape[1] + nodes["feature"]) > nodes["value"])
+    return leaves
+
+
+def predict(trees: Iterable[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """The sum of the trees' leaf values for each row of a feature matrix."""
+    return sum((tree["value"][leaves_of(tree, matrix)] for tree in trees), np.zeros(len(matrix)))
+
+
+def _assembled(parts: Sequence[Row]) -> np.ndarray:
+    """A whole tree from its parts, the top first."""
+    tree, start = np.frombuffer(bytearray().join(part.nodes for part in parts), NODE), parts[0].n_nodes
+    for part in parts[1:]:
+        children = tree["left"][start : start + part.n_nodes]
+        children[children > 0] += start
+        tree[part.graft] = tree[start]
+        start += part.n_nodes
+    return tree
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees over named features. The constant that they start from is a tree with a single leaf."""
+    """Trees over named features whose leaf values add up to the prediction. ``parts`` has the layout ``PARTS``."""
 
     features: tuple[str, ...]
-    trees: tuple[np.ndarray, ...]
+    parts: DataFrame
 
     @classmethod
-    def from_frame(cls, nodes: DataFrame, features: Sequence[str]) -> "TreeEnsemble":
-        """The inverse of ``to_frame``. The table's size is bounded by the limits on trees and leaves."""
-        table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        flat = np.empty(len(table), NODE)
-        for field in NODE.names:
-            flat[field] = table[field].to_numpy()
-        roots = np.flatnonzero(table["node"].to_numpy() == 0)
-        return cls(tuple(features), tuple(np.split(flat, roots[1:])))
+    def from_frame(cls, parts: DataFrame, features: Sequence[str]) -> "TreeEnsemble":
+        """The inverse of ``to_frame``."""
+        return cls(tuple(features), parts)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per node."""
-        sizes = [len(tree) for tree in self.trees]
-        columns = {
-            "tree": np.repeat(np.arange(len(sizes)), sizes),
-            "node": np.concatenate([np.arange(size) for size in sizes]),
-            **{field: np.concatenate([tree[field] for tree in self.trees]) for field in NODE.names},
-        }
-        return spark.createDataFrame(pa.table(columns))
-
-    def prediction(self) -> Column:
-        """The prediction for the feature columns, computed one Arrow batch at a time."""
-        trees = self.trees
+        """The table to save."""
+        return self.parts
+
+    def trees(self, numbers: Iterable[int]) -> list[np.ndarray]:
+        """Fetch some of the trees. Each is bounded by its limit on depth or on leaves."""
+        parts = sorted(self.parts.where(F.col("tree").isin(*numbers)).collect(), key=lambda row: (row.tree, row.graft))
+        return [_assembled(list(own)) for _, own in groupby(parts, lambda row: row.tree)]
 
+    @cached_property
+    def _summaries(self) -> list[Row]:
+        figures = F.sum("n_nodes").alias("n_nodes"), F.min("floor").alias("floor"), F.max("ceiling").alias("ceiling")
+        return sorted(self.parts.groupBy("tree").agg(*figures).collect())
+
+    @cached_property
+    def _groups(self) -> list[Broadcast]:
+        groups, held = [[]], 0
+        for summary in self._summaries:
+            if held and held + summary.n_nodes > NODES_AT_ONCE:
+                groups, held = [*groups, []], 0
+            groups[-1].append(summary.tree)
+            held += summary.n_nodes
+        return [self.parts.sparkSession.sparkContext.broadcast(self.trees(group)) for group in groups]
+
+    def _sum_of(self, group: Broadcast) -> Column:
         @F.arrow_udf("double")
         def sum_of_trees(*columns: pa.Array) -> pa.Array:
-            return pa.array(predict(trees, np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
+            return pa.array(predict(group.value, np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
 
         return sum_of_trees(*self.features)
 
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction. A task holds only a few trees, so a large model takes several passes over the rows."""
+        first, *further = self._groups
+        rows = rows.withColumn(name, self._sum_of(first))
+        for group in further:
+            rows = stage_table(rows).withColumn(name, F.col(name) + self._sum_of(group))
+        floor, ceiling = min(tree.floor for tree in self._summaries), max(tree.ceiling for tree in self._summaries)
+        return rows.withColumn(name, F.greatest(F.lit(floor), F.least(F.lit(ceiling), name)))
+
     def importance(self) -> np.ndarray:
         """Each feature's share of the squared error that the splits remove; all 0 if no tree splits."""
-        splits = np.concatenate([tree[tree["left"] > 0] for tree in self.trees])
-        gains = np.bincount(splits["feature"], splits["gain"], len(self.features))
+        sums = (F.sum(F.col("gains")[place]) for place in range(len(self.features)))
+        gains = np.array(self.parts.agg(*sums).first())
         return gains / (gains.sum() or 1.0)
