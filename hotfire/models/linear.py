@@ -11,11 +11,11 @@ from hotfire.functions.values import double
 from hotfire.models.features import TARGET
 from hotfire.operators.frames import collect_at_most, derive, local_frame
 from hotfire.operators.moments import Moments
+from hotfire.session import max_model_terms
 
 INTERCEPT = "intercept"
 TERMS = "feature string, feature_mean double, feature_std double, coefficient double"
 DEFAULT_ALPHA = 1.0
-MAX_SAVED_TERMS = 20_000
 
 # Directions with less than this share of the largest variance count as exactly collinear.
 COLLINEAR = 1e-12
@@ -136,7 +136,7 @@ def scaler_table(spark: SparkSession, scaler: Moments) -> DataFrame:
 def models_from_terms(terms: DataFrame, features: Sequence[str]) -> dict[str, LinearModel]:
     """The models in a table of terms with a ``model_name``. Terms of unknown features are ignored."""
     by_name = defaultdict(list)
-    for term in collect_at_most(terms, MAX_SAVED_TERMS, "saved model terms"):
+    for term in collect_at_most(terms, max_model_terms(terms.sparkSession), "saved model terms"):
         by_name[term.model_name].append(term)
     return {name: LinearModel.from_terms(_in_feature_order(by_name[name], features)) for name in sorted(by_name)}
 

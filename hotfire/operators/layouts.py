@@ -7,6 +7,7 @@ works on those in parallel, and passes only one summary row per segment between
 Rows carry the run's key and an integer ``pos`` that is unique within the run. Gaps in ``pos`` are allowed.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,11 +18,15 @@ from hotfire.functions.values import double
 from hotfire.operators.frames import aggregate, derive, long_form
 from hotfire.operators.quantiles import summarise_groups
 from hotfire.operators.staging import SideTable, stage
-from hotfire.session import max_group_rows
+from hotfire.session import max_broadcast_rows, max_group_rows
 
 # Segments are smaller than the row limit, so that even a run just above it spreads over several tasks.
 SEGMENTS_PER_LIMIT = 4
 MIN_ROW_LIMIT = 2 * SEGMENTS_PER_LIMIT
+# A quantile's bracket reaches this many sketch errors to either side. Runs too long for the finest sketch are
+# narrowed down by histograms instead, which takes more passes.
+_BRACKET = 3
+MAX_SKETCH_ACCURACY = 50_000
 
 Quantiles = Mapping[str, tuple[str, float]]
 Lags = Mapping[str, tuple[str, int]]
@@ -114,29 +119,41 @@ class WholeRuns(RunLayout):
         return rows
 
 
+@dataclass(frozen=True)
+class RunSizes:
+    """How many runs there are, the most rows that one has, and the widest and the summed range of their ``pos``."""
+
+    runs: int
+    longest: int
+    widest: float
+    total_span: float
+
+
 @dataclass(frozen=True)
 class SegmentedRuns(RunLayout):
     """Runs of any length, cut into segments of ``2 ** bits`` positions.
 
     The summaries of a run's segments form a much shorter run, with the segment number as ``pos``.
     ``outer`` is the layout for those, and is itself segmented if even they are too many for a task.
+    Tables with a row per run or per segment are broadcast only if ``sizes`` proves that they are small.
     """
 
     key: str
     runs: SideTable
+    sizes: RunSizes
     bits: int
     outer: RunLayout
 
     @classmethod
-    def covering(cls, rows: DataFrame, key: str, runs: SideTable) -> "SegmentedRuns":
-        """The layout for the ``rows`` of ``runs``, with as many levels as keep every window within the limit."""
-        limit = max(max_group_rows(rows.sparkSession), MIN_ROW_LIMIT)
+    def covering(cls, key: str, extents: SideTable) -> "SegmentedRuns":
+        """The layout for runs of ``n`` rows over a ``span``, with as many levels as keep each window in the limit."""
+        limit = max(max_group_rows(extents.frame.sparkSession), MIN_ROW_LIMIT)
         bits = (limit // SEGMENTS_PER_LIMIT).bit_length() - 1
-        spans = aggregate(rows, [key], {"span": "double(max(pos)) - min(pos)"})
-        [segments] = spans.selectExpr(f"max(span) / {2**bits}").first()
-        layout = cls(key, runs, bits, WholeRuns(key))
+        figures = extents.frame.coalesce(1).selectExpr("count(*)", "max(n)", "max(span)", "sum(span)")
+        runs, sizes = extents.narrowed(lambda frame: frame.select(key)), RunSizes(*figures.first())
+        layout, segments = cls(key, runs, sizes, bits, WholeRuns(key)), sizes.widest / 2**bits
         while segments >= limit - 1:
-            layout, segments = cls(key, runs, bits, layout), segments / 2**bits
+            layout, segments = cls(key, runs, sizes, bits, layout), segments / 2**bits
         return layout
 
     def with_nearest(self, rows, before=(), after=()):
@@ -174,9 +191,27 @@ class SegmentedRuns(RunLayout):
         return derive(carried, {name: f"{name} + {in_segment}"}).drop("_segment")
 
     def with_aggregates(self, rows, aggregates):
-        return SideTable.of(aggregate(rows, [self.key], aggregates)).join_to(rows, [self.key])
+        return self._side(aggregate(rows, [self.key], aggregates), self.sizes.runs).join_to(rows, [self.key], "left")
 
     def with_quantiles(self, rows, quantiles):
+        # A sketch brackets each quantile. With all other values moved to the bracket's ends the quantile stays the
+        # same, and Spark's exact percentile, which counts distinct values, has few enough of them to hold.
+        accuracy = math.ceil(2 * (_BRACKET + 1) * self.sizes.longest / max_group_rows(rows.sparkSession))
+        if accuracy > MAX_SKETCH_ACCURACY:
+            return self._with_narrowed_quantiles(rows, quantiles)
+        reach = _BRACKET / accuracy + 2 / max_group_rows(rows.sparkSession)
+        brackets, exact = {}, {}
+        for name, (column, probability) in quantiles.items():
+            ends = ", ".join(double(end) for end in (max(0, probability - reach), min(1, probability + reach)))
+            brackets[f"_{name}"] = f"approx_percentile({column}, array({ends}), {accuracy})"
+            moved = f"if({column} IS NULL, NULL, greatest(_{name}[0], least(_{name}[1], {column})))"
+            few = f"_{name}_values <= {max_group_rows(rows.sparkSession)}"
+            brackets[f"_{name}_values"] = f"count({column})"
+            exact[name] = f"percentile(if({few}, {column}, {moved}), {double(probability)})"
+        per_run = aggregate(self.with_aggregates(rows, brackets), [self.key], exact)
+        return self._side(per_run, self.sizes.runs).join_to(rows, [self.key], "left")
+
+    def _with_narrowed_quantiles(self, rows: DataFrame, quantiles: Quantiles) -> DataFrame:
         columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
         values = long_form(rows, [self.key], columns, "_of")
         probabilities = {name: probability for name, (_, probability) in quantiles.items()}
@@ -196,8 +231,14 @@ class SegmentedRuns(RunLayout):
 
     def _per_segment(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         summaries = aggregate(self._segmented(rows), [self.key, "_segment"], aggregates)
-        return stage(summaries.withColumnRenamed("_segment", "pos"))
+        summaries = summaries.withColumnRenamed("_segment", "pos")
+        return self.outer.keep(summaries)
+
+    @staticmethod
+    def _side(rows: DataFrame, most_rows: float) -> SideTable:
+        return SideTable(rows, small=True) if most_rows <= max_broadcast_rows(rows.sparkSession) else SideTable.of(rows)
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
-        carried = SideTable.of(summaries.selectExpr(self.key, "pos AS _segment", *columns))
+        segments = self.sizes.total_span / 2**self.bits + 2 * self.sizes.runs
+        carried = self._side(summaries.selectExpr(self.key, "pos AS _segment", *columns), segments)
         return self._segmented(rows).join(carried.hinted(), [self.key, "_segment"])

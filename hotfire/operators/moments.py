@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.operators.frames import aggregate, collect_at_most, derive, local_frame
-
-MAX_GROUPS = 2000
+from hotfire.session import max_moment_groups
 
 # One row per pair of columns i <= j; low and high are the extremes of column i.
 CELLS = "i bigint, j bigint, n bigint, mean_i double, mean_j double, comoment double, low double, high double"
@@ -141,9 +140,9 @@ def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[Any,
             "high": "max(high)",
         },
     )
-    cells_per_group = len(columns) * (len(columns) + 1) // 2
+    most_cells = max_moment_groups(rows.sparkSession) * len(columns) * (len(columns) + 1) // 2
     by_label = defaultdict(list)
-    for label, *values in collect_at_most(merged, MAX_GROUPS * cells_per_group, f"moments by {group}"):
+    for label, *values in collect_at_most(merged, most_cells, f"moments by {group}"):
         by_label[label].append(values)
     return {label: Moments.of_cells(columns, cells) for label, cells in sorted(by_label.items())}
 

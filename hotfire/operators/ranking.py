@@ -1,4 +1,4 @@
-"""Row numbers within groups that may be too large for a window."""
+"""Row numbers and running totals within groups that may be too large for a window."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -28,3 +28,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         firsts = SideTable.of(aggregate(numbered, keys, {"_first": f"min({name})"}))
         numbered = derive(firsts.join_to(numbered, keys), {name: f"{name} - _first + 1"})
     return numbered.select(*rows.columns, name)
+
+
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the group's rows up to this one, by the ascending column ``order``.
+
+    Each group is cut into ranges. Totals run within a range, and start from the sum of the ranges before it.
+    """
+    group = ", ".join(keys)
+    placed = stage(derive(rows.repartitionByRange(*keys, order), {"_part": "spark_partition_id()"}))
+    sums = aggregate(placed, [*keys, "_part"], {"_sum": f"sum({amount})"})
+    starts = SideTable.of(derive(sums, {"_sum": f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _part) - _sum"}))
+    within = f"sum({amount}) OVER (PARTITION BY {group}, _part ORDER BY {order})"
+    return derive(placed.join(starts.hinted(), [*keys, "_part"]), {name: f"_sum + {within}"}).select(*rows.columns, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hotfire.operators.frames import aggregate, union_all
 from hotfire.operators.layouts import RunLayout, SegmentedRuns, WholeRuns
-from hotfire.operators.staging import SideTable, stage
+from hotfire.operators.staging import SideTable, stage_table
 from hotfire.session import max_group_rows
 
 # Up to this many long runs are told apart by a literal filter, which lets the scan skip the other part.
@@ -25,11 +25,12 @@ class Recordings:
 
     @classmethod
     def of(cls, readings: DataFrame, key: str = "uid", lengths: DataFrame | None = None) -> "Recordings":
-        """Choose each run's layout by its row count ``n`` in ``lengths``, or by counting the key column."""
+        """Choose each run's layout by its ``n`` rows and their ``span`` of positions, measured unless given."""
         limit = max_group_rows(readings.sparkSession)
         if lengths is None:
-            lengths = aggregate(readings, [key], {"n": "count(*)"})
-        long_runs = SideTable.of(lengths.where(f"n > {limit}").select(key))
+            lengths = aggregate(readings, [key], {"n": "count(*)", "span": "double(max(pos)) - min(pos)"})
+        extents = SideTable.of(lengths.where(f"n > {limit}"))
+        long_runs = extents.narrowed(lambda frame: frame.select(key))
         listed = [value for (value,) in long_runs.frame.take(MAX_LISTED_RUNS + 1)]
         if not listed:
             return cls(((readings, WholeRuns(key)),))
@@ -39,7 +40,7 @@ class Recordings:
             ordinary, long = readings.where(~is_long), readings.where(is_long)
         else:
             ordinary, long = (long_runs.join_to(readings, [key], how) for how in ("left_anti", "left_semi"))
-        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(long, key, long_runs))))
+        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, extents))))
 
     @property
     def rows(self) -> DataFrame:
@@ -68,4 +69,4 @@ class Recordings:
 
     def staged(self) -> "Recordings":
         """Prepare costly rows for several further steps."""
-        return self.transform(lambda rows, _: stage(rows))
+        return self.transform(lambda rows, _: stage_table(rows))

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfire.errors import HotfireError
-from hotfire.operators.frames import derive, local_frame
-from hotfire.session import max_broadcast_rows
-
-SALTS = 64
+from hotfire.operators.frames import aggregate, derive, local_frame
+from hotfire.session import max_broadcast_rows, max_group_rows
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,12 +51,12 @@ class SideTable:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SideTable":
-        """Compute ``rows`` once: hold them locally if they are few, otherwise stage them."""
+        """Compute ``rows`` once by staging them, and hold them locally if they turn out to be few."""
         spark = rows.sparkSession
-        limit = max_broadcast_rows(spark)
-        head = rows.limit(limit + 1).collect()
+        limit, computed = max_broadcast_rows(spark), rows if rows.isLocal() else stage(rows)
+        head = computed.coalesce(1).limit(limit + 1).collect()
         if len(head) > limit:
-            return cls(stage(rows), small=False)
+            return cls(computed, small=False)
         return cls(local_frame(spark, head, rows.schema), small=True)
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "SideTable":
@@ -70,9 +68,17 @@ class SideTable:
         return F.broadcast(self.frame) if self.small else self.frame
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the table onto ``rows``, in which a key may be hot: broadcast if small, otherwise salted."""
+        """Join the table onto ``rows``, in which a key may be hot: broadcast if small, else with hot keys salted."""
         if self.small:
             return rows.join(F.broadcast(self.frame), list(keys), how)
-        salted = derive(rows, {"_salt": f"int(pmod(xxhash64(*), {SALTS}))"})
-        copies = derive(self.frame, {"_salt": f"explode(sequence(0, {SALTS - 1}))"})
+        salts = aggregate(rows, keys, {"_salts": f"ceil(count(*) / {max_group_rows(rows.sparkSession)})"})
+        hot = SideTable.of(salts.where("_salts > 1"))
+        if hot.frame.isEmpty():
+            return rows.join(self.frame, list(keys), how)
+
+        def with_salts(side: DataFrame, salt: str) -> DataFrame:
+            counted = side.join(hot.hinted(), list(keys), "left")
+            return derive(counted, {"_salt": salt.format("coalesce(_salts, 1)")}).drop("_salts")
+
+        salted, copies = with_salts(rows, "pmod(xxhash64(*), {})"), with_salts(self.frame, "explode(sequence(0, {} - 1))")
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

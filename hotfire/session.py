@@ -1,10 +1,12 @@
-"""Session set-up and the two size limits that every operator respects."""
+"""Session set-up and the size limits that the operators respect."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hotfire.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hotfire.maxBroadcastRows"
+MAX_MODEL_TERMS = "spark.hotfire.maxModelTerms"
+MAX_MOMENT_GROUPS = "spark.hotfire.maxMomentGroups"
 
 # Results do not depend on these; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -38,3 +40,13 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a side table may have and still be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "50000"))
+
+
+def max_model_terms(spark: SparkSession) -> int:
+    """The most terms that the linear models scored in one pass may have together."""
+    return int(spark.conf.get(MAX_MODEL_TERMS, "20000"))
+
+
+def max_moment_groups(spark: SparkSession) -> int:
+    """The most groups, such as folds or units, whose moment matrices may be collected."""
+    return int(spark.conf.get(MAX_MOMENT_GROUPS, "2000"))

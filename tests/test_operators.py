@@ -10,6 +10,7 @@ import pytest
 
 from hotfire.errors import TooManyRowsError
 from hotfire.functions.normal import normal_quantile
+from hotfire.operators import layouts
 from hotfire.operators.frames import collect_at_most, local_frame
 from hotfire.operators.layouts import SegmentedRuns, WholeRuns
 from hotfire.operators.moments import all_but, moments_by
@@ -18,7 +19,8 @@ from hotfire.operators.ranking import number_rows
 from hotfire.operators.recordings import Recordings
 from hotfire.operators.sampling import sample_rows, sample_share
 from hotfire.operators.staging import SideTable, shared_folder
-from tests.support import assert_same_rows
+from hotfire.session import MAX_GROUP_ROWS
+from tests.support import assert_same_rows, settings
 
 RNG = np.random.default_rng(1)
 GROUPS = {
@@ -148,6 +150,26 @@ def test_only_long_runs_are_segmented_and_their_summaries_too_if_need_be(spark):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
+def test_a_side_table_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.range(10).mapInArrow(lambda batches: (computed.add(len(own)) or own for own in batches), "id long")
+    assert SideTable.of(rows).frame.count() == computed.value == 10
+
+
+@pytest.mark.parametrize("sketch_accuracy", [layouts.MAX_SKETCH_ACCURACY, 0])
+def test_quantiles_of_long_runs_are_exact_with_and_without_a_sketch(spark, monkeypatch, sketch_accuracy):
+    monkeypatch.setattr(layouts, "MAX_SKETCH_ACCURACY", sketch_accuracy)
+    present = {1: RNG.normal(size=20_000), 2: RNG.normal(size=1002), 3: np.repeat([0.0, 1.0], 3000), 4: [1.0, 2.0]}
+    runs = pd.concat(pd.DataFrame({"uid": uid, "x": [*own, *[None] * 1200]}) for uid, own in present.items())
+    wanted = {f"q{percent}": ("x", percent / 100) for percent in (0, 25, 50, 100)}
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
+        recordings = Recordings.of(spark.createDataFrame(pa.Table.from_pandas(runs.reset_index(names="pos"))))
+        found = recordings.compute(lambda rows, layout: layout.with_quantiles(rows, wanted))
+        found = {uid: own for uid, *own in found.select("uid", *wanted).distinct().collect()}
+    assert found == {uid: pytest.approx(np.quantile(own, [0, 0.25, 0.5, 1])) for uid, own in present.items()}
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks")
 def test_a_large_side_table_is_joined_with_salt_and_loses_no_rows(spark):
     side = SideTable.of(spark.range(3).selectExpr("id AS key", "id * 2 AS twice"))
     rows = spark.range(1000).selectExpr("id", "if(id < 900, 1, id % 5) AS key")
