@@ -14,8 +14,9 @@ from hotfire.models.trainers import FeatureSet
 from hotfire.operators.moments import Moments
 from hotfire.plans.feature_tables import ArchivedRuns
 from hotfire.queries import selection as queries
+from hotfire.session import MAX_GROUP_ROWS
 from tests.brute_force import FEATURES, feature_splits, ridge, scaler
-from tests.support import by_sql
+from tests.support import by_sql, settings
 
 close = partial(pytest.approx, rel=1e-7, abs=1e-10)
 
@@ -114,6 +115,7 @@ def test_the_study_compares_nine_methods(spark, awkward, train, held_out, out):
         assert (row.n_features, row.bic) == (len(inputs), close(bic(fit_on, inputs, scale=scale)))
         assert row.bic - row.aic == close((len(inputs) + 1) * (math.log(len(train)) - 2))
 
+    assert out.read("selection/results").where("fit_seconds > 0").count() == 9
     for criterion, method, value, _ in out.read("selection/best_methods").collect():
         assert value == found[method][criterion] == min(row[criterion] for row in found.values())
 
@@ -148,12 +150,14 @@ def test_neighbour_information_equals_comparing_all_pairs(spark, awkward):
     expected = information_from_all_pairs(ArchivedRuns(spark, awkward).features("train"))
     found = queries.neighbour_mutual_information(spark, awkward).orderBy("rank_no").collect()
     for row in found:
-        assert row.mutual_information == pytest.approx(expected[FEATURES.index(row.feature)], abs=1e-4)
+        assert row.mutual_information == pytest.approx(expected[FEATURES.index(row.feature)], abs=1e-6)
     assert [row.kept for row in found] == [True] * 10 + [False] * 8
     assert all(better.mutual_information >= worse.mutual_information for better, worse in pairwise(found))
 
 
-def test_neighbour_information_copes_with_a_stuck_sensor(spark, train):
+@pytest.mark.parametrize("slab_rows", [10_000, 100])
+def test_neighbour_information_copes_with_a_stuck_sensor(spark, train, slab_rows):
     stuck = train.head(900).assign(thrust=lambda rows: rows.thrust.where(rows.pos % 3 > 0, 0.25))
     data = FeatureSet(spark.createDataFrame(stuck))
-    assert neighbour_information(data) == pytest.approx(information_from_all_pairs(data), abs=1e-6)
+    with settings(spark, {MAX_GROUP_ROWS: slab_rows}):
+        assert neighbour_information(data) == pytest.approx(information_from_all_pairs(data), abs=1e-6)
