@@ -15,3 +15,7 @@ class EmptySplitError(HotfireError):
 
 class TooManyRowsError(HotfireError):
     """A table that is small by its nature, such as the terms of a model, is not."""
+
+
+class LostCheckpointError(HotfireError):
+    """A stream's table has lost its checkpoint, or the other way round."""

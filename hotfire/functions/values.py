@@ -31,9 +31,14 @@ def unit_label(sn: str) -> str:
     return f"format_string('SN%02d', {sn})"
 
 
-def physically_possible() -> str:
-    """True if both signals are present and within what the sensors can measure."""
-    bounds = (f"{name} BETWEEN {double(lo)} AND {double(hi)}" for name, (lo, hi) in PHYSICAL_RANGES.items())
+def title(name: str) -> str:
+    """A column's name as the title of a chart or a table, such as ``Mfr Mean``."""
+    return " ".join(word.capitalize() for word in name.split("_"))
+
+
+def physically_possible(signals: Iterable[str] = tuple(PHYSICAL_RANGES)) -> str:
+    """True if the signals are present and within what the sensors can measure."""
+    bounds = ("{} BETWEEN {} AND {}".format(name, *map(double, PHYSICAL_RANGES[name])) for name in signals)
     return f"coalesce({' AND '.join(bounds)}, false)"
 
 

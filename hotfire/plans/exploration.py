@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hotfire.analysis import statistics
 from hotfire.analysis.charts import CHARTS
+from hotfire.functions.values import title
 from hotfire.operators.frames import concurrently, local_frame
 from hotfire.plans.processing import load_run_dataset
 from hotfire.sources.outputs import OutputFolder
@@ -36,9 +37,11 @@ def write_statistics(out: OutputFolder) -> DataFrame:
 def write_charts(out: OutputFolder) -> DataFrame:
     """Write one table per chart from the saved run dataset, and return how many rows each has.
 
-    A chart whose columns the dataset lacks is skipped.
+    A chart whose columns the dataset lacks is skipped. The table ``titles`` has each variable's label.
     """
     dataset, tables = load_run_dataset(out), out / "charts"
+    titles = [(variable, title(variable)) for variable in dataset.columns]
+    tables.report("titles", local_frame(out.spark, titles, "variable string, title string"))
 
     def write(name: str) -> tuple[str, int]:
         return name, tables.report(name, CHARTS[name].build(dataset)).count()

@@ -12,12 +12,12 @@ from hotfire.models.features import STANDARD, TARGET, FeatureSpec, feature_rows,
 from hotfire.models.trainers import FeatureSet
 from hotfire.operators.frames import aggregate, concurrently
 from hotfire.operators.recordings import Recordings
-from hotfire.operators.staging import stage
+from hotfire.operators.staging import stage, stage_table
 from hotfire.schema import SPLITS
 from hotfire.sources.delivery import Delivery
 from hotfire.sources.metadata_csv import latest_line_per_run, parse_metadata
 from hotfire.sources.outputs import OutputFolder
-from hotfire.sources.recording_csv import ParsedFiles, failed_runs, with_recording
+from hotfire.sources.recording_csv import ParsedFiles, current_files, failed_runs, with_recording
 from hotfire.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ class DeliveredRuns(RunSource):
 
     @cached_property
     def _files(self) -> ParsedFiles:
-        return ParsedFiles.of(self.delivery.recording_files)
+        return ParsedFiles.of(current_files(self.delivery.recording_files))
 
     @cached_property
     def _matched(self) -> DataFrame:
@@ -131,7 +131,7 @@ def prepare_features(source: RunSource, out: OutputFolder, options: FeatureOptio
         def build(split: str) -> tuple[str, DataFrame]:
             counts = Observation()
             built = feature_rows(recordings, runs.where(f"split = '{split}'"), options.spec, counts=counts)
-            kept = cache.write(split, built) if options.save_cache else stage(built)
+            kept = cache.write(split, built) if options.save_cache else stage_table(built)
             log.info("Left out %d %s readings for missing values.", counts.get["left_out"], split)
             return split, kept
 

@@ -18,7 +18,7 @@ from hotfire.schema import CLEAN_METADATA_COLUMNS, RUN_FIGURES
 from hotfire.sources.delivery import Delivery
 from hotfire.sources.metadata_csv import ParsedMetadata, latest_line_per_run, parse_metadata
 from hotfire.sources.outputs import OutputFolder
-from hotfire.sources.recording_csv import ParsedFiles, failed_runs, with_recording
+from hotfire.sources.recording_csv import ParsedFiles, current_files, failed_runs, with_recording
 from hotfire.sources.recording_export import export_recordings
 from hotfire.sources.tables import Archive
 from hotfire.sources.versioned_table import VersionedTable, newest_per
@@ -51,9 +51,7 @@ def process_archive(archive: Archive, out: OutputFolder) -> DataFrame:
     """Save and return the archive's run dataset, and report the listed runs that have no readings."""
     dataset = _save_run_dataset(build_run_dataset(archive), "archive", out)
     unrecorded = archive.metadata.select("uid", "filename", "sn").join(dataset, "uid", "left_anti").distinct()
-    reports = out.report_all(
-        {"clean_metadata": dataset.select(*CLEAN_METADATA_COLUMNS), "runs_without_readings": unrecorded}
-    )
+    reports = out.report_all({**_plain_tables(dataset), "runs_without_readings": unrecorded})
     log.info("%d listed runs have no readings.", reports["runs_without_readings"].count())
     return dataset
 
@@ -75,7 +73,7 @@ class MatchedDelivery:
             return parsed, latest_line_per_run(fill_metadata(parsed.accepted))
 
         (metadata, runs), files = concurrently(
-            delivery.spark, [prepare_metadata, lambda: ParsedFiles.of(delivery.recording_files)]
+            delivery.spark, [prepare_metadata, lambda: ParsedFiles.of(current_files(delivery.recording_files))]
         )
         return cls(metadata, files, stage(with_recording(runs, files.current())))
 
@@ -110,7 +108,7 @@ def process_delivery(delivery: Delivery, out: OutputFolder, export: bool = False
 
     def save_dataset() -> DataFrame:
         dataset = _save_run_dataset(matched.run_dataset(recordings), "delivery", out)
-        out.report("clean_metadata", dataset.select(*CLEAN_METADATA_COLUMNS))
+        out.report_all(_plain_tables(dataset))
         return dataset
 
     def save_cleaning_report() -> None:
@@ -134,14 +132,16 @@ def export_delivery(delivery: Delivery, out: OutputFolder) -> None:
 def merge_delivery(delivery: Delivery, out: OutputFolder) -> DataFrame:
     """Upsert a delivery's runs into the saved run dataset, and return the table with each row's ``origin``.
 
-    Only the delivered runs are computed and written. The merge appears all at once or not at all, and
-    repeating it changes nothing.
+    Only the delivered runs are computed. The merge appears all at once or not at all, and repeating it changes
+    nothing. The plain tables that other tools read are then brought up to date.
     """
     table = _saved_table(out)
     matched = MatchedDelivery.of(delivery)
     changes = _for_saving(matched.run_dataset(matched.cleaned().kept()), "delivery")
     concurrently(out.spark, [lambda: table.upsert(changes), lambda: matched.report_problems(out)])
-    return table.read()
+    merged = table.read()
+    out.report_all(_plain_tables(merged.drop("origin")))
+    return merged
 
 
 def load_run_dataset(out: OutputFolder) -> DataFrame:
@@ -151,7 +151,7 @@ def load_run_dataset(out: OutputFolder) -> DataFrame:
 
 def run_dataset_table(out: OutputFolder) -> VersionedTable:
     """The table that holds the run dataset."""
-    return VersionedTable(out / "run_dataset", newest_per(["uid"]))
+    return VersionedTable(out / "run_dataset_versions", newest_per(["uid"]))
 
 
 def _saved_table(out: OutputFolder) -> VersionedTable:
@@ -169,6 +169,8 @@ def _for_saving(dataset: DataFrame, origin: str) -> DataFrame:
 
 
 def _save_run_dataset(dataset: DataFrame, origin: str, out: OutputFolder) -> DataFrame:
-    saved = run_dataset_table(out).replace(_for_saving(dataset, origin)).drop("origin")
-    out.copy_as_csv("run_dataset", saved)
-    return saved
+    return run_dataset_table(out).replace(_for_saving(dataset, origin)).drop("origin")
+
+
+def _plain_tables(dataset: DataFrame) -> dict[str, DataFrame]:
+    return {"run_dataset": dataset, "clean_metadata": dataset.select(*CLEAN_METADATA_COLUMNS)}

@@ -1,5 +1,7 @@
 """Cleaning of recordings, and the counts of what it found."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ MEASURED = (*FILLED_BY_MEDIAN, *SIGNALS)
 CLEAN_COLUMNS = ("uid", "pos", *READING_VALUES)
 
 
-def clean_readings(readings: DataFrame, layout: RunLayout) -> DataFrame:
+def clean_readings(readings: DataFrame, layout: RunLayout, carried: Sequence[str] = ()) -> DataFrame:
     """Fill each run's missing values, then drop readings that were logged twice.
 
     Thrust and flow are interpolated by position, time and valve command take the run's median, and the
     vapour-lock flag and anomaly code become 0. Of equal readings the first stays, under its own ``pos``.
     Outliers stay. Each kept reading also tells how many raw rows it stands for (``n_raw``) and how many of
-    their cells were missing (``n_missing``), so reports need no second look at the raw data.
+    their cells were missing (``n_missing``), so reports need no second look at the raw data. The columns
+    ``carried`` pass through, and readings that differ in them are not equal.
     """
     present = derive(
         readings,
@@ -44,8 +47,8 @@ def clean_readings(readings: DataFrame, layout: RunLayout) -> DataFrame:
         },
     )
     kept = {"pos": "min(pos)", "n_raw": "count(*)", "n_missing": "sum(n_missing)"}
-    distinct = aggregate(filled, [layout.key, *READING_VALUES], kept)
-    return distinct.select(layout.key, "pos", *READING_VALUES, "n_raw", "n_missing")
+    distinct = aggregate(filled, [layout.key, *READING_VALUES, *carried], kept)
+    return distinct.select(layout.key, "pos", *READING_VALUES, *carried, "n_raw", "n_missing")
 
 
 def cleaned(recordings: Recordings) -> Recordings:

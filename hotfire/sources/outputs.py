@@ -1,34 +1,42 @@
 """Where jobs save their results."""
 
 import hashlib
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import AtomicType
 
 from hotfire.errors import MissingOutputError
-from hotfire.operators.frames import concurrently, derive
+from hotfire.operators.frames import concurrently, derive, local_frame
 from hotfire.operators.staging import fresh_folder
+from hotfire.schema import ddl
+from hotfire.sources.files import statuses
+
+log = logging.getLogger(__name__)
 
 # Spark writes this file last, so a folder without it holds an unfinished write.
 SUCCESS_MARKER = "_SUCCESS"
-
-
-def _statuses(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
+# RFC 4180 quoting, with text kept exactly as it is.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
-    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+    return [status.path for status in statuses(spark, pattern)]
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """A short name that changes when one of the matching files or folders is replaced. No data is read."""
-    stamps = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in _statuses(spark, pattern)]
+    stamps = [(status.path, status.size, status.modified) for status in statuses(spark, pattern)]
     return hashlib.sha256(repr(sorted(stamps)).encode()).hexdigest()[:16]
 
 
@@ -93,15 +101,21 @@ class OutputFolder:
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
 
     def copy_as_csv(self, name: str, rows: DataFrame) -> None:
-        """Write ``<name>.csv`` if CSV copies are wanted; arrays and maps become JSON text."""
+        """Write ``<name>.csv`` if CSV copies are wanted."""
         if self.csv_copies:
-            nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
-            flat = derive(rows, {column: f"to_json({column})" for column in nested})
-            flat.write.csv(
-                self.path(f"{name}.csv"),
-                mode="overwrite",
-                header=True,
-                escape='"',
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-            )
+            self.write_csv(name, rows)
+
+    def write_csv(self, name: str, rows: DataFrame) -> None:
+        """Replace ``<name>.csv``; arrays and maps become JSON text."""
+        nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+        flat = derive(rows, {column: f"to_json({column})" for column in nested})
+        flat.write.options(**CSV_DIALECT).csv(self.path(f"{name}.csv"), mode="overwrite")
+
+    def write_counted(self, name: str, build: Callable[[Observation], DataFrame]) -> DataFrame:
+        """Write the rows that ``build`` gives; log what it counts on the way, and save that as ``<name>_counts``."""
+        counts = Observation(f"{name}_counts")
+        saved = self.write(name, build(counts))
+        log.info("Counted for %s: %s", name, counts.get)
+        layout = ddl(dict.fromkeys(counts.get, "bigint"))
+        self.report(f"{name}_counts", local_frame(self.spark, [counts.get.values()], layout))
+        return saved

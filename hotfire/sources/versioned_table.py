@@ -1,19 +1,23 @@
 """Upserts on plain Parquet.
 
-Each write is a new numbered folder, either a snapshot of the whole table or just the changed rows, and
-counts only once it is complete. So an upsert costs as much as its changes, and a stopped write leaves the
-table as it was. Folders older than the newest snapshot are no longer read and may be expired.
+Each write is a new numbered folder with a subfolder per partition, and a small index says which writes make up each
+partition. So an upsert costs as much as the partitions it changes, nothing ever lists old writes, and a stopped
+write leaves the table as it was. Folders that the index no longer names may be expired.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hotfire.errors import MissingOutputError
 from hotfire.operators.frames import derive, local_frame
-from hotfire.sources.outputs import SUCCESS_MARKER, OutputFolder, matching_paths
+from hotfire.sources.files import read_note, write_note
+from hotfire.sources.outputs import OutputFolder, matching_paths
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -24,72 +28,102 @@ def newest_per(keys: Sequence[str]) -> Combine:
     return lambda rows: derive(rows, {"_age": age}).where("_age = 1").drop("_age")
 
 
+@dataclass
+class _Index:
+    """The state of a table. It is saved to two files in turn, so that one of them is always whole."""
+
+    schema: str | None = None
+    commits: int = 0
+    versions: int = 0
+    last_batch: int = -1
+    parts: dict[str, list[int]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer at a time.
 
-    ``combine`` reduces the rows of several writes, which carry their ``version``, to one row per key. After
-    ``max_changes`` upserts the next one writes a snapshot, which keeps reading cheap. With a ``schema``, a
-    table that was never written reads as empty.
+    ``combine`` reduces the rows of several writes, which carry their ``version``, to one row per key.
+    ``partition`` is an integer SQL expression of the key. A partition that has had more than ``max_changes`` upserts
+    is rewritten in one piece, which keeps reading cheap. With a ``schema``, a table that was never written reads as
+    empty.
     """
 
     folder: OutputFolder
     combine: Combine
     schema: str | StructType | None = None
+    partition: str = "0"
     max_changes: int = 64
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_writes())
+        return self._index().commits > 0
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those that match one of its rows in its key columns."""
-        writes = self._live_writes()
-        if not writes:
-            if self.schema is None:
-                raise MissingOutputError(f"There is no complete table at {self.folder.location}.")
-            return local_frame(self.folder.spark, [], self.schema)
-        rows = self._rows(writes)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return (self.combine(rows) if len(writes) > 1 else rows).drop("version")
+        """The current rows; with ``only``, just those that match one of its rows, from just their partitions."""
+        index = self._index()
+        if not (index.schema or self.schema):
+            raise MissingOutputError(f"There is no complete table at {self.folder.location}.")
+        if only is None:
+            return self._current(index, index.parts)
+        wanted = {part for (part,) in only.selectExpr(f"string({self.partition})").distinct().collect()}
+        return self._current(index, wanted & index.parts.keys(), only)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as saved."""
-        return self.folder.write(f"version={self._next_version(self._live_writes())}/kind=snapshot", rows)
+        index = self._index()
+        index.parts = {}
+        self._add(index, rows)
+        self._commit(index)
+        return self._current(index, index.parts)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge ``changes``, one row per key, into the table.
 
-        A stream passes its batch number as ``version``; a batch that is replayed is then not saved twice.
+        A stream passes its ``batch`` number; a batch that is replayed is then not saved twice.
         """
-        writes = self._live_writes()
-        version = self._next_version(writes) if version is None else version
-        if version < self._next_version(writes):
+        index = self._index()
+        if batch is not None and batch <= index.last_batch:
             # The stream's state advances only if the batch is computed again.
             changes.write.format("noop").mode("append").save()
-        elif len(writes) <= self.max_changes:
-            self.folder.write(f"version={version}/kind=changes", changes)
-        else:
-            merged = self.combine(self._rows(writes).unionByName(derive(changes, {"version": str(version)})))
-            self.folder.write(f"version={version}/kind=snapshot", merged.select(*changes.columns))
-
-    @staticmethod
-    def _next_version(writes: list[tuple[int, str]]) -> int:
-        return writes[-1][0] + 1 if writes else 0
-
-    def _live_writes(self) -> list[tuple[int, str]]:
-        """Version and kind of the finished writes from the newest snapshot on."""
-        writes = []
-        for marker in matching_paths(self.folder.spark, self.folder.path(f"version=*/kind=*/{SUCCESS_MARKER}")):
-            version, kind = (part.split("=")[1] for part in marker.split("/")[-3:-1])
-            writes.append((int(version), kind))
-        since = max((version for version, kind in writes if kind == "snapshot"), default=0)
-        return sorted(write for write in writes if write[0] >= since)
-
-    def _rows(self, writes: list[tuple[int, str]]) -> DataFrame:
-        reader = self.folder.spark.read.option("basePath", self.folder.location)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        paths = [self.folder.path(f"version={version}/kind={kind}") for version, kind in writes]
-        return reader.parquet(*paths).drop("kind")
+            return
+        index.last_batch = index.last_batch if batch is None else batch
+        self._add(index, changes)
+        if crowded := [part for part, versions in index.parts.items() if len(versions) > self.max_changes + 1]:
+            merged = self._current(index, crowded).select(*changes.columns)
+            index.parts = {part: versions for part, versions in index.parts.items() if part not in crowded}
+            self._add(index, merged)
+        self._commit(index)
+
+    def _add(self, index: _Index, rows: DataFrame) -> None:
+        path = self.folder.path(f"version={index.versions}")
+        writer = rows.withColumn("part", F.expr(self.partition)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="part")
+        for written in matching_paths(self.folder.spark, f"{path}/part=*"):
+            index.parts.setdefault(written.rpartition("=")[2], []).append(index.versions)
+        index.schema, index.versions = rows.schema.toNullable().toDDL(), index.versions + 1
+
+    def _current(self, index: _Index, parts: Iterable[str], only: DataFrame | None = None) -> DataFrame:
+        writes = {part: index.parts[part] for part in parts}
+        paths = [self.folder.path(f"version={version}/part={part}") for part in writes for version in writes[part]]
+        if not paths:
+            return local_frame(self.folder.spark, [], index.schema or self.schema)
+        reader = self.folder.spark.read.schema(index.schema).option("basePath", self.folder.location)
+        rows = reader.parquet(*paths).drop("part")
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        return (self.combine(rows) if len(paths) > len(writes) else rows).drop("version")
+
+    def _index(self) -> _Index:
+        saved = [_Index()]
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                saved.append(_Index(**json.loads(read_note(self.folder.spark, self._index_path(slot)) or "")))
+        return max(saved, key=lambda index: index.commits)
+
+    def _commit(self, index: _Index) -> None:
+        index.commits += 1
+        write_note(self.folder.spark, self._index_path(index.commits % 2), json.dumps(asdict(index)))
+
+    def _index_path(self, slot: int) -> str:
+        return self.folder.path(f"_index-{slot}.json")

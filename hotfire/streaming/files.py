@@ -20,9 +20,11 @@ class FileFigures(StreamJob):
     the file, an older version that arrives late changes nothing, and a batch never reads earlier ones.
     """
 
+    name = "figures"
+
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.out / "figures", newest_versions, ddl(_FIGURE_TYPES))
+        return VersionedTable(self.out / self.name, newest_versions, ddl(_FIGURE_TYPES))
 
     @property
     def unreadable_table(self) -> VersionedTable:

@@ -1,18 +1,26 @@
 """What all streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hotfire.sources.outputs import OutputFolder
+from hotfire.errors import LostCheckpointError
+from hotfire.sources.files import read_note, write_note
+from hotfire.sources.outputs import OutputFolder, matching_paths
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A stream with its tables and its checkpoint in ``out``. Started again there, it resumes."""
+    """A stream with its table in ``out/<name>`` and its checkpoint in ``out/checkpoints/<name>``.
 
+    Started again in the same folder it resumes, and different jobs can share a folder.
+    """
+
+    name: ClassVar[str]
     out: OutputFolder
 
     @abstractmethod
@@ -24,9 +32,24 @@ class StreamJob(ABC):
         """The saved table as of the last finished batch."""
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Follow the feed; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.writer(feed).option("checkpointLocation", self.out.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        """Follow the feed; ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        A table and a checkpoint that do not belong together would lose or repeat input, and are refused.
+        """
+        spark, table, checkpoint = self.out.spark, self.out.path(self.name), self.out.path(f"checkpoints/{self.name}")
+        table_stream = read_note(spark, f"{table}/_stream")
+        checkpoint_stream = json.loads(read_note(spark, f"{checkpoint}/metadata") or "{}").get("id")
+        table_is_gone = not matching_paths(spark, table) and matching_paths(spark, f"{checkpoint}/commits/[0-9]*")
+        if table_is_gone or table_stream and table_stream != checkpoint_stream:
+            raise LostCheckpointError(
+                f"The table {table} and the checkpoint {checkpoint} do not belong together. "
+                "Restore the missing one, or start again in a new output folder."
+            )
+        writer = self.writer(feed).option("checkpointLocation", checkpoint)
+        query = (writer.trigger(**trigger) if trigger else writer).start()
+        if not table_stream:
+            write_note(spark, f"{table}/_stream", str(query.id))
+        return query
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop, and return the result."""

@@ -65,6 +65,8 @@ def with_live_history(feed: DataFrame, spec: FeatureSpec) -> DataFrame:
         held = seen & (np.convolve(~ready, window) > 0)
         state.update((pack(seen), pack(held), readings[held].tobytes()))
         at = np.flatnonzero(ready & ~emitted) + depth
+        if not len(at):
+            return
         own = {column: readings[column][at] for column in _READING.names}
         earlier = {name: readings[column][at - back] for name, (column, back) in lags.items()}
         yield pd.DataFrame({"uid": uid, "pos": first_pos + at, **own, **earlier})
@@ -96,6 +98,7 @@ def batch_features(lagged: DataFrame, runs: DataFrame, spec: FeatureSpec) -> Dat
 class LiveScoring(StreamJob):
     """Predict thrust for live readings with every model. A replayed batch replaces its own predictions."""
 
+    name = "predictions"
     runs: DataFrame
     models: Mapping[str, Model]
     spec: FeatureSpec = STANDARD
@@ -104,14 +107,14 @@ class LiveScoring(StreamJob):
         return with_live_history(feed, self.spec).writeStream.foreachBatch(self._score_batch)
 
     def result(self):
-        spark, folder = self.out.spark, self.out.path("predictions")
-        if not matching_paths(spark, folder):
+        spark, folder = self.out.spark, self.out.path(self.name)
+        if not matching_paths(spark, f"{folder}/batch=0"):
             return local_frame(spark, [], PREDICTIONS)
         return spark.read.schema(PREDICTIONS).parquet(folder).drop("batch")
 
     def _score_batch(self, batch: DataFrame, number: int) -> None:
         scored = score(batch_features(batch, self.runs, self.spec), self.models, [*ROW_KEY, "measured_at"])
-        self.out.write(f"predictions/batch={number}", scored)
+        self.out.write(f"{self.name}/batch={number}", scored)
 
 
 @dataclass(frozen=True)
@@ -121,13 +124,14 @@ class RidgeRefresh(StreamJob):
     The model is the one that a fit on all rows at once would give, but old rows are never read again.
     """
 
+    name = "moments"
     runs: DataFrame
     alpha: float = DEFAULT_ALPHA
     spec: FeatureSpec = STANDARD
 
     @property
     def moments_table(self) -> VersionedTable:
-        return VersionedTable(self.out / "moments", newest_per(["i", "j"]), CELLS)
+        return VersionedTable(self.out / self.name, newest_per(["i", "j"]), CELLS)
 
     @property
     def model_table(self) -> VersionedTable:

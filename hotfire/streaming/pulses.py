@@ -32,6 +32,8 @@ _TRACED = (
     "outline_pos array<bigint>, outline_on array<boolean>"
 )
 _SAVED = f"{_TRACED}, outer_pulses array<struct<start_pos: bigint, end_pos: bigint, closed: boolean>>"
+# Runs that are live together have neighbouring uids, so a batch touches few partitions.
+_PARTITION = "pmod(shiftright(uid, 8), 4096)"
 _INNER_PULSES = """
     zip_with(inner_starts, inner_ends, (s, e) -> struct(s AS start_pos, e AS end_pos, true AS closed))"""
 
@@ -75,9 +77,11 @@ def _with_outer_pulses(segments: DataFrame) -> DataFrame:
 class ValvePulses(StreamJob):
     """Keep a table of every live run's pulses current. A pulse that a late reading changes is replaced."""
 
+    name = "pulses"
+
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.out / "pulses", newest_per(SEGMENT), _SAVED)
+        return VersionedTable(self.out / self.name, newest_per(SEGMENT), _SAVED, _PARTITION)
 
     def writer(self, feed):
         commands = feed.selectExpr("uid", "pos", f"{segment_of('pos')} AS segment", f"{VALVE_ON} AS is_on")

@@ -31,6 +31,8 @@ def distinct_readings(feed: DataFrame) -> DataFrame:
 class ArchiveReadings(StreamJob):
     """Write every reading exactly once to a Parquet table, marking those that are physically possible."""
 
+    name = "readings"
+
     def writer(self, feed):
         rows = distinct_readings(feed).selectExpr(
             "uid",
@@ -39,7 +41,7 @@ class ArchiveReadings(StreamJob):
             "* EXCEPT (uid, pos, measured_us, sent_us)",
             f"{physically_possible()} AS in_range",
         )
-        return rows.writeStream.format("parquet").option("path", self.out.path("readings"))
+        return rows.writeStream.format("parquet").option("path", self.out.path(self.name))
 
     def result(self):
-        return self.out.spark.read.schema(STORED).parquet(self.out.path("readings"))
+        return self.out.spark.read.schema(STORED).parquet(self.out.path(self.name))

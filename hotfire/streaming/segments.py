@@ -52,7 +52,8 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
             slots, first = np.unique(chunk["pos"].to_numpy() % SEGMENT_SIZE, return_index=True)
             new = first[~seen[slots]]
             seen[slots] = True
-            yield chunk if len(new) == len(chunk) else chunk.take(new)
+            if len(new):
+                yield chunk if len(new) == len(chunk) else chunk.take(new)
         state.update((pack(seen),))
 
     segmented = derive(readings, {"segment": segment_of("pos")})

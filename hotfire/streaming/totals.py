@@ -28,10 +28,12 @@ _RUN_TOTALS = {
 class RunTotals(StreamJob):
     """Keep each live run's thrust, flow, on-time and anomaly figures current, writing only changed runs."""
 
+    name = "run_totals"
+
     @property
     def table(self) -> VersionedTable:
         types = {"uid": "bigint", **dict.fromkeys(_RUN_TOTALS, "double"), "n_rows": "bigint"}
-        return VersionedTable(self.out / "run_totals", newest_per(["uid"]), ddl(types))
+        return VersionedTable(self.out / self.name, newest_per(["uid"]), ddl(types))
 
     def writer(self, feed):
         totals = aggregate(derive(distinct_readings(feed), FIRING_SIGNALS), ["uid"], _RUN_TOTALS)
@@ -69,13 +71,16 @@ class SecondStatistics(StreamJob):
     """Monitor live runs second by second, leaving out but counting the readings that were sent late.
 
     Every batch saves sums that can be added up, so no window is kept open in state or waits for a watermark.
+    The table is partitioned by day, and a batch leaves the days without new readings alone.
     """
 
+    name = "seconds"
+
     @property
     def table(self) -> VersionedTable:
         types = {"uid": "bigint", "window_start": "timestamp"}
         types |= dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys(_SUMS, "double")
-        return VersionedTable(self.out / "seconds", _add_up, ddl(types))
+        return VersionedTable(self.out / self.name, _add_up, ddl(types), "unix_seconds(window_start) DIV 86400")
 
     def writer(self, feed):
         late = f"sent_us - measured_us > {MAX_DELAY_SECONDS * MICROS_PER_SECOND}"

@@ -14,6 +14,7 @@ from hotfire.operators.frames import local_frame
 from hotfire.plans import exploration, modelling, processing
 from hotfire.plans.feature_tables import ArchivedRuns, FeatureOptions, prepare_features
 from hotfire.queries import sql
+from hotfire.sources import versioned_table
 from hotfire.sources.delivery import Delivery
 from hotfire.sources.tables import Archive
 from hotfire.sources.versioned_table import VersionedTable, newest_per
@@ -57,6 +58,7 @@ def test_later_stages_need_a_saved_dataset(spark, awkward, out, capsys, stage):
 def test_charts_start_from_the_saved_dataset_and_skip_what_it_lacks(spark, awkward, out):
     save_dataset(spark, awkward, out, without=("test_mode",))
     counts = dict(QUERIES["chart_tables"](spark, "no/such/folder", out.location).collect())
+    assert dict(out.read("charts/titles").collect())["cumulated_on_time"] == "Cumulated On Time"
     assert set(CHARTS) - set(counts) == {"box_by_mode"}
     assert counts.pop("correlation_matrix") == 24 * 25 // 2
     assert all(count == by_sql(name, awkward).num_rows for name, count in counts.items() if name in sql.names())
@@ -67,18 +69,23 @@ def test_an_unknown_stage_is_refused(out):
         exploration.explore(processing.load_run_dataset, out, ["plots"])
 
 
-def test_a_stopped_merge_changes_nothing_and_a_repeated_one_gives_the_same_table(spark, awkward, out):
+def test_a_stopped_merge_changes_nothing_and_a_repeated_one_gives_the_same_table(spark, awkward, out, monkeypatch):
     with pytest.raises(MissingOutputError):
         processing.merge_delivery(Delivery(spark, awkward), out)
     save_dataset(spark, awkward, out)
-    archived = files_in(out.path("run_dataset"))
+    archived = files_in(out.path("run_dataset_versions"))
 
-    processing.merge_delivery(Delivery(spark, awkward), out)
-    Path(out.path("run_dataset/version=1/kind=changes/_SUCCESS")).unlink()
+    def stop_halfway(_, path: str, text: str) -> None:
+        Path(path).write_text(text[: len(text) // 2])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versioned_table, "write_note", stop_halfway)
+        processing.merge_delivery(Delivery(spark, awkward), out)
     assert_same_rows(processing.load_run_dataset(out), by_sql("run_dataset", awkward))
     for _ in range(2):
         assert_same_rows(processing.merge_delivery(Delivery(spark, awkward), out), by_sql("merge_delivery", awkward))
-    assert archived < files_in(out.path("run_dataset"))
+    assert archived < files_in(out.path("run_dataset_versions"))
 
 
 def test_a_run_with_two_different_metadata_rows_is_never_published(spark, tmp_path, out):
@@ -101,6 +108,27 @@ def test_upserts_survive_replays_compaction_and_replacement(spark, out):
     assert table.read().collect() == [(7, "e")]
 
 
+def test_an_upsert_neither_reads_nor_rewrites_nor_lists_what_it_does_not_touch(spark, out, monkeypatch):
+    layout = "key int, value int"
+    table = VersionedTable(out, newest_per(["key"]), layout, partition="key DIV 10", max_changes=1)
+    table.upsert(local_frame(spark, [(1, 0), (15, 0)], layout))
+    untouched = {file: file.read_bytes() for file in files_in(out.path("version=0/part=1"))}
+    for file in untouched:
+        file.write_bytes(b"deliberately corrupted for the test")
+
+    listed, list_paths = [], versioned_table.matching_paths
+    monkeypatch.setattr(versioned_table, "matching_paths", lambda *of: listed.append(list_paths(*of)) or listed[-1])
+    for value in range(1, 6):
+        table.upsert(local_frame(spark, [(1, value)], layout))
+        assert table.read(only=local_frame(spark, [(1,)], "key int")).collect() == [(1, value)]
+    assert list(map(len, listed)) == [1] * 7
+    assert set(Path(out.location).glob("*/part=1/*.parquet")) == set(untouched)
+
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert dict(table.read().collect()) == {1: 5, 15: 0}
+
+
 def test_the_cache_is_reused_repaired_per_split_and_kept_apart_by_run_limit(spark, awkward, out):
     cache, expected = out / FeatureOptions().cache_name, by_sql("cache_features", awkward)
     QUERIES["cache_features"](spark, awkward, out.location)

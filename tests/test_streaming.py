@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hotfire import cli
+from hotfire.errors import LostCheckpointError
 from hotfire.sources.outputs import OutputFolder
 from hotfire.streaming.totals import SecondStatistics
 from tests.awkward import START, as_table
@@ -36,7 +37,7 @@ def in_random_parts(data_dir: str, table: str, parts: int = 3) -> list[pa.Table]
 
 def forget_last_commit(out: OutputFolder) -> None:
     """Leave the checkpoint as a crash between writing a batch and recording it would."""
-    commits = Path(out.path("checkpoint/commits"))
+    [commits] = Path(out.location).glob("checkpoints/*/commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -76,6 +77,22 @@ def test_the_refreshed_model_equals_one_fit_on_all_rows(spark, awkward, tmp_path
     assert_same_rows(after_shuffling_and_a_crash(spark, "stream_ridge_refresh", awkward, tmp_path, out), expected)
 
 
+def test_all_jobs_can_share_one_output_folder(spark, awkward, out):
+    results = {name: job(spark, awkward, out.location) for name, job in QUERIES.items() if name.startswith("stream_")}
+    assert len(results) == 7
+    assert_same_rows(results.pop("stream_ridge_refresh"), QUERIES["stream_ridge_refresh"](spark, awkward))
+    for name, result in results.items():
+        assert_same_rows(result, by_sql(name, awkward))
+
+
+def test_a_table_without_its_checkpoint_is_refused_and_so_is_the_reverse(spark, awkward, out, tmp_path):
+    QUERIES["stream_run_totals"](spark, awkward, out.location)
+    for survivor in ("run_totals", "checkpoints"):
+        shutil.copytree(out.path(survivor), tmp_path / f"only-{survivor}" / survivor)
+        with pytest.raises(LostCheckpointError, match="do not belong together"):
+            QUERIES["stream_run_totals"](spark, awkward, str(tmp_path / f"only-{survivor}"))
+
+
 def test_a_late_reading_splits_a_pulse_that_spans_segments(spark, awkward, tmp_path, out):
     feed = Feed(tmp_path, awkward)
 
