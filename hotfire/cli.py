@@ -1,4 +1,4 @@
-"""Command line of the jobs: ``python -m hotfire explore|merge|model|stream INPUT OUTPUT``."""
+"""Command line of the jobs: ``python -m hotfire explore|merge|clean|publish|model|stream [INPUT] OUTPUT``."""
 
 import argparse
 import logging
@@ -13,8 +13,9 @@ from hotfire.models.features import STANDARD, FeatureSpec, model_runs
 from hotfire.models.linear import models_from_terms
 from hotfire.models.store import MODEL_CLASSES, TrainedModel
 from hotfire.models.trainers import Boosting, Forest, LeastSquares, Ridge, Trainer
-from hotfire.models.trees.levels import TreeSettings
-from hotfire.plans import experiments, exploration, modelling, processing
+from hotfire.models.trees.binned import DEFAULT_BINS
+from hotfire.models.trees.boosting import TreeSettings
+from hotfire.plans import experiments, exploration, handover, modelling, processing
 from hotfire.plans.feature_tables import ArchivedRuns, DeliveredRuns, FeatureOptions, prepare_features
 from hotfire.session import start_session
 from hotfire.sources.delivery import Delivery
@@ -66,6 +67,15 @@ def _merge(args: argparse.Namespace, out: OutputFolder) -> None:
     _show(processing.merge_delivery(Delivery(out.spark, args.input), out).groupBy("origin").count())
 
 
+def _clean(args: argparse.Namespace, out: OutputFolder) -> None:
+    report = handover.clean_folder(Delivery(out.spark, args.input), out, not args.keep_impossible)
+    _show(report.groupBy("status").sum("rows_in", "duplicates_removed", "impossible_removed", "rows_out"))
+
+
+def _publish(_: argparse.Namespace, out: OutputFolder) -> None:
+    _show(handover.publish(out).select("dataset", "n_rows").distinct())
+
+
 def _model(args: argparse.Namespace, out: OutputFolder) -> None:
     if args.archive:
         source = ArchivedRuns(out.spark, args.input)
@@ -92,8 +102,8 @@ def _trainers(args: argparse.Namespace) -> list[Trainer]:
     available = (
         Ridge(args.alpha),
         LeastSquares(),
-        Forest(args.forest_trees, args.forest_depth, args.forest_leaves, args.forest_share),
-        Boosting(boosted),
+        Forest(args.forest_trees, args.forest_depth, args.bins, args.forest_share),
+        Boosting(boosted, not args.no_early_stopping, args.bins),
     )
     return [trainer for trainer in available if {trainer.kind, "all"} & set(args.models)]
 
@@ -128,10 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hotfire", description="Analyse engine test-bench recordings.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, run, purpose: str, reads_input: bool = True) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=purpose, formatter_class=argparse.ArgumentDefaultsHelpFormatter)
         job.set_defaults(run=run)
-        job.add_argument("input", help="folder with metadata.csv, train/ and test/, or with Parquet tables")
+        if reads_input:
+            job.add_argument("input", help="folder with metadata.csv, train/ and test/, or with Parquet tables")
         job.add_argument("output", help="folder for the results")
         job.add_argument("--csv", action="store_true", help="also write the reports as CSV")
         job.add_argument("--log-file", help="write the log to this file")
@@ -144,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--export", action="store_true", help="also write every cleaned recording as CSV")
 
     command("merge", _merge, "upsert a delivery into the saved run dataset")
+    clean = command("clean", _clean, "write a cleaned copy of every CSV recording, under its own name")
+    clean.add_argument("--keep-impossible", action="store_true", help="keep readings beyond the sensors' ranges")
+    command("publish", _publish, "write the saved run dataset as CSV, with control totals", reads_input=False)
     _add_model_options(command("model", _model, "train, save and compare thrust models"))
 
     stream = command("stream", _stream, "process the live feed or landing files")
@@ -170,13 +184,14 @@ def _add_model_options(job: argparse.ArgumentParser) -> None:
     add("--alpha", type=float, default=Ridge.alpha, help="ridge penalty")
     add("--forest-trees", type=int, default=Forest.trees, help="trees in the forest")
     add("--forest-depth", type=int, default=Forest.max_depth, help="depth limit of a forest tree")
-    add("--forest-leaves", type=int, default=Forest.max_leaves, help="leaf limit of a forest tree")
     add("--forest-share", type=float, default=Forest.sample_share, help="share of the rows for the forest")
     add("--rounds", type=int, default=TreeSettings.rounds, help="most boosted trees")
     add("--max-depth", type=int, default=TreeSettings.max_depth, help="depth limit of a boosted tree")
     add("--learning-rate", type=float, default=TreeSettings.learning_rate, help="shrinkage of a boosted tree")
     add("--min-leaf-rows", type=int, default=TreeSettings.min_leaf_rows, help="fewest rows in a boosted leaf")
     add("--l2-penalty", type=float, default=TreeSettings.l2_penalty, help="penalty on boosted leaf values")
+    add("--no-early-stopping", action="store_true", help="grow all boosted trees, on all train rows")
+    add("--bins", type=int, default=DEFAULT_BINS, help="bins per feature that trees may split between")
 
     add = job.add_argument_group("further steps").add_argument
     add("--skip-charts", action="store_true", help="leave out the scatter sample and the example traces")

@@ -1,8 +1,10 @@
 """Queries that clean the archive and reduce its recordings to pulses, figures and the run dataset."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import partial
 
-from hotfire.analysis import statistics
+from pyspark.sql import DataFrame, SparkSession
+
+from hotfire.analysis import campaign, statistics
 from hotfire.operators.frames import derive
 from hotfire.operators.recordings import Recordings
 from hotfire.operators.staging import stage
@@ -25,6 +27,17 @@ def unmatched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.unmatched_runs(archive.metadata, archive.samples)
 
 
+def campaign_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's runs against the test plan, with the tests that it still lacks."""
+    archive = Archive.read(spark, data_dir)
+    return campaign.coverage(archive.metadata, archive.samples)
+
+
+def response_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each unit's thrust and flow take to follow the valve command, as a guide to the command lags."""
+    return campaign.response_delay(_recordings(spark, data_dir), read_table(spark, data_dir, "run_metadata"))
+
+
 def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run, with missing values filled and the run's split."""
     return metadata.clean_metadata(read_table(spark, data_dir, "run_metadata"))
@@ -35,12 +48,10 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recordings(spark, data_dir).compute(clean_readings).select(*CLEAN_COLUMNS)
 
 
-def physical_range_filter(spark: SparkSession, data_dir: str, counts: Observation | None = None) -> DataFrame:
-    """The cleaned readings that are physically possible.
-
-    The readings ``removed`` are an observed metric of the result; see ``counts``.
-    """
-    return drop_impossible(clean_samples(spark, data_dir), counts or Observation())
+def physical_range_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save and return the cleaned readings that are physically possible; the number ``removed`` is saved too."""
+    build = partial(drop_impossible, clean_samples(spark, data_dir))
+    return OutputFolder.at(spark, output_dir).write_counted("possible_readings", build)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

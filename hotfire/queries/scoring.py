@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.models import evaluation
+from hotfire.models.bootstrap import error_intervals
 from hotfire.models.features import STANDARD
 from hotfire.models.linear import LinearModel, models_from_terms
 from hotfire.operators.staging import stage
@@ -40,6 +41,11 @@ def unit_errors(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _evaluate(spark, data_dir, output_dir)["unit_errors"]
 
 
+def error_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95 % bootstrap intervals for each model's errors, overall and per unit, to tell real differences from chance."""
+    return error_intervals(score_saved_models(spark, data_dir))
+
+
 def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors on every test run, to find the firings it explains worst."""
     return evaluation.errors_by_run(score_saved_models(spark, data_dir), ArchivedRuns(spark, data_dir).runs())

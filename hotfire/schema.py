@@ -6,6 +6,7 @@ SEED = 42
 # Serial numbers of the units that models learn from, and the acceptance steps of the test plan.
 FIRST_TRAIN_UNIT, LAST_TRAIN_UNIT = 1, 12
 FIRST_ACCEPTANCE_TEST, LAST_ACCEPTANCE_TEST = 1, 12
+PLANNED_UNITS, PLANNED_TESTS = 24, 112
 
 # What the sensors can physically measure: thrust in N, mass flow in mg/s.
 PHYSICAL_RANGES = {"thrust": (-0.1, 15.0), "mfr": (-10.0, 3000.0)}

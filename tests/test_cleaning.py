@@ -4,7 +4,6 @@ import re
 from statistics import fmean, pstdev
 
 import pytest
-from pyspark.sql import Observation
 
 from hotfire.models.features import FeatureSpec, feature_rows, model_runs
 from hotfire.operators.recordings import Recordings
@@ -78,17 +77,16 @@ def test_a_missing_flag_can_count_as_set(spark):
     assert clean_metadata(metadata, missing_flag=True).select("vl2", "vl3").collect() == [(False, True)]
 
 
-def test_impossible_readings_are_counted(spark, awkward):
-    counts = Observation()
-    kept = archive.physical_range_filter(spark, awkward, counts).count()
-    assert counts.get == {"removed": by_sql("clean_samples", awkward).num_rows - kept}
+def test_impossible_readings_are_counted(spark, awkward, out):
+    kept = archive.physical_range_filter(spark, awkward, out.location).count()
+    counts = out.read("possible_readings_counts").first()
+    assert counts.asDict() == {"removed": by_sql("clean_samples", awkward).num_rows - kept}
 
 
-def test_readings_left_out_for_missing_values_are_counted(spark, awkward):
-    counts = Observation()
-    kept = training.lag_features(spark, awkward, counts=counts).count()
+def test_readings_left_out_for_missing_values_are_counted(spark, awkward, out):
+    kept = training.lag_features(spark, awkward, output_dir=out.location).count()
     lengths = by_sql("present_samples", awkward).to_pandas().query("uid != 999").groupby("uid").size()
-    assert counts.get == {"left_out": (lengths - 10).clip(lower=0).sum() - kept}
+    assert out.read("lag_features_counts").first().asDict() == {"left_out": (lengths - 10).clip(lower=0).sum() - kept}
 
 
 @pytest.mark.parametrize(
