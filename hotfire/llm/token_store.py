@@ -9,6 +9,7 @@ ids with integer run-length encoding in stripes that are read in parallel. Row i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from hotfire.operators.staging import SideTable
 
 _TOKENS = "doc_id long, shard long, start_in_shard long, n_tokens long, ids array<int>"
 _SHARDS = "shard long, shard_start long"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 _SPACING_PROBE = " It's  a\ttest,\r\nof 12 34\v- ! été\f́e 中文.\n\n"
 
 
@@ -58,13 +59,22 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
-            encoded += python_bytes(byte_strings(np.array(encoding.ids, np.int32), 4 * offsets))
-        return encoded
+        """Many words per call, which is far cheaper; the tokens' character ranges tell whose they are."""
+        texts = [word.decode(errors="replace") for word in words]
+        starts = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        ids, ranges, counts = [], [], []
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            line = " ".join(texts[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids += encoding.ids
+            ranges += chain.from_iterable(encoding.offsets)
+            counts.append(len(encoding))
+        begins, ends = np.array(ranges, np.int64).reshape(-1, 2).T + np.repeat(starts[:-1:_WORDS_PER_CALL], counts)
+        offsets = np.searchsorted(begins, starts)
+        if (ends >= np.repeat(starts[1:], np.diff(offsets))).any():
+            # Normalisation has blurred the ranges across a space.
+            return [np.array(self._encode_text(text), np.int32).tobytes() for text in texts]
+        return python_bytes(byte_strings(np.array(ids, np.int32), 4 * offsets))
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         """The ids of each whole text, without added special tokens; null is empty."""

@@ -1,7 +1,7 @@
 """Encode each distinct word once: most words of a corpus are repeats, and tokenizers are slow."""
 
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,9 @@ import pyarrow as pa
 from hotfire.llm.arrays import list_offsets, lists, offsets_of
 from hotfire.llm.text import python_bytes
 
+_WORDS_AT_ONCE = 4096
+_LONGEST_REMEMBERED = 64
+
 
 class WordCache:
     """Remembers the ids of up to ``capacity`` words. ``encode`` gives each word's ids as the bytes of int32s."""
@@ -24,7 +27,8 @@ class WordCache:
         known = list(map(self._ids.get, distinct))
         missing = [place for place, ids in enumerate(known) if ids is None]
         new_words = [distinct[place] for place in missing]
-        new_ids = self._encode(new_words)
+        parts = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
+        new_ids = list(chain.from_iterable(map(self._encode, parts)))
         for place, ids in zip(missing, new_ids, strict=True):
             known[place] = ids
         self._remember(new_words, new_ids)
@@ -38,5 +42,5 @@ class WordCache:
             # Frequent words tend to be met early, so the newest make room.
             for _ in range(self._capacity // 4):
                 self._ids.popitem()
-        short = (entry for entry in zip(words, ids, strict=True) if len(entry[0]) <= 64)
+        short = (entry for entry in zip(words, ids, strict=True) if len(entry[0]) <= _LONGEST_REMEMBERED)
         self._ids.update(islice(short, self._capacity - len(self._ids)))

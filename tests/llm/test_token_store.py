@@ -1,5 +1,8 @@
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -21,6 +24,21 @@ def test_ids_are_those_of_the_library(name):
     assert [encoder.encode(pa.array([text], pa.string()))[0].as_py() for text in texts] == expected
 
 
+def test_any_text_is_encoded_like_the_library():
+    encoder = Encoder.load(tokenizer_file(WORD_TOKENIZER))
+    tokenizer = Tokenizer.from_str(encoder.definition)
+    # Characters that normalisation joins, splits, reorders or drops.
+    unstable = "ae' s\u0301\u0323\u0344\u0130\u1100\u1161\u11a8\u0958\u2000\u00a0\u212b"
+
+    @examples(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.text(max_size=20) | st.text(unstable, max_size=30), min_size=1, max_size=20))
+    def check(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+    check()
+
+
 def test_files_hold_all_ids_in_document_order(spark, tmp_path):
     texts = numbered([*ODD_TEXTS, *TRICKY, *(prose(60, seed) for seed in range(300))])
     encoder, path = Encoder.load(tokenizer_file(WORD_TOKENIZER)), str(tmp_path / "store")
