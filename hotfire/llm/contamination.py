@@ -114,7 +114,8 @@ def find_contamination(
     else:
         parts = union_all(saved(_hits(texts, items, window)) for items in shards)
         gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-        hits = parts.groupBy("doc_id", "n_words").agg(*gathered).withColumn("spans", F.arrow_udf(_merged, SPANS)("spans"))
+        hits = parts.groupBy("doc_id", "n_words").agg(*gathered)
+        hits = hits.withColumn("spans", F.arrow_udf(_merged, SPANS)("spans"))
     return hits.selectExpr(
         "doc_id",
         "n_words",

@@ -68,7 +68,8 @@ class _Codec:
         ordinary = {name: token for token, name in enumerate(names) if not any(test(token) for test in special)}
         self._packed_ids = {name: struct.pack("=i", token) for name, token in ordinary.items()}
         self._unknown = struct.pack("=i", model.unk_id())
-        self._lattice = PieceLattice({name: model.get_score(token) for name, token in ordinary.items()}, model_type == _BPE)
+        scores = {name: model.get_score(token) for name, token in ordinary.items()}
+        self._lattice = PieceLattice(scores, merges=model_type == _BPE)
         self._pieces_span_words = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in ordinary)
         self._cache = WordCache(lambda words: [b"".join(self._encode_word(word)) for word in words])
 

@@ -44,7 +44,8 @@ def test_any_text_is_encoded_like_the_library(model, library, texts):
 def test_a_unigram_model_gets_the_best_total_score(model):
     # A further trainer section turns the same pieces and scores into a unigram model, made up for the test.
     unigram = PieceModel(model.serialized + b"\x12\x02\x18\x01")
-    library, texts = SentencePieceProcessor(model_proto=unigram.serialized), [prose(40, seed, "cc") for seed in range(30)]
+    library = SentencePieceProcessor(model_proto=unigram.serialized)
+    texts = [prose(40, seed, "cc") for seed in range(30)]
     for text, ids in zip(texts, unigram.codec.encode(pa.array(texts)).to_pylist(), strict=True):
         assert library.decode(ids) == text
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))

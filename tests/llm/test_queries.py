@@ -11,7 +11,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hotfire.llm import queries, statements
+from hotfire.llm.__main__ import main
 from hotfire.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
+from hotfire.llm.token_store import read_token_store
 from tests.llm.samples import by_id
 from tests.support import assert_same_rows
 
@@ -61,7 +63,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
 def test_quality_of_held_out_documents(spark, data_dir):
     result, truth = by_id(queries.document_quality(spark, data_dir)), column(data_dir, "labels", "quality")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in result.items())
-    assert np.mean([result[key]["predicted"] == label for key, label in truth.items() if result[key]["held_out"]]) > 0.93
+    assert np.mean([result[key]["predicted"] == truth[key] for key in truth if result[key]["held_out"]]) > 0.93
 
 
 def test_good_documents_are_more_fluent(spark, data_dir):
@@ -91,3 +93,10 @@ def test_odd_rows_have_a_defined_result(spark, odd_corpus, query):
 @pytest.mark.parametrize("query", ROW_BY_ROW + BY_IDENTITY)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_saves_results(spark, data_dir, tmp_path):
+    for job in ("contamination", "token-store"):
+        main([job, data_dir, str(tmp_path / job)], spark)
+    assert_same_rows(pq.read_table(tmp_path / "contamination"), queries.benchmark_overlap(spark, data_dir))
+    assert read_token_store(spark, str(tmp_path / "token-store")).count() == len(column(data_dir, "documents", "text"))
