@@ -21,7 +21,7 @@ from hotfire.llm.window_network import NetworkShape, WindowNetwork
 
 _TOKEN_KINDS = byte_table(lambda byte: 0 if byte in WHITE_SPACE else 1 + LETTERS_AND_DIGITS[byte])
 _SCORES = "n_tokens long, n_words long, log_likelihood double"
-_END_OF_TOKEN = 256
+_EDGE = 256
 _TOKENS_COUNTED_AT_ONCE = 1 << 22
 _TOKENS_SCORED_AT_ONCE = 8192
 
@@ -36,7 +36,10 @@ def _tokens(texts: Texts) -> Words:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary of token hashes, the network, and log-probabilities of bytes to spell other tokens with."""
+    """A vocabulary of token hashes, the network, and a ``spelling`` for all other tokens.
+
+    ``spelling[a, b]`` is the log-probability that byte ``b`` follows ``a``, where 256 is the edge of the token.
+    """
 
     vocabulary: pa.Array
     network: WindowNetwork
@@ -65,10 +68,11 @@ class MaskedModel:
             scores[part] = self.network.log_probabilities(windows[part], ids[part])
 
         rare = np.flatnonzero(ids == len(self.vocabulary))
-        lengths = tokens.ends[rare] - tokens.starts[rare]
-        letters = self.spelling[texts.data[arrays.ranges(tokens.starts[rare], lengths)]]
-        scores[rare] += arrays.reduce_rows(np.add, letters, arrays.offsets_of(lengths)) + self.spelling[_END_OF_TOKEN]
-        is_word = np.frombuffer(LETTERS_AND_DIGITS, np.uint8)[texts.data[tokens.starts]]
+        data, firsts, lasts = texts.data, tokens.starts[rare], tokens.ends[rare] - 1
+        inner, inner_offsets = arrays.ranges(firsts, lasts - firsts), arrays.offsets_of(lasts - firsts)
+        scores[rare] += arrays.reduce_rows(np.add, self.spelling[data[inner], data[inner + 1]], inner_offsets)
+        scores[rare] += self.spelling[_EDGE, data[firsts]] + self.spelling[data[lasts], _EDGE]
+        is_word = np.frombuffer(LETTERS_AND_DIGITS, np.uint8)[data[tokens.starts]]
         return arrays.structs(
             n_tokens=tokens.counts,
             n_words=arrays.reduce_rows(np.add, is_word, tokens.offsets, np.int64),
@@ -77,36 +81,47 @@ class MaskedModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(is_byte: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"is_byte": np.full(len(keys), is_byte), "key": keys.view(np.int64), "n": counts})
+    """Partial counts of tokens, and of pairs of neighbouring bytes."""
+
+    def rows(is_pair: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"is_pair": np.full(len(keys), is_pair), "key": keys.view(np.int64), "n": counts})
 
-    held, byte_counts = [], np.zeros(_END_OF_TOKEN + 1, np.int64)
+    held, pairs = [], np.zeros(1 << 16, np.int64)
     for chunk in chunks(batches, CHUNK_BYTES):
         texts = Texts.of(chunk["text"]).lowered()
         held.append(_tokens(texts).hashes())
-        byte_counts += np.append(np.bincount(texts.data, minlength=_END_OF_TOKEN), len(held[-1]))
+        pairs += np.bincount(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:], minlength=len(pairs))
         if sum(map(len, held)) >= _TOKENS_COUNTED_AT_ONCE:
             yield rows(False, *np.unique(np.concatenate(held), return_counts=True))
             held = []
     if held:
         yield rows(False, *np.unique(np.concatenate(held), return_counts=True))
-    byte_counts[list(WHITE_SPACE)] = 0
-    yield rows(True, np.arange(len(byte_counts)), byte_counts)
+    yield rows(True, np.flatnonzero(pairs), pairs[pairs > 0])
+
+
+def _spelling_counts(pairs: np.ndarray) -> np.ndarray:
+    """From the counts of all neighbouring bytes, those within tokens, and at index 256 those at their edges."""
+    kinds = np.frombuffer(_TOKEN_KINDS, np.uint8)
+    across = pairs * (kinds[:, None] != kinds)
+    counts = np.pad((pairs - across) * (kinds > 0), (0, 1))
+    counts[_EDGE, :_EDGE], counts[:_EDGE, _EDGE] = (across.sum(axis) * (kinds > 0) for axis in (0, 1))
+    return counts
 
 
 def _counted_model(texts: DataFrame, vocabulary_size: int, shape: NetworkShape, seed: int) -> MaskedModel:
     """The model before training, from exact counts over all texts."""
-    partial = map_batches(texts, _count, "is_byte boolean, key long, n long")
-    counts = saved(partial.groupBy("is_byte", "key").agg(F.sum("n").alias("n")))
-    top = counts.where("NOT is_byte").orderBy(F.desc("n"), "key").limit(vocabulary_size).toArrow()
+    partial = map_batches(texts, _count, "is_pair boolean, key long, n long")
+    counts = saved(partial.groupBy("is_pair", "key").agg(F.sum("n").alias("n")))
+    top = counts.where("NOT is_pair").orderBy(F.desc("n"), "key").limit(vocabulary_size).toArrow()
     top = top.sort_by([("n", "descending"), ("key", "ascending")])
-    byte_counts = np.zeros(_END_OF_TOKEN + 1)
-    for row in counts.where("is_byte").collect():
-        byte_counts[row.key] = row.n
-    known = top["n"].to_numpy()
-    frequencies = np.append(known, byte_counts[_END_OF_TOKEN] - known.sum())
+    pairs = np.zeros((256, 256))
+    for row in counts.where("is_pair").collect():
+        pairs[divmod(row.key, 256)] = row.n
+    known, spelled = top["n"].to_numpy(), _spelling_counts(pairs)
+    frequencies = np.append(known, spelled[_EDGE].sum() - known.sum())
     network = WindowNetwork.from_counts(len(known) + 257, frequencies, shape, seed)
-    return MaskedModel(top["key"].combine_chunks(), network, np.log((byte_counts + 1) / (byte_counts + 1).sum()))
+    spelling = np.log((spelled + 0.1) / (spelled + 0.1).sum(axis=1, keepdims=True))
+    return MaskedModel(top["key"].combine_chunks(), network, spelling)
 
 
 def _trained_on(texts: DataFrame, model: MaskedModel, batch_size: int, rate: float, seed: int) -> MaskedModel:

@@ -11,8 +11,8 @@ from tests.llm.samples import by_id, documents
 
 def phrases(count: int, seed: int) -> list[str]:
     """Made-up text in which each word is announced by one neighbour only, on its left or on its right."""
-    draw = random.Random(seed)
-    return [word for _ in range(count) for number in [draw.randrange(12)] for word in (f"head{number}", f"tail{number}")]
+    numbers = random.Random(seed).choices(range(12), k=count)
+    return [word for number in numbers for word in (f"head{number}", f"tail{number}")]
 
 
 @pytest.fixture(scope="module")
