@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hotfire.llm.text import text_slices
 from hotfire.operators.staging import stage_table
+from hotfire.session import max_broadcast_rows
 
 T = TypeVar("T")
 
@@ -26,6 +27,7 @@ _WHILE_SAVING = {
 }
 _ARRAY_PARTS = "name string, length long, start long, numbers binary"
 _PART_LENGTH = 8192
+_NUMBERS_PER_BROADCAST_ROW = 32
 
 
 class Shared(Generic[T]):
@@ -105,6 +107,13 @@ def saved(rows: DataFrame) -> DataFrame:
         return stage_table(rows)
 
 
+def broadcast_if_small(side: DataFrame, numbers_per_row: str = "1") -> DataFrame:
+    """A saved table to join onto texts. If it is measured to hold few numbers, the texts need not be shuffled."""
+    [numbers] = side.selectExpr(f"coalesce(sum({numbers_per_row}), 0)").first()
+    limit = _NUMBERS_PER_BROADCAST_ROW * max_broadcast_rows(side.sparkSession)
+    return F.broadcast(side) if numbers <= limit else side
+
+
 def sum_arrays(
     rows: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]], Mapping[str, np.ndarray]]
 ) -> dict[str, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hotfire.llm.arrays import bucket_of, list_offsets, lists, owners, ranges, reduce_rows, run_offsets
 from hotfire.llm.blocks import BLOCKS, Records, bucket_count, pack, per_bucket, take
-from hotfire.llm.corpus import BATCH_BYTES, CHUNK_BYTES, identified, map_batches, saved
+from hotfire.llm.corpus import BATCH_BYTES, CHUNK_BYTES, broadcast_if_small, identified, map_batches, saved
 from hotfire.llm.spans import SPANS, merge_ranges, span_lists
 from hotfire.llm.text import Texts, chunks, sequence_hashes
 
@@ -111,5 +111,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = identified(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    marked = texts.join(_repeated_intervals(texts, window), "doc_id", "left")
+    intervals = broadcast_if_small(_repeated_intervals(texts, window), "1 + 2 * size(intervals)")
+    marked = texts.join(intervals, "doc_id", "left")
     return map_batches(marked, _cut, f"doc_id long, text string, n_words long, n_removed long, intervals {SPANS}")
