@@ -20,8 +20,8 @@ RECORDS_PER_BUCKET = 400_000
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
-    """Enough buckets to keep every task busy and each bucket small enough for memory."""
-    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(records) // RECORDS_PER_BUCKET))
+    """A bucket per shuffle partition, or more if they would be too large for memory."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(records) // RECORDS_PER_BUCKET))
 
 
 def take(records: Records, which: np.ndarray) -> Records:
