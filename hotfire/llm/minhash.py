@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import BLOCKS, Records, bucket_count, pack, per_bucket, take
+from hotfire.llm.blocks import BLOCKS, RECORDS_PER_BUCKET, Records, bucket_count, pack, per_bucket, take
 from hotfire.llm.components import connected_components
 from hotfire.llm.corpus import BATCH_BYTES, Shared, identified, map_batches, saved, text_function
 from hotfire.llm.text import Texts, chunks, python_bytes, sequence_hashes
@@ -110,9 +110,17 @@ def _in_several_components(records: Records) -> tuple[Records, np.ndarray]:
     return records, np.repeat(arrays.reduce_rows(np.logical_or, differs | (records["known"] > 0), runs), np.diff(runs))
 
 
+def _weights_by_document(records: Records) -> Records:
+    doc_ids, rows = np.unique(records["doc_id"], return_inverse=True)
+    return {"doc_id": doc_ids, "weight": np.bincount(rows, records["weight"]).astype(np.int64)}
+
+
 def _foreign_shingle_counts(members: DataFrame) -> DataFrame:
     """``doc_id`` and ``n_foreign``, the number of its shingles that another component of ``members`` has too."""
-    buckets = bucket_count(members.sparkSession, members.agg(F.sum("n_shingles")).first()[0] or 0)
+    documents, shingles = members.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
+    buckets = bucket_count(members.sparkSession, shingles)
+    # A bucket reports at most one count per document.
+    document_buckets = 1 + min(shingles, documents * buckets) // RECORDS_PER_BUCKET
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, BATCH_BYTES, "shingles"):
@@ -122,22 +130,25 @@ def _foreign_shingle_counts(members: DataFrame) -> DataFrame:
             records |= {"weight": np.ones(sizes.sum(), np.int8), "known": np.zeros(sizes.sum(), np.int8)}
             records, foreign = _in_several_components(records)
             # What the chunk itself proves is sent as one count per document and one notice per shingle.
-            doc_ids, counts = np.unique(records["doc_id"][foreign], return_counts=True)
+            counts = _weights_by_document(take(records, foreign))
             notices = records["shingle"][foreign & arrays.is_first(records["shingle"])]
             for keys, part in (
                 (records["shingle"][~foreign], take(records, ~foreign)),
-                (doc_ids, {"doc_id": doc_ids, "weight": counts, "known": np.ones_like(counts)}),
+                (counts["doc_id"], counts | {"known": np.ones_like(counts["weight"])}),
                 (notices, {"shingle": notices, "known": np.ones_like(notices)}),
             ):
                 yield pack(arrays.bucket_of(keys, buckets), part, _SHINGLE_FIELDS)
 
     def count(records: Records) -> pa.RecordBatch:
         records, foreign = _in_several_components(records)
-        doc_ids, rows = np.unique(records["doc_id"][foreign], return_inverse=True)
-        return pa.record_batch({"doc_id": doc_ids, "n": np.bincount(rows, records["weight"][foreign]).astype(np.int64)})
+        counts = _weights_by_document(take(records, foreign & (records["weight"] > 0)))
+        return pack(arrays.bucket_of(counts["doc_id"], document_buckets), counts, _SHINGLE_FIELDS)
+
+    def add_up(records: Records) -> pa.RecordBatch:
+        return pa.record_batch(_weights_by_document(records))
 
-    counts = per_bucket(map_batches(members, scatter, BLOCKS), _SHINGLE_FIELDS, count, "doc_id long, n long")
-    return counts.groupBy("doc_id").agg(F.sum("n").alias("n_foreign"))
+    counts = per_bucket(map_batches(members, scatter, BLOCKS), _SHINGLE_FIELDS, count, BLOCKS)
+    return per_bucket(counts, _SHINGLE_FIELDS, add_up, "doc_id long, weight long").toDF("doc_id", "n_foreign")
 
 
 def _other(rows: DataFrame, *same: str) -> DataFrame:
