@@ -106,8 +106,8 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, search: Gr
         raise ValueError("The threshold must be above 0 and at most 1, and the degree at least 2.")
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS embedding")
     rows = identified(typed, "vec_id", "embedding")
-    keyed = rows.where(_USABLE).withColumn("key", F.unhex(F.sha2(F.to_json("embedding"), 256)))
-    members = saved(keyed.select("vec_id", "key"))
+    key = "struct(xxhash64(0, embedding), xxhash64(1, embedding)) AS key"
+    members = saved(rows.where(_USABLE).selectExpr("vec_id", key))
     originals = saved(members.groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     distinct = rows.join(originals, F.col("vec_id") == F.col("node"))
     distinct = saved(distinct.select("vec_id", "copies", "embedding", F.size("embedding").alias("length")))

@@ -11,11 +11,26 @@ import numpy as np
 from hotfire.llm.arrays import ranges, run_offsets
 
 _NONE = -1
-_FLOATS_AT_ONCE = 1 << 21
-_VISITED_AT_ONCE = 1 << 24
+_UNREACHED = np.float32(-2)
+_SCALE = 1 << 29
+_FLOATS_AT_ONCE = 1 << 20
+_FLOATS_IN_CACHE = 1 << 16
+_VISITED_AT_ONCE = 1 << 21
 _LARGEST_BATCH = 1024
 
 
+def _beam_items(nodes: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+    """Integers that sort by similarity, and hold the node and, in the last bit, whether it waits to be expanded."""
+    return (similarities * _SCALE).astype(np.int64) << 32 | (nodes + 1) << 1 | (nodes != _NONE)
+
+
+def _nodes_in(items: np.ndarray) -> np.ndarray:
+    return (items.astype(np.int32) >> 1) - 1
+
+
+_EMPTY = _beam_items(np.int32(_NONE), _UNREACHED)
+
+
 def _best(similarities: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` greatest values, in no order."""
     count = min(count, similarities.shape[1])
@@ -49,7 +64,7 @@ class Graph:
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, ``beam`` near nodes and their similarities. Empty places hold -1 and minus infinity."""
+        """For each query, ``beam`` near nodes and their similarities. Empty places hold -1 and -2."""
         return self._search_layer(0, queries, self._entries(0, queries), beam)
 
     def _entries(self, level: int, queries: np.ndarray) -> np.ndarray:
@@ -60,53 +75,48 @@ class Graph:
         return entries
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = np.matmul(self.vectors.take(nodes, axis=0), queries[:, :, None])[:, :, 0]
-        return np.where(nodes == _NONE, -np.inf, products)
+        """Each query's products with its nodes, gathered in portions that stay in the processor's cache."""
+        products = np.empty((*nodes.shape, 1), np.float32)
+        step = max(1, _FLOATS_IN_CACHE // (nodes.shape[1] * self.vectors.shape[1]))
+        for start in range(0, len(nodes), step):
+            part = slice(start, start + step)
+            np.matmul(self.vectors.take(nodes[part], axis=0), queries[part, :, None], out=products[part])
+        return np.where(nodes == _NONE, _UNREACHED, products[:, :, 0])
 
     def _search_layer(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         links, stride = self.layers[level], max(1, beam // 8)
-        floats = stride * links.shape[1] * self.vectors.shape[1]
-        step = max(1, min(_FLOATS_AT_ONCE // floats, _VISITED_AT_ONCE // len(links)))
-        nodes, similarities = np.empty((len(queries), beam), np.int32), np.empty((len(queries), beam), np.float32)
-        for start in range(0, len(queries), step):
-            part = slice(start, start + step)
-            nodes[part], similarities[part] = self._walk(links, queries[part], entries[part], beam, stride)
-        return nodes, similarities
-
-    def _walk(
-        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, stride: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand the ``stride`` best unexpanded nodes of each beam until there are none."""
-        nodes = np.full((len(queries), beam), _NONE, np.int32)
-        similarities = np.full(nodes.shape, -np.inf, np.float32)
-        nodes[:, 0] = entries
-        similarities[:, :1] = self._similarities(queries, nodes[:, :1])
-        unexpanded = similarities.copy()
+        step = max(1, min(_FLOATS_IN_CACHE // (stride * links.shape[1]), _VISITED_AT_ONCE // len(links)))
+        parts = (slice(start, start + step) for start in range(0, len(queries), step))
+        beams = np.vstack([self._walk(links, queries[part], entries[part], beam, stride) for part in parts])
+        return _nodes_in(beams), (beams >> 32) / _SCALE
+
+    def _walk(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, stride: int) -> np.ndarray:
+        """Expand the ``stride`` best waiting nodes of each beam until there are none."""
+        beams = np.full((len(queries), beam), _EMPTY)
+        beams[:, -1:] = _beam_items(entries[:, None], self._similarities(queries, entries[:, None]))
         # One flag per query and node. Each query's flags are preceded by one for the padding, -1.
         origins = np.arange(len(queries))[:, None] * (len(links) + 1) + 1
         visited = np.zeros(len(queries) * (len(links) + 1), bool)
-        visited[origins + nodes[:, :1]] = True
-        while len(rows := np.flatnonzero(unexpanded.max(axis=1) > -np.inf)):
-            waiting, held = unexpanded[rows], nodes[rows]
-            chosen = _best(waiting, stride)
-            reached = links.take(_pick(held, chosen), axis=0)
-            reached[_pick(waiting, chosen) == -np.inf] = _NONE
-            np.put_along_axis(waiting, chosen, -np.inf, axis=1)
+        visited[origins + entries[:, None]] = True
+        while len(rows := np.flatnonzero((beams & 1).any(axis=1))):
+            held = beams[rows]
+            chosen = np.sort(np.where(held & 1, held, _EMPTY), axis=1)[:, -stride:]
+            held &= ~(held >= chosen[:, :1]).astype(np.int64)
+            reached = links.take(_nodes_in(chosen), axis=0)
+            reached[chosen == _EMPTY] = _NONE
 
             reached = np.sort(reached.reshape(len(rows), -1), axis=1)
-            stale = visited[flags := origins[rows] + reached]
+            stale = visited.take(flags := origins[rows] + reached)
             stale[:, 1:] |= reached[:, 1:] == reached[:, :-1]
             visited[flags] = True
-            reached = np.where(stale, _NONE, reached)
-            scores = self._similarities(queries[rows], reached)
-
-            pooled = np.hstack([similarities[rows], scores])
-            kept = _best(pooled, beam)
-            similarities[rows], nodes[rows] = _pick(pooled, kept), _pick(np.hstack([held, reached]), kept)
-            unexpanded[rows] = _pick(np.hstack([waiting, scores]), kept)
-        return nodes, similarities
+            # Visited nodes become padding, most of which is then cut off.
+            reached = np.sort(reached | -stale.astype(np.int32), axis=1)
+            reached = reached[:, (reached.max(axis=0) != _NONE).argmax() :]
+            fresh = _beam_items(reached, self._similarities(queries[rows], reached))
+            beams[rows] = np.partition(np.hstack([held, fresh]), -beam, axis=1)[:, -beam:]
+        return beams
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """``count`` neighbours for each owner, preferring those closer to it than to any closer neighbour."""
