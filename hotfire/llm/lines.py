@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from hotfire.llm import arrays, line_index
 from hotfire.llm.blocks import BLOCKS, bucket_count, per_bucket
-from hotfire.llm.corpus import BATCH_BYTES, CHUNK_BYTES, Shared, identified, map_batches, saved, sum_arrays
+from hotfire.llm.corpus import (
+    BATCH_BYTES,
+    CHUNK_BYTES,
+    Shared,
+    broadcast_if_small,
+    identified,
+    map_batches,
+    saved,
+    sum_arrays,
+)
 from hotfire.llm.line_index import Jaccard
 from hotfire.llm.text import Texts, chunks, python_bytes
 
@@ -49,7 +58,8 @@ def _search_index(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    listed = lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    return broadcast_if_small(saved(listed), "1 + size(line_nos)")
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
