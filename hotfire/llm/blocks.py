@@ -4,19 +4,23 @@ An operator that shuffles one record per word would spend more on row overhead t
 one chunk of text sends to one bucket share a row, and each field takes only the bytes that its range needs.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.llm.arrays import LOW_BYTES, eight_bytes_at, offsets_of, run_offsets
-from hotfire.llm.text import byte_strings, python_bytes
+from hotfire.llm.corpus import map_batches
+from hotfire.llm.text import byte_strings, chunks, python_bytes
+from hotfire.session import max_group_rows
 
 Records = dict[str, np.ndarray]
+Portions = Iterator[Records]
 
 BLOCKS = "bucket long, layout binary, records binary"
 RECORDS_PER_BUCKET = 400_000
+_PORTION_BYTES_PER_GROUP_ROW = 96
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
@@ -71,12 +75,48 @@ def unpack(blocks: pa.Table, fields: Sequence[str]) -> Records:
     return records
 
 
-def per_bucket(
-    blocks: DataFrame, fields: Sequence[str], work: Callable[[Records], pa.RecordBatch], schema: str
+def joined(parts: Iterable[Records]) -> Records:
+    """Several sets of records, at least one, as one."""
+    parts = list(parts)
+    return parts[0] if len(parts) == 1 else {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def deal_texts(
+    texts: DataFrame, blocks_of: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], chunk_bytes: int
 ) -> DataFrame:
-    """Shuffle ``BLOCKS`` rows by bucket and apply ``work`` to the records of each."""
+    """The blocks of all chunks of (``doc_id``, ``text``).
+
+    What a chunk sends depends on which texts share it, so their order is fixed: a task that is run again after the
+    loss of an executor must send the same as before.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_bytes):
+            yield from blocks_of(chunk)
 
-    def on_bucket(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([work(unpack(table, fields))])
+    return map_batches(texts.sortWithinPartitions("doc_id"), deal, BLOCKS)
+
+
+def per_bucket(
+    blocks: DataFrame, fields: Sequence[str], work: Callable[[Portions], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Shuffle ``BLOCKS`` rows by bucket and apply ``work`` to the records of each.
+
+    A bucket usually comes in one portion. One that a hot key has swollen comes in several of a bounded size.
+    """
+    portion_bytes = _PORTION_BYTES_PER_GROUP_ROW * max_group_rows(blocks.sparkSession)
+
+    def portions(batches: Iterator[pa.RecordBatch]) -> Portions:
+        held, size = [], 0
+        for chunk in chunks(batches, portion_bytes, "records"):
+            if size >= portion_bytes:
+                yield unpack(pa.Table.from_batches(held), fields)
+                held, size = [], 0
+            held.append(chunk)
+            size += chunk.nbytes
+        yield unpack(pa.Table.from_batches(held), fields)
+
+    def on_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(portions(batches))
 
     return blocks.groupBy("bucket").applyInArrow(on_bucket, schema)

@@ -6,12 +6,13 @@ An *entry* stands for one token of one line's prefix, and the entries of a token
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import Records, pack, take
+from hotfire.llm.blocks import Portions, Records, pack, take
 from hotfire.llm.text import Texts
 
 SLOT_BITS = 22
@@ -179,9 +180,14 @@ def _findings(kind: int | np.ndarray, records: Records) -> pa.RecordBatch:
     return pa.record_batch({name: records.get(name, zeros) for name in _FINDING_COLUMNS})
 
 
-def search(records: Records, jaccard: Jaccard) -> pa.RecordBatch:
-    """The ``FINDINGS`` in the lists of one bucket."""
+def search(portions: Portions, jaccard: Jaccard) -> Iterator[pa.RecordBatch]:
+    """The ``FINDINGS`` in the lists of one bucket. If it has several portions, all its lists count as spread."""
+    leading = list(islice(portions, 2))
+    for records in chain(leading, portions):
+        yield _search_portion(records | {"spread": records["spread"] | (len(leading) > 1)}, jaccard)
 
+
+def _search_portion(records: Records, jaccard: Jaccard) -> pa.RecordBatch:
     def lines(source: Records, which: np.ndarray, prefix: str = "") -> Records:
         return {prefix + name: source[name][which] for name in ("doc_id", "line_no")}
 

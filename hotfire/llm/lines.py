@@ -9,15 +9,16 @@ One match is enough to remove a line, so the join never lists all pairs of a lar
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays, line_index
-from hotfire.llm.blocks import BLOCKS, bucket_count, per_bucket
+from hotfire.llm.blocks import bucket_count, deal_texts, per_bucket
 from hotfire.llm.corpus import (
     BATCH_BYTES,
     CHUNK_BYTES,
@@ -46,15 +47,9 @@ def _search_index(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     spark = texts.sparkSession
     counts = sum_arrays(texts.select("text"), _count_tokens).get("tokens", np.zeros(1))
     ranks, buckets = Shared(spark, line_index.rarity_ranks(counts)), bucket_count(spark, counts.sum())
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, BATCH_BYTES):
-            yield from line_index.entry_blocks(chunk, ranks.get(), jaccard, buckets)
-
-    def search(records: dict[str, np.ndarray]) -> pa.RecordBatch:
-        return line_index.search(records, jaccard)
-
-    return saved(per_bucket(map_batches(texts, index, BLOCKS), line_index.FIELDS, search, line_index.FINDINGS))
+    entries = deal_texts(texts, lambda rows: line_index.entry_blocks(rows, ranks.get(), jaccard, buckets), BATCH_BYTES)
+    search = partial(line_index.search, jaccard=jaccard)
+    return saved(per_bucket(entries, line_index.FIELDS, search, line_index.FINDINGS))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -86,15 +81,22 @@ def _matched(pairs: DataFrame, wordings: DataFrame, jaccard: Jaccard) -> DataFra
     return saved(map_batches(worded.select(*_LINE, "line", "other_line"), verify, "doc_id long, line_no long"))
 
 
+def _size_class(size: Column) -> Column:
+    """Small sizes have a class each, and larger ones share theirs with sizes a few per cent apart."""
+    return F.floor(32 * F.ln(size))
+
+
 def _remaining_candidates(unfinished: DataFrame, entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     """All candidates of some entries, under the same filters, as a join that Spark splits where a list is long."""
     size, other_size = F.col("size"), F.col("other_size")
-    sizes = F.sequence(F.ceil(jaccard.smallest_partner(size)), F.floor(jaccard.largest_partner(size, F.col("position"))))
+    smallest, largest = jaccard.smallest_partner(size), jaccard.largest_partner(size, F.col("position"))
+    classes = F.sequence(_size_class(F.ceil(smallest)), _size_class(F.floor(largest)))
     others = entries.select("token", *(F.col(name).alias(f"other_{name}") for name in line_index.ENTRY_COLUMNS[1:]))
     distance = sum(F.expr(f"bit_count({name} ^ other_{name})") for name in line_index.BITMAP)
     return (
-        unfinished.select(*line_index.ENTRY_COLUMNS, F.explode(sizes).alias("other_size"))
-        .join(others, ["token", "other_size"])
+        unfinished.select(*line_index.ENTRY_COLUMNS, F.explode(classes).alias("size_class"))
+        .join(others.withColumn("size_class", _size_class(other_size)), ["token", "size_class"])
+        .where(other_size.between(smallest, largest))
         .where("other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no")
         .where(jaccard.suffices(other_size - F.col("other_position"), size, other_size))
         .where(jaccard.allows(distance, size, other_size))
@@ -114,7 +116,8 @@ def _repeated_lines(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     matched = _matched(best.select(*_LINE, "best.*"), wordings, jaccard)
     settled = findings.where(kind == line_index.COPY).select(_LINE).union(matched)
 
-    doubtful = saved(findings.where(kind.isin(line_index.CANDIDATE, line_index.UNFINISHED)).join(settled, _LINE, "anti"))
+    unproven = findings.where(kind.isin(line_index.CANDIDATE, line_index.UNFINISHED))
+    doubtful = saved(unproven.join(settled, _LINE, "anti"))
     entries = findings.where(kind.isin(line_index.UNFINISHED, line_index.LISTED))
     remaining = _remaining_candidates(doubtful.where(kind == line_index.UNFINISHED), entries, jaccard)
     remaining = remaining.union(doubtful.where(kind == line_index.CANDIDATE).select(*_LINE, *_OTHER_LINE))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import BLOCKS, RECORDS_PER_BUCKET, Records, bucket_count, pack, per_bucket, take
+from hotfire.llm.blocks import BLOCKS, RECORDS_PER_BUCKET, Portions, Records, bucket_count, joined, pack, per_bucket, take
 from hotfire.llm.components import connected_components
 from hotfire.llm.corpus import BATCH_BYTES, Shared, identified, map_batches, saved, text_function
 from hotfire.llm.text import Texts, chunks, python_bytes, sequence_hashes
@@ -33,7 +33,8 @@ _SHINGLES_AT_ONCE = 256
 _BITMAP_WORDS = 16
 _FIRST_TRIES = 2
 _SKETCH = "n_shingles long, set_key binary, buckets array<long>, bitmap array<long>"
-# A record is a shingle of a document, or the number of its shingles that are known to be in other components.
+# A record is a shingle of a document. A ``known`` record says instead that several components have a shingle, or that
+# other components have ``weight`` of a document's shingles.
 _SHINGLE_FIELDS = ("shingle", "component", "doc_id", "weight", "known")
 
 
@@ -102,12 +103,19 @@ def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([np.count_nonzero(both[1:] == both[:-1]) for both in merged], pa.int64())
 
 
-def _in_several_components(records: Records) -> tuple[Records, np.ndarray]:
-    """The records in order of their shingles, and whether each one's shingle occurs in more than one component."""
+def _settle_shingles(records: Records) -> tuple[Records, Records, Records]:
+    """Count the shingles that these records show in several components.
+
+    Returns the counts by document, the records of all other shingles, and a notice for each counted shingle.
+    """
     records = take(records, np.argsort(records["shingle"]))
     runs = arrays.run_offsets(records["shingle"])
     differs = records["component"] != np.repeat(records["component"][runs[:-1]], np.diff(runs))
-    return records, np.repeat(arrays.reduce_rows(np.logical_or, differs | (records["known"] > 0), runs), np.diff(runs))
+    in_several = arrays.reduce_rows(np.logical_or, differs | (records["known"] > 0), runs)
+    foreign, shingles = np.repeat(in_several, np.diff(runs)), records["shingle"][runs[:-1][in_several]]
+    notices = dict.fromkeys(_SHINGLE_FIELDS, np.zeros_like(shingles))
+    notices |= {"shingle": shingles, "known": np.ones_like(shingles)}
+    return _weights_by_document(take(records, foreign & (records["weight"] > 0))), take(records, ~foreign), notices
 
 
 def _weights_by_document(records: Records) -> Records:
@@ -128,24 +136,19 @@ def _foreign_shingle_counts(members: DataFrame) -> DataFrame:
             records = {name: np.repeat(chunk[name].to_numpy(), sizes) for name in ("doc_id", "component")}
             records["shingle"] = np.frombuffer(b"".join(python_bytes(chunk["shingles"])), np.int64)
             records |= {"weight": np.ones(sizes.sum(), np.int8), "known": np.zeros(sizes.sum(), np.int8)}
-            records, foreign = _in_several_components(records)
-            # What the chunk itself proves is sent as one count per document and one notice per shingle.
-            counts = _weights_by_document(take(records, foreign))
-            notices = records["shingle"][foreign & arrays.is_first(records["shingle"])]
-            for keys, part in (
-                (records["shingle"][~foreign], take(records, ~foreign)),
-                (counts["doc_id"], counts | {"known": np.ones_like(counts["weight"])}),
-                (notices, {"shingle": notices, "known": np.ones_like(notices)}),
-            ):
-                yield pack(arrays.bucket_of(keys, buckets), part, _SHINGLE_FIELDS)
-
-    def count(records: Records) -> pa.RecordBatch:
-        records, foreign = _in_several_components(records)
-        counts = _weights_by_document(take(records, foreign & (records["weight"] > 0)))
-        return pack(arrays.bucket_of(counts["doc_id"], document_buckets), counts, _SHINGLE_FIELDS)
-
-    def add_up(records: Records) -> pa.RecordBatch:
-        return pa.record_batch(_weights_by_document(records))
+            counts, undecided, notices = _settle_shingles(records)
+            counts["known"] = np.ones_like(counts["weight"])
+            for key, part in (("doc_id", counts), ("shingle", undecided), ("shingle", notices)):
+                yield pack(arrays.bucket_of(part[key], buckets), part, _SHINGLE_FIELDS)
+
+    def count(portions: Portions) -> Iterator[pa.RecordBatch]:
+        held: list[Records] = []
+        for portion in portions:
+            counts, *held = _settle_shingles(joined([*held, portion]))
+            yield pack(arrays.bucket_of(counts["doc_id"], document_buckets), counts, _SHINGLE_FIELDS)
+
+    def add_up(portions: Portions) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_weights_by_document(joined(portions)))
 
     counts = per_bucket(map_batches(members, scatter, BLOCKS), _SHINGLE_FIELDS, count, BLOCKS)
     return per_bucket(counts, _SHINGLE_FIELDS, add_up, "doc_id long, weight long").toDF("doc_id", "n_foreign")
@@ -182,7 +185,8 @@ class _Contenders:
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         overlap = F.arrow_udf(_intersection_sizes, "long")("shingles", "other_shingles")
-        measured = self._beside(saved(pairs.select("doc_id", "other_doc_id")), "shingles").withColumn("overlap", overlap)
+        listed = saved(pairs.select("doc_id", "other_doc_id"))
+        measured = self._beside(listed, "shingles").withColumn("overlap", overlap)
         return saved(measured.where(self._suffices("overlap")).select("doc_id", "other_doc_id"))
 
     def links_to_first_documents(self) -> DataFrame:

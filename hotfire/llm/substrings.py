@@ -3,13 +3,14 @@
 Every window of ``window`` words gets a Rabin-Karp hash. Equal hashes meet in a bucket, where all occurrences
 outside the document with the smallest id are marked, and the marked windows of a document merge into maximal
 intervals. Repeats within a chunk of text are settled before the shuffle, so a passage that a third of the corpus
-shares sends one record per chunk.
+shares sends one record per chunk, and its bucket holds on to the earliest of those only.
 
 A second hash picks the bucket, and buckets have a bounded size. The chance that a window is mistaken for another
 is therefore about 1e-13, however large the corpus is.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm.arrays import bucket_of, list_offsets, lists, owners, ranges, reduce_rows, run_offsets
-from hotfire.llm.blocks import BLOCKS, Records, bucket_count, pack, per_bucket, take
+from hotfire.llm.blocks import BLOCKS, Portions, Records, bucket_count, deal_texts, joined, pack, per_bucket, take
 from hotfire.llm.corpus import BATCH_BYTES, CHUNK_BYTES, broadcast_if_small, identified, map_batches, saved
 from hotfire.llm.spans import SPANS, merge_ranges, span_lists
 from hotfire.llm.text import Texts, chunks, sequence_hashes
@@ -60,29 +61,32 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, BATCH_BYTES // 2):
-            yield from _window_blocks(chunk, window, buckets)
-
-    def mark_repeats(records: Records) -> pa.RecordBatch:
-        undecided = np.flatnonzero(records["end"] == 0)
-        repeated = undecided[_repeats_earlier_document(records["hash"][undecided], records["doc_id"][undecided])]
-        records["end"][repeated] = records["start"][repeated] + window
-        marked = take({name: records[name] for name in _FIELDS[1:]}, records["end"] > 0)
-        return pack(bucket_of(marked["doc_id"], buckets), marked, _FIELDS)
-
-    def merge(marked: Records) -> pa.RecordBatch:
+    def mark_repeats(portions: Portions) -> Iterator[pa.RecordBatch]:
+        earliest: list[Records] = []
+        for portion in portions:
+            records = joined([*earliest, portion])
+            undecided = np.flatnonzero(records["end"] == 0)
+            repeated = undecided[_repeats_earlier_document(records["hash"][undecided], records["doc_id"][undecided])]
+            records["end"][repeated] = records["start"][repeated] + window
+            marked = take({name: records[name] for name in _FIELDS[1:]}, records["end"] > 0)
+            yield pack(bucket_of(marked["doc_id"], buckets), marked, _FIELDS)
+            earliest = [take(records, records["end"] == 0)]
+
+    def merge(portions: Portions) -> Iterator[pa.RecordBatch]:
+        marked = joined(portions)
         doc_ids, rows = np.unique(marked["doc_id"], return_inverse=True)
         intervals = span_lists(rows, marked["start"], marked["end"], len(doc_ids))
-        return pa.record_batch({"doc_id": doc_ids, "intervals": intervals})
+        yield pa.record_batch({"doc_id": doc_ids, "intervals": intervals})
 
-    repeats = per_bucket(map_batches(texts, hash_windows, BLOCKS), _FIELDS, mark_repeats, BLOCKS)
+    windows = deal_texts(texts, partial(_window_blocks, window=window, buckets=buckets), BATCH_BYTES // 2)
+    repeats = per_bucket(windows, _FIELDS, mark_repeats, BLOCKS)
     return saved(per_bucket(repeats, _FIELDS, merge, f"doc_id long, intervals {SPANS}"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        texts, intervals, offsets = Texts.of(chunk["text"]), chunk["intervals"].flatten(), list_offsets(chunk["intervals"])
+        texts = Texts.of(chunk["text"])
+        intervals, offsets = chunk["intervals"].flatten(), list_offsets(chunk["intervals"])
         words, rows = texts.words(), owners(offsets)
         starts, ends = (intervals.field(name).to_numpy() + words.offsets[rows] for name in ("start", "end"))
         next_word = np.minimum(np.append(words.starts, len(texts.raw))[ends], texts.offsets[rows + 1])

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.operators.frames import local_frame
+from hotfire.session import MAX_GROUP_ROWS
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "nu", "ta", "ri", "po", "sa"],
@@ -14,6 +15,8 @@ SYLLABLES = {
 }
 # Null, empty, blank, without letters, with odd characters, and one very long word.
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n", "12 345 !?", "a\x00b   😀 ÄÖ é́ 中文", "x" * 70_000]
+# Settings under which small inputs come in many chunks, and their buckets in many portions.
+TINY_TASKS = {MAX_GROUP_ROWS: 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 10}
 
 
 def words(count: int, seed: int, language: str = "aa") -> list[str]:

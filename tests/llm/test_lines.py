@@ -4,7 +4,8 @@ from fractions import Fraction
 import pytest
 
 from hotfire.llm.lines import remove_similar_lines
-from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, numbered, words
+from tests.llm.samples import ODD_TEXTS, TINY_TASKS, by_id, documents, edited, numbered, words
+from tests.support import settings
 
 
 def by_all_pairs(texts: dict, threshold: float) -> dict[int, dict]:
@@ -21,8 +22,8 @@ def by_all_pairs(texts: dict, threshold: float) -> dict[int, dict]:
     return result
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.55, 1.0])
-def test_against_all_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "limits"), [(0.8, {}), (0.8, TINY_TASKS), (0.55, {}), (1.0, {})])
+def test_against_all_pairs(spark, threshold, limits):
     draw, few_words = random.Random(3), [f"w{number}" for number in range(22)]
     template, long_line = words(30, 1), [f"l{number}" for number in range(1500)]
     lines = [" ".join(draw.choices(few_words, k=draw.randint(1, 14))) for _ in range(1500)]
@@ -31,7 +32,8 @@ def test_against_all_pairs(spark, threshold):
     lines += ["All rights reserved.", "all  RIGHTS reserved.\r", "", " "] * 100
     draw.shuffle(lines)
     texts = numbered([*("\n".join(lines[start : start + 9]) for start in range(0, len(lines), 9)), *ODD_TEXTS * 2])
-    assert by_id(remove_similar_lines(documents(spark, texts), threshold)) == by_all_pairs(texts, threshold)
+    with settings(spark, limits):
+        assert by_id(remove_similar_lines(documents(spark, texts), threshold)) == by_all_pairs(texts, threshold)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -5,7 +5,8 @@ import pytest
 
 from hotfire.llm import minhash
 from hotfire.llm.minhash import CirculantMinHash, near_duplicate_groups
-from tests.llm.samples import ODD_TEXTS, by_id, components, documents, edited, numbered, prose, words
+from tests.llm.samples import ODD_TEXTS, TINY_TASKS, by_id, components, documents, edited, numbered, prose, words
+from tests.support import settings
 
 
 def shingles(text: str | None, size: int) -> set:
@@ -41,7 +42,8 @@ def test_against_brute_force(spark):
 
 def test_the_search_between_components_alone_finds_every_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "_FIRST_TRIES", 0)
-    assert_groups(spark, tangled_texts(), 5)
+    with settings(spark, TINY_TASKS):
+        assert_groups(spark, tangled_texts(), 5)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from hotfire.llm.substrings import remove_repeated_passages
-from tests.llm.samples import ODD_TEXTS, by_id, documents, numbered, prose
+from tests.llm.samples import ODD_TEXTS, TINY_TASKS, by_id, documents, numbered, prose
+from tests.support import settings
 
 
 def removed_places(texts: dict, window: int) -> dict[int, set[int]]:
@@ -16,13 +17,14 @@ def removed_places(texts: dict, window: int) -> dict[int, set[int]]:
     return removed
 
 
-@pytest.mark.parametrize("window", [3, 50])
-def test_against_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "limits"), [(3, {}), (50, {}), (50, TINY_TASKS)])
+def test_against_brute_force(spark, window, limits):
     draw = random.Random(2)
     passages = [prose(length, length) for length in (49, 50, 51, 120)] + ["la " * 200]
     mixed = ["\n".join(draw.choice([*passages, prose(30, draw.random())]) for _ in range(4)) for _ in range(60)]
     texts = numbered([*mixed, *ODD_TEXTS, *ODD_TEXTS, prose(70_000, 1), prose(70_000, 1)])
-    result = by_id(remove_repeated_passages(documents(spark, texts), window))
+    with settings(spark, limits):
+        result = by_id(remove_repeated_passages(documents(spark, texts), window))
     assert result.keys() == texts.keys()
     for doc_id, removed in removed_places(texts, window).items():
         words, row = (texts[doc_id] or "").encode().split(), result[doc_id]
