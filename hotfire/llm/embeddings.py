@@ -2,7 +2,8 @@
 
 Equal vectors are folded into one, and the rest are dealt into shards by a hash of their id, so that even a huge
 cluster is spread evenly. Each shard gets a navigable graph, which is saved. Then every shard queries every shard,
-two of them per task. A task returns link counts and one edge per linked vector, never all pairs.
+two of them per task, in waves that each shuffle a bounded number of copies. A task returns link counts and one edge
+per linked vector, never all pairs. The work grows with vectors times shards, so make shards as large as tasks allow.
 """
 
 from itertools import chain
@@ -18,10 +19,12 @@ from hotfire.llm.components import connected_components, smallest_reachable
 from hotfire.llm.corpus import identified, saved
 from hotfire.llm.hnsw import Graph
 from hotfire.llm.shard_search import GraphSearch, Shard, links_between
-from hotfire.operators.frames import collect_at_most
+from hotfire.operators.frames import collect_at_most, union_all
 
+DISTANCES_PER_WAVE = 8
 _MAX_LENGTHS = 1000
 _INDEX = "length int, shard int, vec_id long, copies long, embedding array<double>, node long, links array<int>"
+_SUMMARIES = "vec_id long, n_links long, reaches long"
 _USABLE = """coalesce(
     forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0), false)"""
 
@@ -85,10 +88,16 @@ def _link_summaries(distinct: DataFrame, threshold: float, search: GraphSearch)
     dealt = apart(distinct.select("length", shard, "vec_id", "copies", "embedding"), F.col("shard"), most)
     index = saved(dealt.groupBy("task", "length").applyInArrow(build, _INDEX))
 
-    paired = index.withColumn("partner", F.explode(F.sequence(F.lit(0), shards - 1)))
-    paired = paired.withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-    paired = apart(paired, F.expr("bigint(high) * (high + 1) DIV 2 + low"), most * (most + 1) // 2)
-    return saved(paired.groupBy("task", "length").applyInArrow(link, "vec_id long, n_links long, reaches long"))
+    waves = []
+    for nearest in range(0, most, DISTANCES_PER_WAVE):
+        distances = range(nearest, min(nearest + DISTANCES_PER_WAVE, most))
+        steps = F.lit(sorted({sign * distance for distance in distances for sign in (1, -1)}))
+        ends = {"low": F.expr("shard + least(step, 0)"), "high": F.expr("shard + greatest(step, 0)")}
+        paired = index.withColumn("step", F.explode(steps)).withColumns(ends)
+        paired = paired.where((F.col("low") >= 0) & (F.col("high") < shards))
+        paired = apart(paired, F.expr(f"(abs(step) - {nearest}) * {most} + low"), len(distances) * most)
+        waves.append(saved(paired.groupBy("task", "length").applyInArrow(link, _SUMMARIES)))
+    return union_all(waves)
 
 
 def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, search: GraphSearch = GraphSearch()) -> DataFrame:

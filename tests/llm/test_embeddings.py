@@ -1,5 +1,6 @@
 import numpy as np
 
+from hotfire.llm import embeddings
 from hotfire.llm.embeddings import similar_vector_groups
 from hotfire.llm.hnsw import Graph
 from hotfire.llm.shard_search import GraphSearch, Shard, audited_beam, links_between
@@ -18,7 +19,8 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
     return (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
 
 
-def test_groups_over_several_shards_equal_brute_force(spark):
+def test_groups_over_several_shards_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "DISTANCES_PER_WAVE", 2)
     draw = np.random.default_rng(0)
     scattered, angles = draw.normal(size=(500, 24)), np.arange(12) * 0.3
     near = scattered[:100] + 0.2 * draw.normal(size=(100, 24))
