@@ -43,7 +43,8 @@ def error_intervals(scored: DataFrame, resamples: int = 1000, confidence: float
     # Resample 0 takes every run once, and so gives the metric itself.
     drawn = f"if(resample = 0, place, 1 + pmod(xxhash64(scope, resample, place, {seed}), n_runs))"
     tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = derive(scopes.join_to(places, ["scope"]).repartition(tasks), {"resample": f"explode(sequence(0, {resamples}))"})
+    spread = scopes.join_to(places, ["scope"]).repartition(tasks)
+    draws = derive(spread, {"resample": f"explode(sequence(0, {resamples}))"})
     pooled = SideTable.of(runs).join_to(draws.selectExpr("scope", "resample", f"{drawn} AS place"), ["scope", "place"])
     metrics = aggregate(pooled, ["model_name", "scope", "n_runs", "resample"], _POOLED_METRICS)
 

@@ -113,7 +113,8 @@ def feature_rows(
 
     History counts rows, whatever gaps ``pos`` has, and a row that is left out still serves as history.
     ``keep`` names further columns of the readings to carry along. Once the rows have been computed,
-    ``counts`` tells how many were ``left_out`` for missing values, at no extra pass.
+    ``counts`` tells how many were ``left_out`` for missing values, at no extra pass. If ``runs`` are far from all,
+    pass ``recordings.only(runs)``, so that the others are dropped before the windows.
     """
     needs_row_count = spec.candidates or spec.lag < spec.rolling_window
 
@@ -126,7 +127,7 @@ def feature_rows(
         lagged = layout.with_lags(rows, {**spec.lags, "oldest_pos": ("pos", spec.lag)})
         return layout.join(lagged, run_covariates(runs, layout.key))
 
-    rows = recordings.only(runs).compute(with_history)
+    rows = recordings.compute(with_history)
     if spec.candidates:
         rows = derive(rows, {"time_progress": "earlier / n_rows"})
     rows = with_rolling_features(rows, spec, "earlier" if needs_row_count else None)

@@ -40,4 +40,5 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str,
     sums = aggregate(placed, [*keys, "_part"], {"_sum": f"sum({amount})"})
     starts = SideTable.of(derive(sums, {"_sum": f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _part) - _sum"}))
     within = f"sum({amount}) OVER (PARTITION BY {group}, _part ORDER BY {order})"
-    return derive(placed.join(starts.hinted(), [*keys, "_part"]), {name: f"_sum + {within}"}).select(*rows.columns, name)
+    started = placed.join(starts.hinted(), [*keys, "_part"])
+    return derive(started, {name: f"_sum + {within}"}).select(*rows.columns, name)

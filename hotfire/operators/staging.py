@@ -1,5 +1,7 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -20,7 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and context.master.split("[")[0] != "local":
             raise HotfireError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hotfire-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="hotfire-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -80,5 +85,6 @@ class SideTable:
             counted = side.join(hot.hinted(), list(keys), "left")
             return derive(counted, {"_salt": salt.format("coalesce(_salts, 1)")}).drop("_salts")
 
-        salted, copies = with_salts(rows, "pmod(xxhash64(*), {})"), with_salts(self.frame, "explode(sequence(0, {} - 1))")
+        salted = with_salts(rows, "pmod(xxhash64(*), {})")
+        copies = with_salts(self.frame, "explode(sequence(0, {} - 1))")
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -37,7 +37,8 @@ class RunSource(ABC):
 
     def features(self, split: str, spec: FeatureSpec = STANDARD) -> FeatureSet:
         """The feature rows of one split. Readings of the other split are dropped before the windows."""
-        return FeatureSet(feature_rows(self.recordings, self.runs().where(f"split = '{split}'"), spec), spec)
+        runs = self.runs().where(f"split = '{split}'")
+        return FeatureSet(feature_rows(self.recordings.only(runs), runs, spec), spec)
 
 
 @dataclass
@@ -129,8 +130,8 @@ def prepare_features(source: RunSource, out: OutputFolder, options: FeatureOptio
         recordings, runs = source.recordings, source.runs(options.max_runs)
 
         def build(split: str) -> tuple[str, DataFrame]:
-            counts = Observation()
-            built = feature_rows(recordings, runs.where(f"split = '{split}'"), options.spec, counts=counts)
+            counts, own = Observation(), runs.where(f"split = '{split}'")
+            built = feature_rows(recordings.only(own), own, options.spec, counts=counts)
             kept = cache.write(split, built) if options.save_cache else stage_table(built)
             log.info("Left out %d %s readings for missing values.", counts.get["left_out"], split)
             return split, kept

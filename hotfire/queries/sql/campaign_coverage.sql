@@ -3,8 +3,8 @@ WITH runs AS (
 ), units AS (
     SELECT sn FROM runs UNION SELECT unnest(range(1, 25))
 ), counted AS (
-    SELECT sn, count(uid) AS n_listed, count(uid) FILTER (n > 0) AS n_recorded, coalesce(sum(n), 0)::BIGINT AS n_readings,
-        coalesce(list(test_id) FILTER (n > 0), []) AS fired
+    SELECT sn, count(uid) AS n_listed, count(uid) FILTER (n > 0) AS n_recorded,
+        coalesce(sum(n), 0)::BIGINT AS n_readings, coalesce(list(test_id) FILTER (n > 0), []) AS fired
     FROM units LEFT JOIN runs USING (sn)
     GROUP BY sn
 )

@@ -30,7 +30,8 @@ _CELL_VALUES = {
 def _safe(name: str) -> str:
     """The name itself, or, if no file could have it or it would leave its folder, a harmless one with a digest."""
     harmless = f"concat(md5({name}), '_', right(regexp_replace({name}, '[^A-Za-z0-9._-]', '_'), 200))"
-    return rf"if({name} IN ('', '.', '..') OR {name} RLIKE r'[/\x00]' OR octet_length({name}) > 255, {harmless}, {name})"
+    unsafe = rf"{name} IN ('', '.', '..') OR {name} RLIKE r'[/\x00]' OR octet_length({name}) > 255"
+    return f"if({unsafe}, {harmless}, {name})"
 
 
 def _csv_lines(readings: DataFrame, layout: RunLayout, files: DataFrame) -> DataFrame:
@@ -66,4 +67,5 @@ def write_recordings(recordings: Recordings, files: DataFrame, root: str) -> Dat
     written = stage_table(in_order.mapInArrow(_write_files, "file_id long, path string"))
     texts = stage_table(written.repartition(tasks).withColumn("csv_text", file_text("path")))
     figures = {"rows_out": "count(pos)", **{f"{signal}_mean": f"avg({signal})" for signal in SIGNALS}}
-    return headers(texts).select("file_id", "header").join(aggregate(typed_lines(texts), ["file_id"], figures), "file_id")
+    measured = aggregate(typed_lines(texts), ["file_id"], figures)
+    return headers(texts).select("file_id", "header").join(measured, "file_id")

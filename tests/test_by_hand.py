@@ -58,7 +58,8 @@ def test_histograms_are_those_of_numpy(dataset):
 
 def test_a_box_plot_and_its_flier(dataset):
     box = charts.box_by_pressure(dataset).where("metric = 'thrust_mean'").first()
-    assert (box.n, box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.fliers) == (9, 3, 5, 7, 1, 8, [41])
+    assert (box.n, box.q1, box.median, box.q3) == (9, 3, 5, 7)
+    assert (box.whisker_low, box.whisker_high, box.fliers) == (1, 8, [41])
     assert charts.outlying_runs(dataset).select("uid", "metric", "value").collect() == [(9, "thrust_mean", 41)]
 
 
