@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfire.llm.contamination import find_contamination
-from hotfire.llm.corpus import identified, saved
+from hotfire.llm.corpus import broadcast_if_small, identified, saved
 from hotfire.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
 from hotfire.llm.language import language_of, learn_languages
 from hotfire.llm.lines import remove_similar_lines
@@ -70,7 +70,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    docs, rejected = identified(docs), saved(rejected.select("doc_id"))
+    docs, rejected = identified(docs), broadcast_if_small(saved(rejected.select("doc_id")))
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
 
 
