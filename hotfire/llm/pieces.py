@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hotfire.llm import arrays
-from hotfire.llm.corpus import BATCH_BYTES, Shared, bound_batches, text_function, with_fields
+from hotfire.llm.corpus import Shared, bound_batches, text_function, with_fields
 from hotfire.llm.piece_lattice import PieceLattice
-from hotfire.llm.text import byte_strings, python_bytes
+from hotfire.llm.text import PADDING, Words, python_bytes
 from hotfire.llm.word_cache import WordCache
 
 SPACE = "▁"
@@ -106,7 +106,7 @@ class _Codec:
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
             is_cut[spaces[np.diff(spaces, prepend=-1 - len(SPACE.encode())) > len(SPACE.encode())]] = True
         cuts = np.flatnonzero(is_cut)
-        return self._cache.encode(byte_strings(raw, cuts), np.searchsorted(cuts, offsets))
+        return self._cache.encode(Words(raw + PADDING, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets)))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; null is empty."""
@@ -156,7 +156,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         return arrays.structs(ids=ids, n_tokens=np.diff(arrays.list_offsets(ids)), round_trip=round_trip)
 
     schema = "ids array<int>, n_tokens long, round_trip boolean"
-    return with_fields(docs, text_function(encode, schema, BATCH_BYTES // 2)("text"))
+    return with_fields(docs, text_function(encode, schema)("text"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -11,7 +11,8 @@ import xxhash
 from hotfire.llm.arrays import LOW_BYTES, bounded_slices, eight_bytes_at, mix, offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
-_PADDING = b"\n" * 8
+# Follows the last text, so that eight bytes can be read from anywhere in it.
+PADDING = b"\n" * 8
 _LONGEST_VECTORISED_WORD = 32
 # What a row weighs beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 32
@@ -64,7 +65,7 @@ class Texts:
         """The texts of an Arrow column."""
         values = python_bytes(strings)
         sizes = np.fromiter(map(len, values), np.int64, len(values))
-        return cls(b"\n".join([b"", *values, _PADDING]), offsets_of(sizes + 1))
+        return cls(b"\n".join([b"", *values, PADDING]), offsets_of(sizes + 1))
 
     @property
     def data(self) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hotfire.llm.arrays import list_offsets, lists, offsets_of
-from hotfire.llm.corpus import BATCH_BYTES, Shared, identified, map_batches
+from hotfire.llm.corpus import CHUNK_BYTES, Shared, identified, map_batches
 from hotfire.llm.text import Texts, byte_strings, chunks, python_bytes
 from hotfire.llm.word_cache import WordCache
 from hotfire.operators.frames import local_frame
@@ -81,8 +81,7 @@ class Encoder:
         if self._cache is None:
             texts = (text.decode(errors="replace") for text in python_bytes(strings))
             return pa.array(map(self._encode_text, texts), pa.list_(pa.int32()))
-        words = Texts.of(strings).words()
-        return self._cache.encode(words.strings(), words.offsets)
+        return self._cache.encode(Texts.of(strings).words())
 
 
 def write_token_store(
@@ -98,7 +97,7 @@ def write_token_store(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = None, 0
-        for chunk in chunks(batches, BATCH_BYTES):
+        for chunk in chunks(batches, CHUNK_BYTES):
             shard = chunk["doc_id"][0] if shard is None else shard
             ids = shared.get().encode(chunk["text"])
             offsets = list_offsets(ids)

@@ -1,46 +1,83 @@
 """Encode each distinct word once: most words of a corpus are repeats, and tokenizers are slow."""
 
 from collections.abc import Callable
-from itertools import chain, islice
+from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from hotfire.llm.arrays import list_offsets, lists, offsets_of
-from hotfire.llm.text import python_bytes
+from hotfire.llm.arrays import LOW_BYTES, bucket_of, eight_bytes_at, lists, offsets_of, ranges
+from hotfire.llm.text import Words, python_bytes
 
 _WORDS_AT_ONCE = 4096
-_LONGEST_REMEMBERED = 64
+_KEY_PARTS = 3
+_LONGEST_REMEMBERED = 8 * _KEY_PARTS - 1
+
+
+def _keys(words: Words) -> np.ndarray:
+    """Each word's first bytes, and in the last byte its length, as ``_KEY_PARTS`` rows of 64-bit numbers."""
+    loads, lengths = eight_bytes_at(words.raw), words.ends - words.starts
+    keys, held = np.zeros((_KEY_PARTS, len(lengths)), np.uint64), np.minimum(lengths, _LONGEST_REMEMBERED)
+    for part, own in enumerate(keys):
+        rows = np.flatnonzero(held > 8 * part) if part else slice(None)
+        own[rows] = loads[words.starts[rows] + 8 * part] & LOW_BYTES[np.minimum(held[rows] - 8 * part, 8)]
+    keys[-1] |= np.minimum(lengths, 255).view(np.uint64) << 56
+    return keys
 
 
 class WordCache:
-    """Remembers the ids of up to ``capacity`` words. ``encode`` gives each word's ids as the bytes of int32s."""
-
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 650_000):
-        self._encode, self._capacity = encode, capacity
-        self._ids: dict[bytes, bytes] = {}
-
-    def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-        """The ids of each text, whose words lie between ``offsets``."""
-        coded = words.dictionary_encode()
-        distinct = python_bytes(coded.dictionary)
-        known = list(map(self._ids.get, distinct))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        new_words = [distinct[place] for place in missing]
-        parts = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
-        new_ids = list(chain.from_iterable(map(self._encode, parts)))
-        for place, ids in zip(missing, new_ids, strict=True):
-            known[place] = ids
-        self._remember(new_words, new_ids)
-
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        by_word = lists(np.frombuffer(b"".join(known), np.int32), offsets_of(sizes)).take(coded.indices)
-        return lists(by_word.flatten(), list_offsets(by_word)[offsets])
-
-    def _remember(self, words: list[bytes], ids: list[bytes]) -> None:
-        if len(self._ids) >= self._capacity:
-            # Frequent words tend to be met early, so the newest make room.
-            for _ in range(self._capacity // 4):
-                self._ids.popitem()
-        short = (entry for entry in zip(words, ids, strict=True) if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._ids.update(islice(short, self._capacity - len(self._ids)))
+    """Remembers the ids of up to ``capacity`` short words. ``encode`` gives each word's ids as the bytes of int32s.
+
+    A word's hash leads to one slot, which stays with the first word that took it. The entry there holds the word
+    itself, so a collision costs time and never gives wrong ids.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = 1_250_000):
+        self._encode = encode
+        self._slots = np.zeros(4 * capacity, np.int32)
+        # A key, and where in the pool its ids start and how many they are. Entry 0 stands for an empty slot.
+        self._entries, self._n_entries = np.zeros((capacity, _KEY_PARTS + 1), np.uint64), 1
+        self._pool, self._n_ids = np.zeros(6 * capacity, np.int32), 0
+
+    def encode(self, words: Words) -> pa.ListArray:
+        """The ids of each text."""
+        self._make_room()
+        keys = _keys(words)
+        slots = bucket_of(keys[0] + 0x9E3779B97F4A7C15 * keys[1] + 0xD6E8FEB86659FD93 * keys[2], len(self._slots))
+        *known, places = self._entries.take(self._slots.take(slots), axis=0).T
+        missing = np.flatnonzero(np.logical_or.reduce([own != other for own, other in zip(keys, known, strict=True)]))
+
+        coded = replace(words, starts=words.starts[missing], ends=words.ends[missing]).strings().dictionary_encode()
+        new_places, codes = self._add_to_pool(python_bytes(coded.dictionary)), coded.indices.to_numpy()
+        places[missing] = new_places[codes]
+        examples = np.empty(len(new_places), np.int64)
+        examples[codes] = missing
+        short = (words.ends - words.starts)[examples] <= _LONGEST_REMEMBERED
+        chosen = examples[short & (self._slots[slots[examples]] == 0)][: len(self._entries) - self._n_entries]
+        numbers = self._n_entries + np.arange(len(chosen))
+        self._entries[numbers], self._slots[slots[chosen]] = np.vstack([keys[:, chosen], places[chosen]]).T, numbers
+        self._n_entries += len(chosen)
+
+        starts, counts = (places >> 32).view(np.int64), (places & 0xFFFFFFFF).view(np.int64)
+        return lists(self._pool.take(ranges(starts, counts)), offsets_of(counts)[words.offsets])
+
+    def _add_to_pool(self, words: list[bytes]) -> np.ndarray:
+        parts = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        encoded = list(chain.from_iterable(map(self._encode, parts)))
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        offsets = self._n_ids + offsets_of(counts)
+        if offsets[-1] > len(self._pool):
+            self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool)))
+        self._pool[offsets[0] : offsets[-1]], self._n_ids = np.frombuffer(b"".join(encoded), np.int32), offsets[-1]
+        return (offsets[:-1] << 32 | counts).view(np.uint64)
+
+    def _make_room(self) -> None:
+        """Frequent words tend to be met early, so a full cache forgets its newest quarter."""
+        most_entries, most_ids = len(self._entries), 5 * len(self._entries)
+        if self._n_entries == most_entries or self._n_ids > most_ids:
+            places = self._entries[: min(self._n_entries, most_entries * 3 // 4), -1]
+            ends = (places >> 32) + (places & 0xFFFFFFFF)
+            self._n_entries = int(np.searchsorted(ends, most_ids * 3 // 4, "right"))
+            self._n_ids = int(ends[self._n_entries - 1])
+            self._slots[self._slots >= self._n_entries] = 0

@@ -60,11 +60,13 @@ def test_ranges_that_touch_or_contain_each_other_merge():
     assert list(zip(starts, ends)) == [(0, 12), (13, 15), (20, 21)]
 
 
-def test_a_full_word_cache_still_encodes_every_word():
-    cache = WordCache(lambda words: [np.array(list(word), np.int32).tobytes() for word in words], capacity=8)
-    for turn in range(5):
-        words = [b"%d" % (number % 23) for number in range(turn * 7, turn * 7 + 40)]
-        ids = cache.encode(pa.array(words), np.array([0, 0, 15, 40])).to_pylist()
+@pytest.mark.parametrize("capacity", [8, 1000])
+def test_the_word_cache_encodes_every_word_even_when_it_is_full(capacity):
+    cache = WordCache(lambda words: [np.array(list(word), np.int32).tobytes() for word in words], capacity)
+    alike = [b"a" * length + end for length in range(1, 30) for end in (b"", b"b", b"\0")]
+    for turn in range(30):
+        words = random.Random(turn).choices(alike[: 9 * (1 + turn % 10)], k=40)
+        ids = cache.encode(Texts.of(pa.array([b"", b" ".join(words[:15]), b" ".join(words[15:])])).words()).to_pylist()
         assert ids == [[], list(b"".join(words[:15])), list(b"".join(words[15:]))]
 
 
