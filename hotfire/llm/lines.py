@@ -54,7 +54,7 @@ def _search_index(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 def _by_document(lines: DataFrame) -> DataFrame:
     listed = lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-    return broadcast_if_small(saved(listed), "1 + size(line_nos)")
+    return broadcast_if_small(saved(listed), "size(line_nos)")
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "line_no": numbers, "line": picked})
 
 
-def _matched(pairs: DataFrame, wordings: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _matched(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The later line of each pair whose word sets are similar enough."""
 
     def is_similar(line: bytes, other_line: bytes) -> bool:
@@ -77,6 +77,11 @@ def _matched(pairs: DataFrame, wordings: DataFrame, jaccard: Jaccard) -> DataFra
             similar = map(is_similar, python_bytes(batch["line"]), python_bytes(batch["other_line"]))
             yield batch.select(_LINE).filter(pa.array(similar, pa.bool_()))
 
+    pairs = saved(pairs.select(*_LINE, *_OTHER_LINE))
+    if pairs.isEmpty():
+        return pairs.select(_LINE)
+    wanted = texts.join(_by_document(pairs.select(_LINE).union(pairs.select(_OTHER_LINE)).distinct()), "doc_id")
+    wordings = saved(map_batches(wanted, _pick_lines, "doc_id long, line_no long, line string"))
     worded = pairs.join(wordings, _LINE).join(wordings.toDF(*_OTHER_LINE, "other_line"), _OTHER_LINE)
     return saved(map_batches(worded.select(*_LINE, "line", "other_line"), verify, "doc_id long, line_no long"))
 
@@ -108,12 +113,8 @@ def _repeated_lines(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """``doc_id`` and ``line_no`` of every line that is similar to an earlier one, some of them more than once."""
     findings, kind = _search_index(texts, jaccard), F.col("kind")
     candidates = findings.where(kind == line_index.CANDIDATE)
-    involved = findings.where(kind != line_index.COPY).select(_LINE).union(candidates.select(_OTHER_LINE)).distinct()
-    wanted = texts.join(_by_document(involved), "doc_id")
-    wordings = saved(map_batches(wanted, _pick_lines, "doc_id long, line_no long, line string"))
-
     best = candidates.groupBy(_LINE).agg(F.min(F.struct("distance", *_OTHER_LINE)).alias("best"))
-    matched = _matched(best.select(*_LINE, "best.*"), wordings, jaccard)
+    matched = _matched(best.select(*_LINE, "best.*"), texts, jaccard)
     settled = findings.where(kind == line_index.COPY).select(_LINE).union(matched)
 
     unproven = findings.where(kind.isin(line_index.CANDIDATE, line_index.UNFINISHED))
@@ -121,7 +122,7 @@ def _repeated_lines(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     entries = findings.where(kind.isin(line_index.UNFINISHED, line_index.LISTED))
     remaining = _remaining_candidates(doubtful.where(kind == line_index.UNFINISHED), entries, jaccard)
     remaining = remaining.union(doubtful.where(kind == line_index.CANDIDATE).select(*_LINE, *_OTHER_LINE))
-    return settled.union(_matched(remaining.distinct(), wordings, jaccard))
+    return settled.union(_matched(remaining.distinct(), texts, jaccard))
 
 
 def _without_lines(texts: pa.Array, line_nos: pa.Array) -> pa.Array:
