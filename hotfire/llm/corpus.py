@@ -27,7 +27,8 @@ _WHILE_SAVING = {
 }
 _ARRAY_PARTS = "name string, length long, start long, numbers binary"
 _PART_LENGTH = 8192
-_NUMBERS_PER_BROADCAST_ROW = 32
+# A broadcast may hold 32 numbers for each row that the session allows. A key with its bookkeeping counts as four.
+_NUMBERS_PER_BROADCAST_ROW, _NUMBERS_PER_KEY = 32, 4
 
 
 class Shared(Generic[T]):
@@ -107,9 +108,9 @@ def saved(rows: DataFrame) -> DataFrame:
         return stage_table(rows)
 
 
-def broadcast_if_small(side: DataFrame, numbers_per_row: str = "1") -> DataFrame:
+def broadcast_if_small(side: DataFrame, numbers_per_row: str = "0") -> DataFrame:
     """A saved table to join onto texts. If it is measured to hold few numbers, the texts need not be shuffled."""
-    [numbers] = side.selectExpr(f"coalesce(sum({numbers_per_row}), 0)").first()
+    [numbers] = side.selectExpr(f"coalesce(sum({_NUMBERS_PER_KEY} + {numbers_per_row}), 0)").first()
     limit = _NUMBERS_PER_BROADCAST_ROW * max_broadcast_rows(side.sparkSession)
     return F.broadcast(side) if numbers <= limit else side
 

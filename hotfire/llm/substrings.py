@@ -115,6 +115,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = identified(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    intervals = broadcast_if_small(_repeated_intervals(texts, window), "1 + 2 * size(intervals)")
+    intervals = broadcast_if_small(_repeated_intervals(texts, window), "2 * size(intervals)")
     marked = texts.join(intervals, "doc_id", "left")
     return map_batches(marked, _cut, f"doc_id long, text string, n_words long, n_removed long, intervals {SPANS}")
