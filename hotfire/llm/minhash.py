@@ -10,7 +10,7 @@ may hold a third of the corpus, so its pairs are never listed. Instead:
 Every link is confirmed on the full sets of 64-bit shingle hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -25,14 +25,24 @@ from pyspark.sql import functions as F
 from hotfire.llm import arrays
 from hotfire.llm.blocks import BLOCKS, RECORDS_PER_BUCKET, Portions, Records, bucket_count, joined, pack, per_bucket, take
 from hotfire.llm.components import connected_components
-from hotfire.llm.corpus import BATCH_BYTES, Shared, identified, map_batches, saved, text_function
+from hotfire.llm.corpus import (
+    BATCH_BYTES,
+    Shared,
+    broadcast_if_small,
+    identified,
+    map_batches,
+    saved,
+    text_function,
+    with_fields,
+)
 from hotfire.llm.text import Texts, chunks, python_bytes, sequence_hashes
 
 _UNIVERSE_BITS = 22
 _SHINGLES_AT_ONCE = 256
 _BITMAP_WORDS = 16
 _FIRST_TRIES = 2
-_SKETCH = "n_shingles long, set_key binary, buckets array<long>, bitmap array<long>"
+_SKETCH = "n_shingles long, set_key binary, buckets array<long>"
+_FULL_SET = "n_shingles long, bitmap array<long>, shingles binary"
 # A record is a shingle of a document. A ``known`` record says instead that several components have a shingle, or that
 # other components have ``weight`` of a document's shingles.
 _SHINGLE_FIELDS = ("shingle", "component", "doc_id", "weight", "known")
@@ -87,16 +97,20 @@ def _sketch(sets: list[np.ndarray], minhash: CirculantMinHash, band_rows: int) -
     buckets = np.arange(bands, dtype=np.uint64) << 32
     for row in range(band_rows):
         buckets = arrays.mix(buckets + signatures[:, row * bands : (row + 1) * bands])
-    sizes = np.array([len(shingles) for shingles in sets])
-    bitmaps = arrays.parity_bitmaps(np.concatenate(sets), arrays.offsets_of(sizes), _BITMAP_WORDS)
     return arrays.structs(
-        n_shingles=sizes,
+        n_shingles=np.array([len(shingles) for shingles in sets]),
         set_key=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
         buckets=arrays.matrix_lists(buckets.view(np.int64)),
-        bitmap=arrays.matrix_lists(bitmaps),
     )
 
 
+def _full_sets(sets: list[np.ndarray]) -> pa.StructArray:
+    sizes = np.array([len(shingles) for shingles in sets])
+    bitmaps = arrays.parity_bitmaps(np.concatenate(sets), arrays.offsets_of(sizes), _BITMAP_WORDS)
+    packed = pa.array([shingles.tobytes() for shingles in sets])
+    return arrays.structs(n_shingles=sizes, bitmap=arrays.matrix_lists(bitmaps), shingles=packed)
+
+
 def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     pairs = zip(python_bytes(left), python_bytes(right), strict=True)
     merged = (np.sort(np.frombuffer(one + other, np.uint64)) for one, other in pairs)
@@ -243,22 +257,20 @@ def near_duplicate_groups(
     minhash = minhash or CirculantMinHash()
     band_rows, shared = minhash.band_rows(threshold, miss_rate), Shared(docs.sparkSession, minhash)
 
-    def sketch(strings: pa.Array) -> pa.Array:
-        return _sketch(shingle_sets(strings, shingle_words), shared.get(), band_rows)
-
-    def full_sets(strings: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in shingle_sets(strings, shingle_words)])
+    def described(texts: DataFrame, describe: Callable[[list[np.ndarray]], pa.Array], schema: str) -> DataFrame:
+        fields = text_function(lambda strings: describe(shingle_sets(strings, shingle_words)), schema)
+        return saved(with_fields(texts, fields("text")).drop("text"))
 
     texts = identified(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    sketches = saved(texts.select("doc_id", text_function(sketch, _SKETCH)("text").alias("s")).select("doc_id", "s.*"))
+    sketches = described(texts, lambda sets: _sketch(sets, shared.get(), band_rows), _SKETCH)
     originals = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
 
     distinct = sketches.join(originals, F.col("doc_id") == F.col("node"), "semi")
     banded = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("doc_id").alias("other_doc_id"), F.count("*").alias("n"))
     memberships = saved(banded.join(saved(firsts.where("n > 1").drop("n")), "bucket"))
-    sets = texts.join(sketches.select("doc_id", "n_shingles", "bitmap").join(memberships, "doc_id", "semi"), "doc_id")
-    sets = saved(sets.withColumn("shingles", text_function(full_sets, "binary")("text")).drop("text"))
+    members = broadcast_if_small(saved(memberships.select("doc_id").distinct()))
+    sets = described(texts.join(members, "doc_id", "semi"), _full_sets, _FULL_SET)
     contenders = _Contenders(memberships, sets, Fraction(threshold).limit_denominator(10_000))
 
     components = connected_components(contenders.links_to_first_documents())
