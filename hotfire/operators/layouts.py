@@ -145,12 +145,10 @@ class SegmentedRuns(RunLayout):
     outer: RunLayout
 
     @classmethod
-    def covering(cls, key: str, extents: SideTable) -> "SegmentedRuns":
-        """The layout for runs of ``n`` rows over a ``span``, with as many levels as keep each window in the limit."""
-        limit = max(max_group_rows(extents.frame.sparkSession), MIN_ROW_LIMIT)
+    def covering(cls, key: str, runs: SideTable, sizes: RunSizes) -> "SegmentedRuns":
+        """The layout for ``runs``, with as many levels as keep every window within the limit."""
+        limit = max(max_group_rows(runs.frame.sparkSession), MIN_ROW_LIMIT)
         bits = (limit // SEGMENTS_PER_LIMIT).bit_length() - 1
-        figures = extents.frame.coalesce(1).selectExpr("count(*)", "max(n)", "max(span)", "sum(span)")
-        runs, sizes = extents.narrowed(lambda frame: frame.select(key)), RunSizes(*figures.first())
         layout, segments = cls(key, runs, sizes, bits, WholeRuns(key)), sizes.widest / 2**bits
         while segments >= limit - 1:
             layout, segments = cls(key, runs, sizes, bits, layout), segments / 2**bits
@@ -196,18 +194,18 @@ class SegmentedRuns(RunLayout):
     def with_quantiles(self, rows, quantiles):
         # A sketch brackets each quantile. With all other values moved to the bracket's ends the quantile stays the
         # same, and Spark's exact percentile, which counts distinct values, has few enough of them to hold.
-        accuracy = math.ceil(2 * (_BRACKET + 1) * self.sizes.longest / max_group_rows(rows.sparkSession))
+        limit = max_group_rows(rows.sparkSession)
+        accuracy = math.ceil(2 * (_BRACKET + 1) * self.sizes.longest / limit)
         if accuracy > MAX_SKETCH_ACCURACY:
             return self._with_narrowed_quantiles(rows, quantiles)
-        reach = _BRACKET / accuracy + 2 / max_group_rows(rows.sparkSession)
-        brackets, exact = {}, {}
+        # The second term covers the two ranks between which a quantile is interpolated.
+        reach, brackets, exact = _BRACKET / accuracy + 2 / limit, {}, {}
         for name, (column, probability) in quantiles.items():
             ends = ", ".join(double(end) for end in (max(0, probability - reach), min(1, probability + reach)))
             brackets[f"_{name}"] = f"approx_percentile({column}, array({ends}), {accuracy})"
-            moved = f"if({column} IS NULL, NULL, greatest(_{name}[0], least(_{name}[1], {column})))"
-            few = f"_{name}_values <= {max_group_rows(rows.sparkSession)}"
             brackets[f"_{name}_values"] = f"count({column})"
-            exact[name] = f"percentile(if({few}, {column}, {moved}), {double(probability)})"
+            moved = f"if({column} IS NULL, NULL, greatest(_{name}[0], least(_{name}[1], {column})))"
+            exact[name] = f"percentile(if(_{name}_values <= {limit}, {column}, {moved}), {double(probability)})"
         per_run = aggregate(self.with_aggregates(rows, brackets), [self.key], exact)
         return self._side(per_run, self.sizes.runs).join_to(rows, [self.key], "left")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.operators.frames import aggregate, derive, local_frame
-from hotfire.operators.staging import SideTable, stage
+from hotfire.operators.staging import SideTable, stage, stage_table
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str,
     Each group is cut into ranges. Totals run within a range, and start from the sum of the ranges before it.
     """
     group = ", ".join(keys)
-    placed = stage(derive(rows.repartitionByRange(*keys, order), {"_part": "spark_partition_id()"}))
+    placed = stage_table(derive(rows.repartitionByRange(*keys, order), {"_part": "spark_partition_id()"}))
     sums = aggregate(placed, [*keys, "_part"], {"_sum": f"sum({amount})"})
     starts = SideTable.of(derive(sums, {"_sum": f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _part) - _sum"}))
     within = f"sum({amount}) OVER (PARTITION BY {group}, _part ORDER BY {order})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.operators.frames import aggregate, union_all
-from hotfire.operators.layouts import RunLayout, SegmentedRuns, WholeRuns
+from hotfire.operators.layouts import RunLayout, RunSizes, SegmentedRuns, WholeRuns
 from hotfire.operators.staging import SideTable, stage_table
 from hotfire.session import max_group_rows
 
@@ -31,16 +31,18 @@ class Recordings:
             lengths = aggregate(readings, [key], {"n": "count(*)", "span": "double(max(pos)) - min(pos)"})
         extents = SideTable.of(lengths.where(f"n > {limit}"))
         long_runs = extents.narrowed(lambda frame: frame.select(key))
-        listed = [value for (value,) in long_runs.frame.take(MAX_LISTED_RUNS + 1)]
+        listed = extents.frame.select(key, "n", "span").take(MAX_LISTED_RUNS + 1)
         if not listed:
             return cls(((readings, WholeRuns(key)),))
 
         if long_runs.small and len(listed) <= MAX_LISTED_RUNS:
-            is_long = F.col(key).isin(listed)
+            keys, counts, spans = zip(*listed, strict=True)
+            sizes, is_long = RunSizes(len(keys), max(counts), max(spans), sum(spans)), F.col(key).isin(*keys)
             ordinary, long = readings.where(~is_long), readings.where(is_long)
         else:
+            sizes = RunSizes(*extents.frame.selectExpr("count(*)", "max(n)", "max(span)", "sum(span)").first())
             ordinary, long = (long_runs.join_to(readings, [key], how) for how in ("left_anti", "left_semi"))
-        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, extents))))
+        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, long_runs, sizes))))
 
     @property
     def rows(self) -> DataFrame:
