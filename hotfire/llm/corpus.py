@@ -57,6 +57,11 @@ def map_batches(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(work, schema)
 
 
+def evaluated_once(function: Callable) -> Callable:
+    """A costly UDF that Spark does not copy into later filters, where it would run again in a second worker."""
+    return function.asNondeterministic()
+
+
 def text_function(kernel: Callable[[pa.Array], pa.Array], schema: str, chunk_bytes: int = CHUNK_BYTES) -> Callable:
     """A column function that gives ``kernel`` whole texts, about ``chunk_bytes`` at a time."""
     bound_batches(SparkSession.active())
@@ -67,7 +72,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], schema: str, chunk_byt
             for rows in text_slices(strings, chunk_bytes):
                 yield kernel(strings[rows])
 
-    return by_chunk
+    return evaluated_once(by_chunk)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from hotfire.llm.corpus import (
     CHUNK_BYTES,
     Shared,
     broadcast_if_small,
+    evaluated_once,
     identified,
     map_batches,
     saved,
@@ -153,4 +154,4 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, report: str =
     repeated = _repeated_lines(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), jaccard)
     marked = docs.join(_by_document(repeated).toDF("doc_id", report), "doc_id", "left")
     marked = marked.select(docs["*"], F.coalesce(report, F.array().cast("array<long>")).alias(report))
-    return marked.withColumn("text", F.arrow_udf(_without_lines, "string")("text", report))
+    return marked.withColumn("text", evaluated_once(F.arrow_udf(_without_lines, "string"))("text", report))

@@ -43,6 +43,11 @@ def test_a_removed_line_still_removes_later_ones(spark):
     assert [result[doc_id]["text"] for doc_id in (1, 2, 3)] == ["a b c d\nx", "", "keep\na b c"]
 
 
+def test_filtering_the_result_does_not_rewrite_the_texts_twice(spark, capsys):
+    remove_similar_lines(documents(spark, {1: "a", 2: "a"})).where("text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_only_match_is_found_behind_many_near_misses(spark):
     """Lines this long fill their bitmaps, so the near misses all become candidates."""
     draw, pool = random.Random(5), [f"t{number}" for number in range(2600)]
