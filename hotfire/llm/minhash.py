@@ -3,7 +3,8 @@
 Documents with equal sets are folded into one, and the rest meet in buckets by bands of their signatures. A bucket
 may hold a third of the corpus, so its pairs are never listed. Instead:
 
-1. Each document is compared with the first documents of its buckets, which connects almost every group.
+1. Each document is compared with the hubs of its buckets, their most typical members. That connects almost every
+   group.
 2. Buckets that still span several components are searched exactly. Only a document whose shingles mostly occur in
    other components too can take part, which rules out those that merely share a passage.
 
@@ -23,7 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import BLOCKS, RECORDS_PER_BUCKET, Portions, Records, bucket_count, joined, pack, per_bucket, take
+from hotfire.llm.blocks import (
+    BLOCKS,
+    RECORDS_PER_BUCKET,
+    Portions,
+    Records,
+    bucket_count,
+    joined,
+    pack,
+    per_bucket,
+    take,
+)
 from hotfire.llm.components import connected_components
 from hotfire.llm.corpus import (
     BATCH_BYTES,
@@ -40,7 +51,7 @@ from hotfire.llm.text import Texts, chunks, python_bytes, sequence_hashes
 _UNIVERSE_BITS = 22
 _SHINGLES_AT_ONCE = 256
 _BITMAP_WORDS = 16
-_FIRST_TRIES = 2
+_HUBS_TRIED = 2
 _SKETCH = "n_shingles long, set_key binary, buckets array<long>"
 _FULL_SET = "n_shingles long, bitmap array<long>, shingles binary"
 # A record is a shingle of a document. A ``known`` record says instead that several components have a shingle, or that
@@ -177,14 +188,14 @@ def _other(rows: DataFrame, *same: str) -> DataFrame:
 class _Contenders:
     """The documents that share a bucket with another."""
 
-    memberships: DataFrame  # bucket, doc_id, other_doc_id (the bucket's first document)
+    memberships: DataFrame  # bucket, doc_id, bucket_size
     sets: DataFrame  # doc_id, n_shingles, bitmap, shingles
     threshold: Fraction
 
-    def _suffices(self, overlap: str) -> str:
+    def _suffices(self, overlap: str, other_size: str = "other_n_shingles") -> str:
         """Whether a pair with this many common shingles reaches the threshold."""
         top, bottom = self.threshold.as_integer_ratio()
-        return f"{top + bottom} * ({overlap}) >= {top} * (n_shingles + other_n_shingles)"
+        return f"{top + bottom} * ({overlap}) >= {top} * (n_shingles + {other_size})"
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         """The pairs that sizes and bitmaps do not rule out, with the ``distance`` of their bitmaps."""
@@ -203,11 +214,14 @@ class _Contenders:
         measured = self._beside(listed, "shingles").withColumn("overlap", overlap)
         return saved(measured.where(self._suffices("overlap")).select("doc_id", "other_doc_id"))
 
-    def links_to_first_documents(self) -> DataFrame:
-        """Links from each document to the most similar first documents of its buckets."""
-        pairs = self._plausible(self._beside(self.memberships.drop("bucket").distinct(), "bitmap"))
+    def links_to_hubs(self) -> DataFrame:
+        """Links from each document to its most similar hubs. A bucket's hub is the member with the fullest buckets."""
+        weighed = self.memberships.withColumn("weight", F.expr("sum(bucket_size) OVER (PARTITION BY doc_id)"))
+        hubs = saved(weighed.groupBy("bucket").agg(F.expr("max_by(doc_id, struct(weight, doc_id)) AS other_doc_id")))
+        pairs = self.memberships.join(hubs, "bucket").select("doc_id", "other_doc_id").where("doc_id != other_doc_id")
+        pairs = self._plausible(self._beside(pairs.distinct(), "bitmap"))
         rank = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY distance, other_doc_id)")
-        return self._confirmed(pairs.withColumn("rank", rank).where(F.col("rank") <= _FIRST_TRIES))
+        return self._confirmed(pairs.withColumn("rank", rank).where(F.col("rank") <= _HUBS_TRIED))
 
     def links_between(self, components: DataFrame) -> DataFrame | None:
         """All links within a bucket that join two ``components``; None if there cannot be any."""
@@ -219,7 +233,8 @@ class _Contenders:
         able = members.drop("shingles", "component").join(_foreign_shingle_counts(members), "doc_id")
         able = saved(labelled.join(able.where(f"{bottom} * n_foreign >= {top} * n_shingles"), "doc_id"))
         # Members of a bucket's largest component never look for partners, so a large group is not paired with itself.
-        seekers = saved(able.join(_mixed_buckets(able), "bucket").where("component != largest"))
+        seekers = able.join(_mixed_buckets(able, "n_shingles"), "bucket").where("component != largest")
+        seekers = saved(seekers.where(self._suffices("n_foreign", other_size="least_n_shingles")))
         if seekers.isEmpty():
             return None
         pairs = seekers.join(_other(able, "bucket"), "bucket")
@@ -228,11 +243,12 @@ class _Contenders:
         return self._confirmed(pairs.select("doc_id", "other_doc_id").distinct())
 
 
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """The buckets with members of several components, and the ``largest`` of these."""
-    sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    return saved(sizes.agg(largest, F.count("*").alias("n")).where("n > 1").drop("n"))
+def _mixed_buckets(labelled: DataFrame, *columns: str) -> DataFrame:
+    """The buckets with members of several components, the ``largest`` of these, and the ``least_<column>``."""
+    least = [F.min(name).alias(f"least_{name}") for name in columns]
+    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in columns))
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    return saved(parts.groupBy("bucket").agg(largest, F.count("*").alias("n"), *least).where("n > 1").drop("n"))
 
 
 def near_duplicate_groups(
@@ -267,13 +283,13 @@ def near_duplicate_groups(
 
     distinct = sketches.join(originals, F.col("doc_id") == F.col("node"), "semi")
     banded = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    firsts = banded.groupBy("bucket").agg(F.min("doc_id").alias("other_doc_id"), F.count("*").alias("n"))
-    memberships = saved(banded.join(saved(firsts.where("n > 1").drop("n")), "bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    memberships = saved(banded.join(saved(sizes.where("bucket_size > 1")), "bucket"))
     members = broadcast_if_small(saved(memberships.select("doc_id").distinct()))
     sets = described(texts.join(members, "doc_id", "semi"), _full_sets, _FULL_SET)
     contenders = _Contenders(memberships, sets, Fraction(threshold).limit_denominator(10_000))
 
-    components = connected_components(contenders.links_to_first_documents())
+    components = connected_components(contenders.links_to_hubs())
     if (further := contenders.links_between(components)) is not None:
         components = connected_components(components.union(further))
 

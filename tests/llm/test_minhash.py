@@ -41,7 +41,7 @@ def test_against_brute_force(spark):
 
 
 def test_the_search_between_components_alone_finds_every_link(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "_FIRST_TRIES", 0)
+    monkeypatch.setattr(minhash, "_HUBS_TRIED", 0)
     with settings(spark, TINY_TASKS):
         assert_groups(spark, tangled_texts(), 5)
 
