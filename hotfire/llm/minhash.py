@@ -279,12 +279,14 @@ def near_duplicate_groups(
 
     texts = identified(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     sketches = described(texts, lambda sets: _sketch(sets, shared.get(), band_rows), _SKETCH)
-    originals = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")))
+    worded = sketches.where("n_shingles > 0")
+    originals = saved(worded.groupBy("set_key").agg(F.min("doc_id").alias("node")))
+    copies = worded.join(originals, "set_key").where("doc_id != node").select("doc_id", "node")
+    copies = broadcast_if_small(saved(copies), "1")
 
-    distinct = sketches.join(originals, F.col("doc_id") == F.col("node"), "semi")
-    banded = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
+    banded = worded.join(copies, "doc_id", "anti").select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    memberships = saved(banded.join(saved(sizes.where("bucket_size > 1")), "bucket"))
+    memberships = saved(banded.join(broadcast_if_small(saved(sizes.where("bucket_size > 1")), "1"), "bucket"))
     members = broadcast_if_small(saved(memberships.select("doc_id").distinct()))
     sets = described(texts.join(members, "doc_id", "semi"), _full_sets, _FULL_SET)
     contenders = _Contenders(memberships, sets, Fraction(threshold).limit_denominator(10_000))
@@ -293,6 +295,7 @@ def near_duplicate_groups(
     if (further := contenders.links_between(components)) is not None:
         components = connected_components(components.union(further))
 
-    grouped = sketches.join(originals, "set_key", "left").join(components, "node", "left")
-    grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(component, node, doc_id) AS component_id")
+    folded = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
+    grouped = folded.join(components, "node", "left")
+    grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id")
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
