@@ -31,6 +31,8 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _ADD_DUMMY_PREFIX = 3
 _UNIGRAM, _BPE = 1, 2
 
+_CACHED_WORDS = 750_000
+
 
 def _message_fields(message: bytes) -> dict[int, int | bytes]:
     """The last value of each field of a protocol buffer message."""
@@ -71,7 +73,7 @@ class _Codec:
         scores = {name: model.get_score(token) for name, token in ordinary.items()}
         self._lattice = PieceLattice(scores, merges=model_type == _BPE)
         self._pieces_span_words = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in ordinary)
-        self._cache = WordCache(lambda words: [b"".join(self._encode_word(word)) for word in words])
+        self._cache = WordCache(lambda words: [b"".join(self._encode_word(word)) for word in words], _CACHED_WORDS)
 
         surfaces = [b""] * len(names)
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
