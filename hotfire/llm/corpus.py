@@ -1,6 +1,8 @@
 """How the operators meet Spark: batched text functions, shared models, saved steps and summed arrays."""
 
+import ctypes
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -41,10 +43,18 @@ class Shared(Generic[T]):
         """This worker's copy."""
         slot = self._slot.value
         if "loaded" not in slot:
+            _release_free_memory()
             slot["loaded"] = pickle.loads(slot.pop("pickled"))
         return slot["loaded"]
 
 
+def _release_free_memory() -> None:
+    """Workers outlive steps, and their allocators would hold on to the peak of every step so far."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Send texts to Python in batches of a few megabytes, unless the session has a limit of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
