@@ -91,7 +91,8 @@ class Split:
 
 def best_split(sums: np.ndarray, min_leaf_rows: int = 1, l2_penalty: float = 0.0) -> Split | None:
     """The split of a histogram that removes the most squared error; None if none removes any."""
-    left_sum, left_rows = sums.real.cumsum(axis=1), sums.imag.cumsum(axis=1)
+    running = sums.cumsum(axis=1)
+    left_sum, left_rows = running.real.copy(), running.imag.copy()
     whole_sum, whole_rows = left_sum[0, -1], left_rows[0, -1]
     allowed = np.flatnonzero((sums.imag > 0) & (left_rows >= min_leaf_rows) & (left_rows <= whole_rows - min_leaf_rows))
     if not len(allowed):
