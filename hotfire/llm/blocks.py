@@ -2,15 +2,22 @@
 
 An operator that shuffles one record per word would spend more on row overhead than on data. Here the records that
 one chunk of text sends to one bucket share a row, and each field takes only the bytes that its range needs.
+
+A large corpus has more buckets than a chunk has records, which would leave one record per row again. Its records
+therefore travel in two hops, each of which fans out only to the square root of the number of buckets.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import compress
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hotfire.llm.arrays import LOW_BYTES, eight_bytes_at, offsets_of, run_offsets
+from hotfire.llm.arrays import LOW_BYTES, bucket_of, eight_bytes_at, offsets_of, run_offsets
 from hotfire.llm.corpus import map_batches
 from hotfire.llm.text import byte_strings, chunks, python_bytes
 from hotfire.session import max_group_rows
@@ -20,14 +27,11 @@ Portions = Iterator[Records]
 
 BLOCKS = "bucket long, layout binary, records binary"
 RECORDS_PER_BUCKET = 400_000
+# With this many buckets, a chunk of text sends two or three records to each, and one hop costs about as much as two.
+MAX_DIRECT_BUCKETS = 131_072
 _PORTION_BYTES_PER_GROUP_ROW = 96
 
 
-def bucket_count(spark: SparkSession, records: int) -> int:
-    """A bucket per shuffle partition, or more if they would be too large for memory."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(records) // RECORDS_PER_BUCKET))
-
-
 def take(records: Records, which: np.ndarray) -> Records:
     """The records that an index or a mask selects."""
     return {name: values[which] for name, values in records.items()}
@@ -59,10 +63,15 @@ def pack(buckets: np.ndarray, records: Mapping[str, np.ndarray], fields: Sequenc
     )
 
 
+def _layouts(blocks: pa.Table, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and field, the number that its values are counted from, and their width in bytes."""
+    layouts = np.frombuffer(b"".join(python_bytes(blocks["layout"])), "<i8").reshape(-1, 2, len(fields))
+    return layouts[:, 0], layouts[:, 1]
+
+
 def unpack(blocks: pa.Table, fields: Sequence[str]) -> Records:
     """The records of some ``BLOCKS`` rows, as 64-bit integers."""
-    layouts = np.frombuffer(b"".join(python_bytes(blocks["layout"])), "<i8").reshape(-1, 2, len(fields))
-    floors, widths = layouts[:, 0], layouts[:, 1]
+    floors, widths = _layouts(blocks, fields)
     parts = python_bytes(blocks["records"])
     counts = np.array([len(part) for part in parts], np.int64) // widths.sum(axis=1)
     loads = eight_bytes_at(b"".join([*parts, bytes(8)]))
@@ -97,26 +106,71 @@ def deal_texts(
     return map_batches(texts.sortWithinPartitions("doc_id"), deal, BLOCKS)
 
 
-def per_bucket(
-    blocks: DataFrame, fields: Sequence[str], work: Callable[[Portions], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Shuffle ``BLOCKS`` rows by bucket and apply ``work`` to the records of each.
-
-    A bucket usually comes in one portion. One that a hot key has swollen comes in several of a bounded size.
-    """
-    portion_bytes = _PORTION_BYTES_PER_GROUP_ROW * max_group_rows(blocks.sparkSession)
-
-    def portions(batches: Iterator[pa.RecordBatch]) -> Portions:
-        held, size = [], 0
-        for chunk in chunks(batches, portion_bytes, "records"):
-            if size >= portion_bytes:
-                yield unpack(pa.Table.from_batches(held), fields)
-                held, size = [], 0
-            held.append(chunk)
-            size += chunk.nbytes
-        yield unpack(pa.Table.from_batches(held), fields)
-
-    def on_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(portions(batches))
-
-    return blocks.groupBy("bucket").applyInArrow(on_bucket, schema)
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """The rows of a group, about ``limit`` bytes at a time."""
+    held, size = [], 0
+    for chunk in chunks(batches, limit, "records"):
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(chunk)
+        size += chunk.nbytes
+    yield pa.Table.from_batches(held)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The ``count`` groups in which records with equal keys meet. With ``relays`` they get there in two hops."""
+
+    fields: tuple[str, ...]
+    count: int
+    relays: int = 0
+
+    @classmethod
+    def holding(cls, records: int, fields: tuple[str, ...], at_least: int = 1) -> "Buckets":
+        """Enough buckets for each one's share of ``records`` to fit in memory."""
+        count = max(at_least, -(-int(records) // RECORDS_PER_BUCKET))
+        return cls(fields, count, isqrt(count) if count > MAX_DIRECT_BUCKETS else 0)
+
+    def pack(self, keys: np.ndarray, records: Records) -> pa.RecordBatch:
+        """``BLOCKS`` rows that take each record to the bucket of its 64-bit key."""
+        buckets = bucket_of(keys, self.count)
+        if not self.relays:
+            return pack(buckets, records, self.fields)
+        onward, relay = np.divmod(buckets, self.relays)
+        relay = relay.astype(np.min_scalar_type(self.relays))
+        return pack(relay, records | {"onward": onward}, (*self.fields, "onward"))
+
+    def _forward(self, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+        """One relay's rows, packed anew by bucket. Records that lack different fields stay apart, and so stay small."""
+        fields, relay = (*self.fields, "onward"), blocks["bucket"][0].as_py()
+        present = _layouts(blocks, fields)[1] > 0
+        for kind in np.unique(present, axis=0):
+            records = unpack(blocks.filter((present == kind).all(axis=1)), fields)
+            own = {name: records[name] for name in compress(fields, kind)}
+            yield pack(records["onward"] * self.relays + relay, own, self.fields)
+
+    def each(self, blocks: DataFrame, work: Callable[[Portions], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Shuffle the rows that ``pack`` made, and apply ``work`` to the records of each bucket.
+
+        A bucket usually comes in one portion. One that a hot key has swollen comes in several of a bounded size.
+        """
+        limit = _PORTION_BYTES_PER_GROUP_ROW * max_group_rows(blocks.sparkSession)
+
+        def on_relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in _portions(batches, limit):
+                yield from self._forward(portion)
+
+        def on_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(unpack(portion, self.fields) for portion in _portions(batches, limit))
+
+        if self.relays:
+            # The salt cuts a relay into groups of a bucket's size, and spreads a hot key over all of them.
+            salt = F.pmod(F.xxhash64("layout", "records"), F.lit(self.count // self.relays))
+            blocks = blocks.withColumn("salt", salt).groupBy("bucket", "salt").applyInArrow(on_relay, BLOCKS)
+        return blocks.groupBy("bucket").applyInArrow(on_bucket, schema)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The fewest buckets that give every task of a shuffle some work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import Portions, Records, pack, take
+from hotfire.llm.blocks import Buckets, Portions, Records, take
 from hotfire.llm.text import Texts
 
 SLOT_BITS = 22
@@ -98,7 +98,9 @@ def _ordered_sets(chunk: pa.RecordBatch, ranks: np.ndarray) -> tuple[Records, np
     return lines | dict(zip(_WIDE_BITMAP, wide, strict=True)), tokens, offsets
 
 
-def entry_blocks(chunk: pa.RecordBatch, ranks: np.ndarray, jaccard: Jaccard, buckets: int) -> Iterator[pa.RecordBatch]:
+def entry_blocks(
+    chunk: pa.RecordBatch, ranks: np.ndarray, jaccard: Jaccard, buckets: Buckets
+) -> Iterator[pa.RecordBatch]:
     """The prefix entries of a chunk's lines, dealt into buckets by token.
 
     A line whose set occurs earlier in the chunk sends only a record of size 0. A list that would swell its bucket
@@ -109,7 +111,7 @@ def entry_blocks(chunk: pa.RecordBatch, ranks: np.ndarray, jaccard: Jaccard, buc
     original = np.zeros(len(by_age), bool)
     original[np.unique(lines["set_hash"][by_age], return_index=True)[1]] = True
     copies = take({name: lines[name] for name in ("doc_id", "line_no")}, by_age[~original])
-    yield pack(arrays.bucket_of(copies["doc_id"], buckets), copies, FIELDS)
+    yield buckets.pack(copies["doc_id"], copies)
 
     indexed = by_age[original]
     sizes = lines["size"][indexed]
@@ -120,17 +122,17 @@ def entry_blocks(chunk: pa.RecordBatch, ranks: np.ndarray, jaccard: Jaccard, buc
 
     keys = tokens[place]
     listed, lengths = np.unique(keys, return_counts=True)
-    spread = np.isin(keys, listed[lengths > max(_SHORTEST_SPREAD_LIST, len(keys) // buckets)])
+    spread = np.isin(keys, listed[lengths > max(_SHORTEST_SPREAD_LIST, len(keys) // buckets.count)])
     earliest = np.flatnonzero(spread)[np.unique(keys[spread], return_index=True)[1]]
     salt = arrays.mix(chunk["doc_id"].to_numpy()[:1] ^ 1)
-    targets = arrays.bucket_of(np.append(np.where(spread, keys ^ salt, keys), keys[earliest]), buckets)
+    targets = np.append(np.where(spread, keys ^ salt, keys), keys[earliest])
     line, place, spread = (np.append(values, values[earliest]) for values in (line, place, spread))
 
     entries = {"token": tokens[place].astype(np.uint32), "position": place - offsets[line], "spread": spread}
     wide = lines["size"][line] >= _WIDE_FROM
     narrow_lines = {name: values for name, values in lines.items() if name not in _WIDE_BITMAP}
-    yield pack(targets[wide], take(entries, wide) | take(lines, line[wide]), FIELDS)
-    yield pack(targets[~wide], take(entries, ~wide) | take(narrow_lines, line[~wide]), FIELDS)
+    yield buckets.pack(targets[wide], take(entries, wide) | take(lines, line[wide]))
+    yield buckets.pack(targets[~wide], take(entries, ~wide) | take(narrow_lines, line[~wide]))
 
 
 def _filtered(entries: Records, later: np.ndarray, earlier: np.ndarray, jaccard: Jaccard) -> Records:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays, line_index
-from hotfire.llm.blocks import bucket_count, deal_texts, per_bucket
+from hotfire.llm.blocks import Buckets, deal_texts, shuffle_partitions
 from hotfire.llm.corpus import (
     BATCH_BYTES,
     CHUNK_BYTES,
@@ -47,10 +47,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
 def _search_index(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     spark = texts.sparkSession
     counts = sum_arrays(texts.select("text"), _count_tokens).get("tokens", np.zeros(1))
-    ranks, buckets = Shared(spark, line_index.rarity_ranks(counts)), bucket_count(spark, counts.sum())
+    ranks = Shared(spark, line_index.rarity_ranks(counts))
+    buckets = Buckets.holding(counts.sum(), line_index.FIELDS, shuffle_partitions(spark))
     entries = deal_texts(texts, lambda rows: line_index.entry_blocks(rows, ranks.get(), jaccard, buckets), BATCH_BYTES)
     search = partial(line_index.search, jaccard=jaccard)
-    return saved(per_bucket(entries, line_index.FIELDS, search, line_index.FINDINGS))
+    return saved(buckets.each(entries, search, line_index.FINDINGS))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:

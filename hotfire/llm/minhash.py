@@ -24,17 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.blocks import (
-    BLOCKS,
-    RECORDS_PER_BUCKET,
-    Portions,
-    Records,
-    bucket_count,
-    joined,
-    pack,
-    per_bucket,
-    take,
-)
+from hotfire.llm.blocks import BLOCKS, Buckets, Portions, Records, joined, shuffle_partitions, take
 from hotfire.llm.components import connected_components
 from hotfire.llm.corpus import (
     BATCH_BYTES,
@@ -151,9 +141,9 @@ def _weights_by_document(records: Records) -> Records:
 def _foreign_shingle_counts(members: DataFrame) -> DataFrame:
     """``doc_id`` and ``n_foreign``, the number of its shingles that another component of ``members`` has too."""
     documents, shingles = members.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
-    buckets = bucket_count(members.sparkSession, shingles)
+    buckets = Buckets.holding(shingles, _SHINGLE_FIELDS, shuffle_partitions(members.sparkSession))
     # A bucket reports at most one count per document.
-    document_buckets = 1 + min(shingles, documents * buckets) // RECORDS_PER_BUCKET
+    document_buckets = Buckets.holding(min(shingles, documents * buckets.count), _SHINGLE_FIELDS)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, BATCH_BYTES, "shingles"):
@@ -164,19 +154,19 @@ def _foreign_shingle_counts(members: DataFrame) -> DataFrame:
             counts, undecided, notices = _settle_shingles(records)
             counts["known"] = np.ones_like(counts["weight"])
             for key, part in (("doc_id", counts), ("shingle", undecided), ("shingle", notices)):
-                yield pack(arrays.bucket_of(part[key], buckets), part, _SHINGLE_FIELDS)
+                yield buckets.pack(part[key], part)
 
     def count(portions: Portions) -> Iterator[pa.RecordBatch]:
         held: list[Records] = []
         for portion in portions:
             counts, *held = _settle_shingles(joined([*held, portion]))
-            yield pack(arrays.bucket_of(counts["doc_id"], document_buckets), counts, _SHINGLE_FIELDS)
+            yield document_buckets.pack(counts["doc_id"], counts)
 
     def add_up(portions: Portions) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_weights_by_document(joined(portions)))
 
-    counts = per_bucket(map_batches(members, scatter, BLOCKS), _SHINGLE_FIELDS, count, BLOCKS)
-    return per_bucket(counts, _SHINGLE_FIELDS, add_up, "doc_id long, weight long").toDF("doc_id", "n_foreign")
+    counts = buckets.each(map_batches(members, scatter, BLOCKS), count, BLOCKS)
+    return document_buckets.each(counts, add_up, "doc_id long, weight long").toDF("doc_id", "n_foreign")
 
 
 def _other(rows: DataFrame, *same: str) -> DataFrame:

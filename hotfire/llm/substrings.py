@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotfire.llm.arrays import bucket_of, list_offsets, lists, owners, ranges, reduce_rows, run_offsets
-from hotfire.llm.blocks import BLOCKS, Portions, Records, bucket_count, deal_texts, joined, pack, per_bucket, take
+from hotfire.llm.arrays import list_offsets, lists, owners, ranges, reduce_rows, run_offsets
+from hotfire.llm.blocks import BLOCKS, Buckets, Portions, Records, deal_texts, joined, shuffle_partitions, take
 from hotfire.llm.corpus import BATCH_BYTES, CHUNK_BYTES, broadcast_if_small, identified, map_batches, saved
 from hotfire.llm.spans import SPANS, merge_ranges, span_lists
 from hotfire.llm.text import Texts, chunks, sequence_hashes
@@ -38,7 +38,7 @@ def _repeats_earlier_document(hashes: np.ndarray, doc_ids: np.ndarray) -> np.nda
     return repeated
 
 
-def _window_blocks(chunk: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _window_blocks(chunk: pa.RecordBatch, window: int, buckets: Buckets) -> Iterator[pa.RecordBatch]:
     words, doc_ids = Texts.of(chunk["text"]).words(), chunk["doc_id"].to_numpy()
     counts = np.maximum(words.counts - window + 1, 0)
     firsts, rows = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
@@ -48,18 +48,18 @@ def _window_blocks(chunk: pa.RecordBatch, window: int, buckets: int) -> Iterator
 
     firsts = firsts[~repeated]
     second_hashes = sequence_hashes(word_hashes, firsts, firsts + window, _BUCKET_BASE)
-    yield pack(bucket_of(second_hashes, buckets), take(windows, ~repeated), _FIELDS)
+    yield buckets.pack(second_hashes, take(windows, ~repeated))
 
     places = rows[repeated] << 32 | starts[repeated]
     begins, ends = merge_ranges(places, places + window)
     known = {"doc_id": doc_ids[begins >> 32], "start": begins.astype(np.int32), "end": ends.astype(np.int32)}
-    yield pack(bucket_of(known["doc_id"], buckets), known, _FIELDS)
+    yield buckets.pack(known["doc_id"], known)
 
 
 def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id`` and the maximal ``intervals`` of repeated words, for the documents that have some."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
+    buckets = Buckets.holding(text_bytes // _BYTES_PER_WORD, _FIELDS, shuffle_partitions(texts.sparkSession))
 
     def mark_repeats(portions: Portions) -> Iterator[pa.RecordBatch]:
         earliest: list[Records] = []
@@ -69,7 +69,7 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
             repeated = undecided[_repeats_earlier_document(records["hash"][undecided], records["doc_id"][undecided])]
             records["end"][repeated] = records["start"][repeated] + window
             marked = take({name: records[name] for name in _FIELDS[1:]}, records["end"] > 0)
-            yield pack(bucket_of(marked["doc_id"], buckets), marked, _FIELDS)
+            yield buckets.pack(marked["doc_id"], marked)
             earliest = [take(records, records["end"] == 0)]
 
     def merge(portions: Portions) -> Iterator[pa.RecordBatch]:
@@ -79,8 +79,8 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
         yield pa.record_batch({"doc_id": doc_ids, "intervals": intervals})
 
     windows = deal_texts(texts, partial(_window_blocks, window=window, buckets=buckets), BATCH_BYTES // 2)
-    repeats = per_bucket(windows, _FIELDS, mark_repeats, BLOCKS)
-    return saved(per_bucket(repeats, _FIELDS, merge, f"doc_id long, intervals {SPANS}"))
+    repeats = buckets.each(windows, mark_repeats, BLOCKS)
+    return saved(buckets.each(repeats, merge, f"doc_id long, intervals {SPANS}"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hotfire.llm import blocks
 from tests.llm.samples import ODD_TEXTS, prose
 
 # Names that the operators use for their results and steps, and two that need quoting.
@@ -34,6 +35,12 @@ def _write_corpus(folder: Path, row_limit: int | None) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def two_hops(monkeypatch):
+    """Send records to their buckets by way of relays, as those of a huge corpus are."""
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BUCKETS", 0)
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
     """A data folder with nulls in every column, repeated rows and ids, a very long text, and clashing columns."""

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hotfire.llm.blocks import pack, unpack
+from hotfire.llm.arrays import bucket_of
+from hotfire.llm.blocks import BLOCKS, Buckets, joined, pack, unpack
 from hotfire.llm.components import connected_components
 from hotfire.llm.spans import merge_ranges
 from hotfire.llm.text import Texts, sequence_hashes
@@ -55,6 +56,35 @@ def test_packed_records_come_back_in_their_buckets(records):
     assert sorted(restored) == sorted((bucket, wide, 0, narrow) for bucket, wide, narrow in records)
 
 
+@pytest.mark.parametrize("relays", [0, 5])
+def test_every_record_reaches_its_bucket_once_even_with_a_hot_key(spark, relays):
+    buckets = Buckets(("key", "number", "optional"), 37, relays)
+    numbers = np.arange(3000)
+    keys = np.where(numbers % 3 == 0, -1, numbers // 4)
+
+    def scatter(batches):
+        for batch in batches:
+            for own in np.array_split(batch["id"].to_numpy(), 10):
+                odd, even = own[own % 2 == 1], own[own % 2 == 0]
+                yield buckets.pack(keys[odd], {"key": keys[odd], "number": odd, "optional": odd << 40})
+                yield buckets.pack(keys[even], {"key": keys[even], "number": even})
+
+    def gather(portions):
+        yield pa.record_batch({"records": [sorted(np.column_stack(list(joined(portions).values())).tolist())]})
+
+    sent = spark.range(0, len(numbers), 1, 4).mapInArrow(scatter, BLOCKS)
+    found = buckets.each(sent, gather, "records array<array<long>>").collect()
+    records = np.column_stack([keys, numbers, (numbers << 40) * (numbers % 2)])
+    expected = [records[bucket_of(keys, buckets.count) == bucket].tolist() for bucket in range(buckets.count)]
+    assert sorted(row.records for row in found) == sorted(map(sorted, expected))
+
+
+def test_a_chunk_of_a_huge_corpus_still_fills_its_rows():
+    buckets, keys = Buckets.holding(16 * 10**12, ("key",)), np.arange(330_000)
+    assert buckets.count > 100 * len(keys)
+    assert len(buckets.pack(keys, {"key": keys})) < len(keys) / 50
+
+
 def test_ranges_that_touch_or_contain_each_other_merge():
     starts, ends = merge_ranges(np.array([20, 0, 2, 10, 13]), np.array([21, 10, 4, 12, 15]))
     assert list(zip(starts, ends)) == [(0, 12), (13, 15), (20, 21)]

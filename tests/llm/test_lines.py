@@ -36,6 +36,11 @@ def test_against_all_pairs(spark, threshold, limits):
         assert by_id(remove_similar_lines(documents(spark, texts), threshold)) == by_all_pairs(texts, threshold)
 
 
+@pytest.mark.usefixtures("two_hops")
+def test_relayed_entries_against_all_pairs(spark):
+    test_against_all_pairs(spark, 0.8, {})
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_removed_line_still_removes_later_ones(spark):
     texts = {1: "a b c d\nx", 2: "a b c d e\n\nx", 3: "keep\nf e d c b a\na b c"}

@@ -46,6 +46,12 @@ def test_the_search_between_components_alone_finds_every_link(spark, monkeypatch
         assert_groups(spark, tangled_texts(), 5)
 
 
+@pytest.mark.usefixtures("two_hops")
+def test_relayed_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_HUBS_TRIED", 0)
+    assert_groups(spark, tangled_texts(), 5)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = ([f"{letter}{number}" for number in range(104)] for letter in "ab")
     texts = {1: " ".join(first), 2: " ".join(first[:84]), 3: " ".join(second), 4: " ".join(second[:83])}

@@ -34,6 +34,11 @@ def test_against_brute_force(spark, window, limits):
         assert [span["end"] for span in row["intervals"]] == sorted(p + 1 for p in removed if p + 1 not in removed)
 
 
+@pytest.mark.usefixtures("two_hops")
+def test_relayed_windows_against_brute_force(spark):
+    test_against_brute_force(spark, 50, TINY_TASKS)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_repeats_within_the_first_document_stay_and_spacing_is_kept(spark):
     texts = {1: "a b c a b c", 2: "x\n\ny a\tb  c z\n", 3: "A b c"}
