@@ -18,7 +18,7 @@ from hotfire.llm import arrays
 from hotfire.llm.components import connected_components, smallest_reachable
 from hotfire.llm.corpus import identified, saved
 from hotfire.llm.hnsw import Graph
-from hotfire.llm.shard_search import GraphSearch, Shard, links_between
+from hotfire.llm.shard_search import Clique, GraphSearch, Shard, links_between
 from hotfire.operators.frames import collect_at_most, union_all
 
 DISTANCES_PER_WAVE = 8
@@ -62,10 +62,17 @@ def _link_shards(rows: pa.Table, threshold: float, search: GraphSearch) -> pa.Ta
     parts = [rows.filter(pc.equal(rows["shard"], number)) for number in numbers]
     if all(map(len, parts)):
         shards = [_load_shard(part, search) for part in parts]
-        for left, right in links_between(shards[0], shards[-1], threshold, search):
-            right = right + len(rows) - len(parts[-1])
-            counts += np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-            labels = smallest_reachable(labels, left, right)
+        for links in links_between(shards[0], shards[-1], threshold, search):
+            left, right = links[0], links[1] + len(rows) - len(parts[-1])
+            if isinstance(links, Clique):
+                counts[left] += copies[right].sum()
+                # Within one shard both sides are the same rows, and no row is linked with itself.
+                counts[right] += copies[left].sum() if len(parts) == 2 else -copies[right]
+                members = np.append(left, right)
+                labels = smallest_reachable(labels, members, np.full_like(members, members[0]))
+            else:
+                counts += np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+                labels = smallest_reachable(labels, left, right)
     return pa.table({"vec_id": ids, "n_links": counts.astype(np.int64), "reaches": ids[labels]}).filter(counts > 0)
 
 

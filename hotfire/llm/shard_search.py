@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +12,7 @@ from hotfire.llm.hnsw import Graph
 # The graph works in single precision, so pairs this far below the threshold are still verified.
 _ROUNDING_MARGIN = 1e-4
 _NUMBERS_AT_ONCE = 1 << 21
+_CLIQUE_SEEDS = 32
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,13 @@ class Shard:
         return rows, nodes, np.bincount(rows, minlength=len(queries)) > beam // 4
 
 
+class Clique(NamedTuple):
+    """Rows of two shards, or twice the same rows of one, whose vectors are all linked with each other."""
+
+    rows: np.ndarray
+    partners: np.ndarray
+
+
 def _planted_queries(units: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
     """For each vector, one in a random direction that is only just linked with it: the hardest kind to find."""
     cosine = min(1.0, threshold + _ROUNDING_MARGIN)
@@ -100,33 +109,68 @@ def _scan(one: Shard, rows: np.ndarray, other: Shard, threshold: float) -> Itera
         yield part[places], partners
 
 
+def _cliques(units: np.ndarray, crowded: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """One mask per clique around the first ``crowded`` vectors, and a mask of all vectors within a clique's reach.
+
+    By the triangle inequality, vectors within half the threshold's angle of a centre are linked with each other, and
+    with none that lies more than one and a half such angles from it. No clique is within reach of an earlier one.
+    """
+    angle, cliques, reached = np.arccos(threshold), [], np.zeros(len(units), bool)
+    for seed in np.flatnonzero(crowded)[:_CLIQUE_SEEDS]:
+        if reached[seed]:
+            continue
+        centre = units[units @ units[seed] >= threshold - _ROUNDING_MARGIN].sum(axis=0)
+        cosines = units @ (centre / np.linalg.norm(centre))
+        members = (cosines >= np.cos(angle / 2) + _ROUNDING_MARGIN) & crowded & ~reached
+        within_reach = cosines >= np.cos(1.5 * angle) - _ROUNDING_MARGIN
+        # The members need no scan, but everything else within reach does.
+        if members.sum() > (within_reach & ~crowded).sum():
+            cliques.append(members)
+            reached |= within_reach
+    return np.array(cliques, bool).reshape(-1, len(units)), reached
+
+
+def _verified(left: Shard, right: Shard, pairs: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    step = max(1, _NUMBERS_AT_ONCE // left.vectors.shape[1])
+    for start in range(0, len(pairs), step):
+        rows, partners = np.divmod(pairs[start : start + step], 1 << 32)
+        products = (left.vectors[rows] * right.vectors[partners]).sum(axis=1)
+        linked = products / (left.norms[rows] * right.norms[partners]) >= threshold
+        yield rows[linked], partners[linked]
+
+
 def links_between(
     left: Shard, right: Shard, threshold: float, search: GraphSearch
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each link between two shards, or within one, once, as rows of ``left`` and of ``right``, a few at a time.
+) -> Iterator[tuple[np.ndarray, np.ndarray] | Clique]:
+    """Each link between two shards, or within one, once: in a ``Clique``, or among pairs of a left and a right row.
 
     Each shard's vectors query the other's graph, and what either finds is verified in double precision. A vector
-    whose neighbours crowd its beam is compared with the whole shard instead, so no number of links is too many.
+    whose neighbours crowd its beam either belongs to a clique, whose pairs are never listed, or is compared with the
+    whole shard. So no number of links is too many.
     """
-    rows, partners, left_crowded = _query(right, left, threshold, search)
+    rows, partners, crowded = _query(right, left, threshold, search)
     if left is right:
-        rows, partners, right_crowded = np.minimum(rows, partners), np.maximum(rows, partners), left_crowded
+        units, rows, partners = left.units, np.minimum(rows, partners), np.maximum(rows, partners)
         rows, partners = rows[rows < partners], partners[rows < partners]
     else:
-        more_partners, more_rows, right_crowded = _query(left, right, threshold, search)
+        more_partners, more_rows, more_crowded = _query(left, right, threshold, search)
         rows, partners = np.append(rows, more_rows), np.append(partners, more_partners)
+        units, crowded = np.vstack([left.units, right.units]), np.append(crowded, more_crowded)
 
-    pairs = np.unique((rows << 32 | partners)[~left_crowded[rows] & ~right_crowded[partners]])
-    step = max(1, _NUMBERS_AT_ONCE // left.vectors.shape[1])
-    for start in range(0, len(pairs), step):
-        rows, partners = np.divmod(pairs[start : start + step], 1 << 32)
-        products = (left.vectors[rows] * right.vectors[partners]).sum(axis=1)
-        linked = products / (left.norms[rows] * right.norms[partners]) >= threshold
-        yield rows[linked], partners[linked]
+    def sides(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return mask[: len(left.units)], mask[-len(right.units) :]
+
+    cliques, reached = _cliques(units, crowded, threshold)
+    yield from (Clique(*map(np.flatnonzero, sides(members))) for members in cliques)
+
+    left_exact, right_exact = sides(crowded | reached)
+    pairs = np.unique((rows << 32 | partners)[~left_exact[rows] & ~right_exact[partners]])
+    yield from _verified(left, right, pairs, threshold)
 
-    for rows, partners in _scan(left, np.flatnonzero(left_crowded), right, threshold):
-        once = (rows < partners) | ~right_crowded[partners] if left is right else slice(None)
+    left_scanned, right_scanned = sides((crowded | reached) & ~cliques.any(axis=0))
+    for rows, partners in _scan(left, np.flatnonzero(left_scanned), right, threshold):
+        once = (rows < partners) | ~right_scanned[partners] if left is right else slice(None)
         yield rows[once], partners[once]
     if left is not right:
-        for partners, rows in _scan(right, np.flatnonzero(right_crowded), left, threshold):
-            yield rows[~left_crowded[rows]], partners[~left_crowded[rows]]
+        for partners, rows in _scan(right, np.flatnonzero(right_scanned), left, threshold):
+            yield rows[~left_scanned[rows]], partners[~left_scanned[rows]]

@@ -1,9 +1,10 @@
 import numpy as np
+import pytest
 
 from hotfire.llm import embeddings
 from hotfire.llm.embeddings import similar_vector_groups
 from hotfire.llm.hnsw import Graph
-from hotfire.llm.shard_search import GraphSearch, Shard, audited_beam, links_between
+from hotfire.llm.shard_search import Clique, GraphSearch, Shard, audited_beam, links_between
 from hotfire.operators.frames import local_frame
 from tests.llm.samples import by_id, components
 
@@ -35,6 +36,36 @@ def test_groups_over_several_shards_equal_brute_force(spark, monkeypatch):
     }
 
 
+def crowds() -> np.ndarray:
+    """Scattered vectors, two tight groups that touch, a third far away, a loose halo, and exact copies of a member."""
+    draw = np.random.default_rng(3)
+    one, far = draw.normal(size=(2, 24))
+    groups = [(one, 0.05, 500), (one + 0.45 * far, 0.05, 150), (far, 0.1, 150), (one, 0.4, 40), (0, 1, 600)]
+    vectors = np.vstack([centre + spread * draw.normal(size=(size, 24)) for centre, spread, size in groups])
+    return draw.permutation(np.vstack([vectors, np.tile(vectors[0], (30, 1))]))
+
+
+def test_tight_groups_over_several_shards_equal_brute_force(spark):
+    vectors = crowds()
+    rows, linked = local_frame(spark, enumerate(vectors.tolist()), SCHEMA), true_links(vectors)
+    assert by_id(similar_vector_groups(rows, search=GraphSearch(shard_rows=500)), "vec_id") == {
+        vec_id: {"n_links": linked[vec_id].sum(), "component_id": group, "kept": vec_id == group}
+        for vec_id, group in components(range(len(vectors)), zip(*np.nonzero(linked))).items()
+    }
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_near_copies_that_fill_a_third_of_a_shard_are_never_paired(parts):
+    draw, search = np.random.default_rng(4), GraphSearch()
+    vectors = draw.normal(size=(1800, 32))
+    vectors[::3] = vectors[0] + 0.1 * draw.normal(size=(600, 32))
+    shards = [indexed(part, search) for part in np.split(vectors, parts)]
+    clique, *listed = links_between(shards[0], shards[-1], 0.9, search)
+    assert isinstance(clique, Clique)
+    assert clique.rows.tolist() == clique.partners.tolist() == list(range(0, 1800 // parts, 3))
+    assert not any(len(rows) for rows, _ in listed)
+
+
 def test_recall_of_links_near_the_threshold():
     draw, search = np.random.default_rng(1), GraphSearch()
     originals = draw.normal(size=(2000, 64))
