@@ -4,16 +4,17 @@ The benchmark travels to the documents, which are not shuffled. A benchmark beyo
 shards of a measured size, and the documents are read once for each.
 """
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.corpus import Shared, identified, saved, text_function
+from hotfire.llm.corpus import Shared, identified, saved, text_function, without
 from hotfire.llm.spans import SPANS, span_lists
 from hotfire.llm.text import LETTERS_AND_DIGITS, Texts, Words, sequence_hashes
 from hotfire.llm.wu_manber import WuManber
@@ -80,11 +81,21 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
         count = count * largest // shard_bytes + 1
 
 
-def _hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _search(items: DataFrame, window: int) -> Column:
+    """The ``_HITS`` of some benchmark items in the column ``text``."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
     item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
-    shard = Shared(texts.sparkSession, _BenchmarkShard(item_ids, item_texts, window))
-    search = text_function(lambda strings: shard.get().hits(strings), _HITS)
-    return texts.select("doc_id", search("text").alias("hits")).select("doc_id", "hits.*")
+    shard = Shared(items.sparkSession, _BenchmarkShard(item_ids, item_texts, window))
+    return text_function(lambda strings: shard.get().hits(strings), _HITS)("text")
+
+
+def _words_within(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _is_contaminated(n_hit: Column, n_words: Column, min_percent: int) -> Column:
+    return (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
 
 
 def _merged(spans: pa.Array) -> pa.Array:
@@ -92,6 +103,19 @@ def _merged(spans: pa.Array) -> pa.Array:
     return span_lists(arrays.owners(arrays.list_offsets(spans)), starts, ends, len(spans))
 
 
+def _findings(texts: DataFrame, shards: list[DataFrame], window: int, min_percent: int) -> DataFrame:
+    parts = (texts.select("doc_id", _search(own, window).alias("hits")).select("doc_id", "hits.*") for own in shards)
+    if len(shards) == 1:
+        [hits] = parts
+    else:
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+        hits = union_all(map(saved, parts)).groupBy("doc_id", "n_words").agg(*gathered)
+        hits = hits.withColumn("spans", F.arrow_udf(_merged, SPANS)("spans"))
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
+    counted = hits.select("doc_id", "n_words", "spans", _words_within(F.col("spans")).alias("n_hit"), item_ids)
+    return counted.withColumn("contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, shard_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -106,20 +130,20 @@ def find_contamination(
     and at least ``min_percent`` of all, are marked. A null text has no words. Rows without an id are left out,
     rows that share one count once, other columns are ignored, and an empty table gives an empty result.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
-    texts, shards = identified(docs.select("doc_id", "text")), _shards(benchmark, shard_bytes)
-    if len(shards) == 1:
-        hits = _hits(texts, shards[0], window)
-    else:
-        parts = union_all(saved(_hits(texts, items, window)) for items in shards)
-        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-        hits = parts.groupBy("doc_id", "n_words").agg(*gathered)
-        hits = hits.withColumn("spans", F.arrow_udf(_merged, SPANS)("spans"))
-    return hits.selectExpr(
-        "doc_id",
-        "n_words",
-        "spans",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit",
-        "sort_array(array_distinct(array_compact(item_ids))) AS item_ids",
-    ).withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
+    return _findings(identified(docs.select("doc_id", "text")), _shards(benchmark, shard_bytes), window, min_percent)
+
+
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, shard_bytes: int = 8 << 20
+) -> DataFrame:
+    """The documents, with all their columns, that ``find_contamination`` does not call contaminated.
+
+    With a benchmark of one shard this is a filter: the texts are read once and not shuffled, however many go. Texts
+    without words stay, rows without an id go, rows that share one count once, and an empty table stays empty.
+    """
+    docs, shards = identified(docs), _shards(benchmark, shard_bytes)
+    if len(shards) > 1:
+        return without(docs, _findings(docs, shards, window, min_percent).where("contaminated"))
+    name = f"hits_{uuid.uuid4().hex}"
+    contaminated = _is_contaminated(_words_within(F.col(name)["spans"]), F.col(name)["n_words"], min_percent)
+    return docs.withColumn(name, _search(shards[0], window)).where(~contaminated).drop(name)

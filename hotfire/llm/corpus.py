@@ -130,6 +130,12 @@ def broadcast_if_small(side: DataFrame, numbers_per_row: str = "0") -> DataFrame
     return F.broadcast(side) if numbers <= limit else side
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``rejected``, with their columns in the same order."""
+    rejected = broadcast_if_small(saved(rejected.select("doc_id")))
+    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
+
+
 def sum_arrays(
     rows: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]], Mapping[str, np.ndarray]]
 ) -> dict[str, np.ndarray]:

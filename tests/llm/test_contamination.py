@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from hotfire.llm.contamination import find_contamination
+from hotfire.llm.contamination import find_contamination, remove_contaminated
 from hotfire.operators.frames import local_frame
 from tests.llm.samples import ODD_TEXTS, by_id, documents, numbered, prose
 
@@ -56,3 +56,16 @@ def test_no_window_spans_two_documents_and_a_twentieth_is_enough(spark):
     assert [result[doc_id]["n_hit"] for doc_id in texts] == [0, 0, 2, 2]
     assert [doc_id for doc_id in texts if result[doc_id]["contaminated"]] == [3]
     assert find_contamination(documents(spark, texts), benchmark.limit(0)).where("n_hit = 0").count() == 4
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("one_shard", [True, False])
+def test_removal_keeps_the_clean_rows_whole_and_shuffles_none_for_one_shard(spark, tmp_path, capsys, one_shard):
+    texts = {1: "red fox" + " x" * 38, 2: "red fox" + " x" * 39, 3: "Red fox, blue jay" + " x" * 60, 4: None, 5: ""}
+    documents(spark, texts).selectExpr("'extra' AS hits", "*", "7 AS n_hit").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    items = documents(spark, {1: "red fox", 2: "blue jay"}).toDF("item_id", "text")
+    kept = remove_contaminated(docs, items, shard_bytes=100 if one_shard else 5)
+    kept.explain()
+    assert ("Exchange" not in capsys.readouterr().out) == one_shard
+    assert sorted(map(tuple, kept.collect())) == [("extra", doc_id, texts[doc_id], 7) for doc_id in (2, 4, 5)]
