@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotfire.llm.contamination import find_contamination
-from hotfire.llm.corpus import broadcast_if_small, identified, saved
+from hotfire.llm.contamination import remove_contaminated
+from hotfire.llm.corpus import identified, saved, without
 from hotfire.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
 from hotfire.llm.language import language_of, learn_languages
 from hotfire.llm.lines import remove_similar_lines
@@ -52,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are linked with nothing and stay. Ids are treated as in ``drop_repeated_lines``.
     """
-    return _without(docs, near_duplicate_groups(docs, shingle_words=5, threshold=0.8).where("NOT kept"))
+    return without(identified(docs), near_duplicate_groups(docs, shingle_words=5, threshold=0.8).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts without words stay. Ids are treated as in ``drop_repeated_lines``.
     """
-    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,11 +69,6 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", "ids", "round_trip")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    docs, rejected = identified(docs), broadcast_if_small(saved(rejected.select("doc_id")))
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
-
-
 STAGES = [
     ("language_id", keep_identified_languages),
     ("line_dedup", drop_repeated_lines),
