@@ -15,7 +15,7 @@ _UNREACHED = np.float32(-2)
 _SCALE = 1 << 29
 _FLOATS_AT_ONCE = 1 << 20
 _FLOATS_IN_CACHE = 1 << 16
-_VISITED_AT_ONCE = 1 << 21
+_VISITED_AT_ONCE = 1 << 23
 _LARGEST_BATCH = 1024
 
 
@@ -75,12 +75,18 @@ class Graph:
         return entries
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Each query's products with its nodes, gathered in portions that stay in the processor's cache."""
+        """Each query's products with its nodes, gathered in portions that stay in the processor's cache.
+
+        Padding with which all rows of a portion begin is skipped.
+        """
         products = np.empty((*nodes.shape, 1), np.float32)
         step = max(1, _FLOATS_IN_CACHE // (nodes.shape[1] * self.vectors.shape[1]))
-        for start in range(0, len(nodes), step):
+        starts = range(0, len(nodes), step)
+        paddings = np.minimum.reduceat((nodes != _NONE).argmax(axis=1), starts).tolist()
+        for start, padding in zip(starts, paddings, strict=True):
             part = slice(start, start + step)
-            np.matmul(self.vectors.take(nodes[part], axis=0), queries[part, :, None], out=products[part])
+            gathered = self.vectors.take(nodes[part, padding:], axis=0, mode="clip")
+            np.matmul(gathered, queries[part, :, None], out=products[part, padding:])
         return np.where(nodes == _NONE, _UNREACHED, products[:, :, 0])
 
     def _search_layer(
@@ -111,9 +117,11 @@ class Graph:
             stale = visited.take(flags := origins[rows] + reached)
             stale[:, 1:] |= reached[:, 1:] == reached[:, :-1]
             visited[flags] = True
-            # Visited nodes become padding, most of which is then cut off.
+            # Visited nodes become padding, most of which is then cut off. Rows with as much of it are put side by side.
             reached = np.sort(reached | -stale.astype(np.int32), axis=1)
-            reached = reached[:, (reached.max(axis=0) != _NONE).argmax() :]
+            paddings = (reached == _NONE).sum(axis=1).clip(max=reached.shape[1] - 1)
+            order = np.argsort(paddings)
+            rows, held, reached = rows[order], held[order], reached[order, paddings.min() :]
             fresh = _beam_items(reached, self._similarities(queries[rows], reached))
             beams[rows] = np.partition(np.hstack([held, fresh]), -beam, axis=1)[:, -beam:]
         return beams
