@@ -3,8 +3,16 @@
 Each token in turn is hidden and predicted from its neighbours on both sides, and the log-probabilities are summed.
 The model learns from the whole corpus: Spark counts every token, and then, in a few turns that each cover other
 documents, all partitions train a copy of the network and Spark averages the copies.
+
+The most frequent tokens have an output of the network each. Every other token, called rare here, is predicted in two
+steps (Brown et al., 1992): the network predicts its class, a hash of its ending, and its count gives its share of the
+class. These shares grow with the corpus, so they stay in a table and reach the texts by a join.
+
+A hidden token must not vouch for itself, so each rare token gives up one occurrence. What a class collects this way
+is dealt out by spelling, which is all that a token seen once or never gets.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -15,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.llm import arrays
-from hotfire.llm.corpus import CHUNK_BYTES, Shared, map_batches, saved, sum_arrays, text_function, with_fields
+from hotfire.llm.corpus import CHUNK_BYTES, Shared, broadcast_if_small, map_batches, saved, sum_arrays, text_function
 from hotfire.llm.text import LETTERS_AND_DIGITS, WHITE_SPACE, Texts, Words, byte_table, chunks
 from hotfire.llm.window_network import NetworkShape, WindowNetwork
 
 _TOKEN_KINDS = byte_table(lambda byte: 0 if byte in WHITE_SPACE else 1 + LETTERS_AND_DIGITS[byte])
-_SCORES = "n_tokens long, n_words long, log_likelihood double"
+_SCORES = "n_tokens long, n_words long, n_rare long, log_likelihood double"
 _EDGE = 256
+_CLASS_BITS = 11
+_CLASSES = 1 << _CLASS_BITS
 _TOKENS_COUNTED_AT_ONCE = 1 << 22
 _TOKENS_SCORED_AT_ONCE = 8192
 
@@ -34,62 +44,109 @@ def _tokens(texts: Texts) -> Words:
     return texts.words_at(edges[runs], edges[runs + 1])
 
 
+def _class_of(endings: np.ndarray) -> np.ndarray:
+    """The class of tokens whose last three bytes, or all if they have fewer, are these little-endian numbers."""
+    return endings.astype(np.uint32) * np.uint32(0x9E3779B1) >> 32 - _CLASS_BITS
+
+
+def _keys(tokens: Words) -> np.ndarray:
+    """A 64-bit hash of each token, whose lowest bits are its class."""
+    lengths = np.minimum(tokens.ends - tokens.starts, 3)
+    endings = arrays.eight_bytes_at(tokens.raw)[tokens.ends - lengths] & arrays.LOW_BYTES[lengths]
+    return (tokens.hashes() << _CLASS_BITS | _class_of(endings)).view(np.int64)
+
+
 @dataclass(frozen=True)
-class MaskedModel:
-    """A vocabulary of token hashes, the network, and a ``spelling`` for all other tokens.
+class Predictor:
+    """The part of the model that every task holds.
 
+    ``outputs`` has the network's output for each of the ``frequent`` keys, and then for each class.
     ``spelling[a, b]`` is the log-probability that byte ``b`` follows ``a``, where 256 is the edge of the token.
+    Adding a class's ``spelling_offsets`` to the log-probability of a spelling gives its log-share of that class.
     """
 
-    vocabulary: pa.Array
+    frequent: pa.Array
+    outputs: np.ndarray
     network: WindowNetwork
     spelling: np.ndarray
+    spelling_offsets: np.ndarray
 
-    def examples(self, texts: Texts, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The window around each token, without the token, and the token's id.
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where in ``outputs`` each key, or else its class, stands."""
+        places = pc.index_in(keys, self.frequent).fill_null(-1).to_numpy()
+        return np.where(places < 0, len(self.frequent) + (keys & _CLASSES - 1), places)
 
-        As a neighbour, a token outside the vocabulary is known by its last byte. Windows end with their text.
+    def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        reach = self.network.shape.reach
+        places = np.arange(len(ids)) + reach * (arrays.owners(offsets) + 1)
+        padded = np.full(len(ids) + reach * len(offsets), self.network.inputs - 1)
+        padded[places] = ids
+        return np.column_stack([padded[places + step] for step in range(-reach, reach + 1) if step])
+
+    def examples(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The window around each token, without the token, and the token's output.
+
+        As a neighbour too, a rare token is known by its class. Windows end with their text.
         """
-        unknown, reach = len(self.vocabulary), self.network.shape.reach
-        ids = pc.index_in(tokens.hashes().view(np.int64), self.vocabulary).fill_null(unknown).to_numpy()
-        places = np.arange(len(ids)) + reach * (arrays.owners(tokens.offsets) + 1)
-        padded = np.full(len(ids) + reach * len(tokens.offsets), self.network.inputs - 1)
-        padded[places] = ids + (ids == unknown) * texts.data[tokens.ends - 1]
-        return np.column_stack([padded[places + step] for step in range(-reach, reach + 1) if step]), ids
+        ids = self.outputs[self._places(_keys(tokens))]
+        return self._windows(ids, tokens.offsets), ids
 
     def score(self, strings: pa.Array) -> pa.StructArray:
-        """The numbers of tokens and words, and the pseudo-log-likelihood, of each text."""
+        """Each text's numbers of tokens, words and rare tokens, and the pseudo-log-likelihood of their outputs."""
         texts = Texts.of(strings).lowered()
         tokens = _tokens(texts)
-        windows, ids = self.examples(texts, tokens)
-        scores = np.zeros(len(ids))
+        places = self._places(_keys(tokens))
+        ids = self.outputs[places]
+        windows, scores = self._windows(ids, tokens.offsets), np.zeros(len(ids))
         for start in range(0, len(ids), _TOKENS_SCORED_AT_ONCE):
             part = slice(start, start + _TOKENS_SCORED_AT_ONCE)
             scores[part] = self.network.log_probabilities(windows[part], ids[part])
 
-        rare = np.flatnonzero(ids == len(self.vocabulary))
-        data, firsts, lasts = texts.data, tokens.starts[rare], tokens.ends[rare] - 1
-        inner, inner_offsets = arrays.ranges(firsts, lasts - firsts), arrays.offsets_of(lasts - firsts)
-        scores[rare] += arrays.reduce_rows(np.add, self.spelling[data[inner], data[inner + 1]], inner_offsets)
-        scores[rare] += self.spelling[_EDGE, data[firsts]] + self.spelling[data[lasts], _EDGE]
-        is_word = np.frombuffer(LETTERS_AND_DIGITS, np.uint8)[data[tokens.starts]]
+        is_word = np.frombuffer(LETTERS_AND_DIGITS, np.uint8)[texts.data[tokens.starts]]
         return arrays.structs(
             n_tokens=tokens.counts,
             n_words=arrays.reduce_rows(np.add, is_word, tokens.offsets, np.int64),
+            n_rare=arrays.reduce_rows(np.add, places >= len(self.frequent), tokens.offsets, np.int64),
             log_likelihood=arrays.reduce_rows(np.add, scores, tokens.offsets),
         )
 
+    def rare_tokens(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """For each rare token of the texts: its text's ``digest``, its key, and the log-share of its spelling."""
+        texts = Texts.of(chunk["text"]).lowered()
+        tokens = _tokens(texts)
+        keys = _keys(tokens)
+        rare = np.flatnonzero(self._places(keys) >= len(self.frequent))
+        data, keys, firsts, lasts = texts.data, keys[rare], tokens.starts[rare], tokens.ends[rare] - 1
+        inner, inner_offsets = arrays.ranges(firsts, lasts - firsts), arrays.offsets_of(lasts - firsts)
+        spelled = arrays.reduce_rows(np.add, self.spelling[data[inner], data[inner + 1]], inner_offsets)
+        spelled += self.spelling[_EDGE, data[firsts]] + self.spelling[data[lasts], _EDGE]
+        spelled += self.spelling_offsets[keys & _CLASSES - 1]
+        digests = chunk["digest"].take(arrays.owners(np.searchsorted(rare, tokens.offsets)))
+        return pa.record_batch({"digest": digests, "key": keys, "spelled": spelled.astype(np.float32)})
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, and a table with the ``share`` of its class for the ``key`` of every rare token seen repeatedly."""
+
+    predictor: Predictor
+    shares: DataFrame
+
+    def score(self, strings: pa.Array) -> pa.StructArray:
+        """What the network says of each text. ``score_fluency`` adds the rare tokens' shares of their classes."""
+        return self.predictor.score(strings)
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of tokens, and of pairs of neighbouring bytes."""
 
     def rows(is_pair: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"is_pair": np.full(len(keys), is_pair), "key": keys.view(np.int64), "n": counts})
+        return pa.record_batch({"is_pair": np.full(len(keys), is_pair), "key": keys, "n": counts})
 
     held, pairs = [], np.zeros(1 << 16, np.int64)
     for chunk in chunks(batches, CHUNK_BYTES):
         texts = Texts.of(chunk["text"]).lowered()
-        held.append(_tokens(texts).hashes())
+        held.append(_keys(_tokens(texts)))
         pairs += np.bincount(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:], minlength=len(pairs))
         if sum(map(len, held)) >= _TOKENS_COUNTED_AT_ONCE:
             yield rows(False, *np.unique(np.concatenate(held), return_counts=True))
@@ -108,23 +165,50 @@ def _spelling_counts(pairs: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _counted_model(texts: DataFrame, vocabulary_size: int, shape: NetworkShape, seed: int) -> MaskedModel:
+def _spelled_into_classes(follows: np.ndarray) -> np.ndarray:
+    """For each class, the probability that a token falls into it if each byte is drawn as it ``follows`` the last."""
+    first, inner, last = follows[_EDGE, :_EDGE], follows[:_EDGE, :_EDGE], follows[:_EDGE, _EDGE]
+    one, closing = np.arange(_EDGE), inner * last
+    two = (one[:, None] | one << 8).ravel()
+    masses = np.bincount(_class_of(one), first * last, _CLASSES)
+    masses += np.bincount(_class_of(two), (first[:, None] * closing).ravel(), _CLASSES)
+    for byte, visits in enumerate(np.linalg.solve(np.eye(_EDGE) - inner.T, first)):
+        masses += visits * np.bincount(_class_of(byte | two << 8), (inner[byte, :, None] * closing).ravel(), _CLASSES)
+    return masses
+
+
+def _counted_model(texts: DataFrame, own_outputs: int, shape: NetworkShape, seed: int) -> MaskedModel:
     """The model before training, from exact counts over all texts."""
     partial = map_batches(texts, _count, "is_pair boolean, key long, n long")
     counts = saved(partial.groupBy("is_pair", "key").agg(F.sum("n").alias("n")))
-    top = counts.where("NOT is_pair").orderBy(F.desc("n"), "key").limit(vocabulary_size).toArrow()
+    tokens = counts.where("NOT is_pair").select("key", "n")
+    top = tokens.where("n > 1").orderBy(F.desc("n"), "key").limit(own_outputs).toArrow()
     top = top.sort_by([("n", "descending"), ("key", "ascending")])
-    pairs = np.zeros((256, 256))
+    rare = tokens.withColumn("class", F.pmod("key", F.lit(_CLASSES)))
+    if len(top):
+        n, key = top["n"][-1].as_py(), top["key"][-1].as_py()
+        rare = rare.where((F.col("n") < n) | (F.col("n") == n) & (F.col("key") > key))
+    classes = saved(rare.groupBy("class").agg(F.sum("n").alias("total"), F.count("*").alias("members")))
+    # Every class has one more occurrence to deal out by spelling, so that an empty one has some too.
+    shares = rare.where("n > 1").join(F.broadcast(classes), "class").selectExpr("key", "(n - 1) / (total + 1) AS share")
+
+    totals, members, pairs = np.zeros(_CLASSES), np.zeros(_CLASSES), np.zeros((256, 256))
+    for row in classes.collect():
+        totals[row["class"]], members[row["class"]] = row.total, row.members
     for row in counts.where("is_pair").collect():
         pairs[divmod(row.key, 256)] = row.n
-    known, spelled = top["n"].to_numpy(), _spelling_counts(pairs)
-    frequencies = np.append(known, spelled[_EDGE].sum() - known.sum())
-    network = WindowNetwork.from_counts(len(known) + 257, frequencies, shape, seed)
-    spelling = np.log((spelled + 0.1) / (spelled + 0.1).sum(axis=1, keepdims=True))
-    return MaskedModel(top["key"].combine_chunks(), network, spelling)
+    follows = _spelling_counts(pairs) + 0.1
+    follows /= follows.sum(axis=1, keepdims=True)
+    offsets = np.log((members + 1) / (totals + 1) / _spelled_into_classes(follows))
 
+    frequencies = np.append(top["n"].to_numpy(), totals)
+    order = np.argsort(-frequencies, kind="stable")
+    network = WindowNetwork.from_counts(len(order) + 1, frequencies[order], shape, seed)
+    predictor = Predictor(top["key"].combine_chunks(), np.argsort(order), network, np.log(follows), offsets)
+    return MaskedModel(predictor, saved(shares))
 
-def _trained_on(texts: DataFrame, model: MaskedModel, batch_size: int, rate: float, seed: int) -> MaskedModel:
+
+def _trained_on(texts: DataFrame, model: Predictor, batch_size: int, rate: float, seed: int) -> Predictor:
     """The model after each partition has made one Adagrad pass, averaged by the number of tokens."""
     shared = Shared(texts.sparkSession, model)
 
@@ -133,8 +217,7 @@ def _trained_on(texts: DataFrame, model: MaskedModel, batch_size: int, rate: flo
         network = start.network.with_weights(start.network.weights)
         squares = np.ones_like(network.weights)
         for chunk in chunks(batches, CHUNK_BYTES):
-            lowered = Texts.of(chunk["text"]).lowered()
-            windows, ids = start.examples(lowered, _tokens(lowered))
+            windows, ids = start.examples(_tokens(Texts.of(chunk["text"]).lowered()))
             order = random.permutation(len(ids))
             for first in range(0, len(ids), batch_size):
                 batch = order[first : first + batch_size]
@@ -150,7 +233,7 @@ def _trained_on(texts: DataFrame, model: MaskedModel, batch_size: int, rate: flo
 
 def train_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 8192,
+    own_outputs: int = 8192,
     shape: NetworkShape = NetworkShape(),
     turns: int = 3,
     batch_size: int = 8192,
@@ -159,26 +242,45 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on every token of every ``text`` once, averaging the partitions' weights ``turns`` times.
 
-    Tokens are runs of letters and digits or of punctuation, with A to Z in lower case. The weights depend slightly
-    on how the rows are partitioned. With no turns the model knows frequencies only, and with no tokens to learn from
-    it spells everything with equally likely bytes.
+    Tokens are runs of letters and digits or of punctuation, with A to Z in lower case. The model knows every token
+    that occurs more than once: the ``own_outputs`` most frequent directly, and all others through their classes.
+    The weights depend slightly on how the rows are partitioned. With no turns the model knows frequencies only, and
+    with no tokens to learn from it spells everything with equally likely bytes.
     """
-    model = _counted_model(docs.select("text"), vocabulary_size, shape, seed)
-    turn_of_row = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(turns))
+    model = _counted_model(docs.select("text"), own_outputs, shape, seed)
+    predictor, turn_of_row = model.predictor, F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(turns))
     for turn in range(turns):
         texts = docs.select("text").where(turn_of_row == turn)
-        model = _trained_on(texts, model, batch_size, learning_rate / (1 + turn), seed + turn)
-    return model
+        predictor = _trained_on(texts, predictor, batch_size, learning_rate / (1 + turn), seed + turn)
+    return replace(model, predictor=predictor)
+
+
+def _mean_log_shares(docs: DataFrame, predictor: Shared[Predictor], shares: DataFrame) -> DataFrame:
+    """By ``digest`` of a text, the mean log-share of its rare tokens. Unlike a sum, it is the same with copies."""
+
+    def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(predictor.get().rare_tokens, chunks(batches, CHUNK_BYTES))
+
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    tokens = map_batches(texts, rare_tokens, "digest long, key long, spelled float")
+    priced = tokens.join(shares.hint("shuffle_hash"), "key", "left")
+    return saved(priced.groupBy("digest").agg(F.expr("avg(coalesce(ln(share + exp(spelled)), spelled)) AS mean")))
 
 
 def score_fluency(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``n_words``, the summed ``log_likelihood`` of each whole ``text``, and its ``score``.
 
     The score is the sum per word, and higher means more natural. It is not taken per token, since cheap punctuation
-    would then improve it. A token outside the vocabulary also pays for its spelling, so gibberish scores low. A null
-    or blank text sums to 0, and a text without words counts as one word. Every row is returned, and columns with
-    these names are replaced.
+    would then improve it. A token seen once or never pays for its spelling, so gibberish scores low. A null or blank
+    text sums to 0, and a text without words counts as one word. Every row is returned, and columns with these names
+    are replaced.
     """
-    shared = Shared(docs.sparkSession, model)
-    scored = with_fields(docs, text_function(lambda strings: shared.get().score(strings), _SCORES)("text"))
+    shared = Shared(docs.sparkSession, model.predictor)
+    own, digest, mean = (f"{name}_{uuid.uuid4().hex}" for name in ("own", "digest", "mean"))
+    means = broadcast_if_small(_mean_log_shares(docs, shared, model.shares).toDF(digest, mean))
+    by_network = text_function(lambda strings: shared.get().score(strings), _SCORES)("text")
+    scored = docs.withColumns({own: by_network, digest: F.xxhash64("text")}).join(means, digest, "left")
+    likelihood = F.expr(f"{own}.log_likelihood + if({own}.n_rare > 0, {own}.n_rare * {mean}, 0)")
+    counts = {name: F.col(own)[name] for name in ("n_tokens", "n_words")}
+    scored = scored.withColumns(counts | {"log_likelihood": likelihood}).drop(own, digest, mean)
     return scored.withColumn("score", F.expr("log_likelihood / greatest(n_words, 1)"))

@@ -14,6 +14,8 @@ import numpy as np
 from hotfire.llm.arrays import offsets_of, owners
 
 _CLASS_GROWTH = 4
+# Up to this size, logits can be raised and summed in single precision as they are.
+_SAFE_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -80,14 +82,20 @@ class WindowNetwork:
             if last > first and high - low > 1:
                 yield "tokens", slice(low, high), slice(first, last), tokens[first:last] - low
 
+    def _may_overflow(self, parts: dict[str, np.ndarray]) -> bool:
+        """Activations lie between -1 and 1, so no logit is larger than the summed sizes of its weights."""
+        ones = np.ones(self.shape.hidden + 1, self.weights.dtype)
+        return any((np.abs(parts[layer]) @ ones).max() > _SAFE_LOGIT for layer in ("classes", "tokens"))
+
     def log_probabilities(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token given its window."""
         order, parts = np.argsort(self._class_of[tokens], kind="stable"), self._parts(self.weights)
         _, hidden = self._activations(parts, windows.take(order, axis=0))
-        sums = np.zeros(len(tokens), self.weights.dtype)
+        sums, shift = np.zeros(len(tokens), self.weights.dtype), self._may_overflow(parts)
         for layer, outputs, rows, answers in self._choices(tokens[order]):
             logits = parts[layer][outputs] @ hidden[rows].T
-            logits -= logits.max(axis=0)
+            if shift:
+                logits -= logits.max(axis=0)
             chosen = logits[answers, np.arange(len(answers))]
             sums[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
         result = np.empty_like(sums)
@@ -99,10 +107,11 @@ class WindowNetwork:
         order, parts = np.argsort(self._class_of[tokens], kind="stable"), self._parts(self.weights)
         windows, gradient = windows.take(order, axis=0), np.zeros_like(self.weights)
         slopes, (joined, hidden) = self._parts(gradient), self._activations(parts, windows)
-        by_hidden = np.zeros_like(hidden)
+        by_hidden, shift = np.zeros_like(hidden), self._may_overflow(parts)
         for layer, outputs, rows, answers in self._choices(tokens[order]):
             errors = parts[layer][outputs] @ hidden[rows].T
-            errors -= errors.max(axis=0)
+            if shift:
+                errors -= errors.max(axis=0)
             np.exp(errors, out=errors)
             errors *= 1 / errors.sum(axis=0)
             errors[answers, np.arange(len(answers))] -= 1

@@ -1,9 +1,11 @@
 import random
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hotfire.llm import fluency
 from hotfire.llm.fluency import score_fluency, train_masked_model
 from hotfire.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.samples import by_id, documents
@@ -32,6 +34,12 @@ def test_probabilities_sum_to_one(network):
     assert np.exp(network.log_probabilities(windows, np.arange(17)[::-1])).sum() == pytest.approx(1)
 
 
+def test_large_weights_do_not_overflow(network):
+    large, windows = network.with_weights(100 * network.weights), np.tile([3, 19, 0, 7], (17, 1))
+    assert np.exp(large.log_probabilities(windows, np.arange(17))).sum() == pytest.approx(1, rel=1e-4)
+    assert np.isfinite(large.gradient(windows, np.arange(17))).all()
+
+
 def test_the_gradient_is_that_of_the_loss(network):
     draw = np.random.default_rng(1)
     windows, tokens = draw.integers(0, 20, (40, 4)), draw.integers(0, 17, 40)
@@ -63,3 +71,37 @@ def test_a_score_covers_the_whole_text_and_no_other(model):
     alone = [model.score(pa.array([text]))[0]["log_likelihood"].as_py() for text in [*texts, texts[2] + " tail1"]]
     np.testing.assert_allclose(together, alone[:3], rtol=1e-4, atol=1e-4)
     assert alone[3] < alone[2] - 1
+
+
+def test_a_word_keeps_its_count_however_many_are_more_frequent(spark):
+    # Made-up words with the same pairs of letters and the same ending, so that only their counts tell them apart.
+    often, seldom, once, never = ["x" + "x".join(order) + "xing" for order in permutations("abc")][:4]
+    common = " ".join(f"w{number}" for number in range(9000))
+    corpus = [common] * 50 + [often] * 47 + [seldom] * 3 + [once]
+    counted = train_masked_model(documents(spark, list(enumerate(corpus))), turns=0)
+    texts = [often, seldom, once, never, often, f"{often} {seldom} {often}"]
+    result = by_id(score_fluency(documents(spark, list(enumerate(texts))), counted))
+    sums = [result[doc_id]["log_likelihood"] for doc_id in range(len(texts))]
+    assert sums[0] - sums[1] == pytest.approx(np.log(46 / 2), abs=0.1)
+    assert sums[1] - 3 > sums[2] == pytest.approx(sums[3])
+    assert sums[4:] == pytest.approx([sums[0], 2 * sums[0] + sums[1]])
+    assert len(counted.predictor.frequent) + counted.shares.count() == 9002
+
+
+def test_words_without_an_output_of_their_own_are_predicted_from_their_neighbours(spark, no_broadcasts):
+    docs = documents(spark, {seed: " ".join(phrases(200, seed)) for seed in range(300)})
+    natural = phrases(300, 1000)
+    texts = {1: " ".join(natural), 2: " ".join(random.Random(0).sample(natural, len(natural)))}
+    result = by_id(score_fluency(documents(spark, texts), train_masked_model(docs, 2, batch_size=128)))
+    assert 0 > result[1]["score"] > -0.3 > -3 > result[2]["score"]
+
+
+def test_the_spelled_mass_of_a_class_is_that_of_its_tokens():
+    follows = np.zeros((257, 257))
+    follows[np.ix_([256, 97, 98], [97, 98, 256])] = [[0.7, 0.3, 0], [0.1, 0.2, 0.7], [0.15, 0.05, 0.8]]
+    expected, begun = np.zeros(fluency._CLASSES), {b"a": 0.7, b"b": 0.3}
+    for _ in range(12):
+        keys = fluency._keys(fluency._tokens(fluency.Texts.of(pa.array(list(begun)))))
+        np.add.at(expected, keys % fluency._CLASSES, [mass * follows[word[-1], 256] for word, mass in begun.items()])
+        begun = {word + bytes([byte]): mass * follows[word[-1], byte] for word, mass in begun.items() for byte in b"ab"}
+    np.testing.assert_allclose(fluency._spelled_into_classes(follows), expected, atol=1e-6)
