@@ -1,14 +1,21 @@
 """Confidence intervals for test errors, by resampling whole runs, since the readings of one run are not independent."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hotfire.functions.values import double, unit_label
 from hotfire.models.features import TARGET
-from hotfire.operators.frames import aggregate, derive
+from hotfire.operators.frames import aggregate, derive, gathered, packed
 from hotfire.operators.ranking import number_rows
 from hotfire.operators.staging import SideTable, stage
 from hotfire.schema import SEED
 
+DRAWS_AT_ONCE = 1 << 21
+
 _RUN_SUMS = {
     "n": "count(*)",
     "squares": "sum(residual * residual)",
@@ -18,7 +25,13 @@ _RUN_SUMS = {
     "low": f"min({TARGET})",
     "high": f"max({TARGET})",
 }
-_SPREAD = "sum(n * (variance + shift * shift)) - power(sum(n * shift), 2) / sum(n)"
+_AROUND_CENTRE = {"shifts": "n * (mean - centre)", "spreads": "n * (variance + (mean - centre) * (mean - centre))"}
+_ADDED = ("n", "squares", "sizes", *_AROUND_CENTRE)
+_GROUP = ["model_name", "scope", "n_runs"]
+_POOLED = "model_name string, scope string, n_runs long, resample long, " + ", ".join(
+    f"{name} double" for name in (*_ADDED, "low", "high")
+)
+_SPREAD = "sum(spreads) - power(sum(shifts), 2) / sum(n)"
 _POOLED_METRICS = {
     "rmse": "sqrt(sum(squares) / sum(n))",
     "mae": "sum(sizes) / sum(n)",
@@ -28,6 +41,38 @@ _POOLED_METRICS = {
 }
 
 
+def _pooled(runs: DataFrame, draws: DataFrame, width: int) -> DataFrame:
+    """Each resample's sums over each block of numbered ``runs``. A draw is the ``cell`` number * width + resample.
+
+    Draws outnumber runs ``width`` times, so they are not joined: they travel packed to their block, and are counted.
+    """
+    block_runs = max(1, DRAWS_AT_ONCE // width)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, block_runs * width):
+            blocks, cells = np.divmod(np.sort(chunk["cell"].to_numpy()), block_runs * width)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            yield pa.record_batch({"block": blocks[starts], "cells": packed(cells.astype(np.uint32), starts)})
+
+    def pool(own_draws: pa.Table, own_runs: pa.Table) -> pa.Table:
+        cells = np.frombuffer(b"".join(own_draws["cells"].to_pylist()), np.uint32)
+        counts, tables = np.bincount(cells, minlength=block_runs * width).reshape(block_runs, width), []
+        for group, own in own_runs.to_pandas().sort_values("number").groupby(_GROUP):
+            times = counts[own["number"].to_numpy() % block_runs]
+            drawn = times > 0
+            columns = {name: pa.repeat(value, width) for name, value in zip(_GROUP, group, strict=True)}
+            columns["resample"] = np.arange(width)
+            columns |= {name: np.where(drawn, times * own[[name]].to_numpy(float), 0).sum(axis=0) for name in _ADDED}
+            columns["low"] = np.where(drawn, own[["low"]].to_numpy(float), np.inf).min(axis=0)
+            columns["high"] = np.where(drawn, own[["high"]].to_numpy(float), -np.inf).max(axis=0)
+            tables.append(pa.table(columns).filter(drawn.any(axis=0)))
+        return pa.concat_tables(tables)
+
+    dealt = draws.mapInArrow(deal, "block long, cells binary").groupBy("block")
+    placed = derive(runs, {"block": f"number DIV {block_runs}"}).groupBy("block")
+    return dealt.cogroup(placed).applyInArrow(pool, _POOLED)
+
+
 def error_intervals(scored: DataFrame, resamples: int = 1000, confidence: float = 0.95, seed: int = SEED) -> DataFrame:
     """Each model's RMSE, MAE and R squared with a percentile interval, over all rows (``test``) and per unit.
 
@@ -36,17 +81,21 @@ def error_intervals(scored: DataFrame, resamples: int = 1000, confidence: float
     """
     sums = aggregate(scored, ["model_name", "uid", "sn"], _RUN_SUMS)
     sums = stage(derive(sums, {"scope": f"explode(array('test', {unit_label('sn')}))"}))
-    places = stage(number_rows(sums.select("scope", "uid").distinct(), ["scope"], ["uid"], "place"))
-    scopes = SideTable.of(aggregate(sums, ["scope"], {"n_runs": "count(DISTINCT uid)", "centre": "avg(mean)"}))
-    runs = derive(scopes.join_to(sums.join(places, ["scope", "uid"]), ["scope"]), {"shift": "mean - centre"})
+    numbers = stage(number_rows(sums.select("scope", "uid").distinct(), [], ["scope", "uid"], "number"))
+    numbered = sums.join(numbers, ["scope", "uid"])
+    extents = {"n_runs": "count(DISTINCT uid)", "first_number": "min(number)", "centre": "avg(mean)"}
+    scopes = SideTable.of(aggregate(numbered, ["scope"], extents))
+    runs = derive(scopes.join_to(numbered, ["scope"]), _AROUND_CENTRE)
 
     # Resample 0 takes every run once, and so gives the metric itself.
-    drawn = f"if(resample = 0, place, 1 + pmod(xxhash64(scope, resample, place, {seed}), n_runs))"
-    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = scopes.join_to(places, ["scope"]).repartition(tasks)
+    chance = f"xxhash64(scope, resample, number - first_number + 1, {seed})"
+    drawn = f"if(resample = 0, number, first_number + pmod({chance}, n_runs))"
+    width, cores = resamples + 1, scored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(numbers.count() * width / DRAWS_AT_ONCE))
+    spread = scopes.join_to(numbers, ["scope"]).repartition(tasks)
     draws = derive(spread, {"resample": f"explode(sequence(0, {resamples}))"})
-    pooled = SideTable.of(runs).join_to(draws.selectExpr("scope", "resample", f"{drawn} AS place"), ["scope", "place"])
-    metrics = aggregate(pooled, ["model_name", "scope", "n_runs", "resample"], _POOLED_METRICS)
+    pooled = _pooled(runs, draws.selectExpr(f"{drawn} * {width} + resample AS cell"), width)
+    metrics = aggregate(pooled, [*_GROUP, "resample"], _POOLED_METRICS)
 
     def quantile(probability: float) -> str:
         return f"percentile(if(resample > 0, value, NULL), {double(probability)})"

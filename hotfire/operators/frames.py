@@ -1,10 +1,11 @@
 """Small conveniences for building DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +17,7 @@ from hotfire.errors import TooManyRowsError
 from hotfire.functions.values import named
 
 MAX_CONCURRENT_ACTIONS = 8
+CHUNK_ROWS = 1 << 18
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
@@ -55,6 +57,26 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int = CHUNK_ROWS) -> Iterator[pa.RecordBatch]:
+    """A task's batches joined into chunks of about ``rows`` rows, for work that has a fixed cost per batch."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
+def packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``numbers`` as binary values, of which one begins at each of the rows ``starts``."""
+    row_bytes = numbers[:1].nbytes
+    offsets = (np.append(starts, len(numbers)) * row_bytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
