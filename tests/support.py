@@ -2,13 +2,17 @@
 
 import inspect
 import math
+import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hotfire.operators.staging import shared_folder
 from hotfire.queries import archive, delivery, exploration, live, scoring, selection, sql, training
 from hotfire.schema import TABLES
 
@@ -59,6 +63,16 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
+def staged_bytes(spark: SparkSession) -> dict[Path, int]:
+    """The size of every file in the session's shared folder."""
+    sizes = {}
+    for folder, _, names in os.walk(urlparse(shared_folder(spark)).path):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[Path(folder, name)] = Path(folder, name).stat().st_size
+    return sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

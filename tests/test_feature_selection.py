@@ -16,7 +16,7 @@ from hotfire.plans.feature_tables import ArchivedRuns
 from hotfire.queries import selection as queries
 from hotfire.session import MAX_GROUP_ROWS
 from tests.brute_force import FEATURES, feature_splits, ridge, scaler
-from tests.support import by_sql, settings
+from tests.support import by_sql, settings, staged_bytes
 
 close = partial(pytest.approx, rel=1e-7, abs=1e-10)
 
@@ -161,3 +161,9 @@ def test_neighbour_information_copes_with_a_stuck_sensor(spark, train, slab_rows
     data = FeatureSet(spark.createDataFrame(stuck))
     with settings(spark, {MAX_GROUP_ROWS: slab_rows}):
         assert neighbour_information(data) == pytest.approx(information_from_all_pairs(data), abs=1e-6)
+
+
+def test_neighbour_information_stages_less_than_one_copy_of_its_input(spark, train):
+    data, before = FeatureSet(spark.createDataFrame(train.head(900))), staged_bytes(spark)
+    assert len(neighbour_information(data)) == len(FEATURES)
+    assert sum(size for path, size in staged_bytes(spark).items() if path not in before) < 900 * len(FEATURES) * 8
