@@ -1,18 +1,33 @@
 """Questions about the campaign as a whole: which tests are missing, how fast units respond, and how they differ."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hotfire.functions.statistics import correlation, population_std
 from hotfire.functions.values import finite
-from hotfire.operators.frames import aggregate, derive, long_form
+from hotfire.models.slabs import in_rounds, slab_edges
+from hotfire.operators.frames import aggregate, derive, gathered, long_form, packed, union_all
 from hotfire.operators.layouts import RunLayout
 from hotfire.operators.ranking import running_total
 from hotfire.operators.recordings import Recordings
-from hotfire.operators.staging import SideTable, stage_table
+from hotfire.operators.staging import SideTable, stage_round, stage_table
 from hotfire.runs.metadata import SPLIT
 from hotfire.schema import PLANNED_TESTS, PLANNED_UNITS, SAMPLING_RATE_HZ, SIGNALS
+from hotfire.session import max_group_rows
+
+# A bare value is so small that a task, and a round, may hold this many for each of its usual rows.
+_VALUES_PER_ROW = 8
+_SLAB_FIGURES = pa.schema(
+    {"variable": "string", "sn": "int64", "n_below": "int64", "n_above": "int64", "ks_distance": "double"}
+)
 
 
 def coverage(metadata: DataFrame, samples: DataFrame) -> DataFrame:
@@ -72,26 +87,85 @@ def unit_drift(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """How far each test unit's values of the staged ``rows`` lie from those of the train split.
 
     The Kolmogorov-Smirnov distance is exact. It is greatest at or just below one of the unit's own values, so it
-    follows from two running totals over the distinct values: of the train rows, and of the unit's rows.
+    follows from two running totals over the distinct values: of the train rows, and of the unit's rows. Each variable
+    is cut into slabs, which continue the totals of the slabs before them. The values are shuffled once, packed and a
+    few variables at a time, and only a few figures per slab and unit are kept.
     """
-    values = long_form(derive(rows, {"sn": "if(split = 'train', NULL, sn)"}), ["sn"], variables, "variable")
+    rows = rows.selectExpr("bigint(if(split = 'train', NULL, sn)) AS sn", *(f"double({v}) AS {v}" for v in variables))
+    values = long_form(rows, ["sn"], variables, "variable")
     summary = {"n_rows": "count(*)", "mean": "avg(value)", "std": population_std("value")}
     groups = SideTable.of(aggregate(values, ["variable", "sn"], summary)).frame
     train = groups.where("sn IS NULL").selectExpr("variable", "n_rows AS n_train", "mean AS train_mean", "std AS scale")
     compared = SideTable.of(groups.where("sn IS NOT NULL").join(train, "variable"))
 
-    counts = aggregate(values, ["variable", "value", "sn"], {"n": "count(*)"})
-    holders = {"train_at": "sum(if(sn IS NULL, n, 0))", "units": "collect_list(if(sn IS NULL, NULL, struct(sn, n)))"}
-    distinct = stage_table(aggregate(counts, ["variable", "value"], holders))
-    placed = running_total(distinct, ["variable"], "value", "train_at", "train_through")
-    placed = stage_table(placed.selectExpr("* EXCEPT (units)", "inline(units)"))
-    both = running_total(placed, ["variable", "sn"], "value", "n", "unit_through")
-    at = "abs(unit_through / n_rows - train_through / n_train)"
-    below = "abs((unit_through - n) / n_rows - (train_through - train_at) / n_train)"
+    spark, n = rows.sparkSession, rows.count()
+    load = math.ceil(n / _VALUES_PER_ROW)
+    edges = slab_edges(rows, variables, n, max(2, math.ceil(load / max_group_rows(spark))))
+    shared = spark.sparkContext.broadcast(dict(zip(variables, edges, strict=True)))
+    slab, unit = ["variable", "slab"], ["variable", "sn"]
+    sizes = stage_table(aggregate(_in_slabs(rows, variables, shared), [*slab, "sn"], {"n": "sum(n)"}))
+    of_train = aggregate(sizes, slab, {"train_at": "sum(if(sn IS NULL, n, 0))"})
+    of_train = running_total(of_train, ["variable"], "slab", "train_at", "train_through")
+    of_units = running_total(sizes.where("sn IS NOT NULL"), unit, "slab", "n", "unit_through")
+    totals = stage_table(compared.join_to(of_units.join(of_train, slab), unit))
+
+    def measure(some: Sequence[str]) -> DataFrame:
+        own_totals = totals.where(F.col("variable").isin(*some)).groupBy(*slab)
+        slabs = _in_slabs(rows, some, shared).groupBy(*slab).cogroup(own_totals)
+        return stage_round(slabs.applyInArrow(_compare_in_slab, from_arrow_schema(_SLAB_FIGURES)))
+
     figures = {
-        "n_below": "sum(if(train_through = 0, n, 0))",
-        "n_above": "sum(if(train_through - train_at = n_train, n, 0))",
+        "n_below": "sum(n_below)",
+        "n_above": "sum(n_above)",
         "mean_shift": "min((mean - train_mean) / if(scale > 0, scale, 1))",
-        "ks_distance": f"max(greatest({at}, {below}))",
+        "ks_distance": "max(ks_distance)",
     }
-    return aggregate(compared.join_to(both, ["variable", "sn"]), ["sn", "variable", "n_rows", "n_train"], figures)
+    measured = union_all(map(measure, in_rounds(spark, variables, load)))
+    return aggregate(compared.join_to(measured, unit), ["sn", "variable", "n_rows", "n_train"], figures)
+
+
+def _in_slabs(rows: DataFrame, variables: Sequence[str], edges: Broadcast) -> DataFrame:
+    """Blocks of a unit's distinct ``numbers`` in one slab, with their ``counts``, which add up to ``n``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches):
+            units = chunk["sn"].dictionary_encode(null_encoding="encode")
+            codes = units.indices.to_numpy()
+            for sn, places in zip(units.dictionary, np.split(np.argsort(codes), np.bincount(codes).cumsum())):
+                own = chunk.take(places)
+                yield pa.concat_batches([blocks(sn, variable, own[variable]) for variable in variables])
+
+    def blocks(sn: pa.Scalar, variable: str, values: pa.Array) -> pa.RecordBatch:
+        numbers, counts = np.unique(values.drop_null().to_numpy(), return_counts=True)
+        slabs = np.searchsorted(edges.value[variable], numbers)
+        starts = np.flatnonzero(np.diff(slabs, prepend=-1))
+        labels = {"variable": pa.repeat(variable, len(starts)), "slab": slabs[starts], "sn": pa.repeat(sn, len(starts))}
+        content = {"numbers": packed(numbers, starts), "counts": packed(counts.astype(np.int32), starts)}
+        return pa.record_batch(labels | {"n": np.add.reduceat(counts, starts)} | content)
+
+    layout = "variable string, slab long, sn long, n long, numbers binary, counts binary"
+    return rows.select("sn", *variables).mapInArrow(deal, layout)
+
+
+def _steps(blocks: Sequence[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers of some blocks, ascending, and how many values lie below each and in all."""
+    numbers, places = np.unique(np.frombuffer(b"".join(block["numbers"] for block in blocks)), return_inverse=True)
+    counts = np.frombuffer(b"".join(block["counts"] for block in blocks), np.int32)
+    return numbers, np.append(0, np.bincount(places, counts).cumsum()).astype(np.int64)
+
+
+def _compare_in_slab(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+    by_unit, figures = defaultdict(list), []
+    for block in blocks.to_pylist():
+        by_unit[block["sn"]].append(block)
+    train_numbers, train_steps = _steps(by_unit[None])
+    for unit in totals.to_pylist():
+        numbers, steps = _steps(by_unit[unit["sn"]])
+        shares, counts = (unit["unit_through"] - unit["n"] + steps) / unit["n_rows"], np.diff(steps)
+        earlier, n_train = unit["train_through"] - unit["train_at"], unit["n_train"]
+        below = earlier + train_steps[np.searchsorted(train_numbers, numbers, "left")]
+        through = earlier + train_steps[np.searchsorted(train_numbers, numbers, "right")]
+        distance = max(np.abs(shares[:-1] - below / n_train).max(), np.abs(shares[1:] - through / n_train).max())
+        outside = {"n_below": counts[through == 0].sum(), "n_above": counts[below == n_train].sum()}
+        figures.append(unit | outside | {"ks_distance": distance})
+    return pa.Table.from_pylist(figures, _SLAB_FIGURES)

@@ -7,9 +7,10 @@ import pytest
 from hotfire.analysis.campaign import unit_drift
 from hotfire.models.bootstrap import error_intervals
 from hotfire.queries import archive
+from hotfire.session import MAX_GROUP_ROWS
 from tests.awkward import firing, run, write_tables
 from tests.brute_force import errors
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, staged_bytes
 
 
 def test_a_test_is_done_once_a_run_of_it_has_readings(spark, tmp_path):
@@ -44,6 +45,27 @@ def test_drift_worked_out_by_hand(spark):
     }
 
 
+def test_drift_is_exact_across_slabs_and_rounds_without_staging_the_values(spark):
+    rows = spark.range(60_000).selectExpr(
+        "12 + id % 3 AS sn",
+        "if(id % 3 = 0, 'train', 'test') AS split",
+        "if(id % 11 = 0, NULL, sin(id) * (1 + id % 3 / 50)) AS smooth",
+        "greatest(0D, round(cos(id) + id % 3 / 5, 1)) AS tied",
+    )
+    before = staged_bytes(spark)
+    with settings(spark, {MAX_GROUP_ROWS: 200}):
+        found = unit_drift(rows, ["smooth", "tied"]).collect()
+    assert sum(size for path, size in staged_bytes(spark).items() if path not in before) < 60_000 * 4
+
+    table = rows.toPandas()
+    assert len(found) == 4
+    for row in found:
+        train, own = (np.sort(table[table.sn == sn][row.variable].dropna()) for sn in (12, row.sn))
+        shares = [np.searchsorted(side, np.append(train, own), "right") / len(side) for side in (train, own)]
+        assert row[2:6] == (len(own), len(train), (own < train[0]).sum(), (own > train[-1]).sum())
+        assert row.ks_distance == np.abs(shares[0] - shares[1]).max()
+
+
 def test_intervals_lie_where_a_plain_bootstrap_puts_them(spark):
     draw = np.random.default_rng(1)
     runs = [draw.normal(0, [3, 0.2 + uid / 10], (5 + uid, 2)) for uid in range(16)]
