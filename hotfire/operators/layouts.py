@@ -10,15 +10,15 @@ Rows carry the run's key and an integer ``pos`` that is unique within the run. G
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hotfire.functions.values import double
 from hotfire.operators.frames import aggregate, derive, long_form
 from hotfire.operators.quantiles import summarise_groups
 from hotfire.operators.staging import SideTable, stage
-from hotfire.session import max_broadcast_rows, max_group_rows
+from hotfire.session import max_broadcast_rows, max_group_rows, max_task_rows
 
 # Segments are smaller than the row limit, so that even a run just above it spreads over several tasks.
 SEGMENTS_PER_LIMIT = 4
@@ -32,10 +32,26 @@ Quantiles = Mapping[str, tuple[str, float]]
 Lags = Mapping[str, tuple[str, int]]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks share the windows over so many ``rows``; None if one per core will do, which Spark sees to.
+
+    Spark sizes tasks by their compressed input, up to a fixed number of them. A chain of sorts and aggregations takes
+    many times that input in memory, so large inputs get a number of tasks that grows with their rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / max_task_rows(spark) / cores)
+    return waves * cores if waves > 1 else None
+
+
 class RunLayout(ABC):
     """How the rows of runs are spread over tasks, and the operations that depend on it."""
 
     key: str
+    tasks: int | None
+
+    def _spread(self, rows: DataFrame, *within_run: str) -> DataFrame:
+        # Spark skips this shuffle if the rows are spread that way already.
+        return rows.repartition(self.tasks, self.key, *within_run) if self.tasks else rows
 
     @abstractmethod
     def with_nearest(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
@@ -93,20 +109,21 @@ class WholeRuns(RunLayout):
     """Runs known to be within the row limit: each is handled in one piece."""
 
     key: str
+    tasks: int | None = None
 
     def with_nearest(self, rows, before=(), after=()):
-        return derive(rows, _nearest(before, after, _over(self.key)))
+        return derive(self._spread(rows), _nearest(before, after, _over(self.key)))
 
     def with_lags(self, rows, lags):
-        return derive(rows, _lags(lags, _over(self.key)))
+        return derive(self._spread(rows), _lags(lags, _over(self.key)))
 
     def with_total_before(self, rows, amount, name):
-        return derive(rows, {name: _total_before(amount, self.key)})
+        return derive(self._spread(rows), {name: _total_before(amount, self.key)})
 
     def with_aggregates(self, rows, aggregates):
         # Ordered like the other windows, so that all of them share one sort.
         run = _over(self.key, frame="ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        return derive(rows, {name: f"{call} {run}" for name, call in aggregates.items()})
+        return derive(self._spread(rows), {name: f"{call} {run}" for name, call in aggregates.items()})
 
     def with_quantiles(self, rows, quantiles):
         calls = {name: f"percentile({column}, {double(p)})" for name, (column, p) in quantiles.items()}
@@ -121,12 +138,13 @@ class WholeRuns(RunLayout):
 
 @dataclass(frozen=True)
 class RunSizes:
-    """How many runs there are, the most rows that one has, and the widest and the summed range of their ``pos``."""
+    """How many runs there are, and the greatest and the summed number of their rows and range of their ``pos``."""
 
     runs: int
     longest: int
     widest: float
     total_span: float
+    total_rows: int
 
 
 @dataclass(frozen=True)
@@ -143,6 +161,7 @@ class SegmentedRuns(RunLayout):
     sizes: RunSizes
     bits: int
     outer: RunLayout
+    tasks: int | None = None
 
     @classmethod
     def covering(cls, key: str, runs: SideTable, sizes: RunSizes) -> "SegmentedRuns":
@@ -152,7 +171,7 @@ class SegmentedRuns(RunLayout):
         layout, segments = cls(key, runs, sizes, bits, WholeRuns(key)), sizes.widest / 2**bits
         while segments >= limit - 1:
             layout, segments = cls(key, runs, sizes, bits, layout), segments / 2**bits
-        return layout
+        return replace(layout, tasks=tasks_for(runs.frame.sparkSession, sizes.total_rows))
 
     def with_nearest(self, rows, before=(), after=()):
         lasts = {f"{column}_last": f"max_by({column}, if({column} IS NULL, NULL, pos))" for column in before}
@@ -179,7 +198,7 @@ class SegmentedRuns(RunLayout):
             self.key, "pos AS _segment", f"inline(slice({latest_first}, 1, {depth}))"
         )
         extended = self._segmented(rows).unionByName(borrowed, allowMissingColumns=True)
-        lagged = derive(extended, _lags(lags, _over(self.key, "_segment")))
+        lagged = derive(self._spread(extended, "_segment"), _lags(lags, _over(self.key, "_segment")))
         return lagged.where(f"_segment = shiftright(pos, {self.bits})").drop("_segment")
 
     def with_total_before(self, rows, amount, name):
@@ -239,4 +258,4 @@ class SegmentedRuns(RunLayout):
     def _carry(self, rows: DataFrame, summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
         segments = self.sizes.total_span / 2**self.bits + 2 * self.sizes.runs
         carried = self._side(summaries.selectExpr(self.key, "pos AS _segment", *columns), segments)
-        return self._segmented(rows).join(carried.hinted(), [self.key, "_segment"])
+        return self._spread(self._segmented(rows).join(carried.hinted(), [self.key, "_segment"]), "_segment")

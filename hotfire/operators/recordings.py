@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotfire.operators.frames import aggregate, union_all
-from hotfire.operators.layouts import RunLayout, RunSizes, SegmentedRuns, WholeRuns
+from hotfire.operators.layouts import RunLayout, RunSizes, SegmentedRuns, WholeRuns, tasks_for
 from hotfire.operators.staging import SideTable, stage_table
 from hotfire.session import max_group_rows
 
@@ -26,23 +26,27 @@ class Recordings:
     @classmethod
     def of(cls, readings: DataFrame, key: str = "uid", lengths: DataFrame | None = None) -> "Recordings":
         """Choose each run's layout by its ``n`` rows and their ``span`` of positions, measured unless given."""
-        limit = max_group_rows(readings.sparkSession)
+        spark = readings.sparkSession
+        limit, n_rows = max_group_rows(spark), readings.count()
         if lengths is None:
             lengths = aggregate(readings, [key], {"n": "count(*)", "span": "double(max(pos)) - min(pos)"})
         extents = SideTable.of(lengths.where(f"n > {limit}"))
         long_runs = extents.narrowed(lambda frame: frame.select(key))
         listed = extents.frame.select(key, "n", "span").take(MAX_LISTED_RUNS + 1)
         if not listed:
-            return cls(((readings, WholeRuns(key)),))
+            return cls(((readings, WholeRuns(key, tasks_for(spark, n_rows))),))
 
         if long_runs.small and len(listed) <= MAX_LISTED_RUNS:
             keys, counts, spans = zip(*listed, strict=True)
-            sizes, is_long = RunSizes(len(keys), max(counts), max(spans), sum(spans)), F.col(key).isin(*keys)
+            sizes = RunSizes(len(keys), max(counts), max(spans), sum(spans), sum(counts))
+            is_long = F.col(key).isin(*keys)
             ordinary, long = readings.where(~is_long), readings.where(is_long)
         else:
-            sizes = RunSizes(*extents.frame.selectExpr("count(*)", "max(n)", "max(span)", "sum(span)").first())
+            figures = "count(*)", "max(n)", "max(span)", "sum(span)", "sum(n)"
+            sizes = RunSizes(*extents.frame.selectExpr(*figures).first())
             ordinary, long = (long_runs.join_to(readings, [key], how) for how in ("left_anti", "left_semi"))
-        return cls(((ordinary, WholeRuns(key)), (long, SegmentedRuns.covering(key, long_runs, sizes))))
+        whole = WholeRuns(key, tasks_for(spark, n_rows - sizes.total_rows))
+        return cls(((ordinary, whole), (long, SegmentedRuns.covering(key, long_runs, sizes))))
 
     @property
     def rows(self) -> DataFrame:

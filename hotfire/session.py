@@ -7,6 +7,7 @@ from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hotfire.maxGroupRows"
+MAX_TASK_ROWS = "spark.hotfire.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.hotfire.maxBroadcastRows"
 MAX_MODEL_TERMS = "spark.hotfire.maxModelTerms"
 MAX_MOMENT_GROUPS = "spark.hotfire.maxMomentGroups"
@@ -53,6 +54,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "131072"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """About how many readings, of however many runs, a single task may sort and aggregate."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "262144"))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a side table may have and still be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "50000"))
