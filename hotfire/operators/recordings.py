@@ -53,6 +53,12 @@ class Recordings:
         """All rows as one DataFrame."""
         return union_all(rows for rows, _ in self.parts)
 
+    @property
+    def file_tasks(self) -> int:
+        """How many tasks write a file per run. Files cost more than their bytes suggest, so none are merged by size."""
+        usual = int(self.parts[0][0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return max(usual, sum(layout.tasks or 0 for _, layout in self.parts))
+
     def transform(self, step: Step) -> "Recordings":
         """Apply ``step(rows, layout)`` to every part. It may drop rows of a run but not add any."""
         return Recordings(tuple((step(rows, layout), layout) for rows, layout in self.parts))

@@ -61,8 +61,7 @@ def write_recordings(recordings: Recordings, files: DataFrame, root: str) -> Dat
     lines = recordings.compute(lambda readings, layout: _csv_lines(readings, layout, files))
     lines = lines.unionByName(first_lines.select(*lines.columns, "path"), allowMissingColumns=True)
 
-    # Creating files costs more than their bytes suggest, so the tasks must not be merged by size.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = recordings.file_tasks
     in_order = lines.repartition(tasks, "file_id").sortWithinPartitions("file_id", "pos")
     written = stage_table(in_order.mapInArrow(_write_files, "file_id long, path string"))
     texts = stage_table(written.repartition(tasks).withColumn("csv_text", file_text("path")))

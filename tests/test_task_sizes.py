@@ -32,3 +32,10 @@ def test_cleaning_keeps_its_tasks_small_and_still_shuffles_once(spark, waves):
 def test_results_do_not_depend_on_the_size_of_tasks(spark, awkward, name):
     with settings(spark, {MAX_TASK_ROWS: 100, MAX_GROUP_ROWS: 128}):
         assert_same_rows(QUERIES[name](spark, awkward), by_sql(name, awkward))
+
+
+def test_files_are_written_by_more_tasks_as_the_readings_grow(spark):
+    tasks = 20 * spark.sparkContext.defaultParallelism
+    readings = spark.range(tasks * 100).selectExpr("id DIV 5 AS uid", "id % 5 AS pos")
+    with settings(spark, {MAX_TASK_ROWS: 100}):
+        assert Recordings.of(readings).file_tasks == tasks
