@@ -2,9 +2,8 @@
 
 import numpy as np
 
-from hotfire.models.trees import ensemble
-from hotfire.models.trees.ensemble import NODE, PARTS, TOP, TreeEnsemble, part_row
-from hotfire.operators.frames import local_frame
+from hotfire.models.trees.ensemble import NODE, NODES_AT_ONCE, PARTS, TOP, TreeEnsemble, part_row
+from hotfire.operators.frames import derive, local_frame
 
 
 def test_a_large_model_is_scored_without_collecting_trees_or_staging_rows(spark, monkeypatch):
@@ -13,9 +12,11 @@ def test_a_large_model_is_scored_without_collecting_trees_or_staging_rows(spark,
         return part_row(tree, graft, nodes, np.zeros(1)).values()
 
     parts = [part for tree in range(5) for part in (stump(tree, 2, 20_000, 1, 2), stump(tree, TOP, tree, 0, 0))]
-    monkeypatch.setattr(ensemble, "NODES_AT_ONCE", 10)
+    size = NODES_AT_ONCE // len(parts) + 1
+    with_unreached_nodes = {"n_nodes": f"{size}L", "nodes": f"rpad(nodes, {size * NODE.itemsize}, x'00')"}
+    large = derive(local_frame(spark, parts, PARTS).repartition(2), with_unreached_nodes)
     monkeypatch.delattr(TreeEnsemble, "trees")
     rows = spark.range(25_000, numPartitions=1).selectExpr("double(id) AS x")
-    scored = TreeEnsemble(("x",), local_frame(spark, parts, PARTS)).with_prediction(rows, "prediction")
+    scored = TreeEnsemble(("x",), large).with_prediction(rows, "prediction")
     assert not scored.inputFiles()
     assert scored.collect() == [(x, min(x, 5) + 5 * (x > 20_000)) for x in range(25_000)]
