@@ -130,7 +130,9 @@ class WholeRuns(RunLayout):
         return self.with_aggregates(rows, calls)
 
     def join(self, rows, per_run, how="inner"):
-        return rows.join(per_run, self.key, how)
+        # Unless it broadcasts the runs, Spark spreads the rows to match them. Spreading the rows here would not do:
+        # a semi join is moved ahead of that, into a fixed number of tasks.
+        return rows.join(self._spread(per_run), self.key, how)
 
     def keep(self, rows):
         return rows

@@ -28,6 +28,16 @@ def test_cleaning_keeps_its_tasks_small_and_still_shuffles_once(spark, waves):
     assert recordings.compute(run_figures)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_choosing_among_many_runs_keeps_the_tasks_small(spark, no_broadcasts):
+    runs = 600 * spark.sparkContext.defaultParallelism
+    readings = spark.range(5 * runs).selectExpr("id DIV 5 AS uid", "id % 5 AS pos")
+    with settings(spark, {MAX_TASK_ROWS: 300}):
+        chosen = Recordings.of(readings).only(spark.range(1, runs).toDF("uid"))
+    sizes = [n for _, n in chosen.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5 * (runs - 1)
+    assert max(sizes) < 500
+
+
 @pytest.mark.parametrize("name", ["run_aggregates", "candidate_features"])
 def test_results_do_not_depend_on_the_size_of_tasks(spark, awkward, name):
     with settings(spark, {MAX_TASK_ROWS: 100, MAX_GROUP_ROWS: 128}):
