@@ -1,12 +1,16 @@
 """More readings mean more tasks, not larger ones, and the results stay the same."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hotfire.operators.recordings import Recordings
+from hotfire.plans.experiments import cleaning_effect
+from hotfire.plans.feature_tables import ArchivedRuns, prepare_features
 from hotfire.runs.cleaning import cleaned
 from hotfire.runs.figures import run_figures
 from hotfire.session import MAX_GROUP_ROWS, MAX_TASK_ROWS
+from hotfire.sources.tables import read_table
 from tests.support import QUERIES, assert_same_rows, by_sql, settings
 
 
@@ -49,3 +53,23 @@ def test_files_are_written_by_more_tasks_as_the_readings_grow(spark):
     readings = spark.range(tasks * 100).selectExpr("id DIV 5 AS uid", "id % 5 AS pos")
     with settings(spark, {MAX_TASK_ROWS: 100}):
         assert Recordings.of(readings).file_tasks == tasks
+
+
+@pytest.mark.parametrize(
+    "job",
+    [lambda source, _: cleaning_effect(source), lambda source, out: prepare_features(source, out).train.rows],
+    ids=["cleaning_effect", "prepare_features"],
+)
+def test_scans_are_sized_by_their_readings_and_not_by_their_bytes(spark, awkward, out, tmp_path, job):
+    table, cores = pq.read_table(f"{awkward}/run_samples.parquet"), spark.sparkContext.defaultParallelism
+    task_rows = max(1, len(table) // (16 * cores))
+    pq.write_table(table, tmp_path / "run_samples.parquet", row_group_size=task_rows)
+    readings = read_table(spark, str(tmp_path), "run_samples")
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    is_small = F.assert_true(row_in_task < 12 * task_rows, "A task scans too many readings.").isNull()
+    source = ArchivedRuns(spark, awkward)
+    with settings(spark, {MAX_TASK_ROWS: task_rows, "spark.sql.files.openCostInBytes": 1}):
+        source.recordings = Recordings.of(readings).transform(lambda rows, _: rows.where(is_small))
+        found = job(source, out).toArrow()
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_same_rows(found, job(ArchivedRuns(spark, awkward), out))
